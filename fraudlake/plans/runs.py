@@ -1,0 +1,120 @@
+"""Whole runs through the lake. When to start them is up to a scheduler; each can be repeated safely."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fraudlake.errors import RunFailedError, TrainingDataError
+from fraudlake.functions.scoring import FraudRule, is_high_value
+from fraudlake.ml.models import DEFAULT_VERSION, ModelStore
+from fraudlake.ml.training import train_fraud_model
+from fraudlake.operators.dedup import last_per_key
+from fraudlake.plans import gold, quality, silver
+from fraudlake.sources.bronze import ENRICHED
+from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest, read_lanes
+from fraudlake.streaming.runtime import Progress
+
+log = logging.getLogger(__name__)
+
+SUCCESS, FAILED, SKIPPED, BLOCKED = "success", "failed", "skipped", "blocked"
+
+
+@dataclass(frozen=True)
+class Lake:
+    """Where each layer of the lake lies."""
+
+    bronze: str
+    ingest_checkpoint: str
+    silver: str
+    unreadable: str
+    quarantine: str
+    gold: str
+    models: str
+
+    @classmethod
+    def under(cls, root: str) -> Lake:
+        """Every layer in a folder of its name under one root."""
+        return cls(**{name: f"{root}/{name}" for name in cls.__dataclass_fields__})
+
+
+@dataclass(frozen=True)
+class StepResult:
+    """How one step of a run ended. ``row_count`` is None for a step that did not run."""
+
+    step_no: int
+    step_name: str
+    status: str
+    row_count: int | None
+
+
+def run_hourly(
+    writes: DataFrame, lake: Lake, quarantine: bool = False, version: str = DEFAULT_VERSION
+) -> list[StepResult]:
+    """Rebuild silver from bronze, hold it to the gate, rebuild gold and train the fraud model.
+
+    Each step reads what the one before stored. A failed step blocks all later ones; a skipped one does
+    not. With ``quarantine``, rows that would fail the gate are taken out of silver first. The row counts
+    are, in turn, the rows of silver, its bad rows, the rows of gold and the usable training rows.
+    """
+    spark = writes.sparkSession
+
+    def build_silver() -> tuple[str, int]:
+        written = silver.rebuild_silver(writes, lake.silver, lake.unreadable, lake.quarantine if quarantine else None)
+        return SUCCESS, written.count()
+
+    def hold_to_gate() -> tuple[str, int]:
+        check = quality.check_quality(spark.read.parquet(lake.silver))
+        if check.bad_rows:
+            log.error("Silver fails the quality gate: %s", check.violations)
+        return FAILED if check.bad_rows else SUCCESS, check.bad_rows
+
+    def build_gold() -> tuple[str, int | None]:
+        written = gold.rebuild_gold(spark, lake.silver, lake.gold)
+        return (SKIPPED, None) if written is None else (SUCCESS, written.count())
+
+    def train() -> tuple[str, int]:
+        return SUCCESS, train_fraud_model(spark.read.parquet(lake.silver), ModelStore(spark, lake.models), version).rows
+
+    steps = {"silver": build_silver, "gate": hold_to_gate, "gold": build_gold, "training": train}
+    results, status = [], SUCCESS
+    for number, (name, step) in enumerate(steps.items(), start=1):
+        status, row_count = (BLOCKED, None) if status in (FAILED, BLOCKED) else _attempt(name, step)
+        results.append(StepResult(number, name, status, row_count))
+        log.info("Step %s: %s", name, status)
+    return results
+
+
+def require_success(results: list[StepResult]) -> None:
+    """Fail if a step of the run did, so that a scheduler notices."""
+    for result in results:
+        if result.status == FAILED:
+            raise RunFailedError(f"step {result.step_no}, {result.step_name}, failed")
+
+
+def run_from_topic(messages: DataFrame, lake: Lake, rule: FraudRule = FraudRule()) -> None:
+    """Ingest what is new on the stream, then rebuild silver and gold from the enriched lane."""
+    spark = messages.sparkSession
+    Ingest(lake.bronze, Progress(lake.ingest_checkpoint), rule).run(messages)
+
+    enriched = read_lanes(spark, lake.bronze).where(F.col("lane") == ENRICHED)
+    as_silver = {"event_time": F.col("timestamp"), "risk_score": F.col("fraud_score"), "is_high_value": is_high_value()}
+    events = enriched.withColumns(as_silver).select(*silver.EVENT_COLUMNS, "lane_date", *TOPIC_ORDER)
+    # An event's earliest day counts, and within that day a redelivery overwrites what came before.
+    kept = last_per_key(events, ["event_id"], [-F.unix_date("lane_date"), *TOPIC_ORDER])
+    silver.publish_silver(kept, lake.silver, lake.quarantine)
+
+    quality.run_gate(spark, lake.silver)
+    gold.rebuild_gold(spark, lake.silver, lake.gold)
+
+
+def _attempt(name: str, step: Callable[[], tuple[str, int | None]]) -> tuple[str, int | None]:
+    try:
+        return step()
+    except Exception as error:
+        log.exception("Step %s failed", name)
+        return FAILED, error.usable_rows if isinstance(error, TrainingDataError) else None

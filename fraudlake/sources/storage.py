@@ -1,0 +1,93 @@
+"""Paths on any Hadoop-compatible file system, and room for intermediate results."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudlake.errors import FraudLakeError
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under ``folder`` that match a glob pattern."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def move_file(spark: SparkSession, source: str, target: str, modified_ms: int | None = None) -> None:
+    """Move a file within one file system, optionally under a new modification time."""
+    file_system, path = _resolve(spark, source)
+    if modified_ms is not None:
+        file_system.setTimes(path, modified_ms, -1)
+    if not file_system.rename(path, _path(spark, target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach. It is removed when the application ends."""
+    location = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return location
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into shared storage and continue from there.
+
+    The copy survives the loss of any executor, pins values that a recomputation could change, and
+    tells the planner its real size.
+    """
+    location = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several actions read for the length of a block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise FraudLakeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlake-"))
+    return context.getCheckpointDir()
+
+
+def _path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = _path(spark, location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

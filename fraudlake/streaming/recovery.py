@@ -1,0 +1,65 @@
+"""A recovery drill for ingest, and the audits that show whether the lanes came through it whole."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED, FRAUD_ALERTS
+from fraudlake.sources.replay import Replay
+from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest
+from fraudlake.streaming.runtime import Progress
+
+log = logging.getLogger(__name__)
+
+_OUTAGE = "storage outage staged by the recovery drill"
+
+
+class _IngestWithOutage(Ingest):
+    """Loses its storage in the middle of a batch, with one lane written and the others not."""
+
+    def store(self, records: DataFrame, batch_id: int) -> None:
+        super().store(records.where(F.col("lane") == DEAD_LETTERS), batch_id)
+        raise OSError(_OUTAGE)
+
+
+def run_recovery_drill(messages: DataFrame, bronze_location: str, checkpoint: str) -> None:
+    """Ingest stored messages through a stop and a failed write. Each attempt knows only the checkpoint."""
+    topic, progress = Replay(messages, TOPIC_ORDER), Progress(checkpoint)
+    topic.deliver(batches=1)
+    Ingest(bronze_location, progress).run(topic.stream())
+
+    topic.deliver()
+    try:
+        _IngestWithOutage(bronze_location, progress).run(topic.stream())
+    except StreamingQueryException as error:
+        if _OUTAGE not in str(error):
+            raise
+        log.info("The staged outage failed its batch; resuming")
+    Ingest(bronze_location, progress).run(topic.stream())
+
+    idle = Ingest(bronze_location, progress).run(topic.stream())
+    log.info("A restart without new messages stored %d of them", idle["processed"] + idle["failed"])
+
+
+def audit_lanes(records: DataFrame) -> DataFrame:
+    """Per partition and lane, the figures that reveal a lost or repeated message or a forgotten velocity."""
+    return records.groupBy("partition_id", "lane").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("msg_offset").alias("distinct_messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum("velocity").alias("velocity_sum"),
+    )
+
+
+def stored_offsets(records: DataFrame) -> DataFrame:
+    """Per partition, what the lanes hold and the offset that comes next, to compare with the broker's end."""
+    counts = {"processed": ENRICHED, "dead_lettered": DEAD_LETTERS, "alerts": FRAUD_ALERTS}
+    return records.groupBy("partition_id").agg(
+        *[F.count_if(F.col("lane") == lane).alias(name) for name, lane in counts.items()],
+        (F.max("msg_offset") + 1).alias("next_offset"),
+    )
