@@ -1,7 +1,7 @@
 """Typed access to JSON values held as ``VARIANT``.
 
 Casting a variant is forgiving: ``"12"`` and ``true`` both become numbers, and ``5`` becomes text.
-These accessors look at the JSON type first and give null for a value of another type.
+These accessors give null for a value of another JSON type instead.
 """
 
 from __future__ import annotations
@@ -10,39 +10,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How Spark's description of a variant begins, for each JSON type.
-_TYPE_PREFIXES = {
-    "string": ("STR",),
-    "number": ("BIG", "DEC", "DOU"),
-    "boolean": ("BOO",),
-    "null": ("VOI",),
-    "array": ("ARR",),
-    "object": ("OBJ",),
+_TYPE_BY_PREFIX = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
 }
-_SQL_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def has_json_type(value: Column, type_name: str) -> Column:
-    """Whether a value has the given JSON type; null if it is absent."""
-    return F.substring(F.schema_of_variant(value), 1, 3).isin(*_TYPE_PREFIXES[type_name])
+def json_type(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null for an absent value."""
+    types = F.create_map(*[F.lit(text) for entry in _TYPE_BY_PREFIX.items() for text in entry])
+    return types[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    return F.coalesce(*[F.when(has_json_type(value, name), name) for name in _TYPE_PREFIXES])
+def json_string(value: Column) -> Column:
+    """The text of a JSON string. No other JSON type casts to bytes, so one cast both checks and reads it."""
+    return value.try_cast("binary").cast("string")
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number as a double."""
+    return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def json_scalar(value: Column, type_name: str) -> Column:
-    """The value if it is a JSON ``string``, ``number`` or ``boolean`` as asked for, else null."""
-    return F.when(has_json_type(value, type_name), value.try_cast(_SQL_TYPES[type_name]))
+def json_boolean(value: Column) -> Column:
+    """A JSON ``true`` or ``false``."""
+    return F.when(json_type(value) == "boolean", value.try_cast("boolean"))
 
 
 def quoted_number(value: Column) -> Column:
-    """The number in a JSON string that holds a plain decimal such as ``"-12.5"``, else null."""
-    is_decimal = json_scalar(value, "string").rlike(_PLAIN_DECIMAL)
-    return F.when(is_decimal, value.try_cast("string").try_cast("double"))
+    """The number in a JSON string that holds a plain decimal such as ``"-12.5"``."""
+    return F.regexp_substr(json_string(value), F.lit(_PLAIN_DECIMAL)).cast("double")
 
 
 def lenient_number(value: Column) -> Column:
     """A JSON number, or a plain decimal in quotes as unvalidated writers produce it."""
-    return F.coalesce(json_scalar(value, "number"), quoted_number(value))
+    return F.coalesce(json_number(value), quoted_number(value))

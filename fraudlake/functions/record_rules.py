@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fraudlake.functions.json_values import has_json_type, json_scalar
+from fraudlake.functions.json_values import json_boolean, json_number, json_string
 from fraudlake.functions.values import has_text, is_finite, names_where
 
 EVENT_MEMBERS = ("event_id", "user_id", "amount", "device_type", "country", "timestamp")
@@ -18,31 +18,34 @@ EVENT_MEMBERS = ("event_id", "user_id", "amount", "device_type", "country", "tim
 
 @dataclass(frozen=True)
 class Member:
-    """A required member of a JSON record: its type and the checks on its value, by error code."""
+    """A required member of a JSON record: how to read it, and the checks on its value by error code."""
 
     name: str
-    json_type: str
+    read: Callable[[Column], Column]
     checks: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
-    def value(self, members: Column) -> Column:
-        """The member's typed value; null if it is absent or of another type."""
-        return json_scalar(members[self.name], self.json_type)
+    def accepts(self, value: Column) -> Column:
+        """Whether a value is there and passes every check. Never null."""
+        return reduce(and_, [holds(value) for holds in self.checks.values()], value.isNotNull())
 
-    def error_code(self, members: Column) -> Column:
+    def error_code(self) -> Column:
         """The first rule that the member breaks, such as ``missing:amount``; null if there is none."""
-        raw = members[self.name]
-        code = F.when(raw.isNull(), f"missing:{self.name}")
-        code = code.when(~has_json_type(raw, self.json_type), f"type:{self.name}")
+        value = F.col(self.name)
+        was_sent = F.map_contains_key("members", self.name)
+        code = F.when(value.isNull(), F.when(was_sent, f"type:{self.name}").otherwise(f"missing:{self.name}"))
         for rule, holds in self.checks.items():
-            code = code.when(~holds(self.value(members)), f"{rule}:{self.name}")
+            code = code.when(~holds(value), f"{rule}:{self.name}")
         return code
 
 
-def record_error_codes(members: Column, schema: Sequence[Member], *, allow_extra: bool) -> Column:
-    """Every rule that a JSON object breaks, in schema order and joined by commas; empty if it conforms."""
-    codes = [member.error_code(members) for member in schema]
+def record_error_codes(schema: Sequence[Member], *, allow_extra: bool) -> Column:
+    """Every rule that a JSON object breaks, in schema order and joined by commas; empty if it conforms.
+
+    The rows need ``members`` and a typed column per member; see ``operators.json_records``.
+    """
+    codes = [member.error_code() for member in schema]
     if not allow_extra:
-        unknown = F.array_except(F.map_keys(members), F.lit([member.name for member in schema]))
+        unknown = F.array_except(F.map_keys("members"), F.lit([member.name for member in schema]))
         codes.append(F.when(F.size(unknown) > 0, "unknown_field"))
     return F.concat_ws(",", *codes)
 
@@ -58,12 +61,12 @@ class EventRules:
     def schema(self) -> list[Member]:
         """The members of an event on the topic."""
         return [
-            Member("event_id", "string", {"min_length": has_text}),
-            Member("user_id", "string", {"min_length": has_text}),
-            Member("amount", "number", {"type": is_finite, "minimum": lambda amount: amount >= 0}),
-            Member("device_type", "string", {"enum": lambda device: device.isin(*self.devices)}),
-            Member("country", "string", {"length": self._country_fits}),
-            Member("timestamp", "string"),
+            Member("event_id", json_string, {"min_length": has_text}),
+            Member("user_id", json_string, {"min_length": has_text}),
+            Member("amount", json_number, {"type": is_finite, "minimum": lambda amount: amount >= 0}),
+            Member("device_type", json_string, {"enum": lambda device: device.isin(*self.devices)}),
+            Member("country", json_string, {"length": self._country_fits}),
+            Member("timestamp", json_string),
         ]
 
     def is_valid(self) -> Column:
@@ -75,12 +78,8 @@ class EventRules:
         return names_where({name: ~passes for name, passes in self._column_checks().items()})
 
     def _column_checks(self) -> dict[str, Column]:
-        checks = {}
-        for member in self.schema():
-            name = "event_ts" if member.name == "timestamp" else member.name
-            value = F.col(name)
-            checks[name] = reduce(and_, [holds(value) for holds in member.checks.values()], value.isNotNull())
-        return checks
+        columns = {"event_ts" if member.name == "timestamp" else member.name: member for member in self.schema()}
+        return {name: member.accepts(F.col(name)) for name, member in columns.items()}
 
     def _country_fits(self, country: Column) -> Column:
         if self.max_country_length is None:
@@ -91,13 +90,13 @@ class EventRules:
 # The enriched record that silver and the models expect. Further members are allowed.
 ENRICHED_SCHEMA_VERSION = "v2"
 ENRICHED_SCHEMA = (
-    Member("event_id", "string"),
-    Member("user_id", "string"),
-    Member("amount", "number"),
-    Member("device_type", "string"),
-    Member("country", "string"),
-    Member("timestamp", "string"),
-    Member("risk_score", "number"),
-    Member("risk_label", "string"),
-    Member("is_high_value", "boolean"),
+    Member("event_id", json_string),
+    Member("user_id", json_string),
+    Member("amount", json_number),
+    Member("device_type", json_string),
+    Member("country", json_string),
+    Member("timestamp", json_string),
+    Member("risk_score", json_number),
+    Member("risk_label", json_string),
+    Member("is_high_value", json_boolean),
 )

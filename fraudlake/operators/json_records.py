@@ -1,15 +1,21 @@
-"""Strict JSON decoding and event validation, in native expressions. No input makes them fail."""
+"""Strict JSON decoding and event validation, in native expressions. No input makes them fail.
+
+A text is parsed once and each member is read once; all rules then work on plain columns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.record_rules import EventRules, record_error_codes
+from fraudlake.functions.record_rules import EventRules, Member, record_error_codes
 from fraudlake.functions.values import as_column, rows_of
 
+SUCCESS = "success"
+FAILURES = ("schema_validation", "json_decode", "unknown")
+
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
@@ -28,39 +34,39 @@ def with_members(rows: DataFrame, text: Column | str) -> DataFrame:
     second element has to come out as the input's own hash.
     """
     text = as_column(text)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    is_json = F.try_variant_get("_sealed", "$[1]", "string").eqNullSafe(seal)
-    members = F.when(is_json, F.try_variant_get("_sealed", "$[0]", "map<string,variant>"))
-    parsed = compute_once(rows, {"_sealed": sealed})
-    return compute_once(parsed, {"is_json": is_json, "members": members}).drop("_sealed")
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    parsed = rows.withColumn("_sealed", sealed)
+    parsed = parsed.withColumn("_whole", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
+    members = F.when(F.col("_whole"), F.try_variant_get("_sealed", "$[0]", "map<string,variant>"))
+    return compute_once(parsed, {"is_json": F.col("_whole"), "members": members}).drop("_sealed", "_whole")
+
+
+def with_typed_members(rows: DataFrame, schema: Sequence[Member]) -> DataFrame:
+    """Add a column for each member of the schema; null where it is absent or of another JSON type."""
+    return compute_once(rows, {member.name: member.read(F.col("members")[member.name]) for member in schema})
 
 
 def judge_messages(messages: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """Check each message's binary ``payload`` against the event schema, on a table or on a stream.
 
-    Adds ``members``, ``error_codes`` (all broken rules, joined by commas), ``is_valid`` and ``outcome``,
-    which is ``success`` or the kind of failure: ``unknown``, ``json_decode`` or ``schema_validation``.
+    Adds ``members``, the six event fields, ``error_codes`` (all broken rules, joined by commas),
+    ``is_valid`` and ``outcome``, which is ``SUCCESS`` or one of the ``FAILURES``.
     """
-    decoded = compute_once(messages, {"_text": F.try_validate_utf8(F.col("payload").cast("string"))})
+    decoded = messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
+    typed = with_typed_members(with_members(decoded, "_text"), rules.schema())
     codes = (
         F.when(F.col("_text").isNull(), "undecodable")
         .when(~F.col("is_json"), "json_decode")
         .when(F.col("members").isNull(), "not_object")
-        .otherwise(record_error_codes(F.col("members"), rules.schema(), allow_extra=False))
+        .otherwise(record_error_codes(rules.schema(), allow_extra=False))
     )
     found = F.col("error_codes")
     outcome = (
-        F.when(found == "", "success")
+        F.when(found == "", SUCCESS)
         .when(found == "undecodable", "unknown")
         .when(found == "json_decode", "json_decode")
         .otherwise("schema_validation")
     )
-    judged = compute_once(with_members(decoded, "_text"), {"error_codes": codes})
-    return judged.withColumns({"is_valid": found == "", "outcome": outcome}).drop("_text", "is_json")
-
-
-def with_event_fields(judged: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
-    """Replace ``members`` by the six typed event fields, which stay null unless the message is valid."""
-    fields = {m.name: F.when(F.col("is_valid"), m.value(F.col("members"))) for m in rules.schema()}
-    return judged.withColumns(fields).drop("members")
+    judged = typed.withColumn("error_codes", codes).withColumns({"is_valid": found == "", "outcome": outcome})
+    return judged.drop("_text", "is_json")

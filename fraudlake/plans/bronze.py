@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.json_values import json_scalar, json_type, lenient_number
+from fraudlake.functions.json_values import json_boolean, json_number, json_string, json_type, lenient_number
 from fraudlake.functions.record_rules import ENRICHED_SCHEMA, ENRICHED_SCHEMA_VERSION, record_error_codes
 from fraudlake.functions.scoring import is_high_risk, is_high_value, risk_label
-from fraudlake.operators.json_records import compute_once, with_members
+from fraudlake.operators.json_records import compute_once, with_members, with_typed_members
 from fraudlake.sources.bronze import (
     ENRICHED,
     FRAUD_ALERTS,
@@ -34,17 +34,16 @@ def record_risk_score(members: Column) -> Column:
 
 def record_is_high_value(members: Column) -> Column:
     """An enriched record's own high-value flag, or else the one that follows from its amount."""
-    own = json_scalar(members["is_high_value"], "boolean")
+    own = json_boolean(members["is_high_value"])
     return F.coalesce(own, is_high_value(lenient_number(members["amount"])))
 
 
 def check_enriched_schema(writes: DataFrame) -> DataFrame:
     """Whether each enriched object conforms to the current record schema, and which rules it breaks."""
-    members = F.col("members")
-    codes = F.when(members.isNull(), "unreadable")
-    codes = codes.otherwise(record_error_codes(members, ENRICHED_SCHEMA, allow_extra=True))
-    checked = compute_once(with_members(enriched_objects(writes), "body"), {"error_codes": codes})
-    return checked.select(
+    records = with_typed_members(with_members(enriched_objects(writes), "body"), ENRICHED_SCHEMA)
+    codes = F.when(F.col("members").isNull(), "unreadable")
+    codes = codes.otherwise(record_error_codes(ENRICHED_SCHEMA, allow_extra=True))
+    return records.withColumn("error_codes", codes).select(
         "object_key",
         F.lit(ENRICHED_SCHEMA_VERSION).alias("schema_version"),
         (F.col("error_codes") == "").alias("conforms"),
@@ -63,15 +62,14 @@ def upgrade_enriched(writes: DataFrame, location: str) -> DataFrame:
     records = compute_once(records, {"score": record_risk_score(members)})
     risk = {
         "risk_score": F.col("score"),
-        "risk_label": F.coalesce(json_scalar(members["risk_label"], "string"), risk_label("score")),
+        "risk_label": F.coalesce(json_string(members["risk_label"]), risk_label("score")),
         "is_high_value": record_is_high_value(members),
     }
-    risk_schema = [member for member in ENRICHED_SCHEMA if member.name in risk]
     record = F.map_concat(
         F.map_filter(members, lambda name, _: ~name.isin(*risk)),
         F.map_from_arrays(F.lit(list(risk)), F.array(*[value.cast("variant") for value in risk.values()])),
     )
-    upgraded = record_error_codes(members, risk_schema, allow_extra=True) != ""
+    upgraded = F.greatest(*[m.read(members[m.name]).isNull() for m in ENRICHED_SCHEMA if m.name in risk])
     lines = records.select("object_key", upgraded.alias("upgraded"), record.alias("record"))
     lines.write.json(location, mode="overwrite")
     written = read_stored(writes.sparkSession, location, _UPGRADED_SCHEMA, "json")
@@ -103,8 +101,8 @@ def summarize_folders(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("records"),
             F.count_if(members.isNull()).alias("unreadable"),
-            F.count_distinct(json_scalar(members["event_id"], "string")).alias("distinct_events"),
-            F.coalesce(F.sum(json_scalar(members["amount"], "number")), F.lit(0.0)).alias("total_amount"),
+            F.count_distinct(json_string(members["event_id"])).alias("distinct_events"),
+            F.coalesce(F.sum(json_number(members["amount"])), F.lit(0.0)).alias("total_amount"),
         )
     )
 
@@ -138,7 +136,7 @@ def reconcile_alerts(writes: DataFrame) -> DataFrame:
         for lane in (ENRICHED, FRAUD_ALERTS)
     ]
     paired = writes.where(in_lanes(ENRICHED, FRAUD_ALERTS)).groupBy(key_within_lane().alias("object_path")).agg(*latest)
-    score = F.coalesce(*[json_scalar(F.col("members")[name], "number") for name in ("risk_score", "fraud_score")])
+    score = F.coalesce(*[json_number(F.col("members")[name]) for name in ("risk_score", "fraud_score")])
     event, alert, is_high = F.col(ENRICHED), F.col(FRAUD_ALERTS), is_high_risk("enriched_score")
     problem = (
         F.when(event.isNull() & alert.isNotNull(), "orphan_alert")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlake.functions.json_values import json_scalar, quoted_number
+from fraudlake.functions.json_values import quoted_number
 from fraudlake.functions.record_rules import EVENT_MEMBERS, EventRules, record_error_codes
 from fraudlake.functions.times import hour_start, iso_text
-from fraudlake.operators.json_records import compute_once, judge_messages, with_event_fields
+from fraudlake.operators.json_records import FAILURES, SUCCESS, judge_messages
 from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import read_stored, replace_table
 
@@ -18,9 +20,6 @@ POSITION = ("partition_id", "msg_offset")
 DEVICE_REPAIRS = {"desktop": "web"}
 COUNTRY_REPAIRS = {"India": "IN", "Germany": "DEU"}
 
-_FAILURES = ("schema_validation", "json_decode", "unknown")
-_ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def event_json() -> Column:
     """The six event fields as one line of JSON."""
@@ -29,9 +28,9 @@ def event_json() -> Column:
 
 def hourly_outcomes(messages: DataFrame) -> DataFrame:
     """Messages per hour and outcome, with running totals of successes and of dead letters."""
-    counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in ("success", *_FAILURES)]
+    counts = [F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in (SUCCESS, *FAILURES)]
     hourly = judge_messages(messages).groupBy(hour_start("arrived_at").alias("hour_start")).agg(*counts)
-    failed = sum(F.col(f"{name}_count") for name in _FAILURES)
+    failed = sum(F.col(f"{name}_count") for name in FAILURES)
     # One row per hour is left, so the calendar bounds this window, whatever the traffic.
     so_far = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hourly.withColumns(
@@ -62,15 +61,25 @@ def daily_rejection_reasons(messages: DataFrame) -> DataFrame:
 def repair_dead_letters(messages: DataFrame, rules: EventRules = EventRules()) -> DataFrame:
     """The invalid messages, judged again after repairing harmless faults. Nothing missing is invented.
 
+    Harmless are further members, an amount in quotes, stray blanks and the known other spellings.
     ``is_valid`` and ``error_codes`` describe the repaired object, whose event fields are filled if it passes.
     """
-    dead = judge_messages(messages, rules).where(~F.col("is_valid")).withColumnRenamed("members", "_sent")
-    repaired = compute_once(dead, {"members": _repaired(F.col("_sent"))}).drop("_sent", "outcome")
-    members = F.col("members")
-    remaining = F.when(members.isNull(), F.col("error_codes"))
-    remaining = remaining.otherwise(record_error_codes(members, rules.schema(), allow_extra=False))
-    judged = repaired.withColumn("error_codes", remaining).withColumn("is_valid", F.col("error_codes") == "")
-    return with_event_fields(judged, rules)
+    repairs = {
+        "amount": F.coalesce("amount", quoted_number(F.col("members")["amount"])),
+        "device_type": _respelled(F.translate("device_type", ascii_uppercase, ascii_lowercase), DEVICE_REPAIRS),
+        "country": _respelled(F.col("country"), COUNTRY_REPAIRS),
+    }
+    remaining = F.when(F.col("members").isNull(), F.col("error_codes"))
+    remaining = remaining.otherwise(record_error_codes(rules.schema(), allow_extra=True))
+    return (
+        judge_messages(messages, rules)
+        .where(~F.col("is_valid"))
+        .withColumns(repairs)
+        .withColumn("error_codes", remaining)
+        .withColumn("is_valid", F.col("error_codes") == "")
+        .withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in EVENT_MEMBERS})
+        .drop("members", "outcome")
+    )
 
 
 def replay_dead_letters(messages: DataFrame, replay_location: str, dead_location: str) -> DataFrame:
@@ -102,20 +111,6 @@ def republish(transactions: DataFrame, location: str, rules: EventRules = EventR
     return replace_table(messages, location)
 
 
-def _repaired(members: Column) -> Column:
-    """The known members that are present, with quoted amounts, stray blanks and known spellings put right."""
-    device = F.trim(json_scalar(members["device_type"], "string"))
-    fixes = {
-        "amount": quoted_number(members["amount"]),
-        "device_type": _respelled(F.translate(device, _ASCII_UPPER, _ASCII_UPPER.lower()), DEVICE_REPAIRS),
-        "country": _respelled(F.trim(json_scalar(members["country"], "string")), COUNTRY_REPAIRS),
-    }
-    values = [
-        F.coalesce(fixes[name].cast("variant"), members[name]) if name in fixes else members[name]
-        for name in EVENT_MEMBERS
-    ]
-    return F.when(members.isNotNull(), F.map_from_arrays(F.lit(list(EVENT_MEMBERS)), F.array(*values)))
-
-
 def _respelled(text: Column, spellings: dict[str, str]) -> Column:
-    return F.coalesce(*[F.when(text == sent, meant) for sent, meant in spellings.items()], text)
+    bare = F.trim(text)
+    return F.coalesce(*[F.when(bare == sent, meant) for sent, meant in spellings.items()], bare)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.errors import SchemaMismatchError
 from fraudlake.functions.features import TRAINING_PROFILE
-from fraudlake.functions.json_values import json_scalar, lenient_number
+from fraudlake.functions.json_values import json_string, lenient_number
 from fraudlake.functions.record_rules import EVENT_MEMBERS
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, parse_event_time
 from fraudlake.functions.values import has_text, or_zero
@@ -44,12 +44,12 @@ def type_objects(objects: DataFrame) -> DataFrame:
     """
     members = F.col("members")
     typed = {
-        "event_id": json_scalar(members["event_id"], "string"),
-        "user_id": json_scalar(members["user_id"], "string"),
+        "event_id": json_string(members["event_id"]),
+        "user_id": json_string(members["user_id"]),
         "amount": lenient_number(members["amount"]),
-        "device_type": json_scalar(members["device_type"], "string"),
-        "country": json_scalar(members["country"], "string"),
-        "event_time": json_scalar(members["timestamp"], "string"),
+        "device_type": json_string(members["device_type"]),
+        "country": json_string(members["country"]),
+        "event_time": json_string(members["timestamp"]),
         "risk_score": record_risk_score(members),
         "is_high_value": record_is_high_value(members),
         "has": F.struct(*[members[name].isNotNull().alias(name) for name in EVENT_MEMBERS]),

@@ -18,7 +18,7 @@ from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, folder_date, time_literal, utc_now
 from fraudlake.functions.values import or_zero
-from fraudlake.operators.json_records import judge_messages, with_event_fields
+from fraudlake.operators.json_records import judge_messages
 from fraudlake.operators.velocity import with_velocity
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED, FRAUD_ALERTS
 from fraudlake.sources.storage import cached
@@ -63,7 +63,7 @@ class Ingest:
         write_batch(records, self.bronze_location, batch_id, ["lane", *DATE_FOLDERS], "json")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = with_event_fields(judge_messages(batch, self.rules), self.rules)
+        judged = judge_messages(batch, self.rules).drop("members")
         raw_if_invalid = {name: F.when(~F.col("is_valid"), F.col(name)) for name in ("msg_key", "payload")}
         with cached(judged.withColumns(raw_if_invalid)) as judged:
             counts, reached = _tally(judged)
