@@ -9,6 +9,10 @@ class FraudLakeError(Exception):
     """A job refused its input or its settings."""
 
 
+class StorageError(FraudLakeError):
+    """A location is missing, unset, or holds something other than what the job expects."""
+
+
 class MissingColumnsError(FraudLakeError):
     """The input lacks columns, or JSON members, that the job cannot do without."""
 

@@ -51,10 +51,15 @@ def hour_start(time: Column | str) -> Column:
 
 
 def microseconds(time: Column | str) -> Column:
-    """A time as a whole number of microseconds, for exact differences and bit arithmetic."""
+    """A time as a whole number of microseconds, for exact differences and comparisons."""
     return period_number(time, timedelta.resolution)
 
 
+def from_microseconds(number: Column | str) -> Column:
+    """The time that :func:`microseconds` gave this number for."""
+    return period_start(number, timedelta.resolution)
+
+
 def as_instant(time: Column | str) -> Column:
     """A zoneless UTC time as the zoned timestamp that watermarks require."""
     return F.timestamp_micros(microseconds(time) - _UNIX_EPOCH)
@@ -62,7 +67,7 @@ def as_instant(time: Column | str) -> Column:
 
 def from_instant(instant: Column | str) -> Column:
     """A zoned timestamp as a zoneless UTC time."""
-    return period_start(F.unix_micros(instant) + _UNIX_EPOCH, timedelta.resolution)
+    return from_microseconds(F.unix_micros(instant) + _UNIX_EPOCH)
 
 
 def interval_text(span: timedelta) -> str:

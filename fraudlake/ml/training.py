@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from fraudlake.functions.features import SERVING_FEATURES, TRAINING_FEATURES, TR
 from fraudlake.functions.scoring import decision
 from fraudlake.functions.times import time_literal, utc_now
 from fraudlake.ml.grouped_logistic import fit_per_group
-from fraudlake.ml.logistic import Fit, fit_logistic, usable_rows, weighted_points
-from fraudlake.ml.models import DEFAULT_VERSION, MODEL_NAME, LogisticModel, ModelStore, log_loss
+from fraudlake.ml.logistic import Fit, fit_points, usable_rows, weighted_points
+from fraudlake.ml.models import DEFAULT_VERSION, MODEL_NAME, ModelStore, log_loss
 from fraudlake.operators.joins import lookup_join
 from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import replace_table, require_columns
@@ -24,15 +24,20 @@ REVIEW_LABEL = "is_fraud"
 COUNTRY_FEATURES = ("amount", "velocity_10min", "device_risk_score")
 
 
+def silver_points(silver: DataFrame, label: str = SILVER_LABEL, keys: Sequence[str] = ()) -> DataFrame:
+    """The usable rows of silver as weighted points of the three training features."""
+    require_columns(silver, ["amount", "device_type", "country", label], "silver")
+    rows = usable_rows(silver.withColumns(TRAINING_PROFILE.features()), TRAINING_FEATURES, label)
+    return weighted_points(rows, TRAINING_FEATURES, label, keys)
+
+
 def train_fraud_model(
-    silver: DataFrame,
-    store: ModelStore,
-    version: str = DEFAULT_VERSION,
-    label: str = SILVER_LABEL,
-    trained_at: datetime | None = None,
+    silver: DataFrame, store: ModelStore, version: str = DEFAULT_VERSION, label: str = SILVER_LABEL
 ) -> Fit:
     """Fit the three-feature model on all of silver and save it with its metadata."""
-    return _fit_and_save(_with_training_features(silver, label), TRAINING_FEATURES, label, store, version, trained_at)
+    fit = fit_points(silver_points(silver, label), TRAINING_FEATURES)
+    store.save(fit.as_model(version))
+    return fit
 
 
 def train_serving_model(
@@ -42,7 +47,8 @@ def train_serving_model(
     used = usable_rows(cases.withColumns(serving_features()), SERVING_FEATURES, REVIEW_LABEL)
     newest = used.agg(F.max("occurred_at")).first()[0]
     is_recent = F.col("occurred_at") > time_literal(newest) - F.lit(held_out)
-    _fit_and_save(used.where(~is_recent), SERVING_FEATURES, REVIEW_LABEL, store, version)
+    points = weighted_points(used.where(~is_recent), SERVING_FEATURES, REVIEW_LABEL)
+    store.save(fit_points(points, SERVING_FEATURES).as_model(version))
 
     probability = store.load(version).probability({name: F.col(name) for name in SERVING_FEATURES})
     scored = used.where(is_recent).select("case_id", REVIEW_LABEL, probability.alias("probability"))
@@ -52,9 +58,8 @@ def train_serving_model(
 def refit_weekly(silver: DataFrame, store: ModelStore) -> DataFrame:
     """For each week, save a model of all earlier weeks as ``week-<Monday>`` and test it on that week."""
     load_date = F.col("loaded_at").cast("date")
-    rows = usable_rows(_with_training_features(silver, SILVER_LABEL), TRAINING_FEATURES, SILVER_LABEL)
-    rows = rows.withColumn("week_start", F.date_sub(load_date, F.weekday(load_date)))
-    points = materialize(weighted_points(rows, TRAINING_FEATURES, SILVER_LABEL, ["week_start"]))
+    by_week = silver.withColumn("week_start", F.date_sub(load_date, F.weekday(load_date)))
+    points = materialize(silver_points(by_week, keys=["week_start"]))
 
     weeks = F.lit(points.agg(F.collect_set("week_start")).first()[0]).cast("array<date>")
     later_weeks = F.explode(F.filter(weeks, lambda week: week > F.col("week_start")))
@@ -92,25 +97,7 @@ def fit_country_models(cases: DataFrame, location: str) -> DataFrame:
     return replace_table(_with_metadata(fit_per_group(points, "country", COUNTRY_FEATURES), COUNTRY_FEATURES), location)
 
 
-def _with_training_features(silver: DataFrame, label: str) -> DataFrame:
-    require_columns(silver, ["amount", "device_type", "country", label], "silver")
-    return silver.withColumns(TRAINING_PROFILE.features())
-
-
 def _with_metadata(fits: DataFrame, features: Sequence[str]) -> DataFrame:
     return fits.withColumns(
         {"model_name": F.lit(MODEL_NAME), "trained_at": time_literal(utc_now()), "features": F.lit(list(features))}
     )
-
-
-def _fit_and_save(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    store: ModelStore,
-    version: str,
-    trained_at: datetime | None = None,
-) -> Fit:
-    fit = fit_logistic(rows, features, label)
-    store.save(LogisticModel(version, trained_at or utc_now(), tuple(features), fit.weights, fit.intercept))
-    return fit

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.functions.values import or_zero, rows_of
-from fraudlake.operators.ordered import group_sum, range_scan, sum_before
+from fraudlake.operators.ordered import OrderedGroups, group_sum, sum_before
 
 
 def cumulative_histogram(
@@ -37,7 +37,8 @@ def value_ranks(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFr
     Spark's exact percentile keeps all values of a key in one task's memory; this is a parallel sort.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
-    ranked = range_scan(counts, keys, [value], _below=sum_before("occurrences"), total=group_sum("occurrences"))
+    by_value = OrderedGroups.of(counts, keys, [value], sized_like=rows)
+    ranked = by_value.scan(_below=sum_before("occurrences"), total=group_sum("occurrences")).rows
     return ranked.withColumn("at_or_below", F.col("_below") + F.col("occurrences")).drop("_below")
 
 

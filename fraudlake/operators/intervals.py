@@ -1,76 +1,37 @@
 """Match points in time with the intervals that hold them, without forming the matching pairs.
 
 A bot that repeats one amount from one account makes nearly every request match nearly every charge,
-so a range join followed by a count is quadratic. Instead, time is halved again and again. An interval
-straddles exactly one highest midpoint, so it is the tail of the half before that midpoint plus the head
-of the half after it. Within one half, "covered by a tail" and "covered by a head" are plain running
-aggregates, and a point needs to visit only the one half that it lies in at each level.
+so a range join followed by a count is quadratic. But an interval holds a point exactly if it opens no
+later and closes no earlier, which is to precede it in two orders; see :mod:`fraudlake.operators.dominance`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.times import microseconds, period_start
-from fraudlake.functions.values import rows_of
-from fraudlake.operators.ordered import Scan, max_before, per_group, sum_before
+from fraudlake.functions.times import from_microseconds, microseconds
+from fraudlake.operators.dominance import fold_preceding, least_of, total_of
 
 
-def match_intervals(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, longest: timedelta
-) -> DataFrame:
+def match_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, identity: str) -> DataFrame:
     """Add to each point the number of intervals of its key that hold it, and their earliest ``stamp``.
 
-    ``points`` must be distinct. ``intervals`` has the keys and the times ``opens``, ``closes`` (both
-    inclusive, at most ``longest`` apart) and ``stamp``. The new columns are ``matches`` and ``first_stamp``.
+    A point is the time ``at`` of a row with a unique ``identity``. ``intervals`` has the keys and the times
+    ``opens``, ``closes`` (both inclusive) and ``stamp``. Null and NaN keys match nothing. The new columns
+    are ``matches`` and ``first_stamp``.
     """
-    levels = max(1, (longest // timedelta.resolution).bit_length())
-    every_level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))
-    visits = points.withColumns({"_time": microseconds(at), "_is_point": F.lit(True)})
-    ends = _interval_ends(intervals.dropna(subset=list(keys)), keys, levels)
-    marks = (
-        visits.withColumn("_level", every_level)
-        .unionByName(ends.withColumn("_is_point", F.lit(False)), allowMissingColumns=True)
-        .withColumn("_half", F.expr("shiftright(_time, _level)"))
-        # Tails lie in even halves and cover what follows them; heads lie in odd ones, swept backwards.
-        .withColumn("_position", F.expr("if((_half & 1) = 0, _time, -_time)"))
-    )
-    half = ["_half", "_level", *keys]
-
-    def sweep(part: DataFrame, scan: Scan) -> DataFrame:
-        covering = sum_before((~F.col("_is_point")).cast("int"))
-        swept = scan(part, half, ["_position", "_is_point"], _count=covering, _least=max_before(-F.col("_stamp")))
-        return swept.where("_is_point")
-
-    return (
-        per_group(marks, half, sweep)
-        .groupBy(*points.columns)
-        .agg(
-            F.sum("_count").alias("matches"),
-            period_start(-F.max("_least"), timedelta.resolution).alias("first_stamp"),
-        )
-    )
-
-
-def _interval_ends(intervals: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
-    """Both ends of every interval, at the level of the highest midpoint between them."""
-    spans = intervals.where(F.col("opens") <= F.col("closes")).select(
-        *keys, *[microseconds(name).alias(f"_{name}") for name in ("opens", "closes", "stamp")]
-    )
-    # An interval that crosses a boundary above the top level is first cut in two there.
-    boundary = F.shiftleft(F.shiftright("_closes", levels), levels)
-    parts = rows_of(
-        {"_low": F.col("_opens"), "_high": boundary - 1},
-        {"_low": F.greatest("_opens", boundary), "_high": F.col("_closes")},
-    )
-    highest_differing_bit = F.length(F.bin(F.col("_low").bitwiseXOR(F.col("_high")))) - 1
-    return (
-        spans.select(*keys, "_stamp", parts)
-        .where(F.col("_low") <= F.col("_high"))
-        .withColumn("_level", highest_differing_bit)
-        .select(*keys, "_stamp", "_level", F.explode(F.array_distinct(F.array("_low", "_high"))).alias("_time"))
+    spans = (
+        intervals.dropna(subset=list(keys))
+        .where(F.col("opens") <= F.col("closes"))
+        .groupBy(*keys, F.col("opens").alias(at), (-microseconds("closes")).alias("_height"))
+        .agg(F.count("*").alias("_copies"), F.min(microseconds("stamp")).alias("_stamp"))
     )
+    # An interval has no identity, so it sorts before the points of the instant at which it opens.
+    both = points.withColumn("_height", -microseconds(at)).unionByName(spans, allowMissingColumns=True)
+    folds = {"matches": total_of("_copies"), "first_stamp": least_of("_stamp")}
+    matched = fold_preceding(both, keys, [at, identity, "_height"], "_height", folds)
+    first_stamp = F.when(F.col("matches") > 0, from_microseconds("first_stamp"))
+    return matched.dropna(subset=identity).select(*points.columns, "matches", first_stamp.alias("first_stamp"))

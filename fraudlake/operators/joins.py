@@ -17,3 +17,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     which adaptive execution splits a hot key; it does not when a side is a fresh aggregation.
     """
     return rows.join(materialize(lookup), list(keys), how)
+
+
+def without_keys_of(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows``, which are one per key, whose key does not occur in a far larger ``history``.
+
+    A plain anti join could only broadcast the history. This way it is reduced to the few repeats first,
+    and while the keys of ``rows`` are few enough to broadcast, it is not shuffled at all.
+    """
+    repeats = history.select(key).join(rows, key, "left_semi").distinct()
+    return rows.join(repeats, key, "left_anti").select(*rows.columns)

@@ -1,33 +1,23 @@
 """Running values along ordered groups, without trusting any group to fit one task.
 
-A window function hands each group to a single task, which stalls a job as soon as one user or
-series holds a large share of the rows. Here the same running values come from either of two scans:
-
-* :func:`window_scan` is the plain window: one shuffle, for groups of ordinary size.
-* :func:`range_scan` cuts groups into consecutive pieces, scans the pieces in parallel, and gives each
-  a one-row summary of the others. It is exact for any distribution and costs an extra pass.
-
-:func:`per_group` finds the crowded groups and sends only those the second way.
+A window function hands each group to a single task, which stalls a job as soon as one user or series
+holds a large share of the rows. :class:`OrderedGroups` is that same window while no group is crowded.
+Otherwise the window runs over pieces, and each piece is told in one row what the others add up to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudlake.functions.values import as_column, named, or_zero
-from fraudlake.session import task_count
-from fraudlake.sources.storage import materialize
+from fraudlake.operators.crowding import find_crowd
 
-CROWDED_GROUP_ROWS = "spark.fraudlake.crowdedGroupRows"
-_DEFAULT_CROWDED_GROUP_ROWS = 250_000
-# A group at the limit is expected this often in the size probe, which estimates it to about 10%.
-_PROBE_HITS = 100
-
-Scan = Callable[..., DataFrame]
+_PIECE = "_piece"
 
 
 @dataclass(frozen=True)
@@ -36,17 +26,18 @@ class _Frames:
     order: Sequence[str]
 
     def whole(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys)
+        return self.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def ordered(self) -> WindowSpec:
-        return self.whole().orderBy(*self.order)
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def before(self) -> WindowSpec:
         return self.ordered().rowsBetween(Window.unboundedPreceding, -1)
 
     def after(self) -> WindowSpec:
         # Spark re-aggregates a frame that is open at its end for every row; the mirrored one is linear.
-        return self.whole().orderBy(*map(F.desc, self.order)).rowsBetween(Window.unboundedPreceding, -1)
+        mirrored = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
+        return mirrored.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -63,24 +54,82 @@ class Running:
     merge: Callable[[Column, Column], Column]
 
 
-def sum_before(value: Column | str) -> Running:
-    """The sum over the earlier rows of the group; 0 if there are none."""
-    return Running(as_column(value), lambda v, frames: or_zero(F.sum(v).over(frames.before())), _sum, _add)
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by keys and sorted within each group, ready for any number of scans::
 
+        polls = OrderedGroups.of(rows, ["partition_no"], ["sampled_at"])
+        polls.scan(before=previous("committed_offset")).rows
+    """
 
-def sum_after(value: Column | str) -> Running:
-    """The sum over the later rows of the group; 0 if there are none."""
-    return Running(as_column(value), lambda v, frames: or_zero(F.sum(v).over(frames.after())), _sum, _add)
+    _pieces: DataFrame
+    _frames: _Frames
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Look for crowded groups, which runs a job, and cut those that there are.
+
+        ``order`` must tell the rows of a group apart. Give ``sized_like`` when a cheaper table has
+        groups at least as large, such as the same rows before they were deduplicated.
+        """
+        crowd = find_crowd(rows if sized_like is None else sized_like, keys)
+        if crowd:
+            rows = rows.where(~crowd.is_member).unionByName(crowd.cut(rows, order, _PIECE), allowMissingColumns=True)
+        return cls(rows, _Frames(keys, order))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with all columns added so far."""
+        return self._pieces.drop(_PIECE)
+
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        """Add columns that follow from a row's own values."""
+        return replace(self, _pieces=self._pieces.withColumns(columns))
+
+    def scan(self, **columns: Running) -> OrderedGroups:
+        """Add running columns. Successive scans share one shuffle."""
+        if _PIECE in self._pieces.columns:
+            return replace(self, _pieces=self._scan_pieces(columns))
+        return self.with_columns(**{name: column.over(column.value, self._frames) for name, column in columns.items()})
+
+    def with_run_start(self, clock: str, starts: Column) -> OrderedGroups:
+        """Add ``run_start``: the clock of the latest row so far, this one included, for which ``starts`` holds."""
+        start = F.when(starts, F.col(clock))
+        return self.scan(run_start=max_before(start)).with_columns(run_start=F.coalesce(start, "run_start"))
+
+    def _scan_pieces(self, columns: Mapping[str, Running]) -> DataFrame:
+        keys, order = self._frames.keys, self._frames.order
+        within, across = _Frames([*keys, _PIECE], order), _Frames(["_group"], [_PIECE])
+        # Inside a struct, null keys join like any other.
+        group = F.struct(*keys) if keys else F.lit(0)
+        others = {f"_others_{name}": column for name, column in columns.items()}
+        summaries = (
+            self._pieces.where(F.col(_PIECE).isNotNull())
+            .groupBy(group.alias("_group"), _PIECE)
+            .agg(*named({name: column.summarise(column.value, F.struct(*order)) for name, column in others.items()}))
+            .withColumns({name: column.over(F.col(name), across) for name, column in others.items()})
+        )
+        is_whole = F.col(_PIECE).isNull()
+        merged = {
+            name: F.when(is_whole, F.col(name)).otherwise(column.merge(F.col(name), F.col(f"_others_{name}")))
+            for name, column in columns.items()
+        }
+        scanned = self._pieces.withColumns({name: c.over(c.value, within) for name, c in columns.items()})
+        # A row per piece and crowded group is at most ten per task, whatever the size of the data.
+        joined = scanned.withColumn("_group", group).join(F.broadcast(summaries), ["_group", _PIECE], "left")
+        return joined.withColumns(merged).select(*scanned.columns)
 
 
-def group_sum(value: Column | str) -> Running:
-    """The sum over all rows of the group."""
-    return Running(as_column(value), lambda v, frames: or_zero(F.sum(v).over(frames.whole())), _sum, _overall)
+def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows of the group; 0 if there are none."""
+    return Running(as_column(value), lambda v, frames: or_zero(F.sum(v).over(frames.before())), _sum, add)
 
 
-def group_max(value: Column | str) -> Running:
-    """The greatest value in the group."""
-    return Running(as_column(value), lambda v, frames: F.max(v).over(frames.whole()), _max, _overall)
+def sum_after(value: Column | str) -> Running:
+    """The sum over the later rows of the group; 0 if there are none."""
+    return Running(as_column(value), lambda v, frames: or_zero(F.sum(v).over(frames.after())), _sum, add)
 
 
 def rows_before() -> Running:
@@ -93,6 +142,16 @@ def max_before(value: Column | str) -> Running:
     return Running(as_column(value), lambda v, frames: F.max(v).over(frames.before()), _max, F.greatest)
 
 
+def group_sum(value: Column | str) -> Running:
+    """The sum over all rows of the group; null if none has a value."""
+    return Running(as_column(value), lambda v, frames: F.sum(v).over(frames.whole()), _sum, _overall)
+
+
+def group_max(value: Column | str) -> Running:
+    """The greatest value in the group; null if no row has one."""
+    return Running(as_column(value), lambda v, frames: F.max(v).over(frames.whole()), _max, _overall)
+
+
 def previous(value: Column | str) -> Running:
     """The value, which must not be null, of the row before; null for the first row."""
     return Running(as_column(value), lambda v, frames: F.lag(v).over(frames.ordered()), F.max_by, F.coalesce)
@@ -103,75 +162,6 @@ def following(value: Column | str) -> Running:
     return Running(as_column(value), lambda v, frames: F.lead(v).over(frames.ordered()), F.min_by, F.coalesce)
 
 
-def window_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running columns with one task per group."""
-    frames = _Frames(keys, order)
-    return rows.withColumns({name: column.over(column.value, frames) for name, column in columns.items()})
-
-
-def range_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running columns with every group spread over as many tasks as its size calls for."""
-    piece = ["_group", "_piece"]
-    # Range bounds are sampled anew by every job, so the pieces are stored before they are read twice.
-    pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
-    pieces = pieces.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-
-    position = F.struct(*order)
-    carried = {f"_carried_{name}": column for name, column in columns.items()}
-    across, within = _Frames(["_group"], ["_piece"]), _Frames(piece, order)
-    other_pieces = (
-        pieces.groupBy(*piece)
-        .agg(*named({name: column.summarise(column.value, position) for name, column in carried.items()}))
-        .withColumns({name: column.over(F.col(name), across) for name, column in carried.items()})
-    )
-    results = {
-        name: column.merge(column.over(column.value, within), F.col(f"_carried_{name}"))
-        for name, column in columns.items()
-    }
-    # The join and the window need the same shuffle, so the summaries reach their rows for free.
-    joined = pieces.join(other_pieces.hint("shuffle_hash"), piece)
-    return joined.withColumns(results).drop(*piece, *carried)
-
-
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the groups that would hold up their task, largest first.
-
-    Sizes are estimated, which is safe because they only choose between two exact plans. There is at
-    most one entry per task: any group beyond those is smaller than a task's fair share.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(CROWDED_GROUP_ROWS, str(_DEFAULT_CROWDED_GROUP_ROWS)))
-    fraction = min(1.0, _PROBE_HITS / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
-    largest = sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    return [row.group for row in largest.take(task_count(spark))]
-
-
-def per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[DataFrame, Scan], DataFrame],
-    sized_like: DataFrame | None = None,
-) -> DataFrame:
-    """Apply ``work(rows, scan)``, which must treat groups independently, with the scan that suits each.
-
-    Without crowded groups all scans and aggregations inside ``work`` share one shuffle. Give
-    ``sized_like`` when a cheaper table has groups at least as large, such as rows not yet deduplicated.
-    """
-    crowded = crowded_groups(rows if sized_like is None else sized_like, keys)
-    if not crowded:
-        return work(rows, window_scan)
-    is_crowded = F.xxhash64(*keys).isin(crowded)
-    return work(rows.where(~is_crowded), window_scan).unionByName(work(rows.where(is_crowded), range_scan))
-
-
-def with_run_start(rows: DataFrame, scan: Scan, keys: Sequence[str], clock: str, starts: Column) -> DataFrame:
-    """Add ``run_start``: the clock of the latest row so far, this one included, for which ``starts`` holds."""
-    marked = rows.withColumn("_start", F.when(starts, F.col(clock)))
-    scanned = scan(marked, keys, [clock], run_start=max_before("_start"))
-    return scanned.withColumn("run_start", F.coalesce("_start", "run_start")).drop("_start")
-
-
 def _sum(value: Column, _position: Column) -> Column:
     return F.sum(value)
 
@@ -182,7 +172,3 @@ def _max(value: Column, _position: Column) -> Column:
 
 def _overall(_own_piece: Column, all_pieces: Column) -> Column:
     return all_pieces
-
-
-def _add(own_piece: Column, other_pieces: Column) -> Column:
-    return own_piece + other_pieces

@@ -1,10 +1,11 @@
 """Counts and sums over a trailing time window, in time that does not depend on how full the window is.
 
-Time is cut into cells of one window length. Every row leaves two marks: an *entry* at its own time
-and an *exit* one window later, which always falls in the next cell. The window that ends at a row then
-holds exactly the entries before it and the exits after it within its own cell. So each (key, cell) is
-an independent sweep: a busy user spreads over all cells, no pairs of rows are formed, and a burst that
-crowds a single cell is split further by :mod:`fraudlake.operators.ordered`.
+Spark's ``RANGE`` frame aggregates the whole window again for every row, and gives a user to one task.
+Here time is cut into cells of one window length, and every row leaves two marks: an *entry* at its own
+time and an *exit* one window later, which always falls in the next cell. The window that ends at a row
+then holds exactly the entries before it and the exits after it within its own cell. So each (key, cell)
+is an independent sweep: a busy user spreads over all cells, no pairs of rows are formed, and a burst that
+crowds a single cell is cut further by :mod:`fraudlake.operators.crowding`.
 """
 
 from __future__ import annotations
@@ -12,41 +13,36 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlake.functions.times import period_number
+from fraudlake.functions.times import microseconds, period_number
 from fraudlake.functions.values import or_zero
-from fraudlake.operators.ordered import Scan, group_sum, per_group, rows_before, sum_after, sum_before
+from fraudlake.operators.dominance import fold_preceding, total_of
+from fraudlake.operators.ordered import OrderedGroups, group_sum, rows_before, sum_after, sum_before
 
 # Exits sort before entries of the same instant, so a row exactly one window old no longer counts.
 _EXIT, _ENTRY = -1, 1
-_DIGIT_BITS = 3
+# A block borrows the last rows of the one before it, and is this many times as long as what it borrows.
+_BLOCK_TO_OVERLAP = 200
 
 
 def with_velocity(
     events: DataFrame,
     clock: str,
     tiebreak: Sequence[str],
-    window: timedelta | Column,
-    keys: Sequence[str] = ("user_id",),
+    window: timedelta,
+    key: str = "user_id",
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``velocity``: the key's events up to and including this one that are less than ``window`` older.
 
-    Events of the same instant count one after another in ``tiebreak`` order. A window given as a
-    column must follow from ``keys``.
+    Events of the same instant count one after another in ``tiebreak`` order.
     """
-    cell = ["_cell", *keys]
-
-    def sweep(marks: DataFrame, scan: Scan) -> DataFrame:
-        exits = group_sum(_on(_EXIT, F.lit(1)))
-        swept = scan(marks, cell, ["_at", "_step", *tiebreak], _inherited=exits, _change=sum_before("_step"))
-        velocity = F.col("_inherited") + F.col("_change") + 1
-        return _entries(swept).select(*events.columns, velocity.alias("velocity"))
-
-    probe = _cells(events if sized_like is None else sized_like, clock, window)
-    return per_group(_marks(events, [*keys, *tiebreak], clock, window), cell, sweep, probe)
+    cells = _cells(events, [key], clock, tiebreak, window, sized_like=sized_like)
+    swept = cells.scan(_inherited=group_sum(_on(_EXIT, F.lit(1))), _change=sum_before("_step"))
+    velocity = or_zero("_inherited") + F.col("_change") + 1
+    return _entries(swept.rows).select(*events.columns, velocity.alias("velocity"))
 
 
 def with_trailing_sums(
@@ -62,62 +58,67 @@ def with_trailing_sums(
 
     Nothing is ever subtracted, so a huge amount leaves no rounding error behind once it has expired.
     """
-    cell = ["_cell", *keys]
-
-    def sweep(marks: DataFrame, scan: Scan) -> DataFrame:
-        parts, totals = {}, []
-        for name, source in sums.items():
-            parts[f"_entered_{name}"] = sum_before(_on(_ENTRY, F.col(source)))
-            parts[f"_staying_{name}"] = sum_after(_on(_EXIT, F.col(source)))
-            total = F.col(f"_staying_{name}") + F.col(f"_entered_{name}") + or_zero(source)
-            totals.append(total.alias(name))
-        swept = scan(marks, cell, ["_at", "_step", *tiebreak], **parts)
-        return _entries(swept).select(*rows.columns, *totals)
-
-    probe = _cells(rows if sized_like is None else sized_like, clock, window)
-    return per_group(_marks(rows, [*keys, *tiebreak, *sums.values()], clock, window), cell, sweep, probe)
+    parts, totals = {}, []
+    for name, source in sums.items():
+        parts[f"_entered_{name}"] = sum_before(_on(_ENTRY, F.col(source)))
+        parts[f"_staying_{name}"] = sum_after(_on(_EXIT, F.col(source)))
+        totals.append((F.col(f"_staying_{name}") + F.col(f"_entered_{name}") + or_zero(source)).alias(name))
+    cells = _cells(rows, keys, clock, tiebreak, window, list(sums.values()), sized_like)
+    return _entries(cells.scan(**parts).rows).select(*rows.columns, *totals)
 
 
 def with_velocity_on_arrival(
     events: DataFrame, clock: str, arrival: Sequence[str], window: timedelta, key: str = "user_id"
 ) -> DataFrame:
-    """Add ``velocity`` by ``clock``, counting only the events that had arrived when this one did.
-
-    Two orders are in play, so one sweep is not enough. Marks are numbered by arrival within their cell,
-    and an earlier number differs from a later one in exactly one leading octal digit. One sweep per
-    digit, among the marks that agree on the digits before it, therefore meets every earlier arrival once.
-    ``events`` is read more than once and should be stored or cached.
-    """
-    cell = ["_cell", key]
-    cells = _cells(events, clock, window)
-    fullest = cells.groupBy(*cell).count().agg(F.max("count")).first()[0] or 1
-    # A cell has at most its own events' entries and the previous cell's exits.
-    number_bits = (2 * fullest - 1).bit_length()
-    base = 1 << _DIGIT_BITS
-
-    def sweep(marks: DataFrame, scan: Scan) -> DataFrame:
-        marks = scan(marks, cell, arrival, _number=rows_before(), _seen=sum_before(_on(_EXIT, F.lit(1))))
-        for shift in range(0, number_bits, _DIGIT_BITS):
-            digit = (F.shiftright("_number", shift) % base).cast("int")
-            below = {f"_below_{d}": sum_before(F.when(digit < d, F.col("_step"))) for d in range(1, base)}
-            marks = marks.withColumn("_block", F.shiftright("_number", shift + _DIGIT_BITS))
-            marks = scan(marks, [*cell, "_block"], ["_at", "_step", "_number"], **below)
-            marks = marks.withColumn("_seen", F.col("_seen") + F.array(F.lit(0), *below)[digit]).drop(*below)
-        return _entries(marks).select(*events.columns, (F.col("_seen") + 1).alias("velocity"))
+    """Add ``velocity`` by ``clock``, counting only the events that had arrived when this one did."""
+    cell, marks = ["_cell", key], _marks(events, [key, *arrival], clock, window)
+    arrived = OrderedGroups.of(marks, cell, arrival).scan(_inherited=sum_before(_on(_EXIT, F.lit(1)))).rows
+    timed = arrived.withColumn("_at", microseconds("_at"))
+    swept = fold_preceding(timed, cell, arrival, "_at", {"_change": total_of("_step")}, sized_like=marks)
+    return _entries(swept).select(*events.columns, (F.col("_inherited") + F.col("_change") + 1).alias("velocity"))
 
-    return per_group(_marks(events, [key, *arrival], clock, window), cell, sweep, cells)
 
+def with_spans(
+    events: DataFrame, clock: str, tiebreak: Sequence[str], counts: Sequence[int], key: str = "user_id"
+) -> DataFrame:
+    """Add ``span_<n>`` for each count: the time since the key's n-th event before this one, if there is one.
 
-def _cells(rows: DataFrame, clock: str, window: timedelta | Column) -> DataFrame:
-    return rows.withColumn("_cell", period_number(clock, window))
+    Velocity is above n exactly if that span is shorter than the window, so spans answer for all windows
+    at once. They are looked up in numbered blocks of a fixed size, however many events a key has.
+    """
+    numbered = OrderedGroups.of(events, [key], [clock, *tiebreak]).scan(_number=rows_before()).rows
+    overlap = max(*counts, 1)
+    own_block, next_block = (F.floor((F.col("_number") + n) / (overlap * _BLOCK_TO_OVERLAP)) for n in (0, overlap))
+    in_block = Window.partitionBy(key, "_block").orderBy("_number")
+    return (
+        numbered.withColumn("_block", F.explode(F.sequence(own_block, next_block)))
+        .withColumns({f"span_{n}": F.col(clock) - F.lag(clock, n).over(in_block) for n in counts})
+        .where(F.col("_block") == own_block)
+        .drop("_number", "_block")
+    )
+
+
+def _cells(
+    rows: DataFrame,
+    keys: Sequence[str],
+    clock: str,
+    tiebreak: Sequence[str],
+    window: timedelta,
+    measures: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
+) -> OrderedGroups:
+    marks = _marks(rows, [*keys, *tiebreak, *measures], clock, window)
+    probe = None if sized_like is None else _marks(sized_like.select(*keys, clock), keys, clock, window)
+    return OrderedGroups.of(marks, ["_cell", *keys], ["_at", "_step", *tiebreak], probe)
 
 
-def _marks(rows: DataFrame, kept: Sequence[str], clock: str, window: timedelta | Column) -> DataFrame:
+def _marks(rows: DataFrame, kept: Sequence[str], clock: str, window: timedelta) -> DataFrame:
     """An entry and an exit per row. Exits carry only the ``kept`` columns through the shuffle."""
     both = rows.withColumn("_step", F.explode(F.lit([_EXIT, _ENTRY])))
-    at = F.when(F.col("_step") == _ENTRY, F.col(clock)).otherwise(F.col(clock) + F.lit(window))
-    entry_only = {name: _on(_ENTRY, F.col(name)) for name in rows.columns if name not in kept}
-    return _cells(both.withColumns({"_at": at, **entry_only}), "_at", window)
+    is_entry = F.col("_step") == _ENTRY
+    at = F.when(is_entry, F.col(clock)).otherwise(F.col(clock) + F.lit(window))
+    entry_only = {name: F.when(is_entry, F.col(name)) for name in rows.columns if name not in kept}
+    return both.withColumns({"_at": at, **entry_only}).withColumn("_cell", period_number("_at", window))
 
 
 def _on(step: int, value: Column) -> Column:

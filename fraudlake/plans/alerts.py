@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import period_number
-from fraudlake.functions.values import or_zero
+from fraudlake.functions.values import or_zero, rows_of
 from fraudlake.operators.dedup import first_per_key
-from fraudlake.operators.velocity import with_velocity
+from fraudlake.operators.velocity import with_spans, with_velocity
 from fraudlake.plans.transactions import ARRIVAL_ORDER, score_transactions
-from fraudlake.sources.tables import constant_rows
 
 
 def velocity_alerts(transactions: DataFrame, rule: FraudRule = FraudRule()) -> DataFrame:
@@ -71,7 +70,8 @@ def review_queue(alerts: DataFrame, places: int = 10) -> DataFrame:
 def redelivery_verdicts(transactions: DataFrame, rule: FraudRule = FraudRule()) -> DataFrame:
     """For each alert, whether it is ``genuine``, ``inflated`` by redeliveries, or itself a ``repeat``."""
     valid = transactions.where(EventRules().is_valid())
-    originals = first_per_key(valid.select("event_id", "user_id", "event_ts", *ARRIVAL_ORDER), ["event_id"], ARRIVAL_ORDER)
+    deliveries = valid.select("event_id", "user_id", "event_ts", *ARRIVAL_ORDER)
+    originals = first_per_key(deliveries, ["event_id"], ARRIVAL_ORDER).drop("event_id", "received_at")
     clean = with_velocity(originals, "event_ts", ["ingest_id"], rule.window, sized_like=valid)
     verdict = (
         F.when(F.col("clean_velocity").isNull(), "repeat")
@@ -91,25 +91,24 @@ def backtest_velocity_rule(
     window_minutes: Sequence[int] = (1, 10, 60, 1440),
     thresholds: Sequence[int] = (3, 5, 10, 20),
 ) -> DataFrame:
-    """The alerts, users and amount that every pairing of window and threshold would have flagged."""
-    valid = transactions.where(EventRules().is_valid())
-    per_window = valid.withColumn("window_minutes", F.explode(F.lit(sorted(set(window_minutes)))))
-    window = F.lit(timedelta(minutes=1)) * F.col("window_minutes")
-    flagged = (
-        with_velocity(per_window, "event_ts", ["ingest_id"], window, keys=["user_id", "window_minutes"])
-        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
-        .where(F.col("velocity") > F.col("threshold"))
-        .select("window_minutes", "threshold", "user_id", "amount")
-    )
-    # A row without a user for each setting keeps the settings that flag nothing in the result.
-    settings = [{"window_minutes": minutes, "threshold": limit} for minutes, limit in product(window_minutes, thresholds)]
-    every_setting = constant_rows(transactions.sparkSession, *settings)
-    return (
-        flagged.unionByName(every_setting, allowMissingColumns=True)
-        .groupBy("window_minutes", "threshold")
-        .agg(
-            F.count("user_id").alias("alerts"),
-            F.count_distinct("user_id").alias("alerted_users"),
-            or_zero(F.sum("amount")).alias("alerted_amount"),
+    """The alerts, users and amount that every pairing of window and threshold would have flagged.
+
+    All settings come from one ordering of the transactions, which are not repeated per setting.
+    """
+    valid = transactions.where(EventRules().is_valid()).select("user_id", "event_ts", "ingest_id", "amount")
+    per_user, report = [], []
+    for number, (minutes, threshold) in enumerate(product(window_minutes, thresholds)):
+        is_alert = F.col(f"span_{threshold}") < F.lit(timedelta(minutes=minutes))
+        alerts, amount = f"alerts_{number}", f"amount_{number}"
+        per_user += [F.count_if(is_alert).alias(alerts), F.sum(F.when(is_alert, F.col("amount"))).alias(amount)]
+        report.append(
+            {
+                "window_minutes": minutes,
+                "threshold": threshold,
+                "alerts": or_zero(F.sum(alerts)),
+                "alerted_users": F.count_if(F.col(alerts) > 0),
+                "alerted_amount": or_zero(F.sum(amount)),
+            }
         )
-    )
+    spans = with_spans(valid, "event_ts", ["ingest_id"], thresholds)
+    return spans.groupBy("user_id").agg(*per_user).select(rows_of(*report))

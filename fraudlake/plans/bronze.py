@@ -20,7 +20,7 @@ from fraudlake.sources.bronze import (
     key_within_lane,
 )
 from fraudlake.sources.storage import materialize
-from fraudlake.sources.tables import clustered, read_stored, replace_table
+from fraudlake.sources.tables import clustered, read_stored, replace_table, require_replaceable
 
 _DATED_KEY = rf"(?s)\Abronze/(?:{'|'.join(LANES)})/year=([0-9]{{4}})/month=([0-9]{{2}})/day=([0-9]{{2}})/.+\.json\z"
 _UPGRADED_SCHEMA = """object_key string, upgraded boolean,
@@ -71,6 +71,7 @@ def upgrade_enriched(writes: DataFrame, location: str) -> DataFrame:
     )
     upgraded = F.greatest(*[m.read(members[m.name]).isNull() for m in ENRICHED_SCHEMA if m.name in risk])
     lines = records.select("object_key", upgraded.alias("upgraded"), record.alias("record"))
+    require_replaceable(writes.sparkSession, location)
     lines.write.json(location, mode="overwrite")
     written = read_stored(writes.sparkSession, location, _UPGRADED_SCHEMA, "json")
     return written.select("object_key", "record.*", "upgraded")

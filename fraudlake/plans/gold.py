@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.scoring import is_high_risk
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, folder_date, parse_event_time, time_literal
-from fraudlake.functions.values import has_text, is_finite, named, nan_as_null, or_zero
+from fraudlake.functions.values import has_text, is_finite, is_true, named, nan_as_null, or_zero
 from fraudlake.sources.storage import materialize
-from fraudlake.sources.tables import clustered, read_if_present, read_stored, replace_partitions, replace_table
+from fraudlake.sources.tables import (
+    clustered,
+    read_if_present,
+    read_partitions,
+    read_stored,
+    replace_partitions,
+    replace_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +29,8 @@ _SUMS = ("total_amount", "transaction_count", "risk_sum", "risk_count", "high_va
 _COUNTRY_SCHEMA = """country string, total_amount double, transaction_count bigint, avg_risk_score double,
     high_value_count bigint"""
 _SNAPSHOT_SCHEMA = f"{_COUNTRY_SCHEMA}, year string, month string, day string"
-_DAILY_SCHEMA = """country string, loaded_at timestamp_ntz, total_amount double, transaction_count bigint,
-    risk_sum double, risk_count bigint, high_value_count bigint, event_date date"""
+_DAILY_SCHEMA = f"""event_date date, {_COUNTRY_SCHEMA}, risk_sum double, risk_count bigint,
+    first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"""
 
 
 def metrics() -> dict[str, Column]:
@@ -63,9 +70,14 @@ def read_gold(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_snapshot(silver: DataFrame, location: str, run_date: date) -> None:
-    """File the country metrics of everything loaded up to ``run_date`` under that date, and no other."""
-    next_midnight = time_literal(datetime.combine(run_date + timedelta(days=1), time.min))
-    sums = _snapshot_rows(silver).where(F.col("loaded_at") < next_midnight).groupBy("country").agg(*_sums())
+    """File the country metrics of everything loaded up to ``run_date`` under that date, and no other.
+
+    Silver from a full rebuild has no ``loaded_at`` and counts as a whole.
+    """
+    if "loaded_at" in silver.columns:
+        next_midnight = datetime.combine(run_date + timedelta(days=1), time.min)
+        silver = silver.where(F.col("loaded_at") < time_literal(next_midnight))
+    sums = _without_nan(silver.dropna(subset="country")).groupBy("country").agg(*_sums())
     _file_snapshots(sums.withColumn("run_date", F.lit(run_date)), location)
 
 
@@ -103,25 +115,38 @@ def event_day_rollup(silver: DataFrame) -> DataFrame:
 
 
 def merge_loads(new_rows: DataFrame, location: str) -> None:
-    """Fold whole silver loads into the daily country metrics stored by event date.
+    """Fold whole silver loads, in the order they were made, into daily country metrics stored by event date.
 
-    Stored are the sums that each load contributed. That makes a load's second application
-    recognisable, whichever order loads come in. Only dates that gain something are read and rewritten.
+    Every stored row knows the last load that it holds, and takes only later ones. So offering a load
+    again changes nothing. Only dates that gain something are rewritten.
     """
-    stored = read_stored(new_rows.sparkSession, location, _DAILY_SCHEMA)
+    group = F.struct("event_date", "country").alias("group")
     offered = materialize(_with_event_date(new_rows).groupBy("event_date", "country", "loaded_at").agg(*_sums()))
-    applied = _on_dates_of(stored, offered)
-    same_load = offered.event_date.eqNullSafe(applied.event_date) & (offered.loaded_at == applied.loaded_at)
-    fresh = offered.join(applied, same_load, "left_anti")
-    rewritten = _on_dates_of(stored, fresh).unionByName(fresh)
-    replace_partitions(clustered(rewritten, ["event_date"]), location, ["event_date"])
+    stored = read_partitions(location, _DAILY_SCHEMA, offered.select("event_date"))
+    fresh = (
+        offered.select("*", group)
+        .join(stored.select(group, "last_loaded_at"), "group", "left")
+        .where(~is_true(F.col("loaded_at") <= F.col("last_loaded_at")))
+        .withColumns({"first_loaded_at": F.col("loaded_at"), "last_loaded_at": F.col("loaded_at")})
+    )
+    merged = (
+        stored.unionByName(fresh, allowMissingColumns=True)
+        .groupBy("event_date", "country")
+        .agg(
+            *_added_up(),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.count("loaded_at").alias("fresh_loads"),
+        )
+        .withColumn("fresh_loads", F.sum("fresh_loads").over(Window.partitionBy("event_date")))
+    )
+    changed = merged.where(F.col("fresh_loads") > 0).drop("fresh_loads")
+    replace_partitions(changed.select("*", _mean_risk()), location, ["event_date"])
 
 
 def read_daily_metrics(spark: SparkSession, location: str) -> DataFrame:
     """The metrics per event date and country of :func:`merge_loads`, with their first and last load."""
-    loads = [F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")]
-    sums = read_stored(spark, location, _DAILY_SCHEMA).groupBy("event_date", "country").agg(*_added_up(), *loads)
-    return sums.select("event_date", "country", *_from_sums(), "first_loaded_at", "last_loaded_at")
+    return read_stored(spark, location, _DAILY_SCHEMA).drop("risk_sum", "risk_count")
 
 
 def user_profiles(silver: DataFrame) -> DataFrame:
@@ -182,17 +207,7 @@ def _without_nan(silver: DataFrame) -> DataFrame:
     return silver.withColumns({name: nan_as_null(name) for name in ("amount", "risk_score")})
 
 
-def _snapshot_rows(silver: DataFrame) -> DataFrame:
-    return _without_nan(silver.where(F.col("country").isNotNull()))
-
-
 def _file_snapshots(sums: DataFrame, location: str) -> None:
     filled = sums.withColumn("total_amount", or_zero("total_amount"))
     snapshots = filled.select("country", *_from_sums(), *named(date_folders("run_date")))
     replace_partitions(clustered(snapshots, DATE_FOLDERS), location, DATE_FOLDERS)
-
-
-def _on_dates_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Prune ``stored`` to the date folders that ``rows`` touch. The calendar bounds the list of dates."""
-    day = F.coalesce(F.col("event_date").cast("string"), F.lit("unreadable"))
-    return stored.where(day.isin([row[0] for row in rows.select(day).distinct().collect()]))

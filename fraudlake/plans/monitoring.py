@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.times import hour_start, next_tick, period_start
 from fraudlake.functions.values import is_finite, is_true, or_zero
-from fraudlake.operators.ordered import Scan, following, per_group, previous, with_run_start
+from fraudlake.operators.ordered import OrderedGroups, following, group_max, group_sum, previous
 
 SERIES = ("consumer_name", "metric_name", "label_value")
 PARTITION = ("consumer_group", "partition_no")
@@ -42,12 +42,9 @@ def lag_messages() -> Column:
 
 def partition_lag(polls: DataFrame) -> DataFrame:
     """Lag per partition and poll, with the total and the worst lag of its group at that poll."""
-    lags = polls.select(*PARTITION, "sampled_at", "end_offset", lag_messages().alias("lag_messages")).distinct()
-    # Once copies are gone, a poll has one row per partition of the topic.
-    poll = Window.partitionBy("consumer_group", "sampled_at")
-    return lags.withColumns(
-        {"group_lag_total": F.sum("lag_messages").over(poll), "group_lag_max": F.max("lag_messages").over(poll)}
-    )
+    lags = polls.select(*PARTITION, "sampled_at", "end_offset", lag_messages().alias("lag_messages"))
+    each_poll = OrderedGroups.of(lags.distinct(), ["sampled_at", "consumer_group"], ["partition_no"], sized_like=lags)
+    return each_poll.scan(group_lag_total=group_sum("lag_messages"), group_lag_max=group_max("lag_messages")).rows
 
 
 def stall_episodes(polls: DataFrame, at_least: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -55,48 +52,39 @@ def stall_episodes(polls: DataFrame, at_least: timedelta = timedelta(minutes=5))
     answered = polls.where(F.col("end_offset").isNotNull()).select(
         *PARTITION, "sampled_at", or_zero("committed_offset").alias("committed"), "end_offset"
     )
-
-    def runs(rows: DataFrame, scan: Scan) -> DataFrame:
-        rows = scan(rows, PARTITION, ["sampled_at"], before=previous("committed"), next_at=following("sampled_at"))
-        moved = ~F.col("committed").eqNullSafe(F.col("before"))
-        return (
-            with_run_start(rows, scan, PARTITION, "sampled_at", moved)
-            .groupBy(*PARTITION, F.col("run_start").alias("stalled_from"))
-            .agg(
-                F.max("sampled_at").alias("stalled_until"),
-                F.max("committed").alias("stuck_offset"),
-                F.count("*").alias("polls"),
-                F.max_by(F.col("end_offset") - F.col("committed"), "sampled_at").alias("backlog"),
-                F.max_by("next_at", "sampled_at").alias("moved_at"),
-            )
-        )
-
+    partitions = (
+        OrderedGroups.of(answered.distinct(), PARTITION, ["sampled_at"], sized_like=answered)
+        .scan(before=previous("committed"), next_at=following("sampled_at"))
+        .with_run_start("sampled_at", starts=~F.col("committed").eqNullSafe(F.col("before")))
+    )
+    runs = partitions.rows.groupBy(*PARTITION, F.col("run_start").alias("stalled_from")).agg(
+        F.max("sampled_at").alias("stalled_until"),
+        F.max("committed").alias("stuck_offset"),
+        F.count("*").alias("polls"),
+        F.max_by(F.col("end_offset") - F.col("committed"), "sampled_at").alias("backlog"),
+        F.max_by("next_at", "sampled_at").alias("moved_at"),
+    )
     lasted = F.col("stalled_until") >= F.col("stalled_from") + F.lit(at_least)
-    return per_group(answered.distinct(), PARTITION, runs, answered).where(lasted & (F.col("backlog") > 0))
+    return runs.where(lasted & (F.col("backlog") > 0))
 
 
 def counter_rate(samples: DataFrame, metric: str = PROCESSED) -> DataFrame:
     """A counter's increase per second over the five minutes before each evaluation, across restarts."""
-    readings = _readings(samples, metric)
     ticks_per_window = RATE_WINDOW // EVALUATION_INTERVAL
-
-    def windows(rows: DataFrame, scan: Scan) -> DataFrame:
-        first_tick = next_tick("scraped_at", EVALUATION_INTERVAL)
-        spread = _with_steps(rows, scan).select(
-            "*",
-            next_tick("earlier.scraped_at", EVALUATION_INTERVAL).alias("earlier_tick"),
-            F.explode(F.sequence(first_tick, first_tick + ticks_per_window - 1)).alias("tick"),
-        )
-        pair_inside = F.col("tick") - F.col("earlier_tick") < ticks_per_window
-        return spread.groupBy(*SERIES, "tick").agg(
-            F.count("*").alias("samples"),
-            F.count_if(pair_inside & F.col("restarted")).alias("restarts"),
-            F.sum(F.when(pair_inside, F.col("step"))).alias("increase"),
-            (F.max("scraped_at") - F.min("scraped_at")).cast("decimal(18, 6)").cast("double").alias("seconds"),
-        )
-
-    rates = per_group(readings.distinct(), SERIES, windows, readings).where(F.col("samples") >= 2)
-    return rates.select(
+    first_tick = next_tick("scraped_at", EVALUATION_INTERVAL)
+    spread = _counter_steps(samples, metric).select(
+        "*",
+        next_tick("earlier.scraped_at", EVALUATION_INTERVAL).alias("earlier_tick"),
+        F.explode(F.sequence(first_tick, first_tick + ticks_per_window - 1)).alias("tick"),
+    )
+    pair_inside = F.col("tick") - F.col("earlier_tick") < ticks_per_window
+    windows = spread.groupBy(*SERIES, "tick").agg(
+        F.count("*").alias("samples"),
+        F.count_if(pair_inside & F.col("restarted")).alias("restarts"),
+        F.sum(F.when(pair_inside, F.col("step"))).alias("increase"),
+        (F.max("scraped_at") - F.min("scraped_at")).cast("decimal(18, 6)").cast("double").alias("seconds"),
+    )
+    return windows.where(F.col("samples") >= 2).select(
         "consumer_name",
         "label_value",
         period_start("tick", EVALUATION_INTERVAL).alias("evaluated_at"),
@@ -108,14 +96,11 @@ def counter_rate(samples: DataFrame, metric: str = PROCESSED) -> DataFrame:
 
 def hourly_outcome_shares(samples: DataFrame) -> DataFrame:
     """The fleet's processed and failed events per hour and label, and each one's share of the hour."""
-    readings = _readings(samples, PROCESSED, FAILED)
-
-    def per_hour(rows: DataFrame, scan: Scan) -> DataFrame:
-        steps = _with_steps(rows, scan).where(F.col("earlier").isNotNull())
-        return steps.groupBy(*SERIES, hour_start("scraped_at").alias("hour_start")).agg(F.sum("step").alias("events"))
-
     fleet = (
-        per_group(readings.distinct(), SERIES, per_hour, readings)
+        _counter_steps(samples, PROCESSED, FAILED)
+        .where(F.col("earlier").isNotNull())
+        .groupBy(*SERIES, hour_start("scraped_at").alias("hour_start"))
+        .agg(F.sum("step").alias("events"))
         .groupBy("hour_start", "metric_name", "label_value")
         .agg(F.sum("events").alias("events"), F.count("*").alias("consumers"))
     )
@@ -129,27 +114,24 @@ def alert_episodes(samples: DataFrame, alert: LagAlert = LagAlert()) -> DataFram
     The grid of evaluations is never built: each reading stands for the span of evaluations that see it.
     """
     readings = _readings(samples, LAG).where(F.col("label_value") == "")
-    consumer = ["consumer_name"]
-    seen = readings.groupBy(*consumer, next_tick("scraped_at", EVALUATION_INTERVAL).alias("tick")).agg(
+    seen = readings.groupBy("consumer_name", next_tick("scraped_at", EVALUATION_INTERVAL).alias("tick")).agg(
         F.max_by("reading", "scraped_at").alias("lag")
     )
     fresh_ticks = STALE_AFTER // EVALUATION_INTERVAL
-    pending_ticks = math.ceil(alert.duration / EVALUATION_INTERVAL)
-
-    def breaches(rows: DataFrame, scan: Scan) -> DataFrame:
-        rows = scan(rows, consumer, ["tick"], before=previous(F.struct("tick", "lag")), next_tick=following("tick"))
-        continues = (F.col("before.lag") > alert.threshold) & (F.col("tick") - F.col("before.tick") <= fresh_ticks)
-        high = rows.where(F.col("lag") > alert.threshold)
-        stands_until = F.least("next_tick", F.col("tick") + fresh_ticks) - 1
-        return (
-            with_run_start(high, scan, consumer, "tick", ~is_true(continues))
-            .groupBy(*consumer, "run_start")
-            .agg(F.max(stands_until).alias("run_end"), F.max("lag").alias("peak_lag"))
-        )
-
-    fired_tick = F.col("run_start") + pending_ticks
-    fired = per_group(seen, consumer, breaches, readings).where(fired_tick <= F.col("run_end"))
-    return fired.select(
+    continues = (F.col("before.lag") > alert.threshold) & (F.col("tick") - F.col("before.tick") <= fresh_ticks)
+    consumers = (
+        OrderedGroups.of(seen, ["consumer_name"], ["tick"], sized_like=readings)
+        .scan(before=previous(F.struct("tick", "lag")), next_tick=following("tick"))
+        .with_run_start("tick", starts=~is_true(continues))
+    )
+    stands_until = F.least("next_tick", F.col("tick") + fresh_ticks) - 1
+    breaches = (
+        consumers.rows.where(F.col("lag") > alert.threshold)
+        .groupBy("consumer_name", "run_start")
+        .agg(F.max(stands_until).alias("run_end"), F.max("lag").alias("peak_lag"))
+    )
+    fired_tick = F.col("run_start") + math.ceil(alert.duration / EVALUATION_INTERVAL)
+    return breaches.where(fired_tick <= F.col("run_end")).select(
         "consumer_name",
         period_start("run_start", EVALUATION_INTERVAL).alias("pending_since"),
         period_start(fired_tick, EVALUATION_INTERVAL).alias("fired_at"),
@@ -183,9 +165,11 @@ def _readings(samples: DataFrame, *metrics: str) -> DataFrame:
     return samples.where(usable).select(*SERIES, "scraped_at", "reading")
 
 
-def _with_steps(readings: DataFrame, scan: Scan) -> DataFrame:
-    """Add each counter sample's ``step`` since the ``earlier`` one. A fall means a restart from zero."""
-    paired = scan(readings, SERIES, ["scraped_at"], earlier=previous(F.struct("scraped_at", "reading")))
+def _counter_steps(samples: DataFrame, *metrics: str) -> DataFrame:
+    """Each counter sample once, with its ``step`` since the ``earlier`` one. A fall means a restart from zero."""
+    readings = _readings(samples, *metrics)
+    series = OrderedGroups.of(readings.distinct(), SERIES, ["scraped_at"], sized_like=readings)
+    paired = series.scan(earlier=previous(F.struct("scraped_at", "reading"))).rows
     reading, before = F.col("reading"), F.col("earlier.reading")
     restarted = reading < before
     return paired.withColumns({"restarted": restarted, "step": F.when(restarted, reading).otherwise(reading - before)})

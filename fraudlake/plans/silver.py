@@ -127,13 +127,15 @@ def merge_events(target: DataFrame, source: DataFrame) -> DataFrame:
     """Let each source row, one per ``event_id``, replace all target rows of its id or else be added.
 
     ``merge_action`` is ``inserted``, ``updated`` or ``kept``; ``replaced_rows`` counts the rows replaced.
+    The ids that both have are found first. While they are few enough to broadcast, no whole row is shuffled.
     """
     copies = target.groupBy("event_id").agg(F.count("*").alias("replaced_rows"))
+    resent = materialize(copies.join(source, "event_id", "left_semi"))
     action = F.when(F.col("replaced_rows").isNull(), "inserted").otherwise("updated")
-    merged = source.join(copies, "event_id", "left").select(
+    merged = source.join(resent, "event_id", "left").select(
         *target.columns, action.alias("merge_action"), or_zero("replaced_rows").alias("replaced_rows")
     )
-    kept = target.join(source, "event_id", "left_anti")
+    kept = target.join(resent, "event_id", "left_anti")
     return merged.unionByName(kept.withColumns({"merge_action": F.lit("kept"), "replaced_rows": F.lit(0)}))
 
 

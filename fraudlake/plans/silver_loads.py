@@ -8,23 +8,25 @@ run writes the same silver folder again, even on a later day, instead of adding
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.errors import MissingColumnsError
 from fraudlake.functions.record_rules import EVENT_MEMBERS
-from fraudlake.functions.times import date_folder_path, utc_now
+from fraudlake.functions.times import date_folder_path, time_literal, utc_now
+from fraudlake.operators.joins import without_keys_of
 from fraudlake.plans import silver
 from fraudlake.sources.bronze import enriched_objects
 from fraudlake.sources.storage import cached, find
-from fraudlake.sources.tables import SCHEMAS, no_rows, replace_table
+from fraudlake.sources.tables import SCHEMAS, no_rows, read_stored, replace_table
 from fraudlake.sources.versions import finished_folders
 
 log = logging.getLogger(__name__)
 
 _LOAD = "load"
+_APPENDED_COLUMNS = (*silver.EVENT_COLUMNS, *silver.FEATURE_COLUMNS, "object_key")
 
 
 def loaded_keys(spark: SparkSession, checkpoint_location: str) -> DataFrame:
@@ -46,28 +48,34 @@ def load_new_objects(
     silver_location: str,
     checkpoint_location: str,
     unreadable_location: str,
-    run_date: date | None = None,
+    loaded_at: datetime | None = None,
+    skip_known_events: bool = False,
 ) -> DataFrame:
     """Append the enriched objects that the checkpoint does not list, and return the appended rows.
 
-    Events are deduplicated within the load only; ``silver.first_loads`` removes repeats across loads.
+    Events are deduplicated within the load. One that an earlier load brought under another key comes
+    again, unless ``skip_known_events`` is set; ``silver.first_loads`` removes such repeats afterwards.
     """
-    spark = writes.sparkSession
-    unlisted = writes.join(loaded_keys(spark, checkpoint_location), "object_key", "left_anti")
-    with cached(silver.type_objects(enriched_objects(unlisted).select("object_key", "body"))) as typed:
-        events = silver.with_features(silver.one_per_event(typed))
-        events = events.select(*silver.EVENT_COLUMNS, *silver.FEATURE_COLUMNS, "object_key")
+    spark, loaded_at = writes.sparkSession, loaded_at or utc_now()
+    number = _next_load(spark, checkpoint_location)
+    listed = loaded_keys(spark, checkpoint_location).distinct()
+    unlisted = enriched_objects(writes).select("object_key", "body").join(listed, "object_key", "left_anti")
+    with cached(silver.type_objects(unlisted)) as typed:
+        events = silver.with_features(silver.one_per_event(typed)).select(*_APPENDED_COLUMNS)
         if not _count_checking_members(typed):
             log.info("No new bronze objects")
             return no_rows(spark, events.schema)
+        if skip_known_events:
+            stored = read_stored(spark, silver_location, f"event_id string, {_LOAD} bigint")
+            events = without_keys_of(events, stored.where(F.col(_LOAD) < number), "event_id")
 
-        load = f"{_LOAD}={_next_load(spark, checkpoint_location)}"
-        todays_folder = f"{silver_location}/{date_folder_path(run_date or utc_now().date())}/{load}"
+        load = f"{_LOAD}={number}"
         unfinished = find(spark, silver_location, f"*/*/*/{load}")
-        appended = replace_table(events, unfinished[0] if unfinished else todays_folder)
+        folder = unfinished[0] if unfinished else f"{silver_location}/{date_folder_path(loaded_at)}/{load}"
+        appended = replace_table(events.withColumn("loaded_at", time_literal(loaded_at)), folder)
         replace_table(silver.unreadable_objects(typed), f"{unreadable_location}/{load}")
         mark_loaded(typed, checkpoint_location)
-    return appended
+    return appended.drop("loaded_at")
 
 
 def _next_load(spark: SparkSession, checkpoint_location: str) -> int:

@@ -11,6 +11,7 @@ from fraudlake.sources.replay import replay
 from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table
 from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest, read_lanes
+from fraudlake.streaming.ingest_metrics import IngestMetrics
 from fraudlake.streaming.recovery import audit_lanes, run_recovery_drill
 from fraudlake.streaming.runtime import Progress
 
@@ -31,6 +32,14 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lanes(read_lanes(spark, lake.bronze))
 
 
+def ingest_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters and histograms that ingest has published once it has caught up with the topic."""
+    lake, metrics = runs.Lake.under(scratch_folder(spark, "ingest")), IngestMetrics(scratch_folder(spark, "metrics"))
+    job = Ingest(lake.bronze, Progress(lake.ingest_checkpoint), metrics=metrics)
+    job.run(replay(_topic(spark, data_dir), TOPIC_ORDER))
+    return metrics.latest(spark).select("metric_name", "label_value", "reading")
+
+
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the topic through bronze, silver and the quality gate to the gold country metrics."""
     lake = runs.Lake.under(scratch_folder(spark, "lake"))

@@ -62,6 +62,29 @@ SELECT partition_id, lane, count(*) AS records, count(DISTINCT msg_offset) AS di
     min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, sum(velocity)::BIGINT AS velocity_sum
 FROM ({LANE_RECORDS}) GROUP BY ALL"""
 
+_HISTOGRAMS = " UNION ALL ".join(
+    f"""SELECT '{name}_bucket', bound, ({value} <= bound::DOUBLE)::INT
+        FROM (SELECT {value}, unnest({[*bounds.split(), "+Inf"]}) AS bound FROM scored)
+    UNION ALL SELECT '{name}_count', '', 1 FROM scored
+    UNION ALL SELECT '{name}_sum', '', {value} FROM scored"""
+    for name, value, bounds in (
+        ("fraud_score_distribution", "fraud_score", "0.1 0.2 0.3 0.5 0.7 0.8 0.9 1.0"),
+        ("user_velocity_10min", "velocity", "1 2 3 5 10 20"),
+    )
+)
+
+PUBLISHED_METRICS = f"""{_SCORED}
+SELECT metric_name, label_value, sum(added)::DOUBLE AS reading FROM (
+    SELECT 'events_processed_total' AS metric_name, 'success' AS label_value, 1 AS added FROM scored
+    UNION ALL SELECT 'events_by_country', country, 1 FROM scored
+    UNION ALL SELECT 'events_by_device', device_type, 1 FROM scored
+    UNION ALL SELECT 'dlq_events_total', '', 1 FROM judged WHERE error_codes <> ''
+    UNION ALL SELECT 'events_failed_total',
+        CASE WHEN line IS NULL THEN 'unknown' WHEN doc IS NULL THEN 'json_decode' ELSE 'schema_validation' END, 1
+        FROM judged WHERE error_codes <> ''
+    UNION ALL {_HISTOGRAMS})
+GROUP BY ALL"""
+
 GOLD_FROM_TOPIC = f"""{_SCORED},
 kept AS (
     SELECT * FROM scored QUALIFY row_number() OVER (

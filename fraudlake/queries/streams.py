@@ -1,4 +1,4 @@
-"""Queries that replay a table through a streaming job and return what the job has stored."""
+"""Queries that stream a table through a streaming job and return what the job has stored."""
 
 from __future__ import annotations
 
@@ -6,88 +6,93 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.ml.models import ModelStore
 from fraudlake.plans.transactions import ARRIVAL_ORDER
-from fraudlake.sources.replay import replay
+from fraudlake.sources.bronze import WRITE_ORDER
+from fraudlake.sources.replay import replay, stream_table
 from fraudlake.sources.storage import scratch_folder
-from fraudlake.sources.tables import load_table, table_path
-from fraudlake.streaming import layers, metrics, scoring, transactions
+from fraudlake.sources.tables import SCHEMAS, load_table, table_path
+from fraudlake.streaming import enforcement, layers, metrics, scoring, transactions
 from fraudlake.streaming.runtime import Progress
 
 _STREAM_ORDER = {
     "card_events": ARRIVAL_ORDER,
-    "bronze_objects": layers.WRITE_ORDER,
-    "silver_events": ("loaded_at", "event_id"),
-    "score_requests": ("requested_at", "request_id"),
-    "offset_snapshots": ("sampled_at", "consumer_group", "partition_no"),
+    "bronze_objects": WRITE_ORDER,
+    "silver_events": ("loaded_at",),
+    "score_requests": ("requested_at",),
+    "offset_snapshots": ("sampled_at",),
 }
 
 
 def stream_velocity_late_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time velocity on an out-of-order stream, with a lane for the rows that come too late."""
-    lanes = transactions.route_by_event_time(_stream(spark, data_dir, "card_events"), *_new_output(spark))
+    lanes = transactions.route_by_event_time(_in_order(spark, data_dir, "card_events"), *_new_output(spark))
     return lanes.select("ingest_id", "lane", "velocity", "is_alert")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions left after dropping redeliveries that come within an hour."""
-    passed = transactions.drop_redeliveries(_stream(spark, data_dir, "card_events"), *_new_output(spark))
+    passed = transactions.drop_redeliveries(_in_order(spark, data_dir, "card_events"), *_new_output(spark))
     return passed.select("ingest_id", "event_id", "user_id", "amount", "received_at")
 
 
 def stream_live_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals of transactions by country, by device and by outcome."""
-    return metrics.publish_counters(_stream(spark, data_dir, "card_events"), *_new_output(spark))
+    return metrics.publish_counters(_as_stored(spark, data_dir, "card_events"), *_new_output(spark))
 
 
 def stream_event_rate_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and rejection share over five-minute windows that slide every 30 seconds."""
-    return metrics.track_event_rate(_stream(spark, data_dir, "card_events"), *_new_output(spark))
+    return metrics.track_event_rate(_in_order(spark, data_dir, "card_events"), *_new_output(spark))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who send 1% or more of a day's traffic, found in bounded state."""
-    return metrics.track_heavy_users(_stream(spark, data_dir, "card_events"), *_new_output(spark))
+    return metrics.track_heavy_users(_as_stored(spark, data_dir, "card_events"), *_new_output(spark))
 
 
 def stream_lag_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice whenever a partition's lag alert starts firing or resolves."""
-    return metrics.notify_lag_changes(_stream(spark, data_dir, "offset_snapshots"), *_new_output(spark))
+    return metrics.notify_lag_changes(_in_order(spark, data_dir, "offset_snapshots"), *_new_output(spark))
 
 
 def stream_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current from landing bronze objects, with each event appended once."""
     location, progress = _new_output(spark)
-    writes = _stream(spark, data_dir, "bronze_objects")
+    writes = _in_order(spark, data_dir, "bronze_objects")
     return layers.append_to_silver(writes, location, scratch_folder(spark, "rejects"), progress)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold country table kept current from the stream of silver appends."""
-    return layers.upsert_gold(_stream(spark, data_dir, "silver_events"), *_new_output(spark))
+    return layers.upsert_gold(_as_stored(spark, data_dir, "silver_events"), *_new_output(spark))
 
 
 def stream_score_with_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request scored by the newest usable model version that existed when it was made."""
-    requests = _stream(spark, data_dir, "score_requests")
+    requests = _in_order(spark, data_dir, "score_requests")
     return scoring.score_with_rollout(requests, table_path(data_dir, "model_versions"), *_new_output(spark))
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses of a scorer that switches to a newly trained version as silver loads stream in."""
-    loads, requests = _stream(spark, data_dir, "silver_events"), _stream(spark, data_dir, "score_requests")
+    loads, requests = _in_order(spark, data_dir, "silver_events"), _in_order(spark, data_dir, "score_requests")
     return scoring.retrain_and_score(loads, requests, scratch_folder(spark, "models"), *_new_output(spark))
 
 
 def stream_blocked_but_charged(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each blocked request, the matching payments that went through all the same."""
-    requests, charges = _stream(spark, data_dir, "score_requests"), _stream(spark, data_dir, "card_events")
+    requests, charges = _in_order(spark, data_dir, "score_requests"), _in_order(spark, data_dir, "card_events")
     model = ModelStore(spark, table_path(data_dir, "model_versions")).load()
-    return scoring.find_blocked_but_charged(requests, charges, model, *_new_output(spark)).drop("is_final")
+    return enforcement.find_blocked_but_charged(requests, charges, model, *_new_output(spark)).drop("is_final")
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _in_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(load_table(spark, data_dir, table), _STREAM_ORDER[table])
 
 
+def _as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
 def _new_output(spark: SparkSession) -> tuple[str, Progress]:
     folder = scratch_folder(spark, "stream")
     return f"{folder}/output", Progress(f"{folder}/checkpoint")

@@ -1,13 +1,24 @@
-"""The event topic on a Kafka broker. Reading it needs Spark's ``spark-sql-kafka`` package."""
+"""The event topic as a stream: from a Kafka broker, or from a folder in which JSON lines land.
+
+Reading from a broker needs Spark's ``spark-sql-kafka`` package.
+"""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
+
+from fraudlake.functions.times import from_instant, time_literal
+from fraudlake.sources.tables import constant_rows
 
-from fraudlake.functions.times import from_instant
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Every byte is one character in this encoding, so splitting into lines leaves invalid UTF-8 as it was.
+_BYTES_AS_TEXT = "ISO-8859-1"
 
 
 @dataclass(frozen=True)
@@ -36,8 +47,9 @@ class Subscription:
 
 
 def subscribe(spark: SparkSession, subscription: Subscription) -> DataFrame:
-    """The topic as a stream of messages."""
-    return as_messages(spark.readStream.format("kafka").options(**subscription.options()).load())
+    """The topic as a stream of messages. A busy partition is read by several tasks."""
+    reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+    return as_messages(reader.options(**subscription.options()).load())
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -49,3 +61,59 @@ def as_messages(records: DataFrame) -> DataFrame:
         F.col("value").alias("payload"),
         from_instant("timestamp").alias("arrived_at"),
     )
+
+
+def stream_message_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty line of the files landing in a folder, as a message.
+
+    A file stands for a partition, a line's number for its offset, and the file's modification time for
+    the arrival of all its lines. A batch takes one file per core, so files must fit a task's memory.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    files = reader.option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism).load(folder)
+    lines = F.posexplode(F.split(F.decode("content", _BYTES_AS_TEXT), r"\r?\n")).alias("number", "line")
+    return (
+        files.select("path", "modificationTime", lines)
+        .where(F.col("line") != "")
+        .select(
+            F.xxhash64("path").alias("partition_id"),
+            F.col("number").cast("bigint").alias("msg_offset"),
+            F.lit(None).cast("string").alias("msg_key"),
+            F.encode("line", _BYTES_AS_TEXT).alias("payload"),
+            from_instant("modificationTime").alias("arrived_at"),
+        )
+    )
+
+
+class OffsetRecorder(StreamingQueryListener):
+    """Appends ``offset_snapshots`` rows after every batch: what is stored, and where the broker's log ends."""
+
+    def __init__(self, spark: SparkSession, subscription: Subscription, location: str):
+        self._spark, self._subscription, self._location = spark, subscription, location
+
+    def onQueryProgress(self, event) -> None:
+        """Record one poll with a row per partition."""
+        [source] = event.progress.sources
+        committed, ends = (self._by_partition(offsets) for offsets in (source.endOffset, source.latestOffset))
+        poll = [
+            {
+                "consumer_group": self._subscription.group_prefix,
+                "partition_no": int(partition),
+                "sampled_at": time_literal(datetime.fromisoformat(event.progress.timestamp.removesuffix("Z"))),
+                "committed_offset": F.lit(committed.get(partition)).cast("bigint"),
+                "end_offset": F.lit(ends.get(partition)).cast("bigint"),
+            }
+            for partition in {**committed, **ends}
+        ]
+        if poll:
+            constant_rows(self._spark, *poll).write.parquet(self._location, mode="append")
+
+    def onQueryStarted(self, event) -> None:
+        """There are no offsets yet."""
+
+    def onQueryTerminated(self, event) -> None:
+        """The last batch has been recorded already."""
+
+    def _by_partition(self, offsets: str | None) -> dict[str, int]:
+        is_known = offsets is not None and offsets.startswith("{")
+        return json.loads(offsets).get(self._subscription.topic, {}) if is_known else {}

@@ -11,12 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.errors import StorageError
 from fraudlake.functions.times import DATE_FOLDERS, from_instant
 from fraudlake.operators.dedup import last_per_key
 from fraudlake.sources.storage import find
 from fraudlake.sources.tables import SCHEMAS
 
 ENRICHED, FRAUD_ALERTS, DEAD_LETTERS = LANES = ("enriched", "fraud_alerts", "dlq")
+WRITE_ORDER = ("written_at", "version_id")
 
 _SUFFIX = ".json"
 _LINE_SCHEMA = "body string, year int, month int, day int"
@@ -46,7 +48,7 @@ def key_within_lane() -> Column:
 
 def current_objects(writes: DataFrame, count_as: str | None = None) -> DataFrame:
     """What a reader of the bucket sees: the latest write to each key, unless that write was a deletion."""
-    latest = last_per_key(writes, ["object_key"], ["written_at", "version_id"], count_as)
+    latest = last_per_key(writes, ["object_key"], WRITE_ORDER, count_as)
     return latest.where(F.col("body").isNotNull())
 
 
@@ -67,7 +69,7 @@ def read_lane_lines(spark: SparkSession, root: str) -> DataFrame:
         for folder in find(spark, root, f"{{{lane},lane={lane}}}")
     ]
     if not lanes:
-        raise FileNotFoundError(f"no bronze lane under {root}")
+        raise StorageError(f"no bronze lane under {root}")
     return reduce(DataFrame.unionByName, lanes)
 
 

@@ -1,4 +1,4 @@
-"""Replay a stored table as an ordered stream, to backfill a streaming job or to rehearse one."""
+"""Stored tables as streams, to backfill a streaming job or to rehearse one."""
 
 from __future__ import annotations
 
@@ -6,32 +6,47 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraudlake.sources.storage import find, make_folder, move_file, scratch_folder
+from fraudlake.sources.storage import escape_glob, find, make_folder, move_file, scratch_folder
 
-_ROWS_PER_FILE = 1_000_000
+# A micro-batch gives each core one file. Smaller files are not worth a task, larger ones strain it.
+_MIN_ROWS_PER_FILE = 10_000
+_MAX_ROWS_PER_FILE = 1_000_000
+_BYTES_PER_CORE = 128 * 2**20
+
+
+def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The Parquet files at a location as they land, in bounded batches. Nothing is sorted or copied."""
+    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # A stream takes a single file only if it is named by a pattern.
+    folder, slash, name = escape_glob(location.rstrip("/")).rpartition("/")
+    pattern = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 class Replay:
-    """A sorted copy of a table that is handed, file by file, to the folder a stream watches.
+    """A copy of a stored table, cut into consecutive files that are handed to the folder a stream watches.
 
-    The sort is parallel and its files are delivered in order, so every micro-batch is the next stretch
-    of ``order``. A batch is at most one file per core, of at most a million rows each: a small table
-    arrives in ``batches`` batches, and a large one in as many as it needs.
+    The files are delivered in order, so every micro-batch is the next stretch of ``order``. A small
+    table arrives in ``batches`` batches, and a large one in as many as it needs.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], batches: int = 3):
+    def __init__(self, rows: DataFrame, order: Sequence[str], batches: int = 2):
         self._spark, self._schema = rows.sparkSession, rows.schema
+        row_count, cores = rows.count(), self._spark.sparkContext.defaultParallelism
+        self._files_per_batch = max(1, min(cores, row_count // (batches * _MIN_ROWS_PER_FILE)))
+        files = max(batches * self._files_per_batch, math.ceil(row_count / _MAX_ROWS_PER_FILE))
+
         folder = scratch_folder(self._spark, "replay")
-        cores = self._spark.sparkContext.defaultParallelism
-        in_order = rows.repartitionByRange(batches * cores, *order).sortWithinPartitions(*order)
-        in_order.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(f"{folder}/sorted")
+        # Numbering the rows lets the cut fall among copies, of which there may be more than fit one file.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        numbered.repartitionByRange(files, *order, "_row").drop("_row").write.parquet(f"{folder}/cut")
 
         self._inbox = f"{folder}/inbox"
         make_folder(self._spark, self._inbox)
-        self._files = sorted(find(self._spark, f"{folder}/sorted", "part-*"), key=_task_number)
-        self._files_per_batch = max(1, min(cores, math.ceil(len(self._files) / batches)))
+        self._files = sorted(find(self._spark, f"{folder}/cut", "part-*"), key=_task_number)
         self._delivered = 0
         self._first_ms = int(time.time() * 1000)
 
@@ -50,7 +65,7 @@ class Replay:
         return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._inbox)
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int = 3) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str], batches: int = 2) -> DataFrame:
     """A stream of all the rows, in order."""
     source = Replay(rows, order, batches)
     source.deliver()

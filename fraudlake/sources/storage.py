@@ -7,13 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.errors import FraudLakeError
+from fraudlake.errors import StorageError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -21,11 +24,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def escape_glob(location: str) -> str:
+    """A pattern that matches nothing but this very path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any path under ``folder`` matches a glob pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -40,18 +51,36 @@ def move_file(spark: SparkSession, source: str, target: str, modified_ms: int |
     if modified_ms is not None:
         file_system.setTimes(path, modified_ms, -1)
     if not file_system.rename(path, _path(spark, target)):
-        raise OSError(f"could not move {source} to {target}")
+        raise StorageError(f"could not move {source} to {target}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It is removed when the application ends."""
+    """A new folder that every executor can reach. It lasts for its :func:`scratch_scope`, or the application."""
     location = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    made = _made_in_scope.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append(location)
     return location
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made once it ends, so that a stream does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for location in made:
+            file_system, path = _resolve(spark, location)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage and continue from there.
 
@@ -79,11 +108,16 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if not context.master.startswith("local"):
-        raise FraudLakeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        raise StorageError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlake-"))
     return context.getCheckpointDir()
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _path(spark: SparkSession, location: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudlake.errors import MissingColumnsError
+from fraudlake.errors import MissingColumnsError, StorageError
 from fraudlake.functions.values import rows_of
-from fraudlake.sources.storage import exists
+from fraudlake.sources.storage import escape_glob, exists, holds
 
 SCHEMAS = {
     "card_events": """ingest_id bigint, received_at timestamp_ntz, event_id string, user_id string,
@@ -37,6 +37,8 @@ SCHEMAS = {
 
 # Spark's JSON files would otherwise cut times to milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_TABLE_ENTRIES = "{_SUCCESS,_temporary,_delta_log,part-*,*=*,*.parquet}"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -80,6 +82,20 @@ def read_stored(
     return reader.schema(fields).load(location).select(*fields.names)
 
 
+def read_partitions(location: str, schema: str, dates: DataFrame) -> DataFrame:
+    """Of a table partitioned by the one column of ``dates``, only those folders; no others are listed.
+
+    The distinct dates are collected. However many rows there are, the calendar bounds them.
+    """
+    spark, [column], fields = dates.sparkSession, dates.columns, StructType.fromDDL(schema)
+    names = dates.distinct().select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))).collect()
+    folders = [f"{location}/{column}={name}" for [name] in names]
+    written = [escape_glob(folder) for folder in folders if exists(spark, folder)]
+    if not written:
+        return no_rows(spark, fields)
+    return spark.read.schema(fields).option("basePath", location).parquet(*written).select(*fields.names)
+
+
 def read_if_present(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame | None:
     """A table with the schema it was written with, or None if the location is missing or has no files."""
     try:
@@ -96,10 +112,17 @@ def read_mixed_parquet(spark: SparkSession, location: str, required: Iterable[st
     return require_columns(rows, required, location)
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Fail if a folder holds something other than a table, so that a mistyped location wipes nothing."""
+    if not holds(spark, location, _TABLE_ENTRIES) and holds(spark, location, "*"):
+        raise StorageError(f"{location} is neither empty nor a table, so it is not replaced")
+
+
 def replace_table(
     rows: DataFrame, location: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
 ) -> DataFrame:
     """Replace a whole table and return it as written."""
+    require_replaceable(rows.sparkSession, location)
     _writer(rows, partition_by, fmt).save(location, mode="overwrite", partitionOverwriteMode="static")
     return read_stored(rows.sparkSession, location, rows.schema, fmt)
 

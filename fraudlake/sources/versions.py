@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlake.errors import StorageError
 from fraudlake.sources.storage import find
 from fraudlake.sources.tables import replace_table
 
@@ -30,5 +31,5 @@ def read_current_version(spark: SparkSession, root: str) -> DataFrame:
     """The latest complete version of a table."""
     versions = finished_folders(spark, root, "version")
     if not versions:
-        raise FileNotFoundError(f"no complete table version under {root}")
+        raise StorageError(f"no complete table version under {root}")
     return spark.read.parquet(versions[max(versions)])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,19 @@ from pyspark.sql import functions as F
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, folder_date, time_literal, utc_now
-from fraudlake.functions.values import or_zero
-from fraudlake.operators.json_records import judge_messages
+from fraudlake.functions.values import is_true, or_zero
+from fraudlake.operators.json_records import FAILURES, SUCCESS, judge_messages
 from fraudlake.operators.velocity import with_velocity
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED, FRAUD_ALERTS
 from fraudlake.sources.storage import cached
 from fraudlake.sources.tables import read_stored
+from fraudlake.streaming.ingest_metrics import IngestMetrics
 from fraudlake.streaming.runtime import Progress, write_batch
 
 log = logging.getLogger(__name__)
 
 TOPIC_ORDER = ("arrived_at", "partition_id", "msg_offset")
 
-_OUTCOMES = ("success", "schema_validation", "json_decode", "unknown")
 _RECENT_SCHEMA = "user_id string, arrived_at timestamp_ntz, partition_id bigint, msg_offset bigint"
 _RECORD_SCHEMA = """partition_id bigint, msg_offset bigint, arrived_at timestamp_ntz,
     event_id string, user_id string, amount double, device_type string, country string, timestamp string,
@@ -38,42 +39,50 @@ _RECORD_SCHEMA = """partition_id bigint, msg_offset bigint, arrived_at timestamp
     lane string, year string, month string, day string, batch bigint"""
 
 
+@dataclass(frozen=True)
 class Ingest:
-    """The ingest job. ``counts`` holds the messages that it has stored since it was created."""
-
-    def __init__(
-        self,
-        bronze_location: str,
-        progress: Progress,
-        rule: FraudRule = FraudRule(),
-        rules: EventRules = EventRules(),
-    ):
-        self.bronze_location, self.progress = bronze_location, progress
-        self.rule, self.rules = rule, rules
-        self.counts: Counter[str] = Counter()
-        self._recent = progress.carried_rows(_RECENT_SCHEMA)
+    """The ingest job. ``counts`` holds the messages that it has stored since it was created.
+
+    Carried from batch to batch are the arrivals that can still count towards a user's velocity.
+    """
+
+    bronze_location: str
+    progress: Progress
+    rule: FraudRule = FraudRule()
+    rules: EventRules = EventRules()
+    metrics: IngestMetrics | None = None
+    counts: Counter[str] = field(default_factory=Counter, init=False)
 
     def run(self, messages: DataFrame) -> Counter[str]:
         """Consume a stream of ``topic_messages`` rows, resuming from the saved progress."""
-        self.progress.run(messages.sparkSession, messages.writeStream.foreachBatch(self._process))
+        raw_if_invalid = {name: F.when(~F.col("is_valid"), F.col(name)) for name in ("msg_key", "payload")}
+        judged = judge_messages(messages, self.rules).withColumns(raw_if_invalid).drop("members")
+        self.progress.run(judged, self._process)
         return self.counts
 
     def store(self, records: DataFrame, batch_id: int) -> None:
         """Write one batch to all lanes. If this fails, so does the batch, and no progress is saved."""
         write_batch(records, self.bronze_location, batch_id, ["lane", *DATE_FOLDERS], "json")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_messages(batch, self.rules).drop("members")
-        raw_if_invalid = {name: F.when(~F.col("is_valid"), F.col(name)) for name in ("msg_key", "payload")}
-        with cached(judged.withColumns(raw_if_invalid)) as judged:
+    def _process(self, judged: DataFrame, batch_id: int) -> None:
+        recent = self.progress.carried_rows(_RECENT_SCHEMA)
+        with cached(judged):
             counts, reached = _tally(judged)
-            events = self._recent.with_batch(judged.where("is_valid"), batch_id)
-            self.store(self._records(events, judged), batch_id)
+            events = recent.with_batch(judged.where("is_valid"), batch_id)
+            self._store_and_measure(self._records(events, judged), batch_id)
             forgotten = F.col("arrived_at") <= time_literal(reached) - F.lit(self.rule.window)
-            self._recent.keep(events if reached is None else events.where(~forgotten), batch_id)
+            recent.keep(events.where(~is_true(forgotten)), batch_id)
         self.counts.update(counts)
         log.info("Ingest batch %d: %s", batch_id, dict(counts))
 
+    def _store_and_measure(self, records: DataFrame, batch_id: int) -> None:
+        if self.metrics is None:
+            self.store(records, batch_id)
+            return
+        with cached(records):
+            self.store(records, batch_id)
+            self.metrics.publish(records, self.progress, batch_id)
+
     def _records(self, events: DataFrame, judged: DataFrame) -> DataFrame:
         events = events.drop("msg_key", "payload", "error_codes", "is_valid", "outcome")
         scored = with_velocity(events, "arrived_at", ["is_new", "partition_id", "msg_offset"], self.rule.window)
@@ -102,9 +111,11 @@ def _tally(judged: DataFrame) -> tuple[Counter[str], datetime | None]:
 
     A broker keeps order only within a partition, so state is kept for as long as that partition needs it.
     """
+    outcomes = (SUCCESS, *FAILURES)
     per_partition = judged.groupBy("partition_id").agg(
-        F.max("arrived_at").alias("reached"), *[F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]
+        F.max("arrived_at").alias("reached"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
     )
-    reached, processed, *failures = per_partition.agg(F.min("reached"), *[or_zero(F.sum(n)) for n in _OUTCOMES]).first()
-    by_error = {f"failed_{name}": count for name, count in zip(_OUTCOMES[1:], failures)}
+    totals = per_partition.agg(F.min("reached"), *[or_zero(F.sum(name)) for name in outcomes])
+    reached, processed, *failures = totals.first()
+    by_error = {f"failed_{name}": count for name, count in zip(FAILURES, failures)}
     return Counter(processed=processed, failed=sum(failures), dead_lettered=sum(failures), **by_error), reached

@@ -9,12 +9,10 @@ from fraudlake.functions.times import DATE_FOLDERS, date_folders
 from fraudlake.functions.values import has_text, named
 from fraudlake.operators.dedup import first_per_key
 from fraudlake.plans import gold, silver
-from fraudlake.sources.bronze import ENRICHED, in_lanes
+from fraudlake.sources.bronze import ENRICHED, WRITE_ORDER, in_lanes
 from fraudlake.sources.storage import cached
-from fraudlake.sources.tables import read_stored, replace_partitions
-from fraudlake.streaming.runtime import BATCH, Progress, write_batch
-
-WRITE_ORDER = ("written_at", "version_id")
+from fraudlake.sources.tables import clustered, read_stored, replace_partitions
+from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
 
 _SILVER_SCHEMA = """event_id string, user_id string, amount double, device_type string, country string,
     event_time string, risk_score double, is_high_value boolean, device_risk_score double,
@@ -24,25 +22,24 @@ _SILVER_SCHEMA = """event_id string, user_id string, amount double, device_type
 def append_to_silver(writes: DataFrame, silver_location: str, rejects_location: str, progress: Progress) -> DataFrame:
     """Append each event of a stream of bronze writes once, from its first write; return all of silver.
 
-    Silver itself is the record of which events have been seen, so a repeat is recognised however late
-    it comes and no second copy of every id is kept. Only its id column is read, and while a batch's ids
-    are few enough to broadcast, it is not shuffled either.
+    Unreadable bodies and records without an event id go to ``rejects_location`` with the ``reason``.
     """
     is_event = F.col("readable") & has_text("event_id")
     reason = F.when(F.col("readable"), "no_event_id").otherwise("unreadable")
+    folders = date_folders("loaded_at")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(silver.type_objects(batch).drop("has")) as typed:
-            write_batch(typed.where(~is_event).withColumn("reason", reason).drop("readable"), rejects_location, batch_id)
+    def process(typed: DataFrame, batch_id: int) -> None:
+        with cached(typed):
+            rejects = typed.where(~is_event).withColumn("reason", reason).drop("readable")
+            write_batch(rejects, rejects_location, batch_id)
 
             events = typed.where(is_event).select(*silver.EVENT_COLUMNS, *WRITE_ORDER)
-            stored = read_stored(batch.sparkSession, silver_location, f"event_id string, {BATCH} bigint")
-            repeats = stored.where(F.col(BATCH) < batch_id).join(events, "event_id", "left_semi")
-            new = first_per_key(events, ["event_id"], WRITE_ORDER).join(repeats, "event_id", "left_anti")
-            dated = silver.with_features(new).withColumns(date_folders("written_at"))
-            write_batch(dated, silver_location, batch_id, DATE_FOLDERS)
+            stored = read_stored(typed.sparkSession, silver_location, f"event_id string, {BATCH} bigint")
+            new = not_yet_written(first_per_key(events, ["event_id"], WRITE_ORDER), stored, "event_id", batch_id)
+            dated = silver.with_features(new).withColumnRenamed("written_at", "loaded_at").withColumns(folders)
+            write_batch(clustered(dated, DATE_FOLDERS), silver_location, batch_id, DATE_FOLDERS)
 
-    progress.run(writes.sparkSession, writes.where(in_lanes(ENRICHED)).writeStream.foreachBatch(process))
+    progress.run(silver.type_objects(writes.where(in_lanes(ENRICHED))).drop("has"), process)
     return read_stored(writes.sparkSession, silver_location, _SILVER_SCHEMA)
 
 
@@ -59,5 +56,5 @@ def upsert_gold(silver_rows: DataFrame, gold_location: str, progress: Progress)
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         replace_partitions(changed.withColumn("country_key", folder), gold_location, ["country_key"])
 
-    progress.run(silver_rows.sparkSession, totals.writeStream.outputMode("update").foreachBatch(upsert))
+    progress.run(totals, upsert, mode="update")
     return read_stored(silver_rows.sparkSession, gold_location, totals.schema)

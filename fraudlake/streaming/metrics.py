@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.times import as_instant, from_instant, interval_text
 from fraudlake.functions.values import has_text, is_true, or_zero
-from fraudlake.operators.ordered import Scan, following, max_before, per_group, previous
+from fraudlake.operators.ordered import OrderedGroups, following, max_before, previous
 from fraudlake.plans.monitoring import EVALUATION_INTERVAL, PARTITION, RATE_WINDOW, LagAlert, lag_messages
 from fraudlake.plans.transactions import counters
 from fraudlake.sources.storage import cached
@@ -30,9 +30,9 @@ def publish_counters(transactions: DataFrame, location: str, progress: Progress)
     def publish(totals: DataFrame, _batch_id: int) -> None:
         replace_table(totals, location)
 
-    spark, totals = transactions.sparkSession, counters(transactions)
-    progress.run(spark, totals.writeStream.outputMode("complete").foreachBatch(publish))
-    return read_stored(spark, location, totals.schema)
+    totals = counters(transactions)
+    progress.run(totals, publish, mode="complete")
+    return read_stored(transactions.sparkSession, location, totals.schema)
 
 
 def track_event_rate(
@@ -62,9 +62,8 @@ def track_event_rate(
     def publish(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, location, batch_id)
 
-    spark = transactions.sparkSession
-    progress.run(spark, rates.writeStream.outputMode("update").foreachBatch(publish))
-    return read_latest(spark, location, _RATE_SCHEMA, ["window_start"])
+    progress.run(rates, publish, mode="update")
+    return read_latest(transactions.sparkSession, location, _RATE_SCHEMA, ["window_start"])
 
 
 def track_heavy_users(
@@ -96,15 +95,12 @@ def track_heavy_users(
             .where(F.col("place") <= capacity + 1)
             .withColumn("events", F.when(is_total, events).otherwise(events - floor))
         )
-        summaries.keep(merged.where(events > 0), batch_id)
-
-        kept = summaries.before(batch.sparkSession, batch_id + 1).withColumn("day_events", F.max(events).over(day))
+        kept = summaries.keep(merged.where(events > 0), batch_id).withColumn("day_events", F.max(events).over(day))
         heavy = kept.where(~is_total & (events >= F.col("day_events") * (share - 1 / capacity)))
         replace_table(heavy.withColumnRenamed("events", "estimated_events"), location)
 
-    spark = transactions.sparkSession
-    progress.run(spark, transactions.writeStream.foreachBatch(process))
-    return read_stored(spark, location, _HEAVY_USERS_SCHEMA)
+    progress.run(transactions, process)
+    return read_stored(transactions.sparkSession, location, _HEAVY_USERS_SCHEMA)
 
 
 def notify_lag_changes(polls: DataFrame, location: str, progress: Progress, alert: LagAlert = LagAlert()) -> DataFrame:
@@ -115,31 +111,30 @@ def notify_lag_changes(polls: DataFrame, location: str, progress: Progress, aler
     last_polls = progress.carried_rows(
         "consumer_group string, partition_no int, sampled_at timestamp_ntz, lag bigint, since timestamp_ntz"
     )
-    order = ["sampled_at", "is_new"]
-    sampled_at, since, breaching = F.col("sampled_at"), F.col("since"), F.col("lag") > alert.threshold
-    firing = is_true(sampled_at >= since + F.lit(alert.duration))
-    was_firing = is_true("before.firing")
-
-    def follow(rows: DataFrame, scan: Scan) -> DataFrame:
-        rows = scan(rows, PARTITION, order, was_breaching=previous(breaching), next_at=following(sampled_at))
-        rows = rows.withColumn("since", F.coalesce(since, F.when(breaching & ~is_true("was_breaching"), sampled_at)))
-        rows = scan(rows, PARTITION, order, last_start=max_before(since))
-        rows = rows.withColumn("since", F.when(breaching, F.coalesce(since, "last_start")))
-        return scan(rows.withColumn("firing", firing), PARTITION, order, before=previous(F.struct("since", "firing")))
+    sampled_at, breaching = F.col("sampled_at"), F.col("lag") > alert.threshold
+    was_breaching = is_true(F.col("before.lag") > alert.threshold)
+    start = F.coalesce("since", F.when(breaching & ~was_breaching, sampled_at))
+    firing = is_true(sampled_at >= F.col("since") + F.lit(alert.duration))
+    was_firing = was_breaching & (F.col("before.sampled_at") >= F.col("last_start") + F.lit(alert.duration))
+    notice = [
+        *PARTITION,
+        sampled_at.alias("changed_at"),
+        F.when(firing, "firing").otherwise("resolved").alias("alert_state"),
+        F.col("lag").alias("lag_messages"),
+        F.coalesce("since", "last_start").alias("pending_since"),
+    ]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lags = batch.select(*PARTITION, sampled_at, lag_messages().alias("lag")).dropna()
-        known = last_polls.with_batch(lags, batch_id)
-        with cached(per_group(known.distinct(), PARTITION, follow, known)) as followed:
-            notices = followed.where(F.col("is_new") & (F.col("firing") != was_firing)).select(
-                *PARTITION,
-                sampled_at.alias("changed_at"),
-                F.when(was_firing, "resolved").otherwise("firing").alias("alert_state"),
-                F.col("lag").alias("lag_messages"),
-                F.coalesce(since, "before.since").alias("pending_since"),
-            )
-            write_batch(notices, location, batch_id)
+        known = last_polls.with_batch(batch, batch_id)
+        partitions = (
+            OrderedGroups.of(known.distinct(), PARTITION, ["sampled_at", "is_new"], sized_like=known)
+            .scan(before=previous(F.struct(sampled_at, "lag")), next_at=following(sampled_at))
+            .scan(last_start=max_before(start))
+            .with_columns(since=F.when(breaching, F.coalesce(start, "last_start")))
+        )
+        with cached(partitions.rows) as followed:
+            write_batch(followed.where(F.col("is_new") & (firing != was_firing)).select(notice), location, batch_id)
             last_polls.keep(followed.where(F.col("next_at").isNull()), batch_id)
 
-    progress.run(polls.sparkSession, polls.writeStream.foreachBatch(process))
+    progress.run(polls.select(*PARTITION, sampled_at, lag_messages().alias("lag")).dropna(), process)
     return read_stored(polls.sparkSession, location, _NOTICE_SCHEMA)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting a query, writing a batch exactly once, and carrying state.
+"""What all streaming jobs share: running a query, writing a batch exactly once, and carrying state.
 
 Totals that can be added up in any order live in Spark's state store, behind a partial aggregation.
 Logic that depends on the order of a key's rows does not, because keyed state gives all rows of a busy
@@ -8,20 +8,24 @@ few earlier rows that still matter, which :class:`CarriedRows` hands from one ba
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fraudlake.operators.dedup import last_per_key
+from fraudlake.operators.joins import without_keys_of
 from fraudlake.session import SHUFFLE_PARTITIONS, session_settings, task_count
+from fraudlake.sources.storage import scratch_scope
 from fraudlake.sources.tables import no_rows, read_stored, replace_partitions
 
 BATCH = "batch"
 
+# No job holds results back for a watermark, so a batch without input would have nothing to do.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -34,22 +38,27 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
-    def run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
-        """Run a streaming query. A failed batch raises, and is done again by the next run."""
+    def run(self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+        """Hand each micro-batch and its number to ``process``. If that raises, the next run does it again."""
+        spark = stream.sparkSession
+
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(spark):
+                process(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {
-            SHUFFLE_PARTITIONS: str(task_count(spark)),
-            # No job holds results back for a watermark, so a batch without input has nothing to do.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
+        writer = stream.writeStream.outputMode(mode).foreachBatch(process_and_tidy).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with session_settings(spark, settings):
-            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/query")
-        query.awaitTermination()
+        with session_settings(spark, {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
+            query = writer.start(checkpointLocation=f"{self.checkpoint}/query")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-    def carried_rows(self, schema: str) -> CarriedRows:
-        """The job's carried state, kept beside its offsets."""
-        return CarriedRows(f"{self.checkpoint}/carried", schema)
+    def carried_rows(self, schema: str, name: str = "carried") -> CarriedRows:
+        """State of the job, kept beside its offsets."""
+        return CarriedRows(f"{self.checkpoint}/{name}", schema)
 
 
 @dataclass(frozen=True)
@@ -74,10 +83,11 @@ class CarriedRows:
         carried = self.before(batch.sparkSession, batch_id).withColumn("is_new", F.lit(False))
         return batch.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
 
-    def keep(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave the state columns of ``rows`` for the next batch."""
+    def keep(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Leave the state columns of ``rows`` for the next batch, and return them as stored."""
         columns = StructType.fromDDL(self.schema).names
         rows.select(*columns).write.parquet(self._folder(batch_id), mode="overwrite")
+        return self.before(rows.sparkSession, batch_id + 1)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.location}/{'odd' if batch_id % 2 else 'even'}"
@@ -90,6 +100,14 @@ def write_batch(
     replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)), location, [*partition_by, BATCH], fmt)
 
 
+def not_yet_written(rows: DataFrame, written: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """Those of ``rows``, which are one per key, whose key no earlier batch put into ``written``.
+
+    The output is its own memory, so a repeat is recognised however late it comes.
+    """
+    return without_keys_of(rows, written.where(F.col(BATCH) < batch_id), key)
+
+
 def read_latest(spark: SparkSession, location: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The current rows of an output to which batches append updates: each key's last one."""
     updates = read_stored(spark, location, f"{schema}, {BATCH} bigint")

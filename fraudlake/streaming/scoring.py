@@ -1,35 +1,35 @@
-"""Score the stream of requests while models change, and check that blocks were respected."""
+"""Score the stream of requests while the models change."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.errors import TrainingDataError
-from fraudlake.functions.features import SERVING_FEATURES, serving_features
-from fraudlake.functions.scoring import is_high_risk, response
-from fraudlake.functions.times import as_instant, interval_text, time_literal
-from fraudlake.functions.values import is_true
+from fraudlake.functions.features import (
+    SERVING_FEATURES,
+    SERVING_PROFILE,
+    TRAINING_FEATURES,
+    TRAINING_PROFILE,
+    RiskProfile,
+    serving_features,
+)
+from fraudlake.functions.scoring import response
+from fraudlake.functions.times import time_literal
+from fraudlake.ml.logistic import fit_points
 from fraudlake.ml.models import LogisticModel, ModelStore, sigmoid
-from fraudlake.ml.training import SILVER_LABEL, train_fraud_model
-from fraudlake.operators.intervals import match_intervals
-from fraudlake.plans.serving import SCORED, distinct_requests, rejection_reason, with_outcome
-from fraudlake.sources.storage import cached
-from fraudlake.sources.tables import read_stored
-from fraudlake.streaming.runtime import Progress, read_latest, write_batch
+from fraudlake.ml.training import SILVER_LABEL, silver_points
+from fraudlake.plans.serving import SCORED, distinct_requests, with_outcome
+from fraudlake.sources.tables import read_partitions, read_stored
+from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
 
 log = logging.getLogger(__name__)
 
-# A copy of a request carries the original's time, so its id need only be remembered while it may still come.
-_REPEAT_HORIZON = timedelta(days=1)
 _RESPONSE_SCHEMA = "request_id bigint, model_version string, risk_score double, risk_label string, decision string"
-_TRAINING_SCHEMA = f"amount double, device_type string, country string, {SILVER_LABEL} boolean"
-_FINDING_SCHEMA = """request_id bigint, user_id string, matches bigint, first_charged_at timestamp_ntz,
-    is_final boolean"""
+_POINT_SCHEMA = "amount double, device_risk_score double, country_risk_flag double, label double, weight bigint"
 
 
 def score_with_rollout(requests: DataFrame, models_location: str, location: str, progress: Progress) -> DataFrame:
@@ -40,9 +40,9 @@ def score_with_rollout(requests: DataFrame, models_location: str, location: str,
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _answer(batch, ModelStore(batch.sparkSession, models_location), location, batch_id)
+        _answer(batch, ModelStore(batch.sparkSession, models_location), SERVING_PROFILE, location, batch_id)
 
-    progress.run(requests.sparkSession, _each_once(requests).writeStream.foreachBatch(process))
+    progress.run(requests, process)
     return _read_responses(requests.sparkSession, location)
 
 
@@ -53,91 +53,38 @@ def retrain_and_score(
 
     Batch *n* saves version ``v<n+1>``, dated at the last load that it learned from, so no request is
     scored by a model that knows its future. While silver has only one label the last version stays live.
+    Requests get the features that the models are trained on. Carried are the distinct training points.
     """
-    history_location = f"{progress.checkpoint}/training_rows"
+    history = progress.carried_rows(_POINT_SCHEMA)
     loads = silver_rows.select("amount", "device_type", "country", SILVER_LABEL, "loaded_at")
-    asked = _each_once(requests)
+    is_load = F.col("loaded_at").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark, is_load = batch.sparkSession, F.col("loaded_at").isNotNull()
-        store = ModelStore(spark, models_location)
-        with cached(batch):
-            last_load = batch.agg(F.max("loaded_at")).first()[0]
-            if last_load is not None:
-                write_batch(batch.where(is_load).select(*loads.columns), history_location, batch_id)
-                history = read_stored(spark, history_location, _TRAINING_SCHEMA)
-                try:
-                    train_fraud_model(history, store, f"v{batch_id + 1}", trained_at=last_load)
-                except TrainingDataError as error:
-                    log.warning("No new model version in batch %d: %s", batch_id, error)
-            _answer(batch.where(~is_load).select(*asked.columns), store, location, batch_id)
-
-    both = asked.unionByName(loads, allowMissingColumns=True)
-    progress.run(requests.sparkSession, both.writeStream.foreachBatch(process))
+        store = ModelStore(batch.sparkSession, models_location)
+        known = history.with_batch(silver_points(batch.where(is_load)), batch_id)
+        points = history.keep(known.groupBy(*TRAINING_FEATURES, "label").agg(F.sum("weight").alias("weight")), batch_id)
+        last_load = batch.agg(F.max("loaded_at")).first()[0]
+        if last_load is not None:
+            try:
+                store.save(fit_points(points, TRAINING_FEATURES).as_model(f"v{batch_id + 1}", last_load))
+            except TrainingDataError as error:
+                log.warning("No new model version in batch %d: %s", batch_id, error)
+        _answer(batch.where(~is_load).select(*requests.columns), store, TRAINING_PROFILE, location, batch_id)
+
+    progress.run(requests.unionByName(loads, allowMissingColumns=True), process)
     return _read_responses(requests.sparkSession, location)
 
 
-def find_blocked_but_charged(
-    requests: DataFrame,
-    transactions: DataFrame,
-    model: LogisticModel,
-    location: str,
-    progress: Progress,
-    charged_within: timedelta = timedelta(minutes=10),
-    received_within: timedelta = timedelta(hours=1),
-) -> DataFrame:
-    """Count, for each blocked request, the charges of the same user and amount that followed it.
-
-    Every batch writes the findings for the requests that are still open, and ``is_final`` once both
-    streams have moved past them; the latest finding per request is returned. Carried are the open
-    requests and the charges that one could still match. Spark's stream-stream join would emit every
-    matching pair and hold unmatched requests back until a watermark passed.
-    """
-    blocked = (rejection_reason() == "") & is_high_risk(model.probability(serving_features()))
-    decisions = requests.select("request_id", "user_id", "amount", "requested_at", blocked.alias("blocked"))
-    charges = transactions.select("user_id", "amount", "event_ts", "received_at")
-    unsettled = progress.carried_rows(
-        """request_id bigint, user_id string, amount double, requested_at timestamp_ntz, blocked boolean,
-        event_ts timestamp_ntz, received_at timestamp_ntz"""
-    )
-    key = ["user_id", "amount"]
-    requested_at, event_ts, received_at = F.col("requested_at"), F.col("event_ts"), F.col("received_at")
-    matching_request_times = {
-        "opens": F.greatest(event_ts - F.lit(charged_within), received_at - F.lit(received_within)),
-        "closes": F.least(event_ts, received_at + F.lit(received_within)),
-        "stamp": event_ts,
-    }
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(unsettled.with_batch(batch, batch_id)) as rows:
-            last_request, last_charge = rows.agg(F.max(requested_at), F.max(received_at)).first()
-            settled = time_literal(last_request and last_charge and min(last_request, last_charge - received_within))
-            is_final = is_true(requested_at < settled)
-
-            blocks = distinct_requests(rows.where("blocked").select("request_id", *key, requested_at))
-            suspects = rows.where(event_ts.isNotNull()).join(rows.where("blocked").select(*key), key, "left_semi")
-            intervals = suspects.withColumns(matching_request_times)
-            findings = match_intervals(blocks, intervals, key, "requested_at", charged_within)
-            findings = findings.withColumnRenamed("first_stamp", "first_charged_at").withColumn("is_final", is_final)
-            write_batch(findings, location, batch_id)
-            unsettled.keep(rows.where(~is_final & ~is_true(received_at < settled - F.lit(received_within))), batch_id)
-
-    both = decisions.unionByName(charges, allowMissingColumns=True)
-    progress.run(requests.sparkSession, both.writeStream.foreachBatch(process))
-    return read_latest(requests.sparkSession, location, _FINDING_SCHEMA, ["request_id"])
-
-
-def _each_once(requests: DataFrame) -> DataFrame:
-    timed = requests.withColumn("_instant", as_instant("requested_at"))
-    remembered = timed.withWatermark("_instant", interval_text(_REPEAT_HORIZON))
-    return remembered.dropDuplicates(["request_id", "_instant"]).drop("_instant")
-
+def _answer(requests: DataFrame, store: ModelStore, profile: RiskProfile, location: str, batch_id: int) -> None:
+    # A copy of a request has the original's time, so only the responses of the batch's own days are searched.
+    dated = requests.withColumn("request_date", F.col("requested_at").cast("date"))
+    answered = read_partitions(location, f"request_id bigint, {BATCH} bigint", dated.select("request_date"))
+    new = not_yet_written(distinct_requests(dated), answered, "request_id", batch_id)
 
-def _answer(requests: DataFrame, store: ModelStore, location: str, batch_id: int) -> None:
     usable = [model for model in store.load_all() if model.fits(SERVING_FEATURES)]
-    scored = requests.withColumns(serving_features()).withColumn("_live", _live_version(usable))
+    scored = new.withColumns(serving_features(profile)).withColumn("_live", _live_version(usable))
     answer = {"model_version": F.col("_live.version"), **response(sigmoid(F.col("_live.margin")))}
-    write_batch(with_outcome(scored, answer).drop("_live"), location, batch_id, ["outcome"])
+    write_batch(with_outcome(scored, answer).drop("_live"), location, batch_id, ["request_date", "outcome"])
 
 
 def _live_version(oldest_first: Sequence[LogisticModel]) -> Column:
@@ -154,4 +101,5 @@ def _live_version(oldest_first: Sequence[LogisticModel]) -> Column:
 
 
 def _read_responses(spark: SparkSession, location: str) -> DataFrame:
-    return read_stored(spark, f"{location}/outcome={SCORED}", _RESPONSE_SCHEMA)
+    answered = read_stored(spark, location, f"{_RESPONSE_SCHEMA}, outcome string")
+    return answered.where(F.col("outcome") == SCORED).drop("outcome")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
-from fraudlake.functions.times import time_literal
 from fraudlake.functions.values import has_text, is_true
-from fraudlake.operators.ordered import Scan, group_max, max_before, per_group
+from fraudlake.operators.ordered import OrderedGroups, group_max, max_before
 from fraudlake.operators.velocity import with_velocity_on_arrival
 from fraudlake.plans.transactions import ARRIVAL_ORDER
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED
@@ -42,20 +41,17 @@ def route_by_event_time(
         "user_id string, event_ts timestamp_ntz, received_at timestamp_ntz, ingest_id bigint"
     )
     is_valid, event_ts = EventRules().is_valid(), F.col("event_ts")
-
-    def mark_late(rows: DataFrame, scan: Scan) -> DataFrame:
-        rows = scan(rows, ["user_id"], _BATCH_ORDER, so_far=max_before(event_ts), newest=group_max(event_ts))
-        marks = {
-            "is_late": F.col("is_new") & is_true(event_ts < F.col("so_far") - F.lit(allowed_delay)),
-            "can_count": event_ts > F.col("newest") - F.lit(allowed_delay + rule.window),
-        }
-        return rows.withColumns(marks).drop("so_far", "newest")
+    standing = {
+        "is_late": F.col("is_new") & is_true(event_ts < F.col("so_far") - F.lit(allowed_delay)),
+        "can_count": event_ts > F.col("newest") - F.lit(allowed_delay + rule.window),
+    }
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        known = remembered.with_batch(batch.where(is_valid), batch_id)
-        with cached(per_group(known, ["user_id"], mark_late)) as marked:
+        users = OrderedGroups.of(remembered.with_batch(batch.where(is_valid), batch_id), ["user_id"], _BATCH_ORDER)
+        known = users.scan(so_far=max_before(event_ts), newest=group_max(event_ts)).rows
+        with cached(known.withColumns(standing).drop("so_far", "newest")) as marked:
             on_time = marked.where(~F.col("is_late"))
-            counted = with_velocity_on_arrival(on_time, "event_ts", _BATCH_ORDER, rule.window)
+            counted = with_velocity_on_arrival(on_time.drop(*standing), "event_ts", _BATCH_ORDER, rule.window)
             lanes = (
                 counted.where("is_new")
                 .withColumn("lane", F.lit(ENRICHED))
@@ -66,9 +62,9 @@ def route_by_event_time(
             write_batch(lanes, location, batch_id, ["lane"])
             remembered.keep(on_time.where("can_count"), batch_id)
 
-    spark = transactions.sparkSession
-    progress.run(spark, transactions.writeStream.foreachBatch(process))
-    return read_stored(spark, location, f"{SCHEMAS['card_events']}, velocity bigint, is_alert boolean, lane string")
+    progress.run(transactions, process)
+    schema = f"{SCHEMAS['card_events']}, velocity bigint, is_alert boolean, lane string"
+    return read_stored(transactions.sparkSession, location, schema)
 
 
 def drop_redeliveries(
@@ -80,21 +76,18 @@ def drop_redeliveries(
     do. Rows without an id always pass. Carried is the last arrival of each id that is still remembered.
     """
     remembered = progress.carried_rows("event_id string, received_at timestamp_ntz")
-    received_at = F.col("received_at")
-
-    def first_in_a_while(rows: DataFrame, scan: Scan) -> DataFrame:
-        rows = scan(rows, ["event_id"], _BATCH_ORDER, last_seen=max_before(received_at))
-        return rows.where(F.col("is_new") & ~is_true(received_at < F.col("last_seen") + F.lit(memory)))
+    received_at, has_id = F.col("received_at"), has_text("event_id")
+    first_in_a_while = F.col("is_new") & ~is_true(received_at < F.col("last_seen") + F.lit(memory))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        deliveries = remembered.with_batch(batch.where(has_text("event_id")), batch_id)
-        passed = per_group(deliveries, ["event_id"], first_in_a_while).select(*batch.columns)
-        write_batch(passed.unionByName(batch.where(~has_text("event_id"))), location, batch_id)
+        deliveries = remembered.with_batch(batch.where(has_id), batch_id)
+        events = OrderedGroups.of(deliveries, ["event_id"], _BATCH_ORDER)
+        passed = events.scan(last_seen=max_before(received_at)).rows.where(first_in_a_while)
+        write_batch(passed.select(*batch.columns).unionByName(batch.where(~has_id)), location, batch_id)
 
-        now = time_literal(batch.agg(F.max(received_at)).first()[0])
-        recent = deliveries.where(~is_true(received_at <= now - F.lit(memory)))
+        now = deliveries.select(F.max(received_at)).scalar()
+        recent = deliveries.where(received_at > now - F.lit(memory))
         remembered.keep(recent.groupBy("event_id").agg(F.max(received_at).alias("received_at")), batch_id)
 
-    spark = transactions.sparkSession
-    progress.run(spark, transactions.writeStream.foreachBatch(process))
-    return read_stored(spark, location, transactions.schema)
+    progress.run(transactions, process)
+    return read_stored(transactions.sparkSession, location, transactions.schema)
