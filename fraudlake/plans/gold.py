@@ -20,6 +20,7 @@ from fraudlake.sources.tables import (
     read_stored,
     replace_partitions,
     replace_table,
+    require_columns,
 )
 
 log = logging.getLogger(__name__)
@@ -120,6 +121,7 @@ def merge_loads(new_rows: DataFrame, location: str) -> None:
     Every stored row knows the last load that it holds, and takes only later ones. So offering a load
     again changes nothing. Only dates that gain something are rewritten.
     """
+    require_columns(new_rows, ["loaded_at"], "silver")
     group = F.struct("event_date", "country").alias("group")
     offered = materialize(_with_event_date(new_rows).groupBy("event_date", "country", "loaded_at").agg(*_sums()))
     stored = read_partitions(location, _DAILY_SCHEMA, offered.select("event_date"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.errors import SchemaMismatchError
+from fraudlake.errors import SchemaMismatchError, StorageError
 from fraudlake.functions.features import TRAINING_PROFILE
 from fraudlake.functions.json_values import json_string, lenient_number
 from fraudlake.functions.record_rules import EVENT_MEMBERS
@@ -16,9 +16,9 @@ from fraudlake.operators.json_records import with_members
 from fraudlake.plans import quality
 from fraudlake.plans.bronze import record_is_high_value, record_risk_score
 from fraudlake.sources.bronze import enriched_objects
-from fraudlake.sources.storage import cached, materialize
-from fraudlake.sources.tables import clustered, replace_table
-from fraudlake.sources.versions import publish_version, read_current_version
+from fraudlake.sources.storage import cached, holds, materialize
+from fraudlake.sources.tables import clustered, no_rows, replace_table
+from fraudlake.sources.versions import VERSION, current_folder, publish_version
 
 EVENT_COLUMNS = (
     "event_id",
@@ -30,6 +30,8 @@ EVENT_COLUMNS = (
     "risk_score",
     "is_high_value",
 )
+EVENT_SCHEMA = """event_id string, user_id string, amount double, device_type string, country string,
+    event_time string, risk_score double, is_high_value boolean"""
 FEATURE_COLUMNS = ("device_risk_score", "country_risk_flag")
 UNREADABLE_TIME_FOLDER = "unreadable"
 
@@ -144,10 +146,19 @@ def upsert_silver(source: DataFrame, versions_location: str, unidentified_locati
 
     Source rows without an event id cannot be matched and are set aside.
     """
-    target = read_current_version(source.sparkSession, versions_location).drop(*_MERGE_COLUMNS)
+    target = _current_events(source.sparkSession, versions_location)
     misfits = sorted({name for name, _ in set(source.dtypes) ^ set(target.dtypes)})
     if misfits:
         raise SchemaMismatchError(f"the source does not fit silver in columns: {', '.join(misfits)}")
     source = materialize(source)
     replace_table(source.where(~has_text("event_id")), unidentified_location)
     return publish_version(merge_events(target, source.where(has_text("event_id"))), versions_location)
+
+
+def _current_events(spark: SparkSession, versions_location: str) -> DataFrame:
+    current = current_folder(spark, versions_location)
+    if current != versions_location:
+        return spark.read.parquet(current).drop(*_MERGE_COLUMNS)
+    if holds(spark, versions_location, "*") and not holds(spark, versions_location, f"{VERSION}=*"):
+        raise StorageError(f"{versions_location} is not a versioned table; publish its rows as a version first")
+    return no_rows(spark, EVENT_SCHEMA)

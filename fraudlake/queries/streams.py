@@ -9,7 +9,7 @@ from fraudlake.plans.transactions import ARRIVAL_ORDER
 from fraudlake.sources.bronze import WRITE_ORDER
 from fraudlake.sources.replay import replay, stream_table
 from fraudlake.sources.storage import scratch_folder
-from fraudlake.sources.tables import SCHEMAS, load_table, table_path
+from fraudlake.sources.tables import load_table, table_path
 from fraudlake.streaming import enforcement, layers, metrics, scoring, transactions
 from fraudlake.streaming.runtime import Progress
 
@@ -90,7 +90,7 @@ def _in_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table), SCHEMAS[table])
+    return stream_table(spark, table_path(data_dir, table), table)
 
 
 def _new_output(spark: SparkSession) -> tuple[str, Progress]:

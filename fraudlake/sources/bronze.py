@@ -7,6 +7,7 @@ The same log can be read from three physical layouts; see :func:`read_bronze`.
 from __future__ import annotations
 
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from fraudlake.sources.tables import SCHEMAS
 ENRICHED, FRAUD_ALERTS, DEAD_LETTERS = LANES = ("enriched", "fraud_alerts", "dlq")
 WRITE_ORDER = ("written_at", "version_id")
 
+Layout = Literal["log", "objects", "lines"]
+
 _SUFFIX = ".json"
 _LINE_SCHEMA = "body string, year int, month int, day int"
 _LINE_IDENTITY = "event_id string, arrived_at timestamp_ntz, partition_id bigint, msg_offset bigint"
@@ -73,7 +76,7 @@ def read_lane_lines(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, lanes)
 
 
-def read_bronze(spark: SparkSession, location: str, layout: str = "log") -> DataFrame:
+def read_bronze(spark: SparkSession, location: str, layout: Layout = "log") -> DataFrame:
     """Bronze as a log of writes.
 
     * ``log``: a Parquet inventory of a versioned bucket, with overwrites and deletions.
@@ -81,8 +84,6 @@ def read_bronze(spark: SparkSession, location: str, layout: str = "log") -> Data
     * ``lines``: lane folders of JSON lines, as the ingest job writes them.
     """
     readers = {"log": _read_log, "objects": _read_object_files, "lines": _read_ingested_lines}
-    if layout not in readers:
-        raise ValueError(f"layout must be one of {', '.join(readers)}, not {layout!r}")
     return readers[layout](spark, location)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.sources.storage import escape_glob, find, make_folder, move_file, scratch_folder
+from fraudlake.sources.tables import SCHEMAS
 
 # A micro-batch gives each core one file. Smaller files are not worth a task, larger ones strain it.
 _MIN_ROWS_PER_FILE = 10_000
@@ -17,13 +18,13 @@ _MAX_ROWS_PER_FILE = 1_000_000
 _BYTES_PER_CORE = 128 * 2**20
 
 
-def stream_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The Parquet files at a location as they land, in bounded batches. Nothing is sorted or copied."""
+def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The files of an input table as they land at a location, in bounded batches. Nothing is sorted or copied."""
     batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    # A stream takes a single file only if it is named by a pattern.
-    folder, slash, name = escape_glob(location.rstrip("/")).rpartition("/")
-    pattern = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    # A stream takes a single file, or a folder that is yet to appear, only if it is named by a pattern.
+    folder, slash, last = escape_glob(location.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")
 
 
 class Replay:

@@ -47,9 +47,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet files at a location, read with the declared schema of an input table."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(location).select(*schema.names)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table of a data folder."""
+    return read_table(spark, table_path(data_dir, name), name)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:

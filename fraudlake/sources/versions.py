@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.errors import StorageError
 from fraudlake.sources.storage import find
 from fraudlake.sources.tables import replace_table
 
+VERSION = "version"
+
 _FINISHED = "_SUCCESS"
 
 
@@ -23,13 +24,11 @@ def finished_folders(spark: SparkSession, root: str, label: str) -> dict[int, st
 
 def publish_version(rows: DataFrame, root: str) -> DataFrame:
     """Write the next version of a table and return it. Earlier versions stay where they are."""
-    latest = max(finished_folders(rows.sparkSession, root, "version"), default=0)
-    return replace_table(rows, f"{root}/version={latest + 1}")
+    latest = max(finished_folders(rows.sparkSession, root, VERSION), default=0)
+    return replace_table(rows, f"{root}/{VERSION}={latest + 1}")
 
 
-def read_current_version(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete version of a table."""
-    versions = finished_folders(spark, root, "version")
-    if not versions:
-        raise StorageError(f"no complete table version under {root}")
-    return spark.read.parquet(versions[max(versions)])
+def current_folder(spark: SparkSession, root: str) -> str:
+    """Where the latest complete version of a table lies; ``root`` itself if it has no versions."""
+    versions = finished_folders(spark, root, VERSION)
+    return versions[max(versions)] if versions else root

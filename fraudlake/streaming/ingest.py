@@ -106,6 +106,12 @@ def read_lanes(spark: SparkSession, bronze_location: str) -> DataFrame:
     return records.withColumn("lane_date", folder_date()).drop(*DATE_FOLDERS)
 
 
+def read_dead_letters(spark: SparkSession, bronze_location: str) -> DataFrame:
+    """The rejected messages as they came from the topic."""
+    dead = read_lanes(spark, bronze_location).where(F.col("lane") == DEAD_LETTERS)
+    return dead.select("partition_id", "msg_offset", "msg_key", "payload", "arrived_at")
+
+
 def _tally(judged: DataFrame) -> tuple[Counter[str], datetime | None]:
     """A batch's message counts, and the time that its slowest partition has reached.
 

@@ -14,9 +14,7 @@ from fraudlake.sources.storage import cached
 from fraudlake.sources.tables import clustered, read_stored, replace_partitions
 from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
 
-_SILVER_SCHEMA = """event_id string, user_id string, amount double, device_type string, country string,
-    event_time string, risk_score double, is_high_value boolean, device_risk_score double,
-    country_risk_flag int, version_id bigint"""
+_SILVER_SCHEMA = f"{silver.EVENT_SCHEMA}, device_risk_score double, country_risk_flag int, version_id bigint"
 
 
 def append_to_silver(writes: DataFrame, silver_location: str, rejects_location: str, progress: Progress) -> DataFrame:
