@@ -36,7 +36,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:

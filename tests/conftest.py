@@ -46,6 +46,12 @@ def empty_dir(tmp_path_factory):
     return hostile_tables.write(tmp_path_factory.mktemp("empty"), {"model_versions": hostile_tables.MODEL_VERSIONS})
 
 
+@pytest.fixture(params=["sample", "hostile"])
+def data_dir(request):
+    """Run a test on the sample tables and again on the hostile ones."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def crowded(spark):
     """Let a few rows count as a crowded group, so that small tables take the plans meant for hot keys."""

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,37 @@ def bronze_write(version: int, name: str, day: int = 5, lane: str = "enriched",
     }
 
 
+def silver_row(event_id: str | None, loaded_at: datetime = START, **changes) -> dict:
+    """A clean ``silver_events`` row."""
+    measures = {"event_time": "2026-01-05T10:00:00", "risk_score": 0.5, "is_high_value": False}
+    return {**event(event_id=event_id, timestamp=...), **measures, "loaded_at": loaded_at, **changes}
+
+
+def request(request_id: int, requested_at: datetime = START, **changes) -> dict:
+    """A valid ``score_requests`` row."""
+    return {**event(), "request_id": request_id, "requested_at": requested_at, **changes}
+
+
+def land(folder: Path, schema: str, rows: list) -> str:
+    """Add a Parquet file to a folder, as an upstream writer would, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    return str(folder)
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table, read without Spark."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def as_dict(rows: DataFrame, key: str, *values: str) -> dict:
+    """One column's values, or tuples of several, by a key that must not repeat."""
+    collected = rows.select(key, *values).collect()
+    result = {row[0]: row[1] if len(values) == 1 else tuple(row[1:]) for row in collected}
+    assert len(result) == len(collected)
+    return result
+
+
 def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
     """One column's values, sorted by another column or by themselves."""
     return [row[name] for row in rows.orderBy(order_by or name).collect()]
