@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from fraudlake.ml import forest, training
+from fraudlake.ml.encoding import write_encoded
 from fraudlake.ml.forest import Forest, ForestSettings, TrainingSet
 from fraudlake.ml.models import DEFAULT_VERSION, ModelStore
 from fraudlake.operators.split import with_subset
@@ -47,6 +48,11 @@ def split(
     replace_table(with_subset(rows, [key], test_size, seed), output, ["subset"])
 
 
+def encode(spark: SparkSession, labelled: str, target: str, key: str, output: str, exclude: Sequence[str] = ()) -> None:
+    """One-hot encode the text columns of labelled rows, and save the encoding for later data."""
+    write_encoded(read_training_file(spark, labelled, target), target, key, output, exclude)
+
+
 def train_forest(
     spark: SparkSession,
     labelled: str,

@@ -72,8 +72,10 @@ def with_velocity_on_arrival(
 ) -> DataFrame:
     """Add ``velocity`` by ``clock``, counting only the events that had arrived when this one did."""
     cell, marks = ["_cell", key], _marks(events, [key, *arrival], clock, window)
-    arrived = OrderedGroups.of(marks, cell, arrival).scan(_inherited=sum_before(_on(_EXIT, F.lit(1)))).rows
-    timed = arrived.withColumn("_at", microseconds("_at"))
+    arrived = OrderedGroups.of(marks, cell, arrival).scan(
+        _inherited=sum_before(_on(_EXIT, F.lit(1))), _has_entries=group_max(F.col("_step") == _ENTRY)
+    )
+    timed = arrived.rows.where("_has_entries").withColumn("_at", microseconds("_at"))
     swept = fold_preceding(timed, cell, arrival, "_at", {"_change": total_of("_step")}, sized_like=marks)
     return _entries(swept).select(*events.columns, (F.col("_inherited") + F.col("_change") + 1).alias("velocity"))
 

@@ -48,10 +48,11 @@ def route_by_event_time(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         users = OrderedGroups.of(remembered.with_batch(batch.where(is_valid), batch_id), ["user_id"], _BATCH_ORDER)
-        known = users.scan(so_far=max_before(event_ts), newest=group_max(event_ts)).rows
+        known = users.scan(so_far=max_before(event_ts), newest=group_max(event_ts), is_active=group_max("is_new")).rows
         with cached(known.withColumns(standing).drop("so_far", "newest")) as marked:
             on_time = marked.where(~F.col("is_late"))
-            counted = with_velocity_on_arrival(on_time.drop(*standing), "event_ts", _BATCH_ORDER, rule.window)
+            active = on_time.where("is_active").select(*batch.columns, "is_new")
+            counted = with_velocity_on_arrival(active, "event_ts", _BATCH_ORDER, rule.window)
             lanes = (
                 counted.where("is_new")
                 .withColumn("lane", F.lit(ENRICHED))

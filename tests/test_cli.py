@@ -115,6 +115,7 @@ def test_a_forest_from_csv_answers_requests(spark, tmp_path, run):
         "bronze-compact --bronze $/bronze_objects.parquet --layout log --output ~/out",
         "bronze-upgrade --bronze $/bronze_objects.parquet --layout log --output ~/out",
         "split --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --seed 1",
+        "encode --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --exclude user_id",
         "record-rate --samples $/metric_samples.parquet --output ~/out",
         "lag-alerts --samples $/metric_samples.parquet --output ~/out --lag-threshold 5 --duration-minutes 1",
         "report --query silver_quality_gate --data-dir $ --output ~/out",

@@ -74,6 +74,16 @@ def test_the_fraud_model(spark, data_dir):
     assert_minimal(points, coefficients)
 
 
+@pytest.mark.parametrize("label", [True, False])
+def test_one_absurd_amount_does_not_derail_the_fit(spark, tmp_path, label):
+    rows = [silver_row("e", amount=n * 10.0, is_high_value=n % 7 + n > 33) for n in range(60)]
+    absurd = silver_row("e", amount=1e30, is_high_value=label)
+    fit = training.train_fraud_model(table(spark, "silver_events", [*rows, absurd]), ModelStore(spark, str(tmp_path)))
+    # If the absurd row agrees with the trend it costs nothing; if not, the amount can have no weight.
+    points = [training_point({**row, "amount": row["amount"] * label}) for row in rows]
+    assert fit.objective == pytest.approx(objective(points, minimiser(points)), rel=1e-4)
+
+
 def test_each_week_is_tested_on_a_model_of_the_weeks_before(spark, data_dir, tmp_path):
     rows = usable(data_dir, "silver_events", "is_high_value")
     weeks = [row["loaded_at"].date() - timedelta(row["loaded_at"].weekday()) for row in rows]
