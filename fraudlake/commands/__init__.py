@@ -45,6 +45,7 @@ OPTION_HELP = {
     "samples": "location of metric_samples rows",
     "seed": "seed of every random choice",
     "silver": "location of the silver table",
+    "since": "read only the bronze written on or after this date, as YYYY-MM-DD",
     "skip_known_events": "leave out the events that earlier loads have brought",
     "table_format": "format of silver and gold; 'delta' needs that package",
     "target": "column to predict",

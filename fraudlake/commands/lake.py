@@ -8,11 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlake import runs
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import utc_now
 from fraudlake.ml.models import DEFAULT_VERSION
-from fraudlake.plans import quality, runs
+from fraudlake.plans import quality
 from fraudlake.plans.bronze import compact, upgrade_enriched
 from fraudlake.plans.gold import merge_loads, rebuild_gold, write_snapshot
 from fraudlake.plans.messages import replay_dead_letters
@@ -71,16 +72,19 @@ def silver_load(
     checkpoint: str,
     rejects: str,
     layout: Layout = "lines",
+    since: date | None = None,
     skip_known_events: bool = False,
 ) -> None:
     """Append to silver the bronze objects that no earlier load has taken."""
-    writes = read_bronze(spark, bronze, layout)
+    writes = read_bronze(spark, bronze, layout, since)
     load_new_objects(writes, silver, checkpoint, rejects, skip_known_events=skip_known_events)
 
 
-def silver_upsert(spark: SparkSession, bronze: str, silver: str, rejects: str, layout: Layout = "lines") -> None:
+def silver_upsert(
+    spark: SparkSession, bronze: str, silver: str, rejects: str, layout: Layout = "lines", since: date | None = None
+) -> None:
     """Merge the events of bronze into a versioned silver table, so that resent events replace their old rows."""
-    upsert_silver(events_from_bronze(read_bronze(spark, bronze, layout)), silver, rejects)
+    upsert_silver(events_from_bronze(read_bronze(spark, bronze, layout, since)), silver, rejects)
 
 
 def gate(spark: SparkSession, silver: str, table_format: str = "parquet") -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.operators.joins import lookup_join
-from fraudlake.sources.storage import cached, materialize
+from fraudlake.storage import cached, materialize
 
 # Tasks receive this module's functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

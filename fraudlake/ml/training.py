@@ -15,8 +15,8 @@ from fraudlake.ml.grouped_logistic import fit_per_group
 from fraudlake.ml.logistic import Fit, fit_points, usable_rows, weighted_points
 from fraudlake.ml.models import DEFAULT_VERSION, MODEL_NAME, ModelStore, log_loss
 from fraudlake.operators.joins import lookup_join
-from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import replace_table, require_columns
+from fraudlake.storage import materialize
 
 # The upstream high-value flag nearly follows from the amount; confirmed fraud comes from reviews.
 SILVER_LABEL = "is_high_value"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.session import task_count
-from fraudlake.sources.storage import materialize
+from fraudlake.storage import materialize
 
 # A group with fewer rows than this setting is never worth cutting.
 CROWDED_GROUP_ROWS = "spark.fraudlake.crowdedGroupRows"

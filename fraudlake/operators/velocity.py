@@ -15,11 +15,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fraudlake.functions.times import microseconds, period_number
 from fraudlake.functions.values import or_zero
 from fraudlake.operators.dominance import fold_preceding, total_of
-from fraudlake.operators.ordered import OrderedGroups, group_sum, rows_before, sum_after, sum_before
+from fraudlake.operators.ordered import OrderedGroups, group_max, group_sum, rows_before, sum_after, sum_before
 
 # Exits sort before entries of the same instant, so a row exactly one window old no longer counts.
 _EXIT, _ENTRY = -1, 1
@@ -28,21 +29,14 @@ _BLOCK_TO_OVERLAP = 200
 
 
 def with_velocity(
-    events: DataFrame,
-    clock: str,
-    tiebreak: Sequence[str],
-    window: timedelta,
-    key: str = "user_id",
-    sized_like: DataFrame | None = None,
+    events: DataFrame, clock: str, tiebreak: Sequence[str], window: timedelta, key: str = "user_id"
 ) -> DataFrame:
     """Add ``velocity``: the key's events up to and including this one that are less than ``window`` older.
 
     Events of the same instant count one after another in ``tiebreak`` order.
     """
-    cells = _cells(events, [key], clock, tiebreak, window, sized_like=sized_like)
-    swept = cells.scan(_inherited=group_sum(_on(_EXIT, F.lit(1))), _change=sum_before("_step"))
-    velocity = or_zero("_inherited") + F.col("_change") + 1
-    return _entries(swept.rows).select(*events.columns, velocity.alias("velocity"))
+    ones = events.withColumn("_one", F.lit(1))
+    return with_trailing_sums(ones, [key], clock, tiebreak, window, {"velocity": "_one"}).drop("_one")
 
 
 def with_trailing_sums(
@@ -56,14 +50,21 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add a column per entry of ``sums``: that input column summed over the row's trailing window.
 
-    Nothing is ever subtracted, so a huge amount leaves no rounding error behind once it has expired.
+    Whole numbers are subtracted as they exit. Decimals take a second sort instead, so that a huge amount
+    leaves no rounding error behind once it has expired.
     """
     parts, totals = {}, []
     for name, source in sums.items():
-        parts[f"_entered_{name}"] = sum_before(_on(_ENTRY, F.col(source)))
-        parts[f"_staying_{name}"] = sum_after(_on(_EXIT, F.col(source)))
-        totals.append((F.col(f"_staying_{name}") + F.col(f"_entered_{name}") + or_zero(source)).alias(name))
-    cells = _cells(rows, keys, clock, tiebreak, window, list(sums.values()), sized_like)
+        value, inherited, change = F.col(source), f"_inherited_{name}", f"_change_{name}"
+        if isinstance(rows.schema[source].dataType, IntegralType):
+            parts[inherited], parts[change] = group_sum(_on(_EXIT, value)), sum_before(value * F.col("_step"))
+        else:
+            parts[inherited], parts[change] = sum_after(_on(_EXIT, value)), sum_before(_on(_ENTRY, value))
+        totals.append((or_zero(inherited) + F.col(change) + or_zero(value)).alias(name))
+
+    marks = _marks(rows, [*keys, *tiebreak, *sums.values()], clock, window)
+    probe = None if sized_like is None else _marks(sized_like.select(*keys, clock), keys, clock, window)
+    cells = OrderedGroups.of(marks, ["_cell", *keys], ["_at", "_step", *tiebreak], probe)
     return _entries(cells.scan(**parts).rows).select(*rows.columns, *totals)
 
 
@@ -100,20 +101,6 @@ def with_spans(
     )
 
 
-def _cells(
-    rows: DataFrame,
-    keys: Sequence[str],
-    clock: str,
-    tiebreak: Sequence[str],
-    window: timedelta,
-    measures: Sequence[str] = (),
-    sized_like: DataFrame | None = None,
-) -> OrderedGroups:
-    marks = _marks(rows, [*keys, *tiebreak, *measures], clock, window)
-    probe = None if sized_like is None else _marks(sized_like.select(*keys, clock), keys, clock, window)
-    return OrderedGroups.of(marks, ["_cell", *keys], ["_at", "_step", *tiebreak], probe)
-
-
 def _marks(rows: DataFrame, kept: Sequence[str], clock: str, window: timedelta) -> DataFrame:
     """An entry and an exit per row. Exits carry only the ``kept`` columns through the shuffle."""
     both = rows.withColumn("_step", F.explode(F.lit([_EXIT, _ENTRY])))

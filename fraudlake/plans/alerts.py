@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import period_number
-from fraudlake.functions.values import or_zero, rows_of
+from fraudlake.functions.values import is_true, or_zero, rows_of
 from fraudlake.operators.dedup import first_per_key
-from fraudlake.operators.velocity import with_spans, with_velocity
+from fraudlake.operators.joins import lookup_join
+from fraudlake.operators.velocity import with_spans, with_trailing_sums
 from fraudlake.plans.transactions import ARRIVAL_ORDER, score_transactions
 
 
@@ -70,20 +71,19 @@ def review_queue(alerts: DataFrame, places: int = 10) -> DataFrame:
 def redelivery_verdicts(transactions: DataFrame, rule: FraudRule = FraudRule()) -> DataFrame:
     """For each alert, whether it is ``genuine``, ``inflated`` by redeliveries, or itself a ``repeat``."""
     valid = transactions.where(EventRules().is_valid())
-    deliveries = valid.select("event_id", "user_id", "event_ts", *ARRIVAL_ORDER)
-    originals = first_per_key(deliveries, ["event_id"], ARRIVAL_ORDER).drop("event_id", "received_at")
-    clean = with_velocity(originals, "event_ts", ["ingest_id"], rule.window, sized_like=valid)
-    verdict = (
-        F.when(F.col("clean_velocity").isNull(), "repeat")
-        .when(rule.is_burst("clean_velocity"), "genuine")
-        .otherwise("inflated")
-    )
-    return (
-        velocity_alerts(transactions, rule)
-        .select("ingest_id", "user_id", "velocity")
-        .join(clean.select("ingest_id", F.col("velocity").alias("clean_velocity")), "ingest_id", "left")
-        .withColumn("verdict", verdict)
+    firsts = first_per_key(valid.select("event_id", *ARRIVAL_ORDER), ["event_id"], ARRIVAL_ORDER, count_as="copies")
+    redelivered = firsts.where(F.col("copies") > 1).select("event_id", F.col("ingest_id").alias("first_id"))
+    is_repeat = is_true(F.col("ingest_id") != F.col("first_id"))
+    deliveries = lookup_join(valid, redelivered, ["event_id"]).select(
+        "ingest_id", "user_id", "event_ts", F.lit(1).alias("deliveries"), (~is_repeat).cast("int").alias("originals")
     )
+    both = {"velocity": "deliveries", "clean_velocity": "originals"}
+    counted = with_trailing_sums(deliveries, ["user_id"], "event_ts", ["ingest_id"], rule.window, both, valid)
+
+    clean = F.when(F.col("originals") == 1, F.col("clean_velocity"))
+    verdict = F.when(clean.isNull(), "repeat").when(rule.is_burst(clean), "genuine").otherwise("inflated")
+    alerts = counted.where(rule.is_burst())
+    return alerts.select("ingest_id", "user_id", "velocity", clean.alias("clean_velocity"), verdict.alias("verdict"))
 
 
 def backtest_velocity_rule(

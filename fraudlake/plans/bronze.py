@@ -19,10 +19,10 @@ from fraudlake.sources.bronze import (
     key_lane,
     key_within_lane,
 )
-from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import clustered, read_stored, replace_table, require_replaceable
+from fraudlake.storage import materialize
 
-_DATED_KEY = rf"(?s)\Abronze/(?:{'|'.join(LANES)})/year=([0-9]{{4}})/month=([0-9]{{2}})/day=([0-9]{{2}})/.+\.json\z"
+_DATED_KEY = r"(?s)\Abronze/[^/]+/year=((?!0000)[0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/.+\.json\z"
 _UPGRADED_SCHEMA = """object_key string, upgraded boolean,
     record struct<risk_score: double, risk_label: string, is_high_value: boolean>"""
 

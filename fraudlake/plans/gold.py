@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fraudlake.functions.scoring import is_high_risk
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, folder_date, parse_event_time, time_literal
 from fraudlake.functions.values import has_text, is_finite, is_true, named, nan_as_null, or_zero
-from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import (
     clustered,
     read_if_present,
@@ -22,6 +21,7 @@ from fraudlake.sources.tables import (
     replace_table,
     require_columns,
 )
+from fraudlake.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from fraudlake.functions.json_values import quoted_number
 from fraudlake.functions.record_rules import EVENT_MEMBERS, EventRules, record_error_codes
 from fraudlake.functions.times import hour_start, iso_text
 from fraudlake.operators.json_records import FAILURES, SUCCESS, judge_messages
-from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import read_stored, replace_table
+from fraudlake.storage import materialize
 
 POSITION = ("partition_id", "msg_offset")
 

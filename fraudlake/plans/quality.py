@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fraudlake.errors import QualityGateError
 from fraudlake.functions.values import has_text, is_true, names_where, or_zero, rows_of
 from fraudlake.operators.velocity import with_trailing_sums
-from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import read_if_present
+from fraudlake.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -16,9 +16,9 @@ from fraudlake.operators.json_records import with_members
 from fraudlake.plans import quality
 from fraudlake.plans.bronze import record_is_high_value, record_risk_score
 from fraudlake.sources.bronze import enriched_objects
-from fraudlake.sources.storage import cached, holds, materialize
 from fraudlake.sources.tables import clustered, no_rows, replace_table
 from fraudlake.sources.versions import VERSION, current_folder, publish_version
+from fraudlake.storage import cached, holds, materialize
 
 EVENT_COLUMNS = (
     "event_id",

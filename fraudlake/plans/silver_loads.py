@@ -19,9 +19,9 @@ from fraudlake.functions.times import date_folder_path, time_literal, utc_now
 from fraudlake.operators.joins import without_keys_of
 from fraudlake.plans import silver
 from fraudlake.sources.bronze import enriched_objects
-from fraudlake.sources.storage import cached, find
 from fraudlake.sources.tables import SCHEMAS, no_rows, read_stored, replace_table
 from fraudlake.sources.versions import finished_folders
+from fraudlake.storage import cached, find
 
 log = logging.getLogger(__name__)
 

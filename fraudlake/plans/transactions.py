@@ -16,8 +16,8 @@ from fraudlake.operators.dedup import last_per_key
 from fraudlake.operators.distributions import at_percentile, cumulative_histogram, value_ranks
 from fraudlake.operators.joins import lookup_join
 from fraudlake.operators.velocity import with_velocity
-from fraudlake.sources.storage import materialize
 from fraudlake.sources.tables import clustered, replace_table
+from fraudlake.storage import materialize
 
 ARRIVAL_ORDER = ("received_at", "ingest_id")
 

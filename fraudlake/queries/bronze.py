@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.plans import bronze
-from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table
+from fraudlake.storage import scratch_folder
 
 
 def enriched_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

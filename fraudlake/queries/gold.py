@@ -8,10 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake import runs
 from fraudlake.functions.times import time_literal
-from fraudlake.plans import gold, runs
-from fraudlake.sources.storage import scratch_folder
+from fraudlake.plans import gold
 from fraudlake.sources.tables import constant_rows, load_table, replace_table, table_path
+from fraudlake.storage import scratch_folder
 
 
 def gold_country_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake import runs
 from fraudlake.operators.json_records import judge_messages
-from fraudlake.plans import gold, messages, runs
+from fraudlake.plans import gold, messages
 from fraudlake.sources.replay import replay
-from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table
+from fraudlake.storage import scratch_folder
 from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest, read_lanes
 from fraudlake.streaming.ingest_metrics import IngestMetrics
 from fraudlake.streaming.recovery import audit_lanes, run_recovery_drill

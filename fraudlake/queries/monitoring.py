@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.plans import monitoring
-from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table, replace_table
+from fraudlake.storage import scratch_folder
 
 
 def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:

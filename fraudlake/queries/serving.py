@@ -9,8 +9,8 @@ from fraudlake.functions.scoring import is_high_risk
 from fraudlake.ml import evaluation
 from fraudlake.ml.models import ModelStore
 from fraudlake.plans import serving
-from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table, replace_table, table_path
+from fraudlake.storage import scratch_folder
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:

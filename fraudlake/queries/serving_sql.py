@@ -1,11 +1,6 @@
 """The results of the serving and evaluation queries, in DuckDB SQL."""
 
-from fraudlake.queries.shared_sql import (
-    TRAINING_COUNTRY_RISK,
-    TRAINING_DEVICE_RISK,
-    TRAINING_RISKS,
-    VALID_TRANSACTIONS,
-)
+from fraudlake.queries.shared_sql import TRAINING_COUNTRY_RISK, TRAINING_DEVICE_RISK, TRAINING_RISKS, VALID_TRANSACTIONS
 
 _WITH_FEATURES = """* REPLACE (coalesce(velocity_10min, 0) AS velocity_10min),
     (CASE device_type WHEN 'mobile' THEN 0.8 WHEN 'web' THEN 0.3 ELSE 0.5 END)::DOUBLE AS device_risk_score,

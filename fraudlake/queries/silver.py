@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.times import DATE_FOLDERS
 from fraudlake.plans import quality, silver, silver_loads
-from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table, replace_table
 from fraudlake.sources.versions import publish_version
+from fraudlake.storage import scratch_folder
 
 
 def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from fraudlake.ml.models import ModelStore
 from fraudlake.plans.transactions import ARRIVAL_ORDER
 from fraudlake.sources.bronze import WRITE_ORDER
 from fraudlake.sources.replay import replay, stream_table
-from fraudlake.sources.storage import scratch_folder
 from fraudlake.sources.tables import load_table, table_path
+from fraudlake.storage import scratch_folder
 from fraudlake.streaming import enforcement, layers, metrics, scoring, transactions
 from fraudlake.streaming.runtime import Progress
 

@@ -1,12 +1,6 @@
 """The results of the transaction queries, in DuckDB SQL."""
 
-from fraudlake.queries.shared_sql import (
-    FRAUD_REASON,
-    FRAUD_SCORE,
-    IS_VALID_TRANSACTION,
-    VALID_TRANSACTIONS,
-    velocity,
-)
+from fraudlake.queries.shared_sql import FRAUD_REASON, FRAUD_SCORE, IS_VALID_TRANSACTION, VALID_TRANSACTIONS, velocity
 
 _WITH_VELOCITY = f"(SELECT *, {velocity('event_ts', 'ingest_id')} AS velocity FROM {VALID_TRANSACTIONS})"
 _ALERTS = f"(SELECT * FROM {_WITH_VELOCITY} WHERE velocity > 5)"

@@ -6,6 +6,7 @@ The same log can be read from three physical layouts; see :func:`read_bronze`.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from typing import Literal
 
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.errors import StorageError
-from fraudlake.functions.times import DATE_FOLDERS, from_instant
+from fraudlake.functions.times import DATE_FOLDERS, folder_date, from_instant
 from fraudlake.operators.dedup import last_per_key
-from fraudlake.sources.storage import find
-from fraudlake.sources.tables import SCHEMAS
+from fraudlake.sources.tables import read_table
+from fraudlake.storage import find
 
 ENRICHED, FRAUD_ALERTS, DEAD_LETTERS = LANES = ("enriched", "fraud_alerts", "dlq")
 WRITE_ORDER = ("written_at", "version_id")
@@ -76,19 +77,18 @@ def read_lane_lines(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, lanes)
 
 
-def read_bronze(spark: SparkSession, location: str, layout: Layout = "log") -> DataFrame:
-    """Bronze as a log of writes.
+def read_bronze(spark: SparkSession, location: str, layout: Layout = "log", since: date | None = None) -> DataFrame:
+    """Bronze as a log of writes. With ``since``, files that hold only earlier writes are not opened.
 
     * ``log``: a Parquet inventory of a versioned bucket, with overwrites and deletions.
     * ``objects``: lane folders with one JSON object per file.
     * ``lines``: lane folders of JSON lines, as the ingest job writes them.
     """
-    readers = {"log": _read_log, "objects": _read_object_files, "lines": _read_ingested_lines}
-    return readers[layout](spark, location)
-
-
-def _read_log(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["bronze_objects"]).parquet(location)
+    if layout == "lines":
+        lines = read_lane_lines(spark, location)
+        return _as_writes(lines if since is None else lines.where(folder_date() >= since))
+    writes = read_table(spark, location, "bronze_objects") if layout == "log" else _read_object_files(spark, location)
+    return writes if since is None else writes.where(F.col("written_at") >= F.lit(since).cast("timestamp_ntz"))
 
 
 def _read_object_files(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +104,9 @@ def _read_object_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _read_ingested_lines(spark: SparkSession, root: str) -> DataFrame:
+def _as_writes(lines: DataFrame) -> DataFrame:
     """A line counts as a write to its event's key, so a redelivery on the same day overwrites."""
-    lines = read_lane_lines(spark, root).withColumn("record", F.from_json("body", _LINE_IDENTITY))
+    lines = lines.withColumn("record", F.from_json("body", _LINE_IDENTITY))
     name = F.coalesce("record.event_id", F.sha2("body", 256))
     key = F.format_string(f"bronze/%s/year=%04d/month=%02d/day=%02d/%s{_SUFFIX}", "lane", *DATE_FOLDERS, name)
     return lines.select(

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.sources.storage import escape_glob, find, make_folder, move_file, scratch_folder
 from fraudlake.sources.tables import SCHEMAS
+from fraudlake.storage import escape_glob, find, make_folder, move_file, scratch_folder
 
 # A micro-batch gives each core one file. Smaller files are not worth a task, larger ones strain it.
 _MIN_ROWS_PER_FILE = 10_000

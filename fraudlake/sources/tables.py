@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from fraudlake.errors import MissingColumnsError, StorageError
 from fraudlake.functions.values import rows_of
-from fraudlake.sources.storage import escape_glob, exists, holds
+from fraudlake.storage import escape_glob, exists, holds
 
 SCHEMAS = {
     "card_events": """ingest_id bigint, received_at timestamp_ntz, event_id string, user_id string,
@@ -37,7 +37,7 @@ SCHEMAS = {
 
 # Spark's JSON files would otherwise cut times to milliseconds.
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
-_TABLE_ENTRIES = "{_SUCCESS,_temporary,_delta_log,part-*,*=*,*.parquet}"
+_TABLE_ENTRIES = "{_SUCCESS,_temporary,_delta_log,part-*,*=*}"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -118,10 +118,10 @@ def read_mixed_parquet(spark: SparkSession, location: str, required: Iterable[st
     return require_columns(rows, required, location)
 
 
-def require_replaceable(spark: SparkSession, location: str) -> None:
-    """Fail if a folder holds something other than a table, so that a mistyped location wipes nothing."""
-    if not holds(spark, location, _TABLE_ENTRIES) and holds(spark, location, "*"):
-        raise StorageError(f"{location} is neither empty nor a table, so it is not replaced")
+def require_replaceable(spark: SparkSession, location: str, expected: str = _TABLE_ENTRIES) -> None:
+    """Fail if a folder holds nothing that an earlier write would have left, so that a typo wipes nothing."""
+    if not holds(spark, location, expected) and holds(spark, location, "*"):
+        raise StorageError(f"{location} is neither empty nor an earlier result, so it is not replaced")
 
 
 def replace_table(

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlake.sources.storage import find
 from fraudlake.sources.tables import replace_table
+from fraudlake.storage import find
 
 VERSION = "version"
 

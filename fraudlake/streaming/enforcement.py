@@ -15,7 +15,7 @@ from fraudlake.ml.models import LogisticModel
 from fraudlake.operators.intervals import match_intervals
 from fraudlake.operators.joins import lookup_join
 from fraudlake.plans.serving import rejection_reason
-from fraudlake.sources.storage import materialize
+from fraudlake.storage import materialize
 from fraudlake.streaming.runtime import Progress, read_latest, write_batch
 
 _PAYMENT = ("user_id", "amount")

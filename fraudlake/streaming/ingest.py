@@ -22,8 +22,8 @@ from fraudlake.functions.values import is_true, or_zero
 from fraudlake.operators.json_records import FAILURES, SUCCESS, judge_messages
 from fraudlake.operators.velocity import with_velocity
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED, FRAUD_ALERTS
-from fraudlake.sources.storage import cached
 from fraudlake.sources.tables import read_stored
+from fraudlake.storage import cached
 from fraudlake.streaming.ingest_metrics import IngestMetrics
 from fraudlake.streaming.runtime import Progress, write_batch
 

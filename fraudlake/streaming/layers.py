@@ -10,8 +10,8 @@ from fraudlake.functions.values import has_text, named
 from fraudlake.operators.dedup import first_per_key
 from fraudlake.plans import gold, silver
 from fraudlake.sources.bronze import ENRICHED, WRITE_ORDER, in_lanes
-from fraudlake.sources.storage import cached
 from fraudlake.sources.tables import clustered, read_stored, replace_partitions
+from fraudlake.storage import cached
 from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
 
 _SILVER_SCHEMA = f"{silver.EVENT_SCHEMA}, device_risk_score double, country_risk_flag int, version_id bigint"

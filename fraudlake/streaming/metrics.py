@@ -13,8 +13,8 @@ from fraudlake.functions.values import has_text, is_true, or_zero
 from fraudlake.operators.ordered import OrderedGroups, following, max_before, previous
 from fraudlake.plans.monitoring import EVALUATION_INTERVAL, PARTITION, RATE_WINDOW, LagAlert, lag_messages
 from fraudlake.plans.transactions import counters
-from fraudlake.sources.storage import cached
 from fraudlake.sources.tables import read_stored, replace_table
+from fraudlake.storage import cached
 from fraudlake.streaming.runtime import Progress, read_latest, write_batch
 
 _RATE_SCHEMA = """window_start timestamp_ntz, processed bigint, rejected bigint,

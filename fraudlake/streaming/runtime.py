@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from fraudlake.operators.dedup import last_per_key
 from fraudlake.operators.joins import without_keys_of
 from fraudlake.session import SHUFFLE_PARTITIONS, session_settings, task_count
-from fraudlake.sources.storage import scratch_scope
 from fraudlake.sources.tables import no_rows, read_stored, replace_partitions
+from fraudlake.storage import scratch_scope
 
 BATCH = "batch"
 

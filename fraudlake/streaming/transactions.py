@@ -14,8 +14,8 @@ from fraudlake.operators.ordered import OrderedGroups, group_max, max_before
 from fraudlake.operators.velocity import with_velocity_on_arrival
 from fraudlake.plans.transactions import ARRIVAL_ORDER
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED
-from fraudlake.sources.storage import cached
 from fraudlake.sources.tables import SCHEMAS, read_stored
+from fraudlake.storage import cached
 from fraudlake.streaming.runtime import Progress, write_batch
 
 LATE = "late"

@@ -7,18 +7,7 @@ import pytest
 from fraudlake.cli import main
 from fraudlake.plans import gold
 from fraudlake.streaming.ingest import read_lanes
-from tests.support import (
-    as_dict,
-    at,
-    bronze_write,
-    column,
-    data_files,
-    event,
-    land,
-    message,
-    request,
-    transaction,
-)
+from tests.support import as_dict, at, bronze_write, column, data_files, event, land, message, request, transaction
 
 
 @pytest.fixture

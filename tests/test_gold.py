@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from fraudlake import runs
 from fraudlake.errors import RunFailedError
 from fraudlake.ml.models import ModelStore
-from fraudlake.plans import gold, runs
+from fraudlake.plans import gold
 from tests.support import as_dict, at, bronze_write, data_files, land, silver_row, table
 
 

@@ -13,8 +13,7 @@ from fraudlake.ml.grouped_logistic import fit_per_group
 from fraudlake.ml.logistic import weighted_points
 from fraudlake.ml.models import LogisticModel, ModelStore
 from fraudlake.plans.serving import score_requests
-from fraudlake.queries import streams
-from fraudlake.queries import training as queries
+from fraudlake.queries import streams, training as queries
 from fraudlake.sources.tables import load_table
 from tests.support import START, as_dict, read_rows, request, silver_row, table
 

@@ -2,18 +2,20 @@
 
 import json
 import math
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlake import storage
 from fraudlake.errors import MissingColumnsError, StorageError
 from fraudlake.plans.bronze import summarize_folders
 from fraudlake.plans.monitoring import partition_lag
 from fraudlake.session import session_settings
-from fraudlake.sources import storage, tables
+from fraudlake.sources import tables
 from fraudlake.sources.broker import OffsetRecorder, Subscription, as_messages, stream_message_lines
 from fraudlake.sources.bronze import enriched_objects, read_bronze, read_lane_lines
 from fraudlake.sources.replay import replay
@@ -70,6 +72,16 @@ def test_bronze_with_one_object_per_file(spark, tmp_path):
     assert as_dict(objects, "object_key", "body") == {f"bronze/enriched/{day}/a b+%.json": body}
 
 
+def test_bronze_from_before_a_date_is_left_out(spark, tmp_path):
+    for day in (18, 19):
+        path = tmp_path / f"enriched/year=2026/month=04/day={day}/{day}.json"
+        write_file(path, json.dumps(event(event_id=str(day))))
+        os.utime(path, (0, datetime(2026, 4, day, tzinfo=timezone.utc).timestamp()))
+    for layout in ("lines", "objects"):
+        recent = read_bronze(spark, str(tmp_path), layout, since=date(2026, 4, 19))
+        assert column(recent, "object_key") == ["bronze/enriched/year=2026/month=04/day=19/19.json"]
+
+
 def test_lane_folders_give_lane_and_date_and_survive_broken_lines(spark, tmp_path):
     # The cut-off line is made up for the test.
     lines = [json.dumps(event()), json.dumps(event(amount="5")), '{"event_id": "cut', "[]"]
@@ -95,8 +107,8 @@ def test_csv_loses_nothing(spark, tmp_path):
 
 def test_other_csv_files_get_inferred_types_and_need_the_target(spark, tmp_path):
     path = tmp_path / "cases.csv"
-    path.write_bytes(b"amount,country,label\r\n1.5,NA,1\r\n,US,0\r\n")
-    assert as_dict(read_training_file(spark, str(path), "label"), "label", "amount", "country") == {
+    path.write_bytes(b"paid.usd,country,label\r\n1.5,NA,1\r\n,US,0\r\n")
+    assert as_dict(read_training_file(spark, str(path), "label"), "label", "paid_usd", "country") == {
         1: (1.5, "NA"),
         0: (None, "US"),
     }
