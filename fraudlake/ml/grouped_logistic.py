@@ -10,47 +10,38 @@ the minimiser over all of its rows.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fraudlake.ml.newton import PerModel, minimise, sums
 from fraudlake.operators.joins import lookup_join
-from fraudlake.storage import cached, materialize
+from fraudlake.storage import materialize
 
 # Tasks receive this module's functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_PASSES = 200
-_RELATIVE_TOLERANCE = 1e-11
-_SMALLEST_STEP = 2.0**-30
 _MODELS_PER_PASS = 10_000
 
-# Coefficients are the intercept followed by the weights. Sums are loss, gradient and curvature in one vector.
-Coefficients = Mapping[Hashable, np.ndarray]
-Evaluate = Callable[[Coefficients], Mapping[Hashable, np.ndarray]]
-
 
 def fit_per_group(points: DataFrame, group: str, features: Sequence[str], rows_per_task: int = 100_000) -> DataFrame:
     """One model per group of ``logistic.weighted_points`` in which both labels occur.
 
     Returns the group, ``rows``, ``positives``, ``intercept``, ``weights`` and ``objective``.
     """
-    with cached(points):
-        fits = materialize(_fit_in_tasks(points, group, features, rows_per_task))
-        finished = fits.where(~F.col("thinned"))
-        large = fits.where("thinned").coalesce(1).toLocalIterator()
-        while starts := list(islice(large, _MODELS_PER_PASS)):
-            minima = _minimise(
-                lambda coefficients: _sum_on_cluster(points, group, features, coefficients),
-                {start[group]: np.array(start.coefficients) for start in starts},
-            )
-            refined = [(s[group], s.rows, s.positives, False, *minima[s[group]]) for s in starts]
-            finished = finished.unionByName(points.sparkSession.createDataFrame(refined, fits.schema))
+    points = materialize(points)
+    fits = materialize(_fit_in_tasks(points, group, features, rows_per_task))
+    finished, large = fits.where(~F.col("thinned")), fits.where("thinned").toLocalIterator()
+    while starts := list(islice(large, _MODELS_PER_PASS)):
+        refined = pa.Table.from_pylist(_fit_across_tasks(points, group, features, starts))
+        finished = finished.unionByName(points.sparkSession.createDataFrame(refined, fits.schema))
     intercept = F.col("coefficients")[0].alias("intercept")
     weights = F.slice("coefficients", 2, len(features)).alias("weights")
     return finished.select(group, "rows", "positives", intercept, weights, "objective")
@@ -79,9 +70,14 @@ def _fit_in_tasks(points: DataFrame, group: str, features: Sequence[str], rows_p
     return bounded.groupBy(group).applyInPandas(fit, schema)
 
 
-def _sum_on_cluster(
-    points: DataFrame, group: str, features: Sequence[str], coefficients: Coefficients
-) -> dict[Hashable, np.ndarray]:
+def _fit_across_tasks(points: DataFrame, group: str, features: Sequence[str], starts: Sequence[Row]) -> list[dict]:
+    """Carry the fits of thinned groups on to the minimum over all their points."""
+    evaluate = partial(_sum_on_cluster, points, group, features)
+    minima = minimise(evaluate, {start[group]: np.array(start.coefficients) for start in starts})
+    return [{**start.asDict(), **dict(zip(("coefficients", "objective"), minima[start[group]]))} for start in starts]
+
+
+def _sum_on_cluster(points: DataFrame, group: str, features: Sequence[str], coefficients: PerModel) -> PerModel:
     """One pass over the points of the given groups. Tasks reduce their own rows before anything moves."""
 
     def partial_sums(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,14 +85,14 @@ def _sum_on_cluster(
         for block in blocks:
             for key, members in block.groupby(group):
                 if key in coefficients:
-                    totals[key] = totals.get(key, 0) + _sums(*_arrays(members, features), coefficients[key])
+                    totals[key] = totals.get(key, 0) + sums(*_arrays(members, features), coefficients[key])
         if totals:
             yield pd.DataFrame({group: list(totals), "sums": list(totals.values())})
 
     size = len(features) + 1
     added = F.array(*[F.sum(F.col("sums")[index]) for index in range(1 + size + size * size)])
     partials = points.mapInPandas(partial_sums, f"{_group_ddl(points, group)}, sums array<double>")
-    return {key: np.array(sums, dtype=float) for key, sums in partials.groupBy(group).agg(added).collect()}
+    return {key: np.array(total, dtype=float) for key, total in partials.groupBy(group).agg(added).collect()}
 
 
 def _group_ddl(points: DataFrame, group: str) -> str:
@@ -108,65 +104,12 @@ def _arrays(block: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, n
     return design, block["label"].to_numpy(dtype=float), block["weight"].to_numpy(dtype=float)
 
 
-def _sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    sign = 1 - 2 * labels
-    against = sign * (design @ coefficients)
-    losses = np.logaddexp(0, against)
-    wrong, right = np.exp(-np.logaddexp(0, -against)), np.exp(-losses)
-    gradient = design.T @ (weights * sign * wrong)
-    curvature = (design.T * (weights * wrong * right)) @ design
-    return np.concatenate([[weights @ losses], gradient, curvature.ravel()])
-
-
 def _fit_arrays(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[list[float], float]:
     def solve(matrix: np.ndarray, start: Sequence[float]) -> tuple[list[float], float]:
-        return _minimise(lambda at: {0: _sums(matrix, labels, weights, at[0])}, {0: np.array(start)})[0]
+        return minimise(lambda at: {0: sums(matrix, labels, weights, at[0])}, {0: np.array(start)})[0]
 
     # One absurd amount dominates the curvature at zero and can stall the search there, so a second
     # search starts from the fit with outliers pulled in.
     zero = np.zeros(design.shape[1])
     tamed = np.clip(design, *np.quantile(design, [0.05, 0.95], axis=0, method="nearest"))
     return min(solve(design, zero), solve(design, solve(tamed, zero)[0]), key=lambda result: result[1])
-
-
-def _minimise(evaluate: Evaluate, starts: Coefficients) -> dict[Hashable, tuple[list[float], float]]:
-    """Run damped Newton searches in lockstep, so that one evaluation serves all that are still moving."""
-    searches = {key: _NewtonSearch(start) for key, start in starts.items()}
-    for _ in range(_MAX_PASSES):
-        trials = {key: search.trial for key, search in searches.items() if not search.done}
-        if not trials:
-            break
-        for key, sums in evaluate(trials).items():
-            searches[key].observe(sums)
-    return {key: (search.best.tolist(), float(search.objective)) for key, search in searches.items()}
-
-
-class _NewtonSearch:
-    """Proposes coefficients; a proposal that does not lower the objective is retried at half the step."""
-
-    def __init__(self, start: np.ndarray):
-        self.best, self.objective = start, np.inf
-        self.done = False
-        self._direction, self._step = np.zeros_like(start), 1.0
-
-    @property
-    def trial(self) -> np.ndarray:
-        return self.best + self._step * self._direction
-
-    def observe(self, sums: np.ndarray) -> None:
-        trial, size = self.trial, len(self.best)
-        penalised = np.r_[0.0, np.ones(size - 1)]
-        objective = sums[0] + 0.5 * penalised @ trial**2
-        if not objective < self.objective:
-            self._step /= 2
-            self.done = self._step < _SMALLEST_STEP
-            return
-        self.best, self.objective, self._step = trial, objective, 1.0
-        if not np.isfinite(sums).all():
-            self.done = True
-            return
-        gradient = sums[1 : size + 1] + penalised * trial
-        curvature = sums[size + 1 :].reshape(size, size) + np.diag(np.maximum(penalised, 1e-9))
-        scale = np.sqrt(np.diag(curvature))
-        self._direction = -np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
-        self.done = -gradient @ self._direction <= _RELATIVE_TOLERANCE * objective

@@ -106,9 +106,10 @@ def _fold_in_tasks(
                 groups = groups.set_column(groups.schema.get_field_index(name), name, pa.array(result))
             yield from groups.drop_columns(["_rank", "_is_first"]).to_batches()
 
+    # The window also leaves each task's rows sorted, so a group is the rows from one first row to the next.
     in_order = Window.partitionBy(*keys).orderBy(*order)
     places = {"_rank": F.dense_rank().over(in_order) - 1, "_is_first": F.row_number().over(in_order) == 1}
-    return rows.withColumns(places).sortWithinPartitions(*keys, *order).mapInArrow(fold_batches, rows.schema)
+    return rows.withColumns(places).mapInArrow(fold_batches, rows.schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -32,10 +32,9 @@ def record_risk_score(members: Column) -> Column:
     return F.coalesce(lenient_number(members["risk_score"]), lenient_number(members["fraud_score"]))
 
 
-def record_is_high_value(members: Column) -> Column:
+def record_is_high_value(members: Column, amount: Column | str) -> Column:
     """An enriched record's own high-value flag, or else the one that follows from its amount."""
-    own = json_boolean(members["is_high_value"])
-    return F.coalesce(own, is_high_value(lenient_number(members["amount"])))
+    return F.coalesce(json_boolean(members["is_high_value"]), is_high_value(amount))
 
 
 def check_enriched_schema(writes: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def upgrade_enriched(writes: DataFrame, location: str) -> DataFrame:
     risk = {
         "risk_score": F.col("score"),
         "risk_label": F.coalesce(json_string(members["risk_label"]), risk_label("score")),
-        "is_high_value": record_is_high_value(members),
+        "is_high_value": record_is_high_value(members, lenient_number(members["amount"])),
     }
     record = F.map_concat(
         F.map_filter(members, lambda name, _: ~name.isin(*risk)),

@@ -53,12 +53,12 @@ def type_objects(objects: DataFrame) -> DataFrame:
         "country": json_string(members["country"]),
         "event_time": json_string(members["timestamp"]),
         "risk_score": record_risk_score(members),
-        "is_high_value": record_is_high_value(members),
         "has": F.struct(*[members[name].isNotNull().alias(name) for name in EVENT_MEMBERS]),
         "readable": members.isNotNull(),
         "body": F.when(members.isNull(), F.col("body")),
     }
-    return with_members(objects, "body").withColumns(typed).drop("members")
+    records = with_members(objects, "body").withColumns(typed)
+    return records.withColumn("is_high_value", record_is_high_value(members, "amount")).drop("members")
 
 
 def unreadable_objects(typed: DataFrame) -> DataFrame:
