@@ -28,11 +28,14 @@ class Member:
         """Whether a value is there and passes every check. Never null."""
         return reduce(and_, [holds(value) for holds in self.checks.values()], value.isNotNull())
 
+    def was_sent(self) -> Column:
+        """Whether the record has this member at all, of whatever type."""
+        return F.map_contains_key("members", self.name)
+
     def error_code(self) -> Column:
         """The first rule that the member breaks, such as ``missing:amount``; null if there is none."""
         value = F.col(self.name)
-        was_sent = F.map_contains_key("members", self.name)
-        code = F.when(value.isNull(), F.when(was_sent, f"type:{self.name}").otherwise(f"missing:{self.name}"))
+        code = F.when(value.isNull(), F.when(self.was_sent(), f"type:{self.name}").otherwise(f"missing:{self.name}"))
         for rule, holds in self.checks.items():
             code = code.when(~holds(value), f"{rule}:{self.name}")
         return code
@@ -45,8 +48,8 @@ def record_error_codes(schema: Sequence[Member], *, allow_extra: bool) -> Column
     """
     codes = [member.error_code() for member in schema]
     if not allow_extra:
-        unknown = F.array_except(F.map_keys("members"), F.lit([member.name for member in schema]))
-        codes.append(F.when(F.size(unknown) > 0, "unknown_field"))
+        known = sum(member.was_sent().cast("int") for member in schema)
+        codes.append(F.when(F.size("members") > known, "unknown_field"))
     return F.concat_ws(",", *codes)
 
 

@@ -18,6 +18,8 @@ from fraudlake.plans.serving import rejection_reason
 from fraudlake.storage import materialize
 from fraudlake.streaming.runtime import Progress, read_latest, write_batch
 
+CHARGE_COLUMNS = ("user_id", "amount", "event_ts", "received_at")
+
 _PAYMENT = ("user_id", "amount")
 _UNSETTLED_SCHEMA = """request_id bigint, user_id string, amount double, requested_at timestamp_ntz, blocked boolean,
     event_ts timestamp_ntz, received_at timestamp_ntz"""
@@ -42,7 +44,7 @@ def find_blocked_but_charged(
     """
     blocked = (rejection_reason() == "") & is_high_risk(model.probability(serving_features()))
     decisions = requests.select("request_id", *_PAYMENT, "requested_at", blocked.alias("blocked"))
-    charges = transactions.select(*_PAYMENT, "event_ts", "received_at")
+    charges = transactions.select(*CHARGE_COLUMNS)
     unsettled = progress.carried_rows(_UNSETTLED_SCHEMA)
     requested_at, event_ts, received_at = F.col("requested_at"), F.col("event_ts"), F.col("received_at")
     matching_request_times = {

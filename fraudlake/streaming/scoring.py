@@ -28,6 +28,8 @@ from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_
 
 log = logging.getLogger(__name__)
 
+LOAD_COLUMNS = ("amount", "device_type", "country", SILVER_LABEL, "loaded_at")
+
 _RESPONSE_SCHEMA = "request_id bigint, model_version string, risk_score double, risk_label string, decision string"
 _POINT_SCHEMA = "amount double, device_risk_score double, country_risk_flag double, label double, weight bigint"
 
@@ -56,7 +58,6 @@ def retrain_and_score(
     Requests get the features that the models are trained on. Carried are the distinct training points.
     """
     history = progress.carried_rows(_POINT_SCHEMA)
-    loads = silver_rows.select("amount", "device_type", "country", SILVER_LABEL, "loaded_at")
     is_load = F.col("loaded_at").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +72,7 @@ def retrain_and_score(
                 log.warning("No new model version in batch %d: %s", batch_id, error)
         _answer(batch.where(~is_load).select(*requests.columns), store, TRAINING_PROFILE, location, batch_id)
 
-    progress.run(requests.unionByName(loads, allowMissingColumns=True), process)
+    progress.run(requests.unionByName(silver_rows.select(*LOAD_COLUMNS), allowMissingColumns=True), process)
     return _read_responses(requests.sparkSession, location)
 
 
