@@ -18,12 +18,12 @@ FAILURES = ("schema_validation", "json_decode", "unknown")
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add or replace costly columns so that each is evaluated once per row.
 
     The optimizer copies a projected expression into every later filter that mentions it, but it does
-    not look through a generator.
+    not look through a generator. That also keeps generated methods small enough for the JVM to compile.
     """
-    return rows.select("*", rows_of(columns))
+    return rows.select(*[name for name in rows.columns if name not in columns], rows_of(columns))
 
 
 def with_members(rows: DataFrame, text: Column | str) -> DataFrame:
@@ -68,5 +68,5 @@ def judge_messages(messages: DataFrame, rules: EventRules = EventRules()) -> Dat
         .when(found == "json_decode", "json_decode")
         .otherwise("schema_validation")
     )
-    judged = typed.withColumn("error_codes", codes).withColumns({"is_valid": found == "", "outcome": outcome})
+    judged = compute_once(typed, {"error_codes": codes}).withColumns({"is_valid": found == "", "outcome": outcome})
     return judged.drop("_text", "is_json")

@@ -22,6 +22,7 @@ from fraudlake.functions.values import or_zero
 from fraudlake.operators.dominance import fold_preceding, total_of
 from fraudlake.operators.ordered import OrderedGroups, group_max, group_sum, rows_before, sum_after, sum_before
 
+_USER = "user_id"
 # Exits sort before entries of the same instant, so a row exactly one window old no longer counts.
 _EXIT, _ENTRY = -1, 1
 # A block borrows the last rows of the one before it, and is this many times as long as what it borrows.
@@ -29,14 +30,14 @@ _BLOCK_TO_OVERLAP = 200
 
 
 def with_velocity(
-    events: DataFrame, clock: str, tiebreak: Sequence[str], window: timedelta, key: str = "user_id"
+    events: DataFrame, clock: str, tiebreak: Sequence[str], window: timedelta, sized_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``velocity``: the key's events up to and including this one that are less than ``window`` older.
+    """Add ``velocity``: the user's events up to and including this one that are less than ``window`` older.
 
     Events of the same instant count one after another in ``tiebreak`` order.
     """
     ones = events.withColumn("_one", F.lit(1))
-    return with_trailing_sums(ones, [key], clock, tiebreak, window, {"velocity": "_one"}).drop("_one")
+    return with_trailing_sums(ones, [_USER], clock, tiebreak, window, {"velocity": "_one"}, sized_like).drop("_one")
 
 
 def with_trailing_sums(
@@ -51,7 +52,8 @@ def with_trailing_sums(
     """Add a column per entry of ``sums``: that input column summed over the row's trailing window.
 
     Whole numbers are subtracted as they exit. Decimals take a second sort instead, so that a huge amount
-    leaves no rounding error behind once it has expired.
+    leaves no rounding error behind once it has expired. ``sized_like`` is a superset of the rows that is
+    cheaper to read, in which to look for bursts.
     """
     parts, totals = {}, []
     for name, source in sums.items():
@@ -68,11 +70,9 @@ def with_trailing_sums(
     return _entries(cells.scan(**parts).rows).select(*rows.columns, *totals)
 
 
-def with_velocity_on_arrival(
-    events: DataFrame, clock: str, arrival: Sequence[str], window: timedelta, key: str = "user_id"
-) -> DataFrame:
+def with_velocity_on_arrival(events: DataFrame, clock: str, arrival: Sequence[str], window: timedelta) -> DataFrame:
     """Add ``velocity`` by ``clock``, counting only the events that had arrived when this one did."""
-    cell, marks = ["_cell", key], _marks(events, [key, *arrival], clock, window)
+    cell, marks = ["_cell", _USER], _marks(events, [_USER, *arrival], clock, window)
     arrived = OrderedGroups.of(marks, cell, arrival).scan(
         _inherited=sum_before(_on(_EXIT, F.lit(1))), _has_entries=group_max(F.col("_step") == _ENTRY)
     )
@@ -81,18 +81,16 @@ def with_velocity_on_arrival(
     return _entries(swept).select(*events.columns, (F.col("_inherited") + F.col("_change") + 1).alias("velocity"))
 
 
-def with_spans(
-    events: DataFrame, clock: str, tiebreak: Sequence[str], counts: Sequence[int], key: str = "user_id"
-) -> DataFrame:
-    """Add ``span_<n>`` for each count: the time since the key's n-th event before this one, if there is one.
+def with_spans(events: DataFrame, clock: str, tiebreak: Sequence[str], counts: Sequence[int]) -> DataFrame:
+    """Add ``span_<n>`` for each count: the time since the user's n-th event before this one, if there is one.
 
     Velocity is above n exactly if that span is shorter than the window, so spans answer for all windows
-    at once. They are looked up in numbered blocks of a fixed size, however many events a key has.
+    at once. They are looked up in numbered blocks of a fixed size, however many events a user has.
     """
-    numbered = OrderedGroups.of(events, [key], [clock, *tiebreak]).scan(_number=rows_before()).rows
+    numbered = OrderedGroups.of(events, [_USER], [clock, *tiebreak]).scan(_number=rows_before()).rows
     overlap = max(*counts, 1)
     own_block, next_block = (F.floor((F.col("_number") + n) / (overlap * _BLOCK_TO_OVERLAP)) for n in (0, overlap))
-    in_block = Window.partitionBy(key, "_block").orderBy("_number")
+    in_block = Window.partitionBy(_USER, "_block").orderBy("_number")
     return (
         numbered.withColumn("_block", F.explode(F.sequence(own_block, next_block)))
         .withColumns({f"span_{n}": F.col(clock) - F.lag(clock, n).over(in_block) for n in counts})

@@ -78,7 +78,7 @@ def redelivery_verdicts(transactions: DataFrame, rule: FraudRule = FraudRule())
         "ingest_id", "user_id", "event_ts", F.lit(1).alias("deliveries"), (~is_repeat).cast("int").alias("originals")
     )
     both = {"velocity": "deliveries", "clean_velocity": "originals"}
-    counted = with_trailing_sums(deliveries, ["user_id"], "event_ts", ["ingest_id"], rule.window, both, valid)
+    counted = with_trailing_sums(deliveries, ["user_id"], "event_ts", ["ingest_id"], rule.window, both, transactions)
 
     clean = F.when(F.col("originals") == 1, F.col("clean_velocity"))
     verdict = F.when(clean.isNull(), "repeat").when(rule.is_burst(clean), "genuine").otherwise("inflated")

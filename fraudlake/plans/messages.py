@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fraudlake.functions.json_values import quoted_number
 from fraudlake.functions.record_rules import EVENT_MEMBERS, EventRules, record_error_codes
 from fraudlake.functions.times import hour_start, iso_text
-from fraudlake.operators.json_records import FAILURES, SUCCESS, judge_messages
+from fraudlake.operators.json_records import FAILURES, SUCCESS, compute_once, judge_messages
 from fraudlake.sources.tables import read_stored, replace_table
 from fraudlake.storage import materialize
 
@@ -71,10 +71,9 @@ def repair_dead_letters(messages: DataFrame, rules: EventRules = EventRules()) -
     }
     remaining = F.when(F.col("members").isNull(), F.col("error_codes"))
     remaining = remaining.otherwise(record_error_codes(rules.schema(), allow_extra=True))
+    dead = judge_messages(messages, rules).where(~F.col("is_valid"))
     return (
-        judge_messages(messages, rules)
-        .where(~F.col("is_valid"))
-        .withColumns(repairs)
+        compute_once(dead, repairs)
         .withColumn("error_codes", remaining)
         .withColumn("is_valid", F.col("error_codes") == "")
         .withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in EVENT_MEMBERS})

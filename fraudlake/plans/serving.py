@@ -119,33 +119,22 @@ def observed_velocity(
     Requests are threaded into their user's timeline as rows that count for nothing, which gives an
     as-of join over a time range without pairing any request with any transaction.
     """
-    payments = transactions.where(EventRules().is_valid()).select(
-        "user_id",
-        F.col("received_at").alias("at"),
-        F.lit(False).alias("is_request"),
-        F.col("ingest_id").alias("id"),
-        F.lit(1).alias("payments"),
-        "amount",
-    )
 
-    def timeline(asked: DataFrame) -> DataFrame:
-        questions = asked.select(
-            "user_id",
-            F.col("requested_at").alias("at"),
-            F.lit(True).alias("is_request"),
-            F.col("request_id").alias("id"),
-            or_zero("velocity_10min").alias("claimed_velocity"),
-        )
-        return payments.unionByName(questions, allowMissingColumns=True)
+    def timeline(asked: DataFrame, paid: DataFrame) -> DataFrame:
+        payments = paid.select("user_id", F.col("received_at").alias("at"), "ingest_id", "amount")
+        questions = asked.select("user_id", F.col("requested_at").alias("at"), "request_id", "velocity_10min")
+        return payments.withColumn("payments", F.lit(1)).unionByName(questions, allowMissingColumns=True)
 
+    merged = timeline(distinct_requests(requests), transactions.where(EventRules().is_valid()))
     sums = {"observed_velocity": "payments", "observed_amount": "amount"}
+    # A payment has no request id, so it sorts before the requests of its own instant.
     observed = with_trailing_sums(
-        timeline(distinct_requests(requests)), ["user_id"], "at", ["is_request", "id"], window, sums, timeline(requests)
-    )
-    understated = F.col("claimed_velocity") < F.col("observed_velocity")
-    return observed.where("is_request").select(
-        F.col("id").alias("request_id"), "claimed_velocity", *sums, understated.alias("understated")
+        merged, ["user_id"], "at", ["request_id", "ingest_id"], window, sums, timeline(requests, transactions)
     )
+    claimed = or_zero("velocity_10min")
+    understated = (claimed < F.col("observed_velocity")).alias("understated")
+    answers = observed.dropna(subset="request_id")
+    return answers.select("request_id", claimed.alias("claimed_velocity"), *sums, understated)
 
 
 def amount_drift(requests: DataFrame, silver: DataFrame) -> DataFrame:

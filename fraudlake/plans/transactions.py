@@ -52,7 +52,7 @@ def score_transactions(
 ) -> DataFrame:
     """The valid transactions with ``velocity`` by ``clock``, ``fraud_score``, ``fraud_reason``, ``is_alert``."""
     valid = transactions.where(rules.is_valid())
-    return with_velocity(valid, clock, ["ingest_id"], rule.window).withColumns(rule.verdict())
+    return with_velocity(valid, clock, ["ingest_id"], rule.window, sized_like=transactions).withColumns(rule.verdict())
 
 
 def backfill_scores(
@@ -112,12 +112,13 @@ def with_risk_weights(
 
 def redelivery_conflicts(transactions: DataFrame) -> DataFrame:
     """The events delivered more than once, with the fields in which their copies disagree."""
-    identified = transactions.where(has_text("event_id"))
-    repeated = identified.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    # Most events come once, and counting short hashes of their ids rules them out cheaply.
+    identified = transactions.where(has_text("event_id")).withColumn("id_hash", F.xxhash64("event_id"))
+    suspects = identified.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
     # Inside a struct, null is a value like any other to min, max and distinct.
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in _CONTENT}
     return (
-        lookup_join(identified, repeated, ["event_id"], "left_semi")
+        lookup_join(identified, suspects, ["id_hash"], "left_semi")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("deliveries"),
@@ -127,6 +128,7 @@ def redelivery_conflicts(transactions: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received"),
             F.count_distinct(F.col("received_at").cast("date")).alias("delivery_days"),
         )
+        .where(F.col("deliveries") > 1)
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ class Lake:
     @classmethod
     def under(cls, root: str) -> Lake:
         """Every layer in a folder of its name under one root."""
-        return cls(**{name: f"{root}/{name}" for name in cls.__dataclass_fields__})
+        return cls(**{layer.name: f"{root}/{layer.name}" for layer in fields(cls)})
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,7 @@ class IngestMetrics:
 def _increments(records: DataFrame) -> DataFrame:
     """What the records add to each series. They are summed before they are repeated per series."""
     count = F.count("*")
+    # The published metric names, which dashboards and alert rules go by.
     series = [
         _series(DEAD_LETTERS, FAILED, F.col("error_type"), count),
         _series(DEAD_LETTERS, "dlq_events_total", "", count),
