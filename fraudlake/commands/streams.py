@@ -85,12 +85,14 @@ def stream_velocity(
     window_minutes: int = FraudRule.window_minutes,
     velocity_threshold: int = FraudRule.velocity_threshold,
     allowed_delay_minutes: float = 10,
+    memory_minutes: float | None = None,
     interval: str | None = None,
 ) -> None:
     """Keep event-time velocity per user, with a lane for the transactions that come too late."""
     rule, allowed_delay = FraudRule(window_minutes, velocity_threshold), timedelta(minutes=allowed_delay_minutes)
     stream = stream_table(spark, transactions, "card_events")
-    route_by_event_time(stream, output, Progress(checkpoint, interval), rule, allowed_delay)
+    memory = None if memory_minutes is None else timedelta(minutes=memory_minutes)
+    route_by_event_time(stream, output, Progress(checkpoint, interval), rule, allowed_delay, memory)
 
 
 def stream_dedup(

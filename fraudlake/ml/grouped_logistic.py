@@ -105,11 +105,4 @@ def _arrays(block: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, n
 
 
 def _fit_arrays(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[list[float], float]:
-    def solve(matrix: np.ndarray, start: Sequence[float]) -> tuple[list[float], float]:
-        return minimise(lambda at: {0: sums(matrix, labels, weights, at[0])}, {0: np.array(start)})[0]
-
-    # One absurd amount dominates the curvature at zero and can stall the search there, so a second
-    # search starts from the fit with outliers pulled in.
-    zero = np.zeros(design.shape[1])
-    tamed = np.clip(design, *np.quantile(design, [0.05, 0.95], axis=0, method="nearest"))
-    return min(solve(design, zero), solve(design, solve(tamed, zero)[0]), key=lambda result: result[1])
+    return minimise(lambda at: {0: sums(design, labels, weights, at[0])}, {0: np.zeros(design.shape[1])})[0]

@@ -15,16 +15,19 @@ from pyspark import cloudpickle
 # Tasks receive this module's functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_PASSES = 200
+_MAX_PASSES = 1_000
 _RELATIVE_TOLERANCE = 1e-11
-_SMALLEST_STEP = 2.0**-30
+# Keeps a step finite when two columns are alike, as a huge constant feature and the intercept are.
+_RIDGE = 1e-14
+# No weight can tell larger values apart, and their squares would overflow.
+_LARGEST_VALUE = 1e100
 
 PerModel = Mapping[Hashable, np.ndarray]
 
 
 def sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """Log loss, gradient and curvature of some rows, whose ``design`` starts with a column of ones."""
-    sign = 1 - 2 * labels
+    design, sign = np.clip(design, -_LARGEST_VALUE, _LARGEST_VALUE), 1 - 2 * labels
     against = sign * (design @ coefficients)
     losses = np.logaddexp(0, against)
     wrong, right = -np.expm1(-losses), np.exp(-losses)
@@ -46,12 +49,19 @@ def minimise(evaluate: Callable[[PerModel], PerModel], starts: PerModel) -> dict
 
 
 class _Search:
-    """Proposes coefficients; a proposal that does not lower the objective is retried at half the step."""
+    """Proposes coefficients; a proposal that raises the objective is retried at half the step.
+
+    A given start is trusted only while full steps succeed from it. Otherwise it was fitted without some
+    decisive outlier, and starting over from zero is the shorter way.
+    """
 
     def __init__(self, start: np.ndarray):
-        self.best, self.objective = start, np.inf
         self.done = False
-        self._direction, self._step = np.zeros_like(start), 1.0
+        self._start_from(start)
+
+    def _start_from(self, start: np.ndarray) -> None:
+        self.best, self.objective, self._on_trust = start, np.inf, start.any()
+        self._direction, self._step, self._scale = np.zeros_like(start), 1.0, np.zeros_like(start)
 
     @property
     def trial(self) -> np.ndarray:
@@ -61,16 +71,18 @@ class _Search:
         trial, size = self.trial, len(self.best)
         penalised = np.r_[0.0, np.ones(size - 1)]
         objective = observed[0] + 0.5 * penalised @ trial**2
-        if not objective < self.objective:
+        if not objective <= self.objective * (1 + _RELATIVE_TOLERANCE):
             self._step /= 2
-            self.done = self._step < _SMALLEST_STEP
-            return
-        self.best, self.objective, self._step = trial, objective, 1.0
-        if not np.isfinite(observed).all():
-            self.done = True
+            if self._on_trust:
+                self._start_from(np.zeros(size))
             return
         gradient = observed[1 : size + 1] + penalised * trial
-        curvature = observed[size + 1 :].reshape(size, size) + np.diag(np.maximum(penalised, 1e-9))
-        scale = np.sqrt(np.diag(curvature))
-        self._direction = -np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
-        self.done = -gradient @ self._direction <= _RELATIVE_TOLERANCE * objective
+        curvature = observed[size + 1 :].reshape(size, size) + np.diag(penalised)
+        scale = np.sqrt(np.maximum(np.diag(curvature), np.finfo(float).tiny))
+        balanced = curvature / np.outer(scale, scale) + _RIDGE * np.eye(size)
+        direction = -np.linalg.solve(balanced, gradient / scale) / scale
+        # While one absurd value rules the curvature, steps gain next to nothing although the minimum is
+        # still far. That shows in a curvature that keeps shrinking.
+        self.done = -gradient @ direction <= _RELATIVE_TOLERANCE * objective and np.allclose(scale, self._scale, 0.05)
+        self.best, self.objective = trial, objective
+        self._direction, self._step, self._scale = direction, 1.0, scale

@@ -11,9 +11,7 @@ from fraudlake.functions.values import or_zero, rows_of
 from fraudlake.operators.ordered import OrderedGroups, group_sum, sum_before
 
 
-def cumulative_histogram(
-    rows: DataFrame, value: str, bounds: Sequence[float], keys: Sequence[str] = ()
-) -> DataFrame:
+def cumulative_histogram(rows: DataFrame, value: str, bounds: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """Per key, a row for each bound and for ``+Inf`` with the number of values at or below it.
 
     Every row also has ``<value>_count`` and ``<value>_sum``. All buckets come from one aggregation.

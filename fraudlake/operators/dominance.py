@@ -5,8 +5,14 @@ join forms every pair, which is quadratic in a burst. This takes n log n:
 
 * Within a task, rows are ranked by the first order and swept in the second. An earlier rank and a
   later one part at exactly one leading bit, so one sweep per bit meets every earlier row once.
-* A crowded group is cut along both orders into a grid. What precedes a row then lies in its own band,
-  in the earlier bands of its own strip, or in whole tiles, which count by their totals.
+* A crowded group is cut into bands by the first order and into strips by the second. What precedes a
+  row then lies in its own band (B), in the earlier bands of its own strip (S), or in whole tiles (T),
+  which count by their totals::
+
+      strip 2   S S B      the row is in this tile
+      strip 1   T T B
+      strip 0   T T B
+         band   0 1 2
 """
 
 from __future__ import annotations
@@ -128,6 +134,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _fold_groups(groups: pa.Table, height: str, folds: Mapping[str, Fold]) -> dict[str, np.ndarray]:
     sweep = np.argsort(groups[height].to_numpy(), kind="stable")
     rank = groups["_rank"].to_numpy()
+    # With the group's number above the rank's bits, rows of different groups never share a prefix.
     address = (np.cumsum(groups["_is_first"].to_numpy()) << 32 | rank)[sweep]
     results = {}
     for name, fold in folds.items():

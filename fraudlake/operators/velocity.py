@@ -51,7 +51,7 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add a column per entry of ``sums``: that input column summed over the row's trailing window.
 
-    Whole numbers are subtracted as they exit. Decimals take a second sort instead, so that a huge amount
+    Whole numbers are subtracted as they exit. Doubles take a second sort instead, so that a huge amount
     leaves no rounding error behind once it has expired. ``sized_like`` is a superset of the rows that is
     cheaper to read, in which to look for bursts.
     """

@@ -66,8 +66,9 @@ def hourly_run_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run with bad rows quarantined, so that it goes through; returns the gold it built."""
     lake = runs.Lake.under(scratch_folder(spark, "lake"))
-    *to_gold, _training = runs.run_hourly(load_table(spark, data_dir, "bronze_objects"), lake, quarantine=True)
-    runs.require_success(to_gold)
+    *to_gold, training = runs.run_hourly(load_table(spark, data_dir, "bronze_objects"), lake, quarantine=True)
+    # Gold stands even if silver has too little to train on. Training then still reports its row count.
+    runs.require_success([*to_gold, training] if training.row_count is None else to_gold)
     return gold.read_gold(spark, lake.gold)
 
 

@@ -65,6 +65,8 @@ def read_lane_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the ``.json`` files under the lane folders, with ``lane``, ``year``, ``month``, ``day``.
 
     A lane's folder may be named ``enriched`` or ``lane=enriched``. Filters on lane and date prune folders.
+    Records are declared as text and parsed by ``operators.json_records``, because Spark's JSON reader
+    takes a number for a string and overlooks repeated names and trailing text.
     """
     reader = spark.read.schema(_LINE_SCHEMA).option("pathGlobFilter", f"*{_SUFFIX}")
     lanes = [

@@ -77,9 +77,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def read_stored(
-    spark: SparkSession, location: str, schema: StructType | str, fmt: str = "parquet"
-) -> DataFrame:
+def read_stored(spark: SparkSession, location: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """A table of known schema, in that column order; empty if nothing has been written yet."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, location):
@@ -124,18 +122,14 @@ def require_replaceable(spark: SparkSession, location: str, expected: str = _TAB
         raise StorageError(f"{location} is neither empty nor an earlier result, so it is not replaced")
 
 
-def replace_table(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
-) -> DataFrame:
+def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Replace a whole table and return it as written."""
     require_replaceable(rows.sparkSession, location)
     _writer(rows, partition_by, fmt).save(location, mode="overwrite", partitionOverwriteMode="static")
     return read_stored(rows.sparkSession, location, rows.schema, fmt)
 
 
-def replace_partitions(
-    rows: DataFrame, location: str, partition_by: Sequence[str], fmt: str = "parquet"
-) -> None:
+def replace_partitions(rows: DataFrame, location: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace the partitions that ``rows`` fall in and leave all others untouched."""
     _writer(rows, partition_by, fmt).save(location, mode="overwrite", partitionOverwriteMode="dynamic")
 

@@ -29,13 +29,15 @@ def route_by_event_time(
     progress: Progress,
     rule: FraudRule = FraudRule(),
     allowed_delay: timedelta = timedelta(minutes=10),
+    memory: timedelta | None = None,
 ) -> DataFrame:
     """Keep event-time velocity per user on a stream that is out of order; return the lanes as written.
 
     A row more than ``allowed_delay`` behind its user's newest event goes to the ``late`` lane, and an
     invalid one to ``dlq``. A watermark would not do: it is shared by all users, so one fast clock would
     make everybody late, and it drops rows silently. Carried are each user's times that a row which is
-    not late could still count.
+    not late could still count. That is a few rows for every user ever seen; with ``memory``, those that
+    arrived longer ago are forgotten, and their users start afresh.
     """
     remembered = progress.carried_rows(
         "user_id string, event_ts timestamp_ntz, received_at timestamp_ntz, ingest_id bigint"
@@ -61,7 +63,8 @@ def route_by_event_time(
                 .select(*batch.columns, "velocity", is_true(rule.is_burst()).alias("is_alert"), "lane")
             )
             write_batch(lanes, location, batch_id, ["lane"])
-            remembered.keep(on_time.where("can_count"), batch_id)
+            needed = on_time.where("can_count")
+            remembered.keep(needed if memory is None else _arrived_within(needed, memory), batch_id)
 
     progress.run(transactions, process)
     schema = f"{SCHEMAS['card_events']}, velocity bigint, is_alert boolean, lane string"
@@ -85,10 +88,13 @@ def drop_redeliveries(
         events = OrderedGroups.of(deliveries, ["event_id"], _BATCH_ORDER)
         passed = events.scan(last_seen=max_before(received_at)).rows.where(first_in_a_while)
         write_batch(passed.select(*batch.columns).unionByName(batch.where(~has_id)), location, batch_id)
-
-        now = deliveries.select(F.max(received_at)).scalar()
-        recent = deliveries.where(received_at > now - F.lit(memory))
+        recent = _arrived_within(deliveries, memory)
         remembered.keep(recent.groupBy("event_id").agg(F.max(received_at).alias("received_at")), batch_id)
 
     progress.run(transactions, process)
     return read_stored(transactions.sparkSession, location, transactions.schema)
+
+
+def _arrived_within(rows: DataFrame, memory: timedelta) -> DataFrame:
+    latest = rows.select(F.max("received_at")).scalar()
+    return rows.where(F.col("received_at") > latest - F.lit(memory))

@@ -58,7 +58,7 @@ _TIME_TEXTS = [
 ]
 
 
-def build(seed: int = 7) -> dict[str, list]:
+def build(seed: int = 7, cases: int = 300) -> dict[str, list]:
     """The rows of every input table."""
     draw = _Draw(seed)
     bronze = _bronze_objects(draw)
@@ -70,7 +70,7 @@ def build(seed: int = 7) -> dict[str, list]:
         "processed_files": [(key,) for key in [*keys[::5], *["bronze/enriched/gone.json"] * 30]],
         "silver_events": _silver_events(draw),
         "score_requests": _score_requests(draw),
-        "labelled_events": _labelled_events(draw),
+        "labelled_events": _labelled_events(draw, cases),
         "metric_samples": _metric_samples(draw),
         "offset_snapshots": _offset_snapshots(draw),
         "model_versions": MODEL_VERSIONS,
@@ -180,17 +180,15 @@ def _score_requests(draw: _Draw) -> list[dict]:
     return draw.with_copies(rows)
 
 
-def _labelled_events(draw: _Draw) -> list[dict]:
-    return [
-        {
-            **draw.payment(),
-            "case_id": case_id,
-            "velocity_10min": draw.choice([None, 0, 1, 5, 6, 20]),
-            "occurred_at": draw.time(30_000),
-            "is_fraud": draw.choice([True, False, False, False, None]),
-        }
-        for case_id in range(300)
-    ]
+def _labelled_events(draw: _Draw, count: int) -> list[dict]:
+    """Fraud follows from velocity, but for one verdict in forty."""
+    rows = []
+    for case_id in range(count):
+        velocity = draw.choice([None, 0, 0, 1, 1, 5, 6, 20])
+        verdict = None if draw.one_in(15) else (velocity in (6, 20)) != draw.one_in(40)
+        case = {"case_id": case_id, "velocity_10min": velocity, "occurred_at": draw.time(30_000), "is_fraud": verdict}
+        rows.append({**draw.payment(), **case})
+    return rows
 
 
 def _metric_samples(draw: _Draw) -> list[tuple]:

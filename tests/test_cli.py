@@ -1,10 +1,12 @@
 """The commands, chained as a scheduler would run them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from fraudlake.cli import main
+from fraudlake.commands.reports import QUERIES
 from fraudlake.plans import gold
 from fraudlake.streaming.ingest import read_lanes
 from tests.support import as_dict, at, bronze_write, column, data_files, event, land, message, request, transaction
@@ -131,3 +133,8 @@ def test_reports_are_listed_with_their_purpose(run, capsys):
     assert run("report") == 0
     assert "top_alerted_users                 The ten users" in capsys.readouterr().out
     assert run("report --query no_such_query") == 1
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in catalogue] == []

@@ -12,10 +12,12 @@ from fraudlake.plans import gold
 from tests.support import as_dict, at, bronze_write, data_files, land, silver_row, table
 
 
-def test_country_metrics_survive_the_trip_through_storage(spark, tmp_path):
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_country_metrics_survive_the_trip_through_storage(spark, tmp_path, fmt):
     schema = "country string, amount bigint, event_id string, risk_score double, is_high_value boolean"
     rows = [("US", 100, "e1", 0.5, True), ("US", 200, "e2", 0.7, False), ("IN", 300, "e3", 0.9, True)]
-    written = gold.rebuild_gold(spark, land(tmp_path / "silver", schema, rows), f"{tmp_path}/gold")
+    table(spark, schema, rows).write.save(f"{tmp_path}/silver", fmt)
+    written = gold.rebuild_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", fmt)
     assert as_dict(written, "country", *gold.metrics()) == {"US": (300, 2, 0.6, 1), "IN": (300, 1, 0.9, 1)}
 
 

@@ -15,6 +15,7 @@ from fraudlake.ml.models import LogisticModel, ModelStore
 from fraudlake.plans.serving import score_requests
 from fraudlake.queries import streams, training as queries
 from fraudlake.sources.tables import load_table
+from tests import hostile_tables
 from tests.support import START, as_dict, read_rows, request, silver_row, table
 
 
@@ -47,8 +48,8 @@ def assert_minimal(points, coefficients):
     assert objective(points, coefficients) <= objective(points, minimiser(points)) * 1.0001
 
 
-def usable(data_dir, name, label):
-    rows = [row for row in read_rows(data_dir, name) if row[label] is not None and row["amount"] is not None]
+def usable(data_dir, name, *required):
+    rows = [row for row in read_rows(data_dir, name) if None not in map(row.get, ("amount", *required))]
     return [row for row in rows if math.isfinite(row["amount"])]
 
 
@@ -73,10 +74,10 @@ def test_the_fraud_model(spark, data_dir):
     assert_minimal(points, coefficients)
 
 
-@pytest.mark.parametrize("label", [True, False])
-def test_one_absurd_amount_does_not_derail_the_fit(spark, tmp_path, label):
+@pytest.mark.parametrize("amount, label", [(1e30, True), (1e30, False), (1e300, True), (1e300, False)])
+def test_one_absurd_amount_does_not_derail_the_fit(spark, tmp_path, amount, label):
     rows = [silver_row("e", amount=n * 10.0, is_high_value=n % 7 + n > 33) for n in range(60)]
-    absurd = silver_row("e", amount=1e30, is_high_value=label)
+    absurd = silver_row("e", amount=amount, is_high_value=label)
     fit = training.train_fraud_model(table(spark, "silver_events", [*rows, absurd]), ModelStore(spark, str(tmp_path)))
     # If the absurd row agrees with the trend it costs nothing; if not, the amount can have no weight.
     points = [training_point({**row, "amount": row["amount"] * label}) for row in rows]
@@ -120,6 +121,7 @@ def test_groups_too_large_for_a_task_are_still_fitted_on_all_their_rows(spark):
         name: [(x, bool(draw.random() < 1 / (1 + math.exp(3 - x / 100)))) for x in draw.exponential(200, size).tolist()]
         for name, size in (("large", 3000), ("medium", 400), ("small", 30))
     }
+    groups["with an outlier"] = [*groups["large"], (1e9, False)]
     rows = table(spark, "name string, x double, y boolean", [(n, *point) for n, own in groups.items() for point in own])
     fits = fit_per_group(weighted_points(rows, ["x"], "y", ["name"]), "name", ["x"], rows_per_task=100)
     fitted = as_dict(fits, "name", "intercept", "weights")
@@ -138,12 +140,20 @@ def test_the_serving_model_never_sees_the_last_week(spark, data_dir):
     assert as_dict(result, "case_id", "probability") == pytest.approx(expected, abs=0.001)
 
 
-def test_retraining_on_the_stream_answers_every_valid_request(spark, sample_dir):
-    fields = ("user_id", "amount", "device_type", "country")
-    valid = {row["request_id"] for row in read_rows(sample_dir, "score_requests") if None not in map(row.get, fields)}
-    decisions = as_dict(streams.stream_retrain_and_swap(spark, sample_dir), "request_id", "decision")
-    assert decisions.keys() == valid
-    assert set(decisions.values()) == {"ALLOW", "BLOCK"}
+def test_retraining_on_the_stream_ends_with_the_model_of_all_silver(spark, tmp_path):
+    tables = hostile_tables.build()
+    asked = [{**row, "requested_at": row["requested_at"] + timedelta(days=30)} for row in tables["score_requests"]]
+    folder = hostile_tables.write(tmp_path, {**tables, "score_requests": asked})
+    result = as_dict(streams.stream_retrain_and_swap(spark, folder), "request_id", "model_version", "risk_score")
+
+    valid = usable(folder, "score_requests", "user_id", "device_type", "country")
+    assert result.keys() == {row["request_id"] for row in valid}
+    assert {version for version, _ in result.values()} == {"v1", "v2"}
+    exact = minimiser([training_point(row) for row in usable(folder, "silver_events", "is_high_value")])
+    for row in valid:
+        version, score = result[row["request_id"]]
+        expected = math.exp(-losses([training_point({**row, "is_high_value": True})], exact)[0])
+        assert version == "v1" or score == pytest.approx(expected, abs=0.001)
 
 
 def test_a_version_is_saved_with_its_metadata(spark, tmp_path):

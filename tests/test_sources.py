@@ -1,4 +1,7 @@
-"""Reading and writing: tables, bronze layouts, training files, the topic and scratch space."""
+"""Reading and writing: tables, bronze layouts, training files, the topic and scratch space.
+
+The broker address and the corrupted bytes are made up for these tests.
+"""
 
 import json
 import math

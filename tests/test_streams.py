@@ -1,4 +1,7 @@
-"""Streaming jobs across restarts. Each run knows nothing of the one before but its checkpoint."""
+"""Streaming jobs across restarts. Each run knows nothing of the one before but its checkpoint.
+
+The broken payloads and bodies are made up for these tests.
+"""
 
 import base64
 import json
@@ -107,6 +110,12 @@ def test_late_rows_get_a_lane_and_old_times_are_forgotten(spark, arrive, output,
     assert column(progress.carried_rows("ingest_id bigint").before(spark, 2), "ingest_id") == [2, 3, 5, 6]
 
 
+def test_idle_users_can_be_forgotten(spark, arrive, output, progress):
+    rows = [transaction(1, user_id="idle"), transaction(2, user_id="busy", received_at=at(days=2))]
+    transactions.route_by_event_time(arrive("card_events", *rows), output, progress, memory=timedelta(days=1))
+    assert column(progress.carried_rows("user_id string").before(spark, 1), "user_id") == ["busy"]
+
+
 def test_a_dropped_redelivery_renews_the_memory_of_its_id(spark, arrive, output, progress):
     def run(*deliveries):
         rows = [transaction(minute, event_id=name, received_at=at(minute)) for name, minute in deliveries]
