@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import permutations
+from pathlib import Path
 from types import NoneType
 
-from fraudlake.commands import OPTION_HELP, lake, models, public_functions, reports, streams
+from fraudlake.commands import LOCATION_HELP, OPTION_HELP, lake, models, public_functions, reports, streams
 from fraudlake.errors import FraudLakeError
 from fraudlake.session import build_session
 
@@ -19,7 +22,9 @@ log = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused its input, so that a scheduler stops there."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    _require_separate_locations(parser, options)
     name, command = options.pop("name"), options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(options.pop("log_level"))
@@ -43,6 +48,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require_separate_locations(parser: argparse.ArgumentParser, options: Mapping[str, str]) -> None:
+    """Replacing an output that is, or holds, another location would destroy what lies there."""
+    locations = {name: Path(os.path.abspath(options[name])) for name in LOCATION_HELP if options.get(name)}
+    for inner, outer in permutations(locations, 2):
+        if locations[inner].is_relative_to(locations[outer]):
+            parser.error(f"--{inner} must lie outside --{outer}")
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     _spark, *parameters = inspect.signature(command, eval_str=True).parameters.values()

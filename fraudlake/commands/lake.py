@@ -16,13 +16,20 @@ from fraudlake.ml.models import DEFAULT_VERSION
 from fraudlake.plans import quality
 from fraudlake.plans.bronze import compact, upgrade_enriched
 from fraudlake.plans.gold import merge_loads, rebuild_gold, write_snapshot
-from fraudlake.plans.messages import replay_dead_letters
-from fraudlake.plans.silver import events_from_bronze, rebuild_silver, upsert_silver
+from fraudlake.plans.messages import replay_dead_letters, republish
+from fraudlake.plans.silver import (
+    EVENT_COLUMNS,
+    events_from_bronze,
+    first_loads,
+    rebuild_silver,
+    rewrite_by_event_date,
+    upsert_silver,
+)
 from fraudlake.plans.silver_loads import load_new_objects
 from fraudlake.plans.transactions import backfill_scores, split_by_validity
 from fraudlake.sources.bronze import Layout, read_bronze
 from fraudlake.sources.replay import stream_table
-from fraudlake.sources.tables import read_if_present, read_table
+from fraudlake.sources.tables import read_if_present, read_mixed_parquet, read_table, replace_table
 from fraudlake.sources.versions import current_folder
 from fraudlake.streaming.ingest import read_dead_letters
 
@@ -87,6 +94,16 @@ def silver_upsert(
     upsert_silver(events_from_bronze(read_bronze(spark, bronze, layout, since)), silver, rejects)
 
 
+def silver_dedup(spark: SparkSession, silver: str, output: str) -> None:
+    """Write silver without the repeats that incremental loads leave, keeping each event's first load."""
+    replace_table(first_loads(read_mixed_parquet(spark, silver, [*EVENT_COLUMNS, "loaded_at"])), output)
+
+
+def silver_by_date(spark: SparkSession, silver: str, output: str) -> None:
+    """Write silver into folders by event date."""
+    rewrite_by_event_date(read_mixed_parquet(spark, current_folder(spark, silver), ["event_time"]), output)
+
+
 def gate(spark: SparkSession, silver: str, table_format: str = "parquet") -> None:
     """Fail, listing every broken rule, unless silver meets the quality rules."""
     quality.run_gate(spark, current_folder(spark, silver), table_format)
@@ -126,6 +143,11 @@ def dlq_replay(spark: SparkSession, bronze: str, messages: str, rejects: str) ->
     replay_dead_letters(read_dead_letters(spark, bronze), messages, rejects)
 
 
+def republish_events(spark: SparkSession, transactions: str, output: str) -> None:
+    """Write the valid stored transactions as messages, to replay history through ingest."""
+    republish(read_table(spark, transactions, "card_events"), output)
+
+
 def validate(
     spark: SparkSession,
     transactions: str,

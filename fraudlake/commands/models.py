@@ -29,6 +29,23 @@ def train(
     log.info("Saved %s, trained on %d rows", version, fit.rows)
 
 
+def train_weekly(spark: SparkSession, silver: str, models: str, output: str) -> None:
+    """Save a version for every week from the weeks before it, and write how each did on its own week."""
+    rows = read_mixed_parquet(spark, silver, required=["loaded_at"])
+    replace_table(training.refit_weekly(rows, ModelStore(spark, models)), output)
+
+
+def train_serving(spark: SparkSession, labelled: str, models: str, version: str, output: str) -> None:
+    """Train a version on confirmed fraud with the five serving features, and score the held-out last week."""
+    cases = read_training_file(spark, labelled, training.REVIEW_LABEL)
+    replace_table(training.train_serving_model(cases, ModelStore(spark, models), version), output)
+
+
+def train_countries(spark: SparkSession, labelled: str, output: str) -> None:
+    """Fit a logistic model of confirmed fraud for every country."""
+    training.fit_country_models(read_training_file(spark, labelled, training.REVIEW_LABEL), output)
+
+
 def score(spark: SparkSession, requests: str, models: str, output: str, version: str = DEFAULT_VERSION) -> None:
     """Block or allow every request with a saved logistic model, and set the invalid ones aside."""
     score_requests(read_table(spark, requests, "score_requests"), ModelStore(spark, models).load(version), output)
@@ -71,6 +88,20 @@ def train_forest(
     forest.train_forest(data, model, settings)
 
 
+def search_forest(
+    spark: SparkSession,
+    labelled: str,
+    target: str,
+    model: str,
+    output: str,
+    key: str | None = None,
+    exclude: Sequence[str] = (),
+) -> None:
+    """Compare tree counts and depths on held-out rows, write the comparison, and save the best forest."""
+    data = TrainingSet.prepare(read_training_file(spark, labelled, target), target, key, exclude)
+    replace_table(forest.search_settings(data, model), output)
+
+
 def score_forest(spark: SparkSession, requests: str, model: str, output: str) -> None:
     """Block or allow every valid request with a saved random forest."""
     valid = valid_requests(read_table(spark, requests, "score_requests"))

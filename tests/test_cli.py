@@ -107,6 +107,13 @@ def test_a_forest_from_csv_answers_requests(spark, tmp_path, run):
         "bronze-upgrade --bronze $/bronze_objects.parquet --layout log --output ~/out",
         "split --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --seed 1",
         "encode --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --exclude user_id",
+        "silver-dedup --silver $/silver_events.parquet --output ~/out",
+        "silver-by-date --silver $/silver_events.parquet --output ~/out",
+        "republish-events --transactions $/card_events.parquet --output ~/out",
+        "train-weekly --silver $/silver_events.parquet --models ~/out --output ~/weeks",
+        "train-serving --labelled $/labelled_events.parquet --models ~/out --version v2 --output ~/scored",
+        "train-countries --labelled $/labelled_events.parquet --output ~/out",
+        "search-forest --labelled $/labelled_events.parquet --target is_fraud --model ~/out --output ~/settings",
         "record-rate --samples $/metric_samples.parquet --output ~/out",
         "lag-alerts --samples $/metric_samples.parquet --output ~/out --lag-threshold 5 --duration-minutes 1",
         "report --query silver_quality_gate --data-dir $ --output ~/out",
@@ -129,6 +136,13 @@ def test_the_remaining_commands_store_a_result(tmp_path, run, line):
     assert data_files(tmp_path / "out")
 
 
+@pytest.mark.parametrize("source, output", [("~/a", "~/a/"), ("~/a/b", "~/a"), ("s3a://lake/a/b", "s3a://lake/a")])
+def test_no_output_may_replace_an_input(run, capsys, source, output):
+    with pytest.raises(SystemExit):
+        run(f"validate --transactions {source} --output {output}")
+    assert "must lie outside" in capsys.readouterr().err
+
+
 def test_reports_are_listed_with_their_purpose(run, capsys):
     assert run("report") == 0
     assert "top_alerted_users                 The ten users" in capsys.readouterr().out
