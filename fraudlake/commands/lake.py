@@ -27,7 +27,7 @@ from fraudlake.plans.silver import (
 )
 from fraudlake.plans.silver_loads import load_new_objects
 from fraudlake.plans.transactions import backfill_scores, split_by_validity
-from fraudlake.sources.bronze import Layout, read_bronze
+from fraudlake.sources.bronze import LANES, Layout, read_bronze
 from fraudlake.sources.replay import stream_table
 from fraudlake.sources.tables import read_if_present, read_mixed_parquet, read_table, replace_table
 from fraudlake.sources.versions import current_folder
@@ -130,7 +130,7 @@ def gold_merge(spark: SparkSession, silver: str, gold: str) -> None:
 
 def bronze_compact(spark: SparkSession, bronze: str, output: str, layout: Layout = "objects") -> None:
     """Rewrite the visible objects of all lanes as one table in few large files."""
-    compact(read_bronze(spark, bronze, layout), output)
+    compact(read_bronze(spark, bronze, layout, lanes=LANES), output)
 
 
 def bronze_upgrade(spark: SparkSession, bronze: str, output: str, layout: Layout = "lines") -> None:

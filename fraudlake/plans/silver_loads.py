@@ -1,8 +1,9 @@
 """Incremental silver: append the bronze objects that no earlier load has taken.
 
-Loads are numbered. Load *n* writes its rows to ``<silver>/year=/month=/day=/load=n`` and only then its
-keys to ``<checkpoint>/load=n``. A load that stopped in between has not used up its number, so the next
-run writes the same silver folder again, even on a later day, instead of adding to it.
+Loads are numbered. Load *n* notes ``<checkpoint>/started=n``, writes its rows to
+``<silver>/year=/month=/day=/load=n``, and only then its keys to ``<checkpoint>/load=n``. After a stop in
+between, the next run writes the same silver folder again, even on a later day, instead of adding to it.
+No other load is ever replaced, also not when the checkpoint has been lost.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from fraudlake.operators.joins import without_keys_of
 from fraudlake.plans import silver
 from fraudlake.sources.bronze import enriched_objects
 from fraudlake.sources.tables import SCHEMAS, no_rows, read_stored, replace_table
-from fraudlake.sources.versions import finished_folders
-from fraudlake.storage import cached, find
+from fraudlake.sources.versions import finished_folders, numbered_folders
+from fraudlake.storage import cached, find, make_folder
 
 log = logging.getLogger(__name__)
 
-_LOAD = "load"
+_LOAD, _STARTED = "load", "started"
 _APPENDED_COLUMNS = (*silver.EVENT_COLUMNS, *silver.FEATURE_COLUMNS, "object_key")
 
 
@@ -37,9 +38,8 @@ def loaded_keys(spark: SparkSession, checkpoint_location: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["processed_files"]).parquet(*folders)
 
 
-def mark_loaded(keys: DataFrame, checkpoint_location: str) -> None:
-    """Add keys to the checkpoint. This also serves to take over the checkpoint of an earlier loader."""
-    number = _next_load(keys.sparkSession, checkpoint_location)
+def mark_loaded(keys: DataFrame, checkpoint_location: str, number: int) -> None:
+    """Record the keys of a load. Load 0 is for taking over the checkpoint of an earlier loader."""
     replace_table(keys.select("object_key"), f"{checkpoint_location}/{_LOAD}={number}")
 
 
@@ -57,7 +57,6 @@ def load_new_objects(
     again, unless ``skip_known_events`` is set; ``silver.first_loads`` removes such repeats afterwards.
     """
     spark, loaded_at = writes.sparkSession, loaded_at or utc_now()
-    number = _next_load(spark, checkpoint_location)
     listed = loaded_keys(spark, checkpoint_location).distinct()
     unlisted = enriched_objects(writes).select("object_key", "body").join(listed, "object_key", "left_anti")
     with cached(silver.type_objects(unlisted)) as typed:
@@ -65,6 +64,8 @@ def load_new_objects(
         if not _count_checking_members(typed):
             log.info("No new bronze objects")
             return no_rows(spark, events.schema)
+
+        number = _claim_number(spark, checkpoint_location, silver_location)
         if skip_known_events:
             stored = read_stored(spark, silver_location, f"event_id string, {_LOAD} bigint")
             events = without_keys_of(events, stored.where(F.col(_LOAD) < number), "event_id")
@@ -74,12 +75,18 @@ def load_new_objects(
         folder = unfinished[0] if unfinished else f"{silver_location}/{date_folder_path(loaded_at)}/{load}"
         appended = replace_table(events.withColumn("loaded_at", time_literal(loaded_at)), folder)
         replace_table(silver.unreadable_objects(typed), f"{unreadable_location}/{load}")
-        mark_loaded(typed, checkpoint_location)
+        mark_loaded(typed, checkpoint_location, number)
     return appended.drop("loaded_at")
 
 
-def _next_load(spark: SparkSession, checkpoint_location: str) -> int:
-    return max(finished_folders(spark, checkpoint_location, _LOAD), default=0) + 1
+def _claim_number(spark: SparkSession, checkpoint_location: str, silver_location: str) -> int:
+    """The number of the load that was left unfinished, or else one that has never been used."""
+    started = max(numbered_folders(spark, checkpoint_location, f"{_STARTED}=*"), default=0)
+    if started and started not in finished_folders(spark, checkpoint_location, _LOAD):
+        return started
+    number = max([started, *numbered_folders(spark, silver_location, f"*/*/*/{_LOAD}=*")]) + 1
+    make_folder(spark, f"{checkpoint_location}/{_STARTED}={number}")
+    return number
 
 
 def _count_checking_members(typed: DataFrame) -> int:

@@ -22,7 +22,7 @@ def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the bronze objects that ``processed_files`` does not list; return the appended rows."""
     out = scratch_folder(spark, "silver")
-    silver_loads.mark_loaded(load_table(spark, data_dir, "processed_files"), f"{out}/checkpoint")
+    silver_loads.mark_loaded(load_table(spark, data_dir, "processed_files"), f"{out}/checkpoint", number=0)
     writes = load_table(spark, data_dir, "bronze_objects")
     return silver_loads.load_new_objects(writes, f"{out}/events", f"{out}/checkpoint", f"{out}/unreadable")
 

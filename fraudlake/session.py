@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can generate more classes than the default of 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

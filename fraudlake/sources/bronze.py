@@ -6,6 +6,7 @@ The same log can be read from three physical layouts; see :func:`read_bronze`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from typing import Literal
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from fraudlake.errors import StorageError
 from fraudlake.functions.times import DATE_FOLDERS, folder_date, from_instant
 from fraudlake.operators.dedup import last_per_key
+from fraudlake.operators.json_records import compute_once
 from fraudlake.sources.tables import read_table
 from fraudlake.storage import find
 
@@ -79,17 +81,24 @@ def read_lane_lines(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, lanes)
 
 
-def read_bronze(spark: SparkSession, location: str, layout: Layout = "log", since: date | None = None) -> DataFrame:
-    """Bronze as a log of writes. With ``since``, files that hold only earlier writes are not opened.
+def read_bronze(
+    spark: SparkSession,
+    location: str,
+    layout: Layout = "log",
+    since: date | None = None,
+    lanes: Sequence[str] = (ENRICHED,),
+) -> DataFrame:
+    """Lanes of bronze as a log of writes. With ``since``, files that hold only earlier writes are skipped.
 
     * ``log``: a Parquet inventory of a versioned bucket, with overwrites and deletions.
     * ``objects``: lane folders with one JSON object per file.
     * ``lines``: lane folders of JSON lines, as the ingest job writes them.
     """
     if layout == "lines":
-        lines = read_lane_lines(spark, location)
+        lines = read_lane_lines(spark, location).where(F.col("lane").isin(*lanes))
         return _as_writes(lines if since is None else lines.where(folder_date() >= since))
     writes = read_table(spark, location, "bronze_objects") if layout == "log" else _read_object_files(spark, location)
+    writes = writes.where(in_lanes(*lanes))
     return writes if since is None else writes.where(F.col("written_at") >= F.lit(since).cast("timestamp_ntz"))
 
 
@@ -108,12 +117,11 @@ def _read_object_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _as_writes(lines: DataFrame) -> DataFrame:
     """A line counts as a write to its event's key, so a redelivery on the same day overwrites."""
-    lines = lines.withColumn("record", F.from_json("body", _LINE_IDENTITY))
     name = F.coalesce("record.event_id", F.sha2("body", 256))
     key = F.format_string(f"bronze/%s/year=%04d/month=%02d/day=%02d/%s{_SUFFIX}", "lane", *DATE_FOLDERS, name)
-    return lines.select(
-        F.struct("record.partition_id", "record.msg_offset").alias("version_id"),
-        key.alias("object_key"),
-        F.col("record.arrived_at").alias("written_at"),
-        "body",
-    )
+    write = {
+        "version_id": F.struct("record.partition_id", "record.msg_offset"),
+        "object_key": key,
+        "written_at": F.col("record.arrived_at"),
+    }
+    return compute_once(lines.withColumn("record", F.from_json("body", _LINE_IDENTITY)), write).select(*write, "body")

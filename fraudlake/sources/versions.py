@@ -16,10 +16,15 @@ VERSION = "version"
 _FINISHED = "_SUCCESS"
 
 
+def numbered_folders(spark: SparkSession, root: str, pattern: str) -> dict[int, str]:
+    """The ``<label>=<number>`` folders that a glob pattern matches, itself or by their marker, by number."""
+    folders = [match.removesuffix(f"/{_FINISHED}") for match in find(spark, root, pattern)]
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 def finished_folders(spark: SparkSession, root: str, label: str) -> dict[int, str]:
     """The ``<label>=<number>`` folders under ``root`` whose write completed, by number."""
-    folders = [marker.removesuffix(f"/{_FINISHED}") for marker in find(spark, root, f"{label}=*/{_FINISHED}")]
-    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+    return numbered_folders(spark, root, f"{label}=*/{_FINISHED}")
 
 
 def publish_version(rows: DataFrame, root: str) -> DataFrame:

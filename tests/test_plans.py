@@ -12,6 +12,7 @@ from fraudlake.operators.joins import lookup_join
 from fraudlake.operators.velocity import with_velocity, with_velocity_on_arrival
 from fraudlake.queries import bronze, ingest, monitoring, silver, transactions
 from fraudlake.session import session_settings
+from fraudlake.sources.bronze import enriched_objects, read_bronze
 from tests.support import START, column
 
 
@@ -53,6 +54,16 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan):
     assert "struct<event_id:string,amount:double,country:string>" in plan(silver.silver_quality_gate(spark, sample_dir))
 
 
+def test_ingested_lines_are_pruned_by_lane_and_date_and_keyed_in_one_parse(spark, tmp_path, plan):
+    for lane in ("enriched", "dlq"):
+        folder = tmp_path / f"lane={lane}/year=2026/month=01/day=05"
+        folder.mkdir(parents=True)
+        (folder / "part-0.json").write_text("{}")
+    described = plan(enriched_objects(read_bronze(spark, str(tmp_path), "lines", since=START.date())))
+    assert "PartitionFilters: [" in described
+    assert (described.count(") Scan text"), described.count("from_json")) == (1, 1)
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 10, Partial" in plan(transactions.top_alerted_users(spark, sample_dir))
 

@@ -37,8 +37,8 @@ def test_a_rebuild_replaces_silver_and_sets_unreadable_bodies_aside(spark, tmp_p
 
 @pytest.fixture
 def load(spark, tmp_path):
-    def run(writes, day=0, **options):
-        locations = [f"{tmp_path}/{name}" for name in ("silver", "checkpoint", "bad")]
+    def run(writes, day=0, checkpoint="checkpoint", **options):
+        locations = [f"{tmp_path}/{name}" for name in ("silver", checkpoint, "bad")]
         rows = table(spark, "bronze_objects", writes)
         return column(silver_loads.load_new_objects(rows, *locations, at(days=day), **options), "event_id")
 
@@ -71,6 +71,12 @@ def test_a_stop_between_write_and_checkpoint_repeats_no_row(spark, tmp_path, loa
     assert column(spark.read.parquet(f"{tmp_path}/silver"), "event_id") == ["a", "b"]
 
 
+def test_a_lost_checkpoint_costs_no_earlier_load(spark, tmp_path, load):
+    load([bronze_write(1, "since expired from bronze")])
+    load([bronze_write(2, "new")], checkpoint="another")
+    assert column(spark.read.parquet(f"{tmp_path}/silver"), "event_id") == ["new", "since expired from bronze"]
+
+
 def test_a_load_fails_if_no_record_has_a_required_member(tmp_path, load):
     absent = {"amount": ..., "country": ...}
     with pytest.raises(MissingColumnsError, match="columns: amount, country$"):
