@@ -60,6 +60,11 @@ def from_microseconds(number: Column | str) -> Column:
     return period_start(number, timedelta.resolution)
 
 
+def seconds_of(span: Column) -> Column:
+    """The difference of two times in seconds, fractions kept."""
+    return span.cast("decimal(18, 6)").cast("double")
+
+
 def as_instant(time: Column | str) -> Column:
     """A zoneless UTC time as the zoned timestamp that watermarks require."""
     return F.timestamp_micros(microseconds(time) - _UNIX_EPOCH)

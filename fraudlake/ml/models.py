@@ -7,7 +7,7 @@ expression that works alike on tables and streams, and nothing has to be unpickl
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,7 +21,7 @@ from fraudlake.sources.tables import SCHEMAS, constant_rows, read_stored, replac
 MODEL_NAME = "fraud_model"
 DEFAULT_VERSION = "v1"
 
-# Jobs over all versions compile each one into their plan, which stops being sensible beyond this.
+# A job compiles each version that it uses into its plan, which stops being sensible beyond this.
 _MAX_VERSIONS_AT_ONCE = 1_000
 
 
@@ -91,10 +91,17 @@ class ModelStore:
 
     def load_all(self) -> list[LogisticModel]:
         """Every version, oldest first."""
-        rows = self.table().orderBy("trained_at", "model_version").take(_MAX_VERSIONS_AT_ONCE + 1)
-        if len(rows) > _MAX_VERSIONS_AT_ONCE:
-            raise ModelError(f"{self._location} holds over {_MAX_VERSIONS_AT_ONCE} versions; archive old ones")
-        return [_from_row(row) for row in rows]
+        return list(self._newest_first(self.table()))[::-1]
+
+    def load_in_force(self, available: Collection[str], since: datetime, until: datetime) -> list[LogisticModel]:
+        """The versions, newest first, that were the newest usable one at some time from ``since`` to ``until``."""
+        in_force = []
+        for model in self._newest_first(self.table().where(F.col("trained_at") <= time_literal(until))):
+            if model.fits(available):
+                in_force.append(model)
+                if model.trained_at <= since:
+                    break
+        return in_force
 
     def save(self, model: LogisticModel) -> None:
         """Store a version, replacing an earlier one of that name only."""
@@ -112,6 +119,12 @@ class ModelStore:
         """Store many versions, given as rows like those of :meth:`table`."""
         replace_partitions(versions, self._location, ["model_version"])
 
+    def _newest_first(self, versions: DataFrame) -> Iterator[LogisticModel]:
+        rows = versions.orderBy(F.desc("trained_at"), F.desc("model_version")).take(_MAX_VERSIONS_AT_ONCE + 1)
+        yield from map(_from_row, rows[:_MAX_VERSIONS_AT_ONCE])
+        if len(rows) > _MAX_VERSIONS_AT_ONCE:
+            raise ModelError(f"the job needs over {_MAX_VERSIONS_AT_ONCE} versions of {self._location} at once")
+
 
 def _from_row(row: Row) -> LogisticModel:
     return LogisticModel(

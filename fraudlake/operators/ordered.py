@@ -137,6 +137,11 @@ def rows_before() -> Running:
     return sum_before(F.lit(1))
 
 
+def min_before(value: Column | str) -> Running:
+    """The least value among the earlier rows of the group; null if there is none."""
+    return Running(as_column(value), lambda v, frames: F.min(v).over(frames.before()), _min, F.least)
+
+
 def max_before(value: Column | str) -> Running:
     """The greatest value among the earlier rows of the group; null if there is none."""
     return Running(as_column(value), lambda v, frames: F.max(v).over(frames.before()), _max, F.greatest)
@@ -166,6 +171,10 @@ def _sum(value: Column, _position: Column) -> Column:
     return F.sum(value)
 
 
+def _min(value: Column, _position: Column) -> Column:
+    return F.min(value)
+
+
 def _max(value: Column, _position: Column) -> Column:
     return F.max(value)
 

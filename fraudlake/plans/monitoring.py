@@ -9,9 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlake.functions.times import hour_start, next_tick, period_start
+from fraudlake.functions.times import hour_start, next_tick, period_start, seconds_of
 from fraudlake.functions.values import is_finite, is_true, or_zero
-from fraudlake.operators.ordered import OrderedGroups, following, group_max, group_sum, previous
+from fraudlake.operators.ordered import OrderedGroups, following, group_max, group_sum, min_before, previous
 
 SERIES = ("consumer_name", "metric_name", "label_value")
 PARTITION = ("consumer_group", "partition_no")
@@ -47,6 +47,25 @@ def partition_lag(polls: DataFrame) -> DataFrame:
     return each_poll.scan(group_lag_total=group_sum("lag_messages"), group_lag_max=group_max("lag_messages")).rows
 
 
+def lag_age(polls: DataFrame) -> DataFrame:
+    """Lag as time: per partition and poll, how long its oldest uncommitted message has at least been waiting.
+
+    ``waiting_since`` is the first poll at which the log reached beyond the committed offset. Commits and
+    log ends are sorted into one sequence of offsets, so no poll is paired with the ones before it.
+    """
+    ends = polls.dropna(subset="end_offset").groupBy(*PARTITION, (-F.col("end_offset")).alias("depth"))
+    commits = polls.select(*PARTITION, "sampled_at", "committed_offset", lag_messages().alias("lag_messages")).dropna()
+    # An end sorts after the commits of its own offset, as only a greater one means a waiting message.
+    offsets = commits.distinct().withColumn("depth", -F.col("committed_offset"))
+    offsets = offsets.unionByName(ends.agg(F.min("sampled_at").alias("reached_at")), allowMissingColumns=True)
+    from_top = OrderedGroups.of(offsets, PARTITION, ["depth", "reached_at", "sampled_at"], sized_like=polls)
+
+    since = F.when(F.col("lag_messages") > 0, F.col("passed_at"))
+    waited = or_zero(seconds_of(F.col("sampled_at") - since))
+    ages = from_top.scan(passed_at=min_before("reached_at")).rows.dropna(subset="sampled_at")
+    return ages.select(*PARTITION, "sampled_at", "lag_messages", since.alias("waiting_since"), waited.alias("seconds"))
+
+
 def stall_episodes(polls: DataFrame, at_least: timedelta = timedelta(minutes=5)) -> DataFrame:
     """The stretches in which a partition's committed offset stood still although messages were waiting."""
     answered = polls.where(F.col("end_offset").isNotNull()).select(
@@ -82,7 +101,7 @@ def counter_rate(samples: DataFrame, metric: str = PROCESSED) -> DataFrame:
         F.count("*").alias("samples"),
         F.count_if(pair_inside & F.col("restarted")).alias("restarts"),
         F.sum(F.when(pair_inside, F.col("step"))).alias("increase"),
-        (F.max("scraped_at") - F.min("scraped_at")).cast("decimal(18, 6)").cast("double").alias("seconds"),
+        seconds_of(F.max("scraped_at") - F.min("scraped_at")).alias("seconds"),
     )
     return windows.where(F.col("samples") >= 2).select(
         "consumer_name",

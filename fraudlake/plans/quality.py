@@ -1,4 +1,4 @@
-"""The quality rules that silver must meet before anything is built on it."""
+"""The quality rules that silver must meet before anything is built on it, and the health of its loads."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlake.errors import QualityGateError
+from fraudlake.functions.times import period_number
 from fraudlake.functions.values import has_text, is_true, names_where, or_zero, rows_of
 from fraudlake.operators.velocity import with_trailing_sums
 from fraudlake.sources.tables import read_if_present
@@ -119,3 +120,19 @@ def quality_by_load(silver: DataFrame) -> DataFrame:
         (F.col("identified") - or_zero("first_seen")).alias("reloaded_rows"),
         (F.col("day_bad") / F.col("day_rows")).alias("bad_share_24h"),
     )
+
+
+def missed_loads(silver: DataFrame, every: timedelta = timedelta(hours=1)) -> DataFrame:
+    """The stretches in which scheduled loads brought nothing, and the rows of the period that ended each one."""
+    periods = silver.groupBy(period_number("loaded_at", every).alias("period")).agg(
+        F.min("loaded_at").alias("resumed_at"), F.max("loaded_at").alias("last"), F.count("*").alias("catch_up_rows")
+    )
+    # One row per period is left, so the calendar bounds this window, whatever the traffic.
+    in_order = Window.orderBy("period")
+    gaps = periods.select(
+        F.lag("last").over(in_order).alias("last_loaded_at"),
+        "resumed_at",
+        (F.col("period") - F.lag("period").over(in_order) - 1).alias("missed_loads"),
+        "catch_up_rows",
+    )
+    return gaps.where(F.col("missed_loads") > 0)

@@ -14,6 +14,11 @@ def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.partition_lag(load_table(spark, data_dir, "offset_snapshots"))
 
 
+def consumer_lag_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag as time: how long each partition's oldest uncommitted message has been waiting, at every poll."""
+    return monitoring.lag_age(load_table(spark, data_dir, "offset_snapshots"))
+
+
 def consumer_stall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a partition's committed offset stood still for five minutes although messages were waiting."""
     return monitoring.stall_episodes(load_table(spark, data_dir, "offset_snapshots"))

@@ -16,6 +16,15 @@ FROM (SELECT DISTINCT consumer_group, partition_no, sampled_at, end_offset,
       FROM offset_snapshots)
 WINDOW poll AS (PARTITION BY consumer_group, sampled_at)"""
 
+LAG_AGE = """
+SELECT *, coalesce(epoch(sampled_at - waiting_since), 0) AS seconds
+FROM (
+    SELECT consumer_group, partition_no, sampled_at, end_offset - committed_offset AS lag_messages, (
+        SELECT min(other.sampled_at) FROM offset_snapshots other
+        WHERE other.consumer_group = poll.consumer_group AND other.partition_no = poll.partition_no
+            AND other.end_offset > poll.committed_offset AND poll.end_offset > poll.committed_offset) AS waiting_since
+    FROM (SELECT DISTINCT * FROM offset_snapshots WHERE committed_offset <> 0 AND end_offset IS NOT NULL) poll)"""
+
 STALL_EPISODES = """
 WITH answered AS (
     SELECT DISTINCT consumer_group, partition_no, sampled_at, coalesce(committed_offset, 0) AS stuck_offset, end_offset

@@ -57,5 +57,10 @@ def silver_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_by_load(_silver(spark, data_dir))
 
 
+def silver_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the hourly load brought nothing, so that gold and the models went stale."""
+    return quality.missed_loads(_silver(spark, data_dir))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "silver_events")

@@ -57,3 +57,9 @@ SELECT *, (
     WHERE recent.loaded_at <= loads.loaded_at AND recent.loaded_at > loads.loaded_at - INTERVAL 24 HOUR
 ) AS bad_share_24h
 FROM loads"""
+
+MISSED_LOADS = """
+SELECT lag(loaded_at) OVER (ORDER BY loaded_at) AS last_loaded_at, loaded_at AS resumed_at,
+    date_diff('hour', last_loaded_at, loaded_at) - 1 AS missed_loads,
+    count(*) OVER (PARTITION BY date_trunc('hour', loaded_at)) AS catch_up_rows
+FROM silver_events QUALIFY missed_loads > 0"""

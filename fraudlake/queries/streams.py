@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.ml.models import ModelStore
@@ -76,21 +74,28 @@ def stream_score_with_model_rollout(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses of a scorer that switches to a newly trained version as silver loads stream in."""
-    loads = _in_order(spark, data_dir, "silver_events", scoring.LOAD_COLUMNS)
-    requests = _in_order(spark, data_dir, "score_requests")
+    requests, loads = _requests_beside(spark, data_dir, "silver_events", *scoring.LOAD_COLUMNS)
     return scoring.retrain_and_score(loads, requests, scratch_folder(spark, "models"), *_new_output(spark))
 
 
 def stream_blocked_but_charged(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each blocked request, the matching payments that went through all the same."""
-    requests = _in_order(spark, data_dir, "score_requests")
-    charges = _in_order(spark, data_dir, "card_events", enforcement.CHARGE_COLUMNS)
+    requests, charges = _requests_beside(spark, data_dir, "card_events", *enforcement.CHARGE_COLUMNS)
     model = ModelStore(spark, table_path(data_dir, "model_versions")).load()
     return enforcement.find_blocked_but_charged(requests, charges, model, *_new_output(spark)).drop("is_final")
 
 
-def _in_order(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    return replay(load_table(spark, data_dir, table).select(*columns), _STREAM_ORDER[table])
+def _in_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay(load_table(spark, data_dir, table), _STREAM_ORDER[table])
+
+
+def _requests_beside(spark: SparkSession, data_dir: str, table: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The scoring requests and some columns of another table, as two streams that keep in step."""
+    requests, other = load_table(spark, data_dir, "score_requests"), load_table(spark, data_dir, table).select(*columns)
+    return (
+        replay(requests, _STREAM_ORDER["score_requests"], in_step_with=other),
+        replay(other, _STREAM_ORDER[table], in_step_with=requests),
+    )
 
 
 def _as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

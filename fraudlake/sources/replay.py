@@ -31,14 +31,17 @@ class Replay:
     """A copy of a stored table, cut into consecutive files that are handed to the folder a stream watches.
 
     The files are delivered in order, so every micro-batch is the next stretch of ``order``. A small
-    table arrives in ``batches`` batches, and a large one in as many as it needs.
+    table arrives in ``batches`` batches, and a large one in as many as it needs. One that is ``in_step_with``
+    a larger table takes as many as that does, so that a job reading both need not hold either back.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], batches: int = 2):
+    def __init__(self, rows: DataFrame, order: Sequence[str], batches: int = 2, in_step_with: DataFrame | None = None):
         self._spark, self._schema = rows.sparkSession, rows.schema
         row_count, cores = rows.count(), self._spark.sparkContext.defaultParallelism
+        largest = row_count if in_step_with is None else max(row_count, in_step_with.count())
+        batches = max(batches, math.ceil(largest / (cores * _MAX_ROWS_PER_FILE)))
         self._files_per_batch = max(1, min(cores, row_count // (batches * _MIN_ROWS_PER_FILE)))
-        files = max(batches * self._files_per_batch, math.ceil(row_count / _MAX_ROWS_PER_FILE))
+        files = batches * self._files_per_batch
 
         folder = scratch_folder(self._spark, "replay")
         # Numbering the rows lets the cut fall among copies, of which there may be more than fit one file.
@@ -66,9 +69,9 @@ class Replay:
         return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._inbox)
 
 
-def replay(rows: DataFrame, order: Sequence[str], batches: int = 2) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str], batches: int = 2, in_step_with: DataFrame | None = None) -> DataFrame:
     """A stream of all the rows, in order."""
-    source = Replay(rows, order, batches)
+    source = Replay(rows, order, batches, in_step_with)
     source.deliver()
     return source.stream()
 

@@ -37,10 +37,11 @@ def find_blocked_but_charged(
 ) -> DataFrame:
     """Count, for each blocked request, the charges of the same user and amount that followed it.
 
-    Every batch writes the findings for the requests that are still open, and ``is_final`` once both
-    streams have moved past them; the latest finding per request is returned. Carried are the open
-    requests and the charges that one could still match. Spark's stream-stream join would emit every
-    matching pair and hold unmatched requests back until a watermark passed.
+    A block's finding is written when it arrives, again while charges of its time come in, and with
+    ``is_final`` once both streams have moved past it; the latest finding per request is returned. Carried
+    are the open blocks, the charges that one could still match, and the last request, which tells how far
+    that stream is. Spark's stream-stream join would emit every matching pair and hold unmatched requests
+    back until a watermark passed.
     """
     blocked = (rejection_reason() == "") & is_high_risk(model.probability(serving_features()))
     decisions = requests.select("request_id", *_PAYMENT, "requested_at", blocked.alias("blocked"))
@@ -58,14 +59,19 @@ def find_blocked_but_charged(
         last_request, last_charge = rows.agg(F.max(requested_at), F.max(received_at)).first()
         settled = time_literal(last_request and last_charge and min(last_request, last_charge - received_within))
         is_final = is_true(requested_at < settled)
+        may_change = F.col("is_new") | (requested_at <= time_literal(last_charge) + F.lit(received_within))
 
-        blocks = materialize(rows.where("blocked").select("request_id", *_PAYMENT, requested_at).distinct())
+        blocks = rows.where(F.col("blocked") & may_change).select("request_id", *_PAYMENT, requested_at)
+        blocks = materialize(blocks.distinct())
         suspects = lookup_join(rows.dropna(subset="event_ts"), blocks.select(*_PAYMENT).distinct(), _PAYMENT, "semi")
         intervals = suspects.withColumns(matching_request_times)
         findings = match_intervals(blocks, intervals, _PAYMENT, "requested_at", "request_id")
         findings = findings.withColumnRenamed("first_stamp", "first_charged_at").withColumn("is_final", is_final)
         write_batch(findings, location, batch_id)
-        unsettled.keep(rows.where(~is_final & ~is_true(received_at < settled - F.lit(received_within))), batch_id)
+
+        is_open = F.col("blocked") & ~is_final
+        can_match = received_at.isNotNull() & ~is_true(received_at < settled - F.lit(received_within))
+        unsettled.keep(rows.where(is_open | can_match | (requested_at == time_literal(last_request))), batch_id)
 
     progress.run(decisions.unionByName(charges, allowMissingColumns=True), process)
     return read_latest(requests.sparkSession, location, _FINDING_SCHEMA, ["request_id"])

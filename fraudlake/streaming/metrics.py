@@ -13,6 +13,7 @@ from fraudlake.functions.values import has_text, is_true, or_zero
 from fraudlake.operators.ordered import OrderedGroups, following, max_before, previous
 from fraudlake.plans.monitoring import EVALUATION_INTERVAL, PARTITION, RATE_WINDOW, LagAlert, lag_messages
 from fraudlake.plans.transactions import counters
+from fraudlake.session import session_settings
 from fraudlake.sources.tables import read_stored, replace_table
 from fraudlake.storage import cached
 from fraudlake.streaming.runtime import Progress, read_latest, write_batch
@@ -22,6 +23,8 @@ _RATE_SCHEMA = """window_start timestamp_ntz, processed bigint, rejected bigint,
 _HEAVY_USERS_SCHEMA = "received_date date, user_id string, estimated_events bigint, day_events bigint"
 _NOTICE_SCHEMA = """consumer_group string, partition_no int, changed_at timestamp_ntz, alert_state string,
     lag_messages bigint, pending_since timestamp_ntz"""
+# Up to this rank, tasks keep only their own leaders before the shuffle. Beyond it, one would sort a whole day.
+_EARLY_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def publish_counters(transactions: DataFrame, location: str, progress: Progress) -> DataFrame:
@@ -99,7 +102,8 @@ def track_heavy_users(
         heavy = kept.where(~is_total & (events >= F.col("day_events") * (share - 1 / capacity)))
         replace_table(heavy.withColumnRenamed("events", "estimated_events"), location)
 
-    progress.run(transactions, process)
+    with session_settings(transactions.sparkSession, {_EARLY_RANK_LIMIT: str(capacity + 1)}):
+        progress.run(transactions, process)
     return read_stored(transactions.sparkSession, location, _HEAVY_USERS_SCHEMA)
 
 

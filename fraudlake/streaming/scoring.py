@@ -37,8 +37,8 @@ _POINT_SCHEMA = "amount double, device_risk_score double, country_risk_flag doub
 def score_with_rollout(requests: DataFrame, models_location: str, location: str, progress: Progress) -> DataFrame:
     """Answer each request once, with the newest usable version that existed when it was made.
 
-    Versions are read anew for every batch, so saving one rolls it out. Returns the responses so far;
-    invalid requests lie beside them under ``outcome=rejected``.
+    Every batch reads the versions of its own stretch of time, so saving one rolls it out, and old ones
+    may pile up. Returns the responses so far; invalid requests lie beside them under ``outcome=rejected``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -77,18 +77,22 @@ def retrain_and_score(
 
 
 def _answer(requests: DataFrame, store: ModelStore, profile: RiskProfile, location: str, batch_id: int) -> None:
+    since, until = requests.agg(F.min("requested_at"), F.max("requested_at")).first()
+    if since is None:
+        return
+
     # A copy of a request has the original's time, so only the responses of the batch's own days are searched.
     dated = requests.withColumn("request_date", F.col("requested_at").cast("date"))
     answered = read_partitions(location, f"request_id bigint, {BATCH} bigint", dated.select("request_date"))
     new = not_yet_written(distinct_requests(dated), answered, "request_id", batch_id)
 
-    usable = [model for model in store.load_all() if model.fits(SERVING_FEATURES)]
-    scored = new.withColumns(serving_features(profile)).withColumn("_live", _live_version(usable))
+    in_force = store.load_in_force(SERVING_FEATURES, since, until)
+    scored = new.withColumns(serving_features(profile)).withColumn("_live", _live_version(in_force))
     answer = {"model_version": F.col("_live.version"), **response(sigmoid(F.col("_live.margin")))}
     write_batch(with_outcome(scored, answer).drop("_live"), location, batch_id, ["request_date", "outcome"])
 
 
-def _live_version(oldest_first: Sequence[LogisticModel]) -> Column:
+def _live_version(newest_first: Sequence[LogisticModel]) -> Column:
     """The ``version`` in force at a request's time and its ``margin``; null before the first one."""
     features = {name: F.col(name) for name in SERVING_FEATURES}
     candidates = [
@@ -96,7 +100,7 @@ def _live_version(oldest_first: Sequence[LogisticModel]) -> Column:
             F.col("requested_at") >= time_literal(model.trained_at),
             F.struct(F.lit(model.version).alias("version"), model.margin(features).alias("margin")),
         )
-        for model in reversed(oldest_first)
+        for model in newest_first
     ]
     return F.coalesce(*candidates, F.lit(None).cast("struct<version: string, margin: double>"))
 

@@ -127,6 +127,13 @@ def test_a_replay_is_in_order_and_cuts_among_copies(spark, tmp_path, progress):
     assert [len(batch) for batch in batches] == [100] * 4
 
 
+def test_a_small_replay_keeps_in_step_with_a_large_one(spark, progress):
+    large = spark.range(3_000_000 * spark.sparkContext.defaultParallelism)
+    sizes = []
+    progress.run(replay(spark.range(90), ["id"], in_step_with=large), lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [30] * 3
+
+
 def test_lines_of_files_become_messages_byte_for_byte(spark, tmp_path, progress):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.jsonl").write_bytes('{"a": "é"}\r\n\n'.encode() + b"\xff\x85\n")

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from fraudlake.errors import ModelError
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.ml.models import LogisticModel, ModelStore
 from fraudlake.plans.monitoring import hourly_outcome_shares
@@ -202,6 +203,16 @@ def test_a_saved_version_rolls_out_and_no_request_is_answered_twice(spark, tmp_p
     assert as_dict(rejected, "request_id", "rejection_reason") == {3: "missing:user_id"}
 
 
+def test_the_scorer_outlives_any_number_of_old_versions(spark, tmp_path, arrive, output, progress):
+    hourly = [(f"v{hour}", "fraud_model", at(hours=hour), [], [], 0.0) for hour in range(3000)]
+    models = land(tmp_path / "models", "model_versions", hourly)
+    requests = arrive("score_requests", request(1, at(59, hours=1500)), request(2, at(hours=1502)))
+    responses = scoring.score_with_rollout(requests, models, output, progress)
+    assert as_dict(responses, "request_id", "model_version") == {1: "v1500", 2: "v1502"}
+    with pytest.raises(ModelError, match="at once"):
+        ModelStore(spark, models).load_all()
+
+
 def test_the_scorer_switches_to_each_retrained_version(tmp_path, arrive, output, progress):
     def run(hour, labelled):
         loads = [silver_row("e", at(hours=hour), amount=amount, is_high_value=flag) for amount, flag in labelled]
@@ -218,15 +229,34 @@ def test_the_scorer_switches_to_each_retrained_version(tmp_path, arrive, output,
     }
 
 
-def test_a_block_stays_open_until_both_streams_have_passed_it(spark, arrive, output, progress):
+@pytest.fixture
+def match_charges(arrive, output, progress):
+    """Run the matching job on further requests and charges, with a model that blocks amounts above about 50."""
+
     def run(requests, charges):
         streams = arrive("score_requests", *requests), arrive("card_events", *charges)
         model = LogisticModel("v1", at(0), ("amount",), (1.0,), -50.0)
         findings = enforcement.find_blocked_but_charged(*streams, model, output, progress)
         return as_dict(findings, "request_id", "matches", "first_charged_at", "is_final")
 
-    assert run([request(1, at(0))], [transaction(1, at(10), received_at=at(-60))]) == {1: (1, at(10), False)}
+    return run
+
+
+def test_requests_far_ahead_of_the_charges_are_neither_hoarded_nor_rewritten(spark, match_charges, output, progress):
+    allowed = [request(number, at(200 + number), amount=1.0) for number in range(2, 30)]
+    match_charges([request(1, at(200)), *allowed], [transaction(1, at(0))])
+    assert column(progress.carried_rows("request_id bigint").before(spark, 1).dropna(), "request_id") == [1, 29]
+
+    assert match_charges([], [transaction(2, at(139), received_at=at(139))]) == {1: (0, None, False)}
+    assert match_charges([], [transaction(3, at(205), received_at=at(140))]) == {1: (1, at(205), False)}
+    assert column(spark.read.parquet(output), "batch") == [0, 2]
+
+
+def test_a_block_stays_open_until_both_streams_have_passed_it(spark, match_charges, progress):
+    findings = match_charges([request(1, at(0))], [transaction(1, at(10), received_at=at(-60))])
+    assert findings == {1: (1, at(10), False)}
     charges = [transaction(2, at(3), received_at=at(60)), transaction(3, at(1), received_at=at(61))]
-    findings = run([request(2, at(500), amount=1.0)], [*charges, transaction(4, at(500), received_at=at(500))])
+    charges.append(transaction(4, at(500), received_at=at(500)))
+    findings = match_charges([request(2, at(500), amount=1.0)], charges)
     assert findings == {1: (2, at(3), True)}
     assert progress.carried_rows("user_id string").before(spark, 2).count() == 2
