@@ -6,20 +6,21 @@ Reading from a broker needs Spark's ``spark-sql-kafka`` package.
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from fraudlake.functions.times import from_instant, time_literal
+from fraudlake.sources.replay import file_stream
 from fraudlake.sources.tables import constant_rows
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Every byte is one character in this encoding, so splitting into lines leaves invalid UTF-8 as it was.
-_BYTES_AS_TEXT = "ISO-8859-1"
-
 
 @dataclass(frozen=True)
 class Subscription:
@@ -66,24 +67,28 @@ def as_messages(records: DataFrame) -> DataFrame:
 def stream_message_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty line of the files landing in a folder, as a message.
 
-    A file stands for a partition, a line's number for its offset, and the file's modification time for
-    the arrival of all its lines. A batch takes one file per core, so files must fit a task's memory.
+    A file stands for a partition, and its modification time for the arrival of all its lines. Offsets rise
+    with the lines, and jump where a large file was split between tasks. Payloads keep their bytes.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism).load(folder)
-    lines = F.posexplode(F.split(F.decode("content", _BYTES_AS_TEXT), r"\r?\n")).alias("number", "line")
-    return (
-        files.select("path", "modificationTime", lines)
-        .where(F.col("line") != "")
-        .select(
-            F.xxhash64("path").alias("partition_id"),
-            F.col("number").cast("bigint").alias("msg_offset"),
-            F.lit(None).cast("string").alias("msg_key"),
-            F.encode("line", _BYTES_AS_TEXT).alias("payload"),
-            from_instant("modificationTime").alias("arrived_at"),
-        )
+    lines = file_stream(spark).text(folder)
+    messages = lines.select(
+        F.xxhash64("_metadata.file_path").alias("partition_id"),
+        F.col("_metadata.file_block_start").alias("msg_offset"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.col("value").cast("binary").alias("payload"),
+        from_instant("_metadata.file_modification_time").alias("arrived_at"),
     )
 
+    # No built-in function numbers the rows of a stream.
+    def number_lines(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbered = Counter()
+        for chunk in chunks:
+            for split, own in chunk.groupby(["partition_id", "msg_offset"], sort=False):
+                yield own.assign(msg_offset=own["msg_offset"] + numbered[split] + np.arange(len(own)))
+                numbered[split] += len(own)
+
+    return messages.mapInPandas(number_lines, messages.schema).where(F.length("payload") > 0)
+
 
 class OffsetRecorder(StreamingQueryListener):
     """Appends ``offset_snapshots`` rows after every batch: what is stored, and where the broker's log ends."""

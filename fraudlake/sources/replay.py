@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fraudlake.sources.tables import SCHEMAS
 from fraudlake.storage import escape_glob, find, make_folder, move_file, scratch_folder
@@ -18,10 +19,14 @@ _MAX_ROWS_PER_FILE = 1_000_000
 _BYTES_PER_CORE = 128 * 2**20
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files whose batches are bounded by the size of the cluster."""
+    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The files of an input table as they land at a location, in bounded batches. Nothing is sorted or copied."""
-    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    reader = file_stream(spark).schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     # A stream takes a single file, or a folder that is yet to appear, only if it is named by a pattern.
     folder, slash, last = escape_glob(location.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{last}}}")

@@ -143,6 +143,18 @@ def test_lines_of_files_become_messages_byte_for_byte(spark, tmp_path, progress)
     assert messages == {0: '{"a": "é"}'.encode(), 2: b"\xff\x85"}
 
 
+def test_a_large_file_of_lines_is_shared_by_the_tasks_and_keeps_its_order(spark, tmp_path, progress):
+    lines = [b"%d" % number for number in range(30_000)]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.jsonl").write_bytes(b"\n".join(lines))
+    stream = stream_message_lines(spark, str(tmp_path / "inbox")).withColumn("task", F.spark_partition_id())
+    messages = {}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64KB"}):
+        progress.run(stream, lambda batch, _: messages.update(as_dict(batch, "msg_offset", "payload", "task")))
+    payloads, tasks = zip(*[messages[offset] for offset in sorted(messages)])
+    assert (list(payloads), len(set(tasks))) == (lines, 3)
+
+
 def test_a_subscription_starts_at_the_beginning_in_bounded_batches():
     options = Subscription("broker.example:9092", "events", max_messages_per_batch=100).options()
     assert options["subscribe"] == "events"
