@@ -53,6 +53,23 @@ def hourly_run(
     runs.require_success(runs.run_hourly(writes, layers, quarantine, version))
 
 
+def incremental_run(
+    spark: SparkSession,
+    root: str,
+    bronze: str | None = None,
+    layout: Layout = "lines",
+    since: date | None = None,
+    version: str = DEFAULT_VERSION,
+) -> None:
+    """Carry only the new bronze objects through silver, quality gate, daily gold and training.
+
+    Bronze is read from <root>/bronze unless another location is given.
+    """
+    layers = runs.IncrementalLake.under(root)
+    writes = read_bronze(spark, bronze or layers.bronze, layout, since)
+    runs.require_success(runs.run_incremental(writes, layers, version))
+
+
 def topic_to_gold(spark: SparkSession, messages: str, root: str) -> None:
     """Ingest the messages that are new, then rebuild silver and gold from the enriched lane."""
     runs.run_from_topic(stream_table(spark, messages, "topic_messages"), runs.Lake.under(root))

@@ -22,6 +22,7 @@ from fraudlake.storage import materialize
 SILVER_LABEL = "is_high_value"
 REVIEW_LABEL = "is_fraud"
 COUNTRY_FEATURES = ("amount", "velocity_10min", "device_risk_score")
+POINT_SCHEMA = "amount double, device_risk_score double, country_risk_flag double, label double, weight bigint"
 
 
 def silver_points(silver: DataFrame, label: str = SILVER_LABEL, keys: Sequence[str] = ()) -> DataFrame:
@@ -31,6 +32,12 @@ def silver_points(silver: DataFrame, label: str = SILVER_LABEL, keys: Sequence[s
     return weighted_points(rows, TRAINING_FEATURES, label, keys)
 
 
+def extend_points(points: DataFrame, new_silver: DataFrame) -> DataFrame:
+    """Add further rows to :func:`silver_points`, so that a refit on all of silver need not read it again."""
+    both = points.unionByName(silver_points(new_silver))
+    return both.groupBy(*TRAINING_FEATURES, "label").agg(F.sum("weight").alias("weight"))
+
+
 def train_fraud_model(
     silver: DataFrame, store: ModelStore, version: str = DEFAULT_VERSION, label: str = SILVER_LABEL
 ) -> Fit:

@@ -10,12 +10,12 @@ from fraudlake.functions.features import TRAINING_PROFILE
 from fraudlake.functions.json_values import json_string, lenient_number
 from fraudlake.functions.record_rules import EVENT_MEMBERS
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, parse_event_time
-from fraudlake.functions.values import has_text, or_zero
-from fraudlake.operators.dedup import first_per_key
+from fraudlake.functions.values import has_text, or_zero, rows_of
+from fraudlake.operators.dedup import first_per_key, last_per_key
 from fraudlake.operators.json_records import with_members
 from fraudlake.plans import quality
 from fraudlake.plans.bronze import record_is_high_value, record_risk_score
-from fraudlake.sources.bronze import enriched_objects
+from fraudlake.sources.bronze import ENRICHED, WRITE_ORDER, enriched_objects, in_lanes
 from fraudlake.sources.tables import clustered, no_rows, replace_table
 from fraudlake.sources.versions import VERSION, current_folder, publish_version
 from fraudlake.storage import cached, holds, materialize
@@ -99,18 +99,46 @@ def rebuild_silver(
 def publish_silver(
     events: DataFrame, silver_location: str, quarantine_location: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Replace silver with the events and their features.
+    """Replace silver with the events and their features, by way of :func:`write_screened`."""
+    return write_screened(with_features(events.select(*EVENT_COLUMNS)), silver_location, quarantine_location, fmt)
+
+
+def write_screened(rows: DataFrame, location: str, quarantine_location: str | None, fmt: str = "parquet") -> DataFrame:
+    """Replace a folder of silver rows and return it as written.
 
     Given a quarantine location, rows that would fail the quality gate go there instead, with the rules
     they break.
     """
-    rows = with_features(events.select(*EVENT_COLUMNS))
     if quarantine_location is None:
-        return replace_table(rows, silver_location, fmt=fmt)
+        return replace_table(rows, location, fmt=fmt)
     with cached(rows):
         bad = rows.where(quality.is_bad()).withColumn("broken_rules", quality.broken_rules())
         replace_table(bad, quarantine_location)
-        return replace_table(rows.where(~quality.is_bad()), silver_location, fmt=fmt)
+        return replace_table(rows.where(~quality.is_bad()), location, fmt=fmt)
+
+
+def rebuild_funnel(writes: DataFrame) -> DataFrame:
+    """Account for every write to the enriched lane: what each step of a rebuild removes, and what it leaves."""
+    latest = last_per_key(writes.where(in_lanes(ENRICHED)), ["object_key"], WRITE_ORDER, count_as="writes")
+    objects = type_objects(latest.withColumn("visible", F.col("body").isNotNull()))
+    events = objects.groupBy("event_id").agg(
+        F.sum("writes").alias("writes"),
+        F.count_if("visible").alias("visible"),
+        F.count_if("readable").alias("readable"),
+        F.min_by(~quality.is_bad(), F.when(F.col("readable"), F.col("object_key"))).alias("passes"),
+    )
+    left = {
+        "written": or_zero(F.sum("writes")),
+        "visible": or_zero(F.sum("visible")),
+        "readable": or_zero(F.sum("readable")),
+        "deduplicated": F.count("passes"),
+        "passing": F.count_if("passes"),
+    }
+    steps = [
+        {"step_no": number, "step_name": name, "rows_removed": before - left[name], "rows_left": left[name]}
+        for number, (name, before) in enumerate(zip(left, [left["written"], *left.values()]), start=1)
+    ]
+    return events.select(rows_of(*steps))
 
 
 def first_loads(silver: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Loads are numbered. Load *n* notes ``<checkpoint>/started=n``, writes its rows to
 ``<silver>/year=/month=/day=/load=n``, and only then its keys to ``<checkpoint>/load=n``. After a stop in
 between, the next run writes the same silver folder again, even on a later day, instead of adding to it.
-No other load is ever replaced, also not when the checkpoint has been lost.
+No other load is ever replaced, also not when the checkpoint has been lost. ``<checkpoint>/published=n``
+notes that the layers above silver hold all loads up to *n*.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from fraudlake.storage import cached, find, make_folder
 
 log = logging.getLogger(__name__)
 
-_LOAD, _STARTED = "load", "started"
+_LOAD, _STARTED, _PUBLISHED = "load", "started", "published"
 _APPENDED_COLUMNS = (*silver.EVENT_COLUMNS, *silver.FEATURE_COLUMNS, "object_key")
 
 
@@ -50,11 +51,13 @@ def load_new_objects(
     unreadable_location: str,
     loaded_at: datetime | None = None,
     skip_known_events: bool = False,
+    quarantine_location: str | None = None,
 ) -> DataFrame:
     """Append the enriched objects that the checkpoint does not list, and return the appended rows.
 
     Events are deduplicated within the load. One that an earlier load brought under another key comes
     again, unless ``skip_known_events`` is set; ``silver.first_loads`` removes such repeats afterwards.
+    Given a quarantine location, rows that would fail the quality gate go there instead.
     """
     spark, loaded_at = writes.sparkSession, loaded_at or utc_now()
     listed = loaded_keys(spark, checkpoint_location).distinct()
@@ -73,12 +76,31 @@ def load_new_objects(
         load = f"{_LOAD}={number}"
         unfinished = find(spark, silver_location, f"*/*/*/{load}")
         folder = unfinished[0] if unfinished else f"{silver_location}/{date_folder_path(loaded_at)}/{load}"
-        appended = replace_table(events.withColumn("loaded_at", time_literal(loaded_at)), folder)
+        quarantine = quarantine_location and f"{quarantine_location}/{load}"
+        appended = silver.write_screened(events.withColumn("loaded_at", time_literal(loaded_at)), folder, quarantine)
         replace_table(silver.unreadable_objects(typed), f"{unreadable_location}/{load}")
         mark_loaded(typed, checkpoint_location, number)
     return appended.drop("loaded_at")
 
 
+def load_progress(spark: SparkSession, checkpoint_location: str) -> tuple[int, int]:
+    """The numbers of the last load that was published and of the last that was finished; 0 for none."""
+    published = numbered_folders(spark, checkpoint_location, f"{_PUBLISHED}=*")
+    return max(published, default=0), max(finished_folders(spark, checkpoint_location, _LOAD), default=0)
+
+
+def mark_published(spark: SparkSession, checkpoint_location: str, number: int) -> None:
+    """Note that everything built on silver holds the loads up to this one."""
+    make_folder(spark, f"{checkpoint_location}/{_PUBLISHED}={number}")
+
+
+def unpublished_rows(spark: SparkSession, silver_location: str, checkpoint_location: str) -> DataFrame:
+    """The rows of the finished loads that are yet to be published. No other load's files are read."""
+    published, finished = load_progress(spark, checkpoint_location)
+    stored = read_stored(spark, silver_location, f"{SCHEMAS['silver_events']}, {_LOAD} bigint")
+    return stored.where(F.col(_LOAD).between(published + 1, finished)).drop(_LOAD)
+
+
 def _claim_number(spark: SparkSession, checkpoint_location: str, silver_location: str) -> int:
     """The number of the load that was left unfinished, or else one that has never been used."""
     started = max(numbered_folders(spark, checkpoint_location, f"{_STARTED}=*"), default=0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudlake import runs
 from fraudlake.functions.times import time_literal
-from fraudlake.plans import gold
+from fraudlake.plans import gold, silver_loads
 from fraudlake.sources.tables import constant_rows, load_table, replace_table, table_path
 from fraudlake.storage import scratch_folder
 
@@ -66,11 +66,23 @@ def hourly_run_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run with bad rows quarantined, so that it goes through; returns the gold it built."""
     lake = runs.Lake.under(scratch_folder(spark, "lake"))
-    *to_gold, training = runs.run_hourly(load_table(spark, data_dir, "bronze_objects"), lake, quarantine=True)
-    # Gold stands even if silver has too little to train on. Training then still reports its row count.
-    runs.require_success([*to_gold, training] if training.row_count is None else to_gold)
+    _require_gold(runs.run_hourly(load_table(spark, data_dir, "bronze_objects"), lake, quarantine=True))
     return gold.read_gold(spark, lake.gold)
 
 
+def hourly_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run on only the objects that ``processed_files`` does not list; returns their daily gold."""
+    lake = runs.IncrementalLake.under(scratch_folder(spark, "lake"))
+    silver_loads.mark_loaded(load_table(spark, data_dir, "processed_files"), lake.load_checkpoint, number=0)
+    _require_gold(runs.run_incremental(load_table(spark, data_dir, "bronze_objects"), lake))
+    return gold.read_daily_metrics(spark, lake.daily_gold).drop("first_loaded_at", "last_loaded_at")
+
+
+def _require_gold(results: list[runs.StepResult]) -> None:
+    """Gold stands even if silver has too little to train on. Training then still reports its row count."""
+    *to_gold, training = results
+    runs.require_success(results if training.row_count is None else to_gold)
+
+
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "silver_events")

@@ -1,7 +1,7 @@
 """The results of the gold queries, in DuckDB SQL."""
 
 from fraudlake.queries.shared_sql import BREAKS_QUALITY_RULE, GOLD_METRICS, TIMED_SILVER
-from fraudlake.queries.silver_sql import REBUILT_SILVER
+from fraudlake.queries.silver_sql import APPENDED_EVENTS, REBUILT_SILVER
 
 COUNTRY_METRICS = """
 SELECT country, sum(amount) AS total_amount, count(event_id) AS transaction_count,
@@ -55,3 +55,7 @@ UNION ALL SELECT 4, 'training', CASE WHEN bad > 0 THEN 'blocked' WHEN labels < 2
 
 GOLD_AFTER_QUARANTINE = f"""
 SELECT country, {GOLD_METRICS} FROM ({REBUILT_SILVER}) WHERE NOT {BREAKS_QUALITY_RULE} GROUP BY country"""
+
+DAILY_METRICS_OF_NEW_OBJECTS = f"""
+WITH silver_events AS (SELECT * FROM ({APPENDED_EVENTS}) WHERE NOT {BREAKS_QUALITY_RULE})
+SELECT event_ts::DATE AS event_date, country, {GOLD_METRICS} FROM {TIMED_SILVER} GROUP BY ALL"""

@@ -19,6 +19,11 @@ def silver_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.rebuild_silver(writes, f"{out}/events", f"{out}/unreadable").select(*silver.EVENT_COLUMNS)
 
 
+def silver_rebuild_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why silver has fewer rows than bronze has writes: what each step of a rebuild removes."""
+    return silver.rebuild_funnel(load_table(spark, data_dir, "bronze_objects"))
+
+
 def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the bronze objects that ``processed_files`` does not list; return the appended rows."""
     out = scratch_folder(spark, "silver")

@@ -3,6 +3,7 @@
 from fraudlake.queries.shared_sql import (
     BREAKS_QUALITY_RULE,
     ENRICHED_DOCUMENTS,
+    IS_ENRICHED_KEY,
     TIMED_SILVER,
     TRAINING_RISKS,
     TYPED_EVENT,
@@ -13,6 +14,16 @@ _SMALLEST_KEY = "row_number() OVER (PARTITION BY event_id ORDER BY object_key) =
 
 REBUILT_SILVER = f"SELECT * EXCLUDE (object_key) FROM {_TYPED_OBJECTS} QUALIFY {_SMALLEST_KEY}"
 
+REBUILD_FUNNEL = f"""
+WITH steps(step_no, step_name, rows_left) AS (
+    SELECT 1, 'written', count(*) FROM bronze_objects WHERE {IS_ENRICHED_KEY}
+    UNION ALL SELECT 2, 'visible', count(*) FROM {ENRICHED_DOCUMENTS}
+    UNION ALL SELECT 3, 'readable', count(*) FROM {_TYPED_OBJECTS}
+    UNION ALL SELECT 4, 'deduplicated', count(*) FROM ({REBUILT_SILVER})
+    UNION ALL SELECT 5, 'passing', count(*) FROM ({REBUILT_SILVER}) WHERE NOT {BREAKS_QUALITY_RULE})
+SELECT step_no, step_name, lag(rows_left, 1, rows_left) OVER (ORDER BY step_no) - rows_left AS rows_removed, rows_left
+FROM steps"""
+
 APPENDED_EVENTS = f"""
 SELECT * EXCLUDE (object_key), {TRAINING_RISKS}, object_key FROM {_TYPED_OBJECTS}
 WHERE object_key NOT IN (SELECT object_key FROM processed_files) QUALIFY {_SMALLEST_KEY}"""

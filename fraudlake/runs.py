@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.errors import RunFailedError, TrainingDataError
+from fraudlake.functions.features import TRAINING_FEATURES
 from fraudlake.functions.scoring import FraudRule, is_high_value
+from fraudlake.ml.logistic import fit_points
 from fraudlake.ml.models import DEFAULT_VERSION, ModelStore
-from fraudlake.ml.training import train_fraud_model
+from fraudlake.ml.training import POINT_SCHEMA, extend_points, train_fraud_model
 from fraudlake.operators.dedup import last_per_key
-from fraudlake.plans import gold, quality, silver
+from fraudlake.plans import gold, quality, silver, silver_loads
 from fraudlake.sources.bronze import ENRICHED
+from fraudlake.sources.tables import read_stored, replace_table
 from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest, read_lanes
 from fraudlake.streaming.runtime import Progress
 
@@ -23,10 +27,21 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FAILED, SKIPPED, BLOCKED = "success", "failed", "skipped", "blocked"
 
+# A step's status and its row count.
+_Outcome = tuple[str, int | None]
+
 
 @dataclass(frozen=True)
-class Lake:
-    """Where each layer of the lake lies."""
+class _Layers:
+    @classmethod
+    def under(cls, root: str) -> Self:
+        """Every layer in a folder of its name under one root."""
+        return cls(**{layer.name: f"{root}/{layer.name}" for layer in fields(cls)})
+
+
+@dataclass(frozen=True)
+class Lake(_Layers):
+    """Where each layer lies of a lake whose silver and gold are rebuilt."""
 
     bronze: str
     ingest_checkpoint: str
@@ -36,10 +51,19 @@ class Lake:
     gold: str
     models: str
 
-    @classmethod
-    def under(cls, root: str) -> Lake:
-        """Every layer in a folder of its name under one root."""
-        return cls(**{layer.name: f"{root}/{layer.name}" for layer in fields(cls)})
+
+@dataclass(frozen=True)
+class IncrementalLake(_Layers):
+    """Where each layer lies of a lake that grows load by load. It may share its root with a :class:`Lake`."""
+
+    bronze: str
+    load_checkpoint: str
+    silver_loads: str
+    unreadable_loads: str
+    quarantined_loads: str
+    daily_gold: str
+    training_points: str
+    models: str
 
 
 @dataclass(frozen=True)
@@ -63,30 +87,67 @@ def run_hourly(
     """
     spark = writes.sparkSession
 
-    def build_silver() -> tuple[str, int]:
+    def build_silver() -> _Outcome:
         written = silver.rebuild_silver(writes, lake.silver, lake.unreadable, lake.quarantine if quarantine else None)
         return SUCCESS, written.count()
 
-    def hold_to_gate() -> tuple[str, int]:
-        check = quality.check_quality(spark.read.parquet(lake.silver))
-        if check.bad_rows:
-            log.error("Silver fails the quality gate: %s", check.violations)
-        return FAILED if check.bad_rows else SUCCESS, check.bad_rows
+    def hold_to_gate() -> _Outcome:
+        return _gate(spark.read.parquet(lake.silver))
 
-    def build_gold() -> tuple[str, int | None]:
+    def build_gold() -> _Outcome:
         written = gold.rebuild_gold(spark, lake.silver, lake.gold)
         return (SKIPPED, None) if written is None else (SUCCESS, written.count())
 
-    def train() -> tuple[str, int]:
+    def train() -> _Outcome:
         return SUCCESS, train_fraud_model(spark.read.parquet(lake.silver), ModelStore(spark, lake.models), version).rows
 
-    steps = {"silver": build_silver, "gate": hold_to_gate, "gold": build_gold, "training": train}
-    results, status = [], SUCCESS
-    for number, (name, step) in enumerate(steps.items(), start=1):
-        status, row_count = (BLOCKED, None) if status in (FAILED, BLOCKED) else _attempt(name, step)
-        results.append(StepResult(number, name, status, row_count))
-        log.info("Step %s: %s", name, status)
-    return results
+    return _in_turn({"silver": build_silver, "gate": hold_to_gate, "gold": build_gold, "training": train})
+
+
+def run_incremental(writes: DataFrame, lake: IncrementalLake, version: str = DEFAULT_VERSION) -> list[StepResult]:
+    """The scheduled run for a lake too large to rebuild: of earlier silver, only the event ids are read.
+
+    New events are appended, and bad ones quarantined. The loads not yet published then pass the gate, are
+    merged into gold by event date, and extend the stored training points, which gives the same model as
+    training on all of silver. They count as published only after that, so the next run makes up for a
+    failed one. The row counts are those of :func:`run_hourly`, but the first is of the appended rows.
+    """
+    spark, checkpoint = writes.sparkSession, lake.load_checkpoint
+
+    def new_rows() -> DataFrame:
+        return silver_loads.unpublished_rows(spark, lake.silver_loads, checkpoint)
+
+    def append_silver() -> _Outcome:
+        appended = silver_loads.load_new_objects(
+            writes,
+            lake.silver_loads,
+            checkpoint,
+            lake.unreadable_loads,
+            skip_known_events=True,
+            quarantine_location=lake.quarantined_loads,
+        )
+        return SUCCESS, appended.count()
+
+    def merge_gold() -> _Outcome:
+        rows = new_rows()
+        if rows.isEmpty():
+            return SKIPPED, None
+        gold.merge_loads(rows, lake.daily_gold)
+        return SUCCESS, gold.read_daily_metrics(spark, lake.daily_gold).count()
+
+    def retrain() -> _Outcome:
+        published, finished = silver_loads.load_progress(spark, checkpoint)
+        if published == finished:
+            return SKIPPED, None
+        known = read_stored(spark, f"{lake.training_points}/up_to={published}", POINT_SCHEMA)
+        points = replace_table(extend_points(known, new_rows()), f"{lake.training_points}/up_to={finished}")
+        fit = fit_points(points, TRAINING_FEATURES)
+        ModelStore(spark, lake.models).save(fit.as_model(version))
+        silver_loads.mark_published(spark, checkpoint, finished)
+        return SUCCESS, fit.rows
+
+    steps = {"silver": append_silver, "gate": lambda: _gate(new_rows()), "gold": merge_gold, "training": retrain}
+    return _in_turn(steps)
 
 
 def require_success(results: list[StepResult]) -> None:
@@ -112,7 +173,23 @@ def run_from_topic(messages: DataFrame, lake: Lake, rule: FraudRule = FraudRule(
     gold.rebuild_gold(spark, lake.silver, lake.gold)
 
 
-def _attempt(name: str, step: Callable[[], tuple[str, int | None]]) -> tuple[str, int | None]:
+def _gate(rows: DataFrame) -> _Outcome:
+    check = quality.check_quality(rows)
+    if check.bad_rows:
+        log.error("Silver fails the quality gate: %s", check.violations)
+    return FAILED if check.bad_rows else SUCCESS, check.bad_rows
+
+
+def _in_turn(steps: Mapping[str, Callable[[], _Outcome]]) -> list[StepResult]:
+    results, status = [], SUCCESS
+    for number, (name, step) in enumerate(steps.items(), start=1):
+        status, row_count = (BLOCKED, None) if status in (FAILED, BLOCKED) else _attempt(name, step)
+        results.append(StepResult(number, name, status, row_count))
+        log.info("Step %s: %s", name, status)
+    return results
+
+
+def _attempt(name: str, step: Callable[[], _Outcome]) -> _Outcome:
     try:
         return step()
     except Exception as error:

@@ -21,7 +21,7 @@ from fraudlake.functions.scoring import response
 from fraudlake.functions.times import time_literal
 from fraudlake.ml.logistic import fit_points
 from fraudlake.ml.models import LogisticModel, ModelStore, sigmoid
-from fraudlake.ml.training import SILVER_LABEL, silver_points
+from fraudlake.ml.training import POINT_SCHEMA, SILVER_LABEL, extend_points
 from fraudlake.plans.serving import SCORED, distinct_requests, with_outcome
 from fraudlake.sources.tables import read_partitions, read_stored
 from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
@@ -31,7 +31,6 @@ log = logging.getLogger(__name__)
 LOAD_COLUMNS = ("amount", "device_type", "country", SILVER_LABEL, "loaded_at")
 
 _RESPONSE_SCHEMA = "request_id bigint, model_version string, risk_score double, risk_label string, decision string"
-_POINT_SCHEMA = "amount double, device_risk_score double, country_risk_flag double, label double, weight bigint"
 
 
 def score_with_rollout(requests: DataFrame, models_location: str, location: str, progress: Progress) -> DataFrame:
@@ -57,13 +56,13 @@ def retrain_and_score(
     scored by a model that knows its future. While silver has only one label the last version stays live.
     Requests get the features that the models are trained on. Carried are the distinct training points.
     """
-    history = progress.carried_rows(_POINT_SCHEMA)
+    history = progress.carried_rows(POINT_SCHEMA)
     is_load = F.col("loaded_at").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store = ModelStore(batch.sparkSession, models_location)
-        known = history.with_batch(silver_points(batch.where(is_load)), batch_id)
-        points = history.keep(known.groupBy(*TRAINING_FEATURES, "label").agg(F.sum("weight").alias("weight")), batch_id)
+        known = history.before(batch.sparkSession, batch_id)
+        points = history.keep(extend_points(known, batch.where(is_load)), batch_id)
         last_load = batch.agg(F.max("loaded_at")).first()[0]
         if last_load is not None:
             try:

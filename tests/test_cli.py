@@ -103,6 +103,7 @@ def test_a_forest_from_csv_answers_requests(spark, tmp_path, run):
     "line",
     [
         "silver-rebuild --bronze $/bronze_objects.parquet --layout log --silver ~/out --rejects ~/bad --quarantine",
+        "incremental-run --bronze $/bronze_objects.parquet --layout log --root ~/out --since 2026-03-08",
         "bronze-compact --bronze $/bronze_objects.parquet --layout log --output ~/out",
         "bronze-upgrade --bronze $/bronze_objects.parquet --layout log --output ~/out",
         "split --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --seed 1",

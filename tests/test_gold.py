@@ -97,3 +97,38 @@ def test_a_run_quarantines_bad_rows_or_else_stops_at_the_gate(spark, tmp_path):
 def test_a_skipped_gold_does_not_block_training(spark, tmp_path):
     results = runs.run_hourly(table(spark, "bronze_objects", []), runs.Lake.under(str(tmp_path)))
     assert outcomes(results) == [("success", 0), ("success", 0), ("skipped", None), ("failed", 0)]
+
+
+def test_incremental_runs_add_up_to_a_rebuild_also_after_a_failed_one(spark, tmp_path):
+    lake, writes = runs.IncrementalLake.under(str(tmp_path)), []
+
+    def run(*new_writes):
+        writes.extend(new_writes)
+        return outcomes(runs.run_incremental(table(spark, "bronze_objects", writes), lake))
+
+    one_label = run(bronze_write(1, "a"), bronze_write(2, "free", amount=0))
+    assert one_label == [("success", 1), ("success", 0), ("success", 1), ("failed", 1)]
+    assert run(bronze_write(3, "a", day=6, amount=5), bronze_write(4, "b", amount=900))[-1] == ("success", 2)
+    assert run(bronze_write(5, "c"), bronze_write(6, "d", amount=250, is_high_value=True))[-1] == ("success", 4)
+    files = data_files(tmp_path)
+    assert run() == [("success", 0), ("success", 0), ("skipped", None), ("skipped", None)]
+    assert data_files(tmp_path) == files
+    assert as_dict(spark.read.parquet(lake.quarantined_loads), "event_id", "load") == {"free": 1}
+
+    rebuilt = runs.Lake.under(str(tmp_path))
+    runs.run_hourly(table(spark, "bronze_objects", writes), rebuilt, quarantine=True, version="rebuilt")
+    golds = gold.read_daily_metrics(spark, lake.daily_gold), gold.read_gold(spark, rebuilt.gold)
+    assert [as_dict(rows, "country", *gold.metrics()) for rows in golds] == [{"USA": (1350, 4, 0.1, 2)}] * 2
+    stepwise, at_once = ModelStore(spark, lake.models).load_all()
+    assert stepwise.weights == pytest.approx(at_once.weights, abs=1e-5)
+
+
+def test_silver_that_breaks_while_being_read_leaves_the_last_gold(spark, tmp_path):
+    silver = land(tmp_path / "silver", "silver_events", [silver_row("a")])
+    gold.rebuild_gold(spark, silver, f"{tmp_path}/gold")
+    files = data_files(tmp_path / "gold")
+    # A corrupted file, made up for this test.
+    (tmp_path / "silver" / "part-999.parquet").write_text("cut off")
+    with pytest.raises(Exception, match="part-999"):
+        gold.rebuild_gold(spark, silver, f"{tmp_path}/gold")
+    assert data_files(tmp_path / "gold") == files
