@@ -8,6 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.ml.models import DEFAULT_VERSION, ModelStore
 from fraudlake.plans.monitoring import LagAlert
@@ -32,6 +33,7 @@ def ingest(
     window_minutes: int = FraudRule.window_minutes,
     velocity_threshold: int = FraudRule.velocity_threshold,
     alert_threshold: float = FraudRule.alert_threshold,
+    max_country_length: int = EventRules.max_country_length,
     metrics: str | None = None,
     interval: str | None = None,
 ) -> None:
@@ -39,7 +41,8 @@ def ingest(
     is_table = message_format == "parquet"
     stream = stream_table(spark, messages, "topic_messages") if is_table else stream_message_lines(spark, messages)
     rule = FraudRule(window_minutes, velocity_threshold, alert_threshold)
-    _ingest(stream, bronze, Progress(checkpoint, interval), rule, metrics)
+    rules = EventRules(max_country_length=max_country_length)
+    _ingest(stream, bronze, Progress(checkpoint, interval), rule, rules, metrics)
 
 
 def ingest_broker(
@@ -52,6 +55,7 @@ def ingest_broker(
     window_minutes: int = FraudRule.window_minutes,
     velocity_threshold: int = FraudRule.velocity_threshold,
     alert_threshold: float = FraudRule.alert_threshold,
+    max_country_length: int = EventRules.max_country_length,
     metrics: str | None = None,
     offsets: str | None = None,
     interval: str | None = None,
@@ -61,7 +65,8 @@ def ingest_broker(
     if offsets:
         spark.streams.addListener(OffsetRecorder(spark, subscription, offsets))
     rule = FraudRule(window_minutes, velocity_threshold, alert_threshold)
-    _ingest(subscribe(spark, subscription), bronze, Progress(checkpoint, interval), rule, metrics)
+    rules = EventRules(max_country_length=max_country_length)
+    _ingest(subscribe(spark, subscription), bronze, Progress(checkpoint, interval), rule, rules, metrics)
 
 
 def stream_silver(
@@ -179,7 +184,9 @@ def stream_blocked_charges(
     enforcement.find_blocked_but_charged(asked, charged, model, output, Progress(checkpoint, interval))
 
 
-def _ingest(messages: DataFrame, bronze: str, progress: Progress, rule: FraudRule, metrics: str | None) -> None:
-    counts = Ingest(bronze, progress, rule, metrics=IngestMetrics(metrics) if metrics else None).run(messages)
+def _ingest(
+    messages: DataFrame, bronze: str, progress: Progress, rule: FraudRule, rules: EventRules, metrics: str | None
+) -> None:
+    counts = Ingest(bronze, progress, rule, rules, IngestMetrics(metrics) if metrics else None).run(messages)
     figures = [counts[name] for name in ("processed", "failed", "dead_lettered")]
     log.info("Messages processed: %d, failed: %d, dead-lettered: %d", *figures)

@@ -15,8 +15,10 @@ from fraudlake.functions.times import period_number
 from fraudlake.functions.values import is_true, or_zero, rows_of
 from fraudlake.operators.dedup import first_per_key
 from fraudlake.operators.joins import lookup_join
+from fraudlake.operators.ordered import OrderedGroups, max_before
 from fraudlake.operators.velocity import with_spans, with_trailing_sums
 from fraudlake.plans.transactions import ARRIVAL_ORDER, score_transactions
+from fraudlake.storage import materialize
 
 
 def velocity_alerts(transactions: DataFrame, rule: FraudRule = FraudRule()) -> DataFrame:
@@ -37,22 +39,19 @@ def incidents(alerts: DataFrame, quiet_time: timedelta = timedelta(minutes=10))
         F.sum("amount").alias("total_amount"),
         F.max("velocity").alias("peak_velocity"),
     )
-    in_order = Window.partitionBy("user_id").orderBy("started_at", "country")
-    last_alert = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    follows_pause = F.col("started_at") >= last_alert + F.lit(quiet_time)
+    continues = F.col("started_at") < F.col("last_alert") + F.lit(quiet_time)
     return (
-        periods.withColumn("follows_pause", follows_pause)
-        .withColumn("incident", F.count_if("follows_pause").over(in_order))
-        .groupBy("user_id", "incident")
+        OrderedGroups.of(materialize(periods), ["user_id"], ["started_at", "country"])
+        .scan(last_alert=max_before("ended_at"))
+        .with_run_start("started_at", starts=~is_true(continues))
+        .rows.groupBy("user_id", F.col("run_start").alias("started_at"))
         .agg(
-            F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("alerts").alias("alerts"),
             F.sum("total_amount").alias("total_amount"),
             F.max("peak_velocity").alias("peak_velocity"),
             F.count_distinct("country").alias("countries"),
         )
-        .drop("incident")
     )
 
 

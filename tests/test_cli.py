@@ -8,6 +8,7 @@ import pytest
 from fraudlake.cli import main
 from fraudlake.commands.reports import QUERIES
 from fraudlake.plans import gold
+from fraudlake.sources.replay import stream_table
 from fraudlake.streaming.ingest import read_lanes
 from tests.support import as_dict, at, bronze_write, column, data_files, event, land, message, request, transaction
 
@@ -38,6 +39,18 @@ def test_from_json_lines_to_scored_requests(spark, tmp_path, run, caplog):
     assert column(spark.read.parquet(f"{tmp_path}/responses"), "decision", "request_id") == ["ALLOW", "BLOCK"]
 
 
+def test_the_broker_command_ingests_what_it_subscribes_to(spark, tmp_path, run, monkeypatch):
+    # The broker address is made up; a folder stands in for each of its topics.
+    def subscribe(_spark, subscription):
+        return stream_table(spark, f"{tmp_path}/{subscription.topic}", "topic_messages")
+
+    monkeypatch.setattr("fraudlake.commands.streams.subscribe", subscribe)
+    land(tmp_path / "payments", "topic_messages", [message(0, country="India"), message(1, country="Germany")])
+    topic = "--bootstrap-servers broker.example:9092 --topic payments"
+    assert run(f"ingest-broker {topic} --bronze ~/bronze --checkpoint ~/progress --max-country-length 5") == 0
+    assert column(read_lanes(spark, f"{tmp_path}/bronze"), "lane", "msg_offset") == ["enriched", "dlq"]
+
+
 def test_repaired_dead_letters_reach_gold_once(spark, tmp_path, run):
     sent = [message(0), message(1, at(1), country=" India", amount="7.5"), message(2, at(2), user_id=..., note="x")]
     land(tmp_path / "topic", "topic_messages", sent)
