@@ -20,7 +20,7 @@ from fraudlake.functions.record_rules import EVENT_MEMBERS
 from fraudlake.functions.times import date_folder_path, time_literal, utc_now
 from fraudlake.operators.joins import without_keys_of
 from fraudlake.plans import silver
-from fraudlake.sources.bronze import enriched_objects
+from fraudlake.sources.bronze import ENRICHED, enriched_objects, in_lanes
 from fraudlake.sources.tables import SCHEMAS, no_rows, read_stored, replace_table
 from fraudlake.sources.versions import finished_folders, numbered_folders
 from fraudlake.storage import cached, find, make_folder
@@ -60,7 +60,9 @@ def load_new_objects(
     Given a quarantine location, rows that would fail the quality gate go there instead.
     """
     spark, loaded_at = writes.sparkSession, loaded_at or utc_now()
-    listed = loaded_keys(spark, checkpoint_location).distinct()
+    # Keys sort by date, so when only recent days are offered, most of the checkpoint is skipped in the scan.
+    [first_key] = writes.where(in_lanes(ENRICHED)).agg(F.min("object_key")).first()
+    listed = loaded_keys(spark, checkpoint_location).where(F.col("object_key") >= first_key).distinct()
     unlisted = enriched_objects(writes).select("object_key", "body").join(listed, "object_key", "left_anti")
     with cached(silver.type_objects(unlisted)) as typed:
         events = silver.with_features(silver.one_per_event(typed)).select(*_APPENDED_COLUMNS)
