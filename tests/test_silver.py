@@ -138,3 +138,14 @@ def test_an_upgrade_keeps_other_members_and_changes_nothing_the_second_time(spar
     again = table(spark, "bronze_objects", [{**write, "body": json.dumps(record)}])
     second = bronze.upgrade_enriched(again, f"{tmp_path}/second")
     assert second.first().asDict() == {**first.first().asDict(), "upgraded": False}
+
+
+def test_a_load_of_recent_days_still_knows_their_first_key(spark, tmp_path):
+    def load(*writes):
+        locations = [f"{tmp_path}/{name}" for name in ("silver", "checkpoint", "unreadable")]
+        return column(silver_loads.load_new_objects(table(spark, "bronze_objects", writes), *locations), "event_id")
+
+    old, recent, new = bronze_write(1, "a", day=4), bronze_write(2, "b"), bronze_write(3, "c")
+    assert load(old, recent) == ["a", "b"]
+    assert load(recent, new) == ["c"]
+    assert load(old, recent, new) == []
