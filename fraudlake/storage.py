@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which means the same to readers other than Spark's."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def escape_glob(location: str) -> str:
     """A pattern that matches nothing but this very path."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
@@ -68,12 +75,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that a block made once it ends, so that a stream does not pile them up."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders that a block made once it ends, so that they do not pile up.
+
+    The block is given a :func:`materialize` of the enclosing scope, for a result that has to outlast it.
+    """
     made: list[str] = []
+    keep = partial(copy_context().run, materialize)
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for location in made:
@@ -107,10 +118,14 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise StorageError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlake-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='fraudlake-')}"
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str):
