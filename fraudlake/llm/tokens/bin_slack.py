@@ -5,19 +5,31 @@ It works on how many items there are of each length, so its cost follows the cap
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+# The content of a bin as counts by length, and how many bins are filled like it.
+BinKind = tuple[dict[int, int], int]
 
-def fullest_bins(available: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Pack all items. Yields the content of a bin as counts by length, and how many bins are filled like it.
 
-    Each bin takes the longest item left, and then the combination that leaves it the least slack. That
-    combination stays the best for as long as its items last, so all those bins are removed at once.
+def plan_bins(available: Mapping[int, int], capacity: int) -> list[BinKind]:
+    """Pack all items. Many combinations are equally full, so two ways of choosing among them are tried."""
+    plans = (list(fullest_bins(available, capacity, merit)) for merit in (_length, _stock))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def fullest_bins(
+    available: Mapping[int, int], capacity: int, merit: Callable[[tuple[int, int]], int]
+) -> Iterator[BinKind]:
+    """Fill bin after bin with the longest item left, and then the combination that leaves the least slack.
+
+    That combination stays a fullest one for as long as its items last, so all those bins are removed at once.
+    Among equally full ones, ``merit`` of a length and its count decides.
     """
-    left = dict(sorted(available.items(), reverse=True))
-    while left := {length: count for length, count in left.items() if count}:
-        longest = next(iter(left))
-        others = fullest_combination({**left, longest: left[longest] - 1}, capacity - longest)
+    left = dict(available)
+    while left := {length: count for length, count in sorted(left.items()) if count}:
+        longest = max(left)
+        offered = dict(sorted({**left, longest: left[longest] - 1}.items(), key=merit, reverse=True))
+        others = fullest_combination(offered, capacity - longest)
         content = {longest: others.pop(longest, 0) + 1, **others}
         bins = min(left[length] // count for length, count in content.items())
         for length, count in content.items():
@@ -28,7 +40,7 @@ def fullest_bins(available: Mapping[int, int], capacity: int) -> Iterator[tuple[
 def fullest_combination(available: Mapping[int, int], room: int) -> dict[int, int]:
     """Counts by length whose sum comes closest to ``room`` from below, by subset-sum on a bitset.
 
-    Lengths that come earlier in ``available`` are preferred, which spares the short ones for later bins.
+    Lengths that come earlier in ``available`` are preferred.
     """
     within_room, sums, steps = (2 << room) - 1, 1, []
     for length, count in available.items():
@@ -46,3 +58,14 @@ def fullest_combination(available: Mapping[int, int], room: int) -> dict[int, in
             chosen[length] = chosen.get(length, 0) + bundle
             missing -= length * bundle
     return chosen
+
+
+def _length(item: tuple[int, int]) -> int:
+    """Using long items first spares the short ones, which later bins need to be topped up."""
+    return item[0]
+
+
+def _stock(item: tuple[int, int]) -> int:
+    """Using what is plentiful first keeps every length at hand for later bins."""
+    length, count = item
+    return length * count

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fraudlake.llm.arrays import offsets_of, split_bytes, text_chunks
 from fraudlake.llm.corpus import readable_text
 from fraudlake.llm.layout import laid_end_to_end
-from fraudlake.llm.tokens.bin_slack import fullest_bins
+from fraudlake.llm.tokens.bin_slack import plan_bins
 from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, Encoder, read_vocabulary
 from fraudlake.storage import materialize
 
@@ -104,7 +104,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int)
 def _shares(available: Mapping[int, int], capacity: int) -> pa.Table:
     """For each kind of bin and each length in it, which pieces of that length go there, and to what place."""
     shares, used, sequence = [], dict.fromkeys(available, 0), 0
-    for content, bins in fullest_bins(available, capacity):
+    for content, bins in plan_bins(available, capacity):
         offset = 0
         for length, count in content.items():
             shares.append((length, used[length], used[length] + bins * count, sequence, count, offset))
