@@ -1,21 +1,29 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)`` over whole tables.
 
-The results are ledgers: a row of counts and digests for every document, by which a run can be audited or
-compared with another. The operators themselves return the texts, spans and files.
+The results are ledgers: counts and digests for every document, by which a run can be audited or compared with
+another. The operators themselves return the texts, spans and files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlake.functions.values import or_zero
 from fraudlake.llm import settings
 from fraudlake.llm.corpus import load_table, single_spaced, texts
 from fraudlake.llm.dedup.exact import copy_groups
+from fraudlake.llm.dedup.near import near_copy_classes
 from fraudlake.llm.dedup.substrings import without_repeated_passages
+from fraudlake.llm.mixing import mix_sources, repeating_weights
+from fraudlake.llm.privacy.detector import fit_detector
+from fraudlake.llm.privacy.examples import made_up_examples
+from fraudlake.llm.privacy.generators import KINDS
+from fraudlake.llm.search.top_k import quantized, top_inner_products
 from fraudlake.llm.tokens.files import read_token_files, write_token_files
 from fraudlake.llm.tokens.packing import pack, token_pieces
-from fraudlake.storage import scratch_folder
+from fraudlake.llm.toxicity.model import fit_toxicity, is_held_out
+from fraudlake.storage import materialize, scratch_folder
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +33,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(docs).join(digests, "doc_id")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies, and whether it is the one that stays."""
+    return near_copy_classes(load_table(spark, data_dir, "documents"), settings.NEAR_COPIES)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier passage of 20 words or more, and a digest of the others."""
     cleaned = without_repeated_passages(load_table(spark, data_dir, "documents"), settings.REPEATED_WINDOW_WORDS)
@@ -32,6 +45,42 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the spans that their format proves, and all spans to be redacted."""
+    docs, examples = load_table(spark, data_dir, "documents"), materialize(made_up_examples(spark))
+    spans, is_proven = fit_detector(examples, examples).spans(docs), F.col("is_proven")
+    return (
+        texts(docs)
+        .select("doc_id")
+        .join(spans, "doc_id", "left")
+        .groupBy("doc_id")
+        .agg(
+            *[F.count_if(is_proven & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in KINDS],
+            F.sha2(_span_listing(is_proven), 256).alias("base_sha256"),
+            _span_listing(is_proven.isNotNull()).alias("spans"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out quarter."""
+    docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
+    scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
+    predicted = (F.col("score") >= settings.TOXIC_SCORE).cast("int").alias("predicted")
+    passages = F.size("passages").alias("n_passages")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, passages)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and how many of its words the mixture takes."""
+    docs = load_table(spark, data_dir, "documents")
+    mixture = mix_sources(docs, repeating_weights(docs, settings.SOURCE_WEIGHTS), settings.MIX)
+    taken = mixture.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    sources = mixture.sources.withColumnRenamed("source", "origin")
+    ledger = mixture.documents.join(sources, F.expr("source <=> origin")).join(taken, "doc_id", "left")
+    return ledger.select("doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence, and the place in it, of every piece of every document."""
     docs = load_table(spark, data_dir, "documents")
@@ -44,3 +93,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "tokens")
     write_token_files(load_table(spark, data_dir, "documents"), location, settings.FILE_END_ID)
     return read_token_files(spark, location).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th embedding, the 20 others with the highest integer inner product."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", settings.EMBEDDING_SCALE).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % settings.QUERY_STRIDE == 0), vectors, settings.NEIGHBOURS)
+
+
+def _span_listing(is_listed: Column) -> Column:
+    """A group's spans as ``kind:start:end``, by kind and then by start, joined by commas."""
+    written = F.concat_ws(":", "kind", "start", "end").alias("written")
+    span = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), "start", "end", written)
+    return F.array_join(F.sort_array(F.collect_list(F.when(is_listed, span)))["written"], ",")

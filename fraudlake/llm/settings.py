@@ -1,6 +1,18 @@
 """The production settings, which the named queries and the corpus pipeline share."""
 
+from fraudlake.llm.dedup.order_minhash import Likeness
+from fraudlake.llm.mixing import Recipe
+
+TOXIC_SCORE = 0.3
+NEAR_COPIES = Likeness(threshold=0.8, shingle_words=5)
 REPEATED_WINDOW_WORDS = 20
+
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX = Recipe(total_share=1.5, max_epochs=2)
+
 SEQUENCE_TOKENS = 1024
 # The ids that close a document in a packed sequence and in a token file.
 SEQUENCE_END_ID, FILE_END_ID = 2, 0
+
+# Every 20th embedding asks for its 20 best neighbours, in steps of 1/64.
+QUERY_STRIDE, NEIGHBOURS, EMBEDDING_SCALE = 20, 20, 64
