@@ -33,6 +33,7 @@ OPTION_HELP = {
     "devices": "the device types to accept",
     "duration_minutes": "how long lag must stay above the threshold",
     "exclude": "columns that are not features, such as ids",
+    "input_format": "format of the labelled rows; without it, the ending of their path decides",
     "interval": "keep running, with a batch this often (such as '30 seconds'); without it, stop when caught up",
     "key": "column that identifies a row",
     "label": "boolean column to predict",
@@ -41,6 +42,7 @@ OPTION_HELP = {
     "max_country_length": "most characters that a country may have",
     "max_depth": "most levels that a tree may have",
     "max_messages": "most messages that one batch takes",
+    "max_training_rows": "most rows that the trees are fitted on; all rows are still split and scored",
     "memory_minutes": "how long an event id is remembered",
     "message_format": "whether the files are topic_messages tables or have one JSON payload per line",
     "min_country_length": "fewest characters that a country may have",

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from fraudlake.ml import forest, training
-from fraudlake.ml.encoding import write_encoded
+from fraudlake.ml.encoding import profile_columns, write_encoded
 from fraudlake.ml.forest import Forest, ForestSettings, TrainingSet
 from fraudlake.ml.models import DEFAULT_VERSION, ModelStore
 from fraudlake.operators.split import with_subset
 from fraudlake.plans.serving import score_requests, valid_requests
 from fraudlake.sources.tables import read_mixed_parquet, read_table, replace_table
-from fraudlake.sources.training_files import read_training_file
+from fraudlake.sources.training_files import FileFormat, read_training_file
 from fraudlake.sources.versions import current_folder
 
 log = logging.getLogger(__name__)
@@ -70,6 +70,13 @@ def encode(spark: SparkSession, labelled: str, target: str, key: str, output: st
     write_encoded(read_training_file(spark, labelled, target), target, key, output, exclude)
 
 
+def profile_input(
+    spark: SparkSession, labelled: str, target: str, output: str, input_format: FileFormat | None = None
+) -> None:
+    """Write how a forest would use each column of a labelled file, and how many features it gives."""
+    replace_table(profile_columns(read_training_file(spark, labelled, target, input_format), target), output)
+
+
 def train_forest(
     spark: SparkSession,
     labelled: str,
@@ -81,11 +88,13 @@ def train_forest(
     seed: int = ForestSettings.seed,
     trees: int = ForestSettings.trees,
     max_depth: int = ForestSettings.max_depth,
+    max_training_rows: int = ForestSettings.max_training_rows,
+    input_format: FileFormat | None = None,
 ) -> None:
     """Train a random forest on any labelled file, report on the held-out rows, and save it with its encoding."""
-    settings = ForestSettings(trees, max_depth, seed, test_size)
-    data = TrainingSet.prepare(read_training_file(spark, labelled, target), target, key, exclude, settings)
-    forest.train_forest(data, model, settings)
+    settings = ForestSettings(trees, max_depth, seed, test_size, max_training_rows)
+    rows = read_training_file(spark, labelled, target, input_format)
+    forest.train_forest(TrainingSet.prepare(rows, target, key, exclude, settings), model, settings)
 
 
 def search_forest(
@@ -96,10 +105,13 @@ def search_forest(
     output: str,
     key: str | None = None,
     exclude: Sequence[str] = (),
+    max_training_rows: int = ForestSettings.max_training_rows,
+    input_format: FileFormat | None = None,
 ) -> None:
     """Compare tree counts and depths on held-out rows, write the comparison, and save the best forest."""
-    data = TrainingSet.prepare(read_training_file(spark, labelled, target), target, key, exclude)
-    replace_table(forest.search_settings(data, model), output)
+    base = ForestSettings(max_training_rows=max_training_rows)
+    data = TrainingSet.prepare(read_training_file(spark, labelled, target, input_format), target, key, exclude, base)
+    replace_table(forest.search_settings(data, model, base=base), output)
 
 
 def score_forest(spark: SparkSession, requests: str, model: str, output: str) -> None:
