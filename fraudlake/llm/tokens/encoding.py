@@ -120,9 +120,9 @@ def _word_cuts(classes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     a letter and punctuation.
     """
     left, right = classes[:-1], classes[1:]
-    precedes_word = right & _VISIBLE > 0
     cuts = np.zeros(len(classes) + 1, bool)
-    cuts[:-2] = precedes_word & (left & (_SPACE | _BREAK) > 0)
-    cuts[1:-1] |= precedes_word & (left == _BREAK) | (left & _LETTER > 0) & (right & _PUNCTUATION > 0)
     cuts[text_offsets] = True
+    precedes_word = (right & _VISIBLE > 0) & ~cuts[1:-1]
+    cuts[:-2] |= precedes_word & (left & (_SPACE | _BREAK) > 0)
+    cuts[1:-1] |= precedes_word & (left == _BREAK) | (left & _LETTER > 0) & (right & _PUNCTUATION > 0)
     return np.flatnonzero(cuts)
