@@ -59,11 +59,11 @@ def occurrence_labelled(shingles: np.ndarray) -> np.ndarray:
     """A hash of each shingle together with how often it has occurred before, which makes all of them distinct."""
     heads = run_starts(np.sort(shingles))
     if len(heads) == len(shingles):
-        return scramble(shingles)
+        return scramble(shingles + _FACTORS[-1])
     occurrence = np.empty(len(shingles), np.uint64)
     ranks = np.arange(len(shingles)) - np.repeat(heads, np.diff(heads, append=len(shingles)))
     occurrence[np.argsort(shingles, kind="stable")] = ranks
-    return scramble(shingles + occurrence * _FACTORS[-1])
+    return scramble(shingles + (occurrence + 1) * _FACTORS[-1])
 
 
 def order_minhash(labelled: np.ndarray, likeness: Likeness) -> np.ndarray:
