@@ -19,7 +19,11 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Whatever a step derives grows with the corpus. Never broadcasting it gives a trial the plan of the full run.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,5 +75,5 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     Each step is written to shared storage, so its shuffle files go as soon as it ends. The steps
     themselves go when the block ends.
     """
-    with session_settings(spark, _DROP_FINISHED_SHUFFLES), scratch_scope(spark) as keep:
+    with session_settings(spark, _STEP_SETTINGS), scratch_scope(spark) as keep:
         yield keep

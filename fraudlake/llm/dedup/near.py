@@ -23,34 +23,27 @@ from fraudlake.llm.dedup.order_minhash import (
     occurrence_labelled,
     order_minhash,
     parity_bitmap,
-    plausible_partners,
+    plausible_pairs,
     shingle_sequences,
 )
 from fraudlake.operators.joins import lookup_join
 from fraudlake.storage import materialize
 
 Batches = Iterator[pa.RecordBatch]
+# A bounded part of a bucket that one task searches, as rows in the order of their length.
+_Tile = list[NamedTuple]
+_Pairs = Iterator[tuple[int, int]]
 
 _SKETCHES = "doc_id long, digest binary, length int, bitmap binary, buckets array<long>"
 _PAIRS = "doc_id long, other_id long"
 _PAIRS_PER_BATCH = 1 << 16
 
 
-class _Member(NamedTuple):
-    """A text in a tile, which is a bounded part of a bucket that one task searches for pairs."""
-
-    tile: int
-    length: int
-    doc_id: int
-    class_id: int
-    bitmap: bytes
-
-
 def near_copy_classes(docs: DataFrame, likeness: Likeness = Likeness(), slice_texts: int = 256) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` (the least id linked to it through near copies) and ``kept``.
 
-    Equal texts are sketched into one representative first. In a bucket, each is then aligned with just its nearest
-    partner, which links most of a family in linear time. What is left is done exactly: in buckets that still hold
+    Equal texts are sketched into one representative first. Of a bucket's pairs, only a spanning forest is then
+    aligned, which links most of a family in linear time. What is left is done exactly: in buckets that still hold
     several classes, every pair across classes is either ruled out by a lossless bound or aligned. Buckets are cut
     into slices of about ``slice_texts`` for both passes, so their size is not limited and neither is a class's.
 
@@ -63,13 +56,16 @@ def near_copy_classes(docs: DataFrame, likeness: Likeness = Likeness(), slice_te
         sketches = materialize(corpus.mapInArrow(partial(_sketch, likeness), _SKETCHES))
         sketches = materialize(_with_representatives(sketches))
         members = materialize(_in_shared_buckets(sketches.where(F.col("doc_id") == F.col("node"))))
-        member_texts = materialize(corpus.join(members.select("doc_id").distinct(), "doc_id"))
+        suspects = materialize(corpus.join(sketches.join(members.select("doc_id").distinct(), "doc_id"), "doc_id"))
+
+        def links(tiled: DataFrame, details: list[str], propose: Callable[[Likeness, _Tile], _Pairs]) -> DataFrame:
+            described = tiled.join(suspects.select("doc_id", "length", "bitmap", *details), "doc_id")
+            return _verified(_candidates(described, partial(propose, likeness)), suspects, likeness)
 
-        nearest = _candidates(_slices(members, slice_texts), likeness, lambda partners: partners[:1])
-        roots = component_roots(_verified(nearest, member_texts, likeness))
-        tiles = _tiles_across_classes(materialize(_with_classes(members, roots)), slice_texts)
-        remaining = _candidates(tiles, likeness, lambda partners: partners)
-        roots = component_roots(_verified(remaining, member_texts, likeness).union(roots))
+        roots = component_roots(links(_slices(members, slice_texts), [], _spanning_forest))
+        classed = materialize(_with_classes(members.withColumn("node", F.col("doc_id")), roots))
+        remaining = links(_tiles_across_classes(classed, slice_texts), ["buckets"], _pairs_across_classes)
+        roots = component_roots(remaining.union(roots))
 
         classes = keep(_with_classes(sketches, roots).select("doc_id", "class_id"))
         return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
@@ -97,10 +93,10 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
-    """A row for each text and bucket that it shares with another. Only these rows carry a bitmap."""
+    """A row for each text and bucket that it shares with another, with the bucket's ``population``."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("population")).where(F.col("population") > 1)
-    return lookup_join(entries, shared, ["bucket"], "inner").join(sketches.drop("buckets"), "doc_id")
+    return lookup_join(entries, shared, ["bucket"], "inner")
 
 
 def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -114,7 +110,7 @@ def _slice_among(slices: Column) -> Column:
 
 def _slices(members: DataFrame, slice_texts: int) -> DataFrame:
     tile = F.xxhash64("bucket", _slice_among(F.ceil(F.col("population") / slice_texts)))
-    return members.withColumns({"tile": tile, "class_id": F.col("doc_id")})
+    return members.select("doc_id", tile.alias("tile"))
 
 
 def _tiles_across_classes(members: DataFrame, slice_texts: int) -> DataFrame:
@@ -135,34 +131,49 @@ def _tiles_across_classes(members: DataFrame, slice_texts: int) -> DataFrame:
     own = F.when(is_main, others + _slice_among(mains)).otherwise(_slice_among(others))
     opposite = F.explode(F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1))
     copied = lookup_join(members, mixed, ["bucket"], "inner").withColumn("opposite", opposite)
-    return copied.withColumn("tile", F.xxhash64("bucket", F.least(own, "opposite"), F.greatest(own, "opposite")))
+    tile = F.xxhash64("bucket", F.least(own, "opposite"), F.greatest(own, "opposite"))
+    return copied.select("doc_id", tile.alias("tile"), "bucket", "class_id", own.alias("slice"), "opposite")
+
+
+def _plausible(likeness: Likeness, tile: _Tile) -> Iterator[tuple[int, int, int]]:
+    return plausible_pairs(np.array([text.length for text in tile]), [text.bitmap for text in tile], likeness)
+
+
+def _spanning_forest(likeness: Likeness, tile: _Tile) -> _Pairs:
+    """The fewest and closest pairs that connect what the plausible pairs do, by Kruskal's algorithm."""
+    tree = list(range(len(tile)))
+    for _, one, other in sorted(_plausible(likeness, tile)):
+        if tree[one] != tree[other]:
+            tree = [tree[one] if own == tree[other] else own for own in tree]
+            yield tile[one].doc_id, tile[other].doc_id
 
 
-def _candidates(tiled: DataFrame, likeness: Likeness, choose: Callable[[list[int]], list[int]]) -> DataFrame:
-    """The pairs of each text with those that ``choose`` picks from its plausible partners in other classes."""
+def _pairs_across_classes(likeness: Likeness, tile: _Tile) -> _Pairs:
+    """The plausible pairs that could still join two classes. Of all tiles in which a pair meets, one reports it."""
+    for _, *places in _plausible(likeness, tile):
+        one, other = map(tile.__getitem__, places)
+        if one.class_id != other.class_id and one.opposite == other.slice:
+            if one.bucket == next(own for own, others in zip(one.buckets, other.buckets) if own == others):
+                yield one.doc_id, other.doc_id
 
-    def pairs_within(tile: list[_Member]) -> Iterator[tuple[int, int]]:
-        _, lengths, doc_ids, classes, bitmaps = zip(*tile)
-        for index, partners in plausible_partners(np.array(lengths), bitmaps, likeness):
-            for partner in choose([partner for partner in partners.tolist() if classes[partner] != classes[index]]):
-                yield doc_ids[index], doc_ids[partner]
 
+def _candidates(tiled: DataFrame, propose: Callable[[_Tile], _Pairs]) -> DataFrame:
     def search(batches: Batches) -> Batches:
-        members = (_Member(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-        pairs = (pair for _, tile in groupby(members, attrgetter("tile")) for pair in pairs_within(list(tile)))
+        members = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
+        pairs = (pair for _, tile in groupby(members, attrgetter("tile")) for pair in propose(list(tile)))
         while some := list(islice(pairs, _PAIRS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), names=["doc_id", "other_id"])
 
-    dealt = tiled.select(*_Member._fields).repartition("tile").sortWithinPartitions("tile", "length", "doc_id")
+    dealt = tiled.repartition("tile").sortWithinPartitions("tile", "length", "doc_id")
     return materialize(dealt.mapInArrow(search, _PAIRS).distinct())
 
 
-def _verified(pairs: DataFrame, member_texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified(pairs: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
     def align(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             sides = [shingle_sequences(chunk[side], likeness.shingle_words) for side in ("text", "other_text")]
             verdicts = [are_alike(left, right, likeness) for left, right in zip(*sides)]
             yield chunk.select(["doc_id", "other_id"]).filter(pa.array(verdicts))
 
-    with_texts = pairs.join(member_texts, "doc_id").join(member_texts.toDF("other_id", "other_text"), "other_id")
-    return with_texts.mapInArrow(align, _PAIRS)
+    own = suspects.select("doc_id", "text")
+    return pairs.join(own, "doc_id").join(own.toDF("other_id", "other_text"), "other_id").mapInArrow(align, _PAIRS)

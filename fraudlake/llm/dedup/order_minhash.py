@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -88,10 +88,10 @@ def parity_bitmap(labelled: np.ndarray) -> bytes:
     return np.packbits(np.bincount(labelled.view(np.int64) & (bits - 1), minlength=bits) & 1 > 0).tobytes()
 
 
-def plausible_partners(
+def plausible_pairs(
     lengths: np.ndarray, bitmaps: Sequence[bytes], likeness: Likeness
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For texts in the order of their length: each index with the later ones not ruled out, the nearest first."""
+) -> Iterator[tuple[int, int, int]]:
+    """For texts in the order of their length, the pairs not ruled out: their fewest possible edits and indices."""
     reach = np.searchsorted(lengths, lengths / likeness.threshold + _ROUNDING, side="right")
     for size, indices in groupby(range(len(lengths) - 1), lambda index: len(bitmaps[index])):
         indices = list(indices)
@@ -102,8 +102,7 @@ def plausible_partners(
             later = folded[index + 1 - first : reach[index] - first]
             edits = np.bitwise_count(later ^ folded[index - first]).sum(axis=1)
             near = np.flatnonzero(edits <= likeness.allowed_edits(lengths[index] + lengths[index + 1 : reach[index]]))
-            if len(near):
-                yield index, index + 1 + near[np.argsort(edits[near], kind="stable")]
+            yield from zip(edits[near].tolist(), repeat(index), (index + 1 + near).tolist())
 
 
 def are_alike(left: np.ndarray, right: np.ndarray, likeness: Likeness) -> bool:

@@ -92,7 +92,7 @@ def test_the_band_and_the_bitmap_never_change_a_verdict(left, changes):
         patch.setattr(omh, "_STRIP_ROWS", 3)
         assert omh.are_alike(*pair, LIKENESS) == alike(*pair)
     bitmaps = [omh.parity_bitmap(omh.occurrence_labelled(each)) for each in pair]
-    assert list(omh.plausible_partners(np.array(list(map(len, pair))), bitmaps, LIKENESS)) or not alike(*pair)
+    assert list(omh.plausible_pairs(np.array(list(map(len, pair))), bitmaps, LIKENESS)) or not alike(*pair)
 
 
 def test_sketches_agree_as_often_as_content_order_and_repetition_do():
