@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fraudlake.operators.ordered import OrderedGroups, max_before
 from fraudlake.storage import materialize
 
 
@@ -19,6 +21,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(materialize(lookup), list(keys), how)
 
 
+def with_latest(rows: DataFrame, order: Sequence[str], changes: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the greatest row of ``changes`` whose time is not after the row's; null before the first.
+
+    The time of a change is its first column. ``order`` is the rows' time and then an id that is never null. Both
+    tables are sorted into one timeline, so either may have any size.
+    """
+    timeline = changes.select(changes[0].alias(order[0]), F.struct("*").alias("_change"))
+    both = OrderedGroups.of(rows.unionByName(timeline, allowMissingColumns=True), [], order)
+    return both.scan(**{name: max_before("_change")}).rows.where(F.col("_change").isNull()).drop("_change")
+
+
 def without_keys_of(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Those of ``rows``, which are one per key, whose key does not occur in a far larger ``history``.
 

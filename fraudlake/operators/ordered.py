@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.values import as_column, named, or_zero
 from fraudlake.operators.crowding import find_crowd
+from fraudlake.storage import materialize
 
 _PIECE = "_piece"
 
@@ -62,8 +63,10 @@ class OrderedGroups:
         polls.scan(before=previous("committed_offset")).rows
     """
 
-    _pieces: DataFrame
     _frames: _Frames
+    _whole: DataFrame
+    _pieces: DataFrame | None = None
+    _is_scanned: bool = False
 
     @classmethod
     def of(
@@ -75,48 +78,49 @@ class OrderedGroups:
         groups at least as large, such as the same rows before they were deduplicated.
         """
         crowd = find_crowd(rows if sized_like is None else sized_like, keys)
-        if crowd:
-            rows = rows.where(~crowd.is_member).unionByName(crowd.cut(rows, order, _PIECE), allowMissingColumns=True)
-        return cls(rows, _Frames(keys, order))
+        if crowd is None:
+            return cls(_Frames(keys, order), rows)
+        return cls(_Frames(keys, order), rows.where(~crowd.is_member), crowd.cut(rows, order, _PIECE))
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns added so far."""
-        return self._pieces.drop(_PIECE)
+        return self._whole if self._pieces is None else self._whole.unionByName(self._pieces.drop(_PIECE))
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add columns that follow from a row's own values."""
-        return replace(self, _pieces=self._pieces.withColumns(columns))
+        pieces = None if self._pieces is None else self._pieces.withColumns(columns)
+        return replace(self, _whole=self._whole.withColumns(columns), _pieces=pieces)
 
     def scan(self, **columns: Running) -> OrderedGroups:
-        """Add running columns. Successive scans share one shuffle."""
-        if _PIECE in self._pieces.columns:
-            return replace(self, _pieces=self._scan_pieces(columns))
-        return self.with_columns(**{name: column.over(column.value, self._frames) for name, column in columns.items()})
+        """Add running columns. For ordinary groups, successive scans share one shuffle.
+
+        A scan reads the pieces of crowded groups twice, so they are stored between scans lest that double each time.
+        """
+        whole = self._whole.withColumns({name: c.over(c.value, self._frames) for name, c in columns.items()})
+        if self._pieces is None:
+            return replace(self, _whole=whole)
+        stored = materialize(self._pieces) if self._is_scanned else self._pieces
+        return replace(self, _whole=whole, _pieces=self._scan_pieces(stored, columns), _is_scanned=True)
 
     def with_run_start(self, clock: str, starts: Column) -> OrderedGroups:
         """Add ``run_start``: the clock of the latest row so far, this one included, for which ``starts`` holds."""
         start = F.when(starts, F.col(clock))
         return self.scan(run_start=max_before(start)).with_columns(run_start=F.coalesce(start, "run_start"))
 
-    def _scan_pieces(self, columns: Mapping[str, Running]) -> DataFrame:
+    def _scan_pieces(self, pieces: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         keys, order = self._frames.keys, self._frames.order
         within, across = _Frames([*keys, _PIECE], order), _Frames(["_group"], [_PIECE])
         # Inside a struct, null keys join like any other.
         group = F.struct(*keys) if keys else F.lit(0)
         others = {f"_others_{name}": column for name, column in columns.items()}
         summaries = (
-            self._pieces.where(F.col(_PIECE).isNotNull())
-            .groupBy(group.alias("_group"), _PIECE)
+            pieces.groupBy(group.alias("_group"), _PIECE)
             .agg(*named({name: column.summarise(column.value, F.struct(*order)) for name, column in others.items()}))
             .withColumns({name: column.over(F.col(name), across) for name, column in others.items()})
         )
-        is_whole = F.col(_PIECE).isNull()
-        merged = {
-            name: F.when(is_whole, F.col(name)).otherwise(column.merge(F.col(name), F.col(f"_others_{name}")))
-            for name, column in columns.items()
-        }
-        scanned = self._pieces.withColumns({name: c.over(c.value, within) for name, c in columns.items()})
+        merged = {name: column.merge(F.col(name), F.col(f"_others_{name}")) for name, column in columns.items()}
+        scanned = pieces.withColumns({name: c.over(c.value, within) for name, c in columns.items()})
         # A row per piece and crowded group is at most ten per task, whatever the size of the data.
         joined = scanned.withColumn("_group", group).join(F.broadcast(summaries), ["_group", _PIECE], "left")
         return joined.withColumns(merged).select(*scanned.columns)

@@ -9,10 +9,12 @@ from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import time_literal
 from fraudlake.operators.crowding import CROWDED_GROUP_ROWS
 from fraudlake.operators.joins import lookup_join
+from fraudlake.operators.ordered import OrderedGroups, sum_before
 from fraudlake.operators.velocity import with_velocity, with_velocity_on_arrival
 from fraudlake.queries import bronze, ingest, monitoring, silver, transactions
 from fraudlake.session import session_settings
 from fraudlake.sources.bronze import enriched_objects, read_bronze
+from fraudlake.sources.key_index import KeyIndex
 from tests.support import START, column
 
 
@@ -64,6 +66,24 @@ def test_ingested_lines_are_pruned_by_lane_and_date_and_keyed_in_one_parse(spark
     assert (described.count(") Scan text"), described.count("from_json")) == (1, 1)
 
 
+@pytest.mark.usefixtures("crowded")
+def test_chained_scans_of_a_hot_key_do_not_grow_the_plan(spark, plan):
+    groups, shuffles = OrderedGroups.of(spark.range(900).selectExpr("id", "id % 3 * id AS key"), ["key"], ["id"]), []
+    for source, name in zip(["id", *"ab"], "abc"):
+        groups = groups.scan(**{name: sum_before(source)})
+        shuffles.append(len(re.findall(r"^\(\d+\) Exchange", plan(groups.rows), re.MULTILINE)))
+    assert shuffles == [4, 4, 4]
+
+
+def test_a_lookup_in_history_shuffles_only_its_own_keys(spark, tmp_path, plan):
+    spark.range(3000).withColumn("step", F.expr("id % 3")).write.partitionBy("step").parquet(f"{tmp_path}/rows")
+    index = KeyIndex(f"{tmp_path}/index", "id bigint", "id", {f"{tmp_path}/rows": "step="})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        many, few = [plan(index.look_up(spark.range(keys), before_step=2)) for keys in (500, 1)]
+    assert "Bucketed: true" in many and len(re.findall(r"^\(\d+\) Exchange", many, re.MULTILINE)) == 1
+    assert "EqualTo(id,0)" in few and "Exchange" not in few
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 10, Partial" in plan(transactions.top_alerted_users(spark, sample_dir))
 
