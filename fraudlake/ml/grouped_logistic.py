@@ -10,7 +10,7 @@ the minimiser over all of its rows.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fraudlake.ml.newton import PerModel, minimise, sums
@@ -29,6 +29,10 @@ from fraudlake.storage import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MODELS_PER_PASS = 10_000
+_FIT_SCHEMA = "rows bigint, positives bigint, thinned boolean, coefficients array<double>, objective double"
+
+# Of a block of points, each model's key with the points that count towards it.
+_Members = Callable[[pd.DataFrame, PerModel], Iterable[tuple[Hashable, pd.DataFrame]]]
 
 
 def fit_per_group(points: DataFrame, group: str, features: Sequence[str], rows_per_task: int = 100_000) -> DataFrame:
@@ -37,10 +41,44 @@ def fit_per_group(points: DataFrame, group: str, features: Sequence[str], rows_p
     Returns the group, ``rows``, ``positives``, ``intercept``, ``weights`` and ``objective``.
     """
     points = materialize(points)
-    fits = materialize(_fit_in_tasks(points, group, features, rows_per_task))
+    fits = _fit_in_tasks(points, group, features, rows_per_task)
+    return _finished(fits, points, group, features, lambda block, _: block.groupby(group))
+
+
+def fit_per_prefix(
+    points: DataFrame, step: str, features: Sequence[str], wanted: DataFrame, rows_per_task: int = 100_000
+) -> DataFrame:
+    """For each ``step`` that is ``wanted``, a model of the points of that and all earlier steps, as above.
+
+    A step is a period of the calendar. No point is copied to the models that it belongs to: a task adds it
+    to the sums of each of them. All start from fits in one task on at most about ``rows_per_task`` points.
+    """
+    points, so_far = materialize(points), Window.orderBy(step)
+    sizes = points.groupBy(step).agg(
+        F.sum(F.sum("weight")).over(so_far).alias("rows"),
+        F.sum(F.sum(F.when(F.col("label") == 1, F.col("weight")))).over(so_far).alias("positives"),
+    )
+    models = list(map(tuple, sizes.where("positives < rows").join(wanted, step, "left_semi").collect()))
+    share = min(1.0, rows_per_task / points.count()) if models else 0.0
+
+    def fit(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat(list(blocks) or [pd.DataFrame(columns=[step, "label"])])
+        for last, rows, positives in models:
+            own, start = sample[sample[step] <= last], ([0.0] * (len(features) + 1), 0.0)
+            fitted = _fit_arrays(*_arrays(own, features)) if own["label"].nunique() == 2 else start
+            yield pd.DataFrame([(last, rows, positives, share < 1, *fitted)])
+
+    thinned = points.sample(share, seed=0).withColumn("weight", F.try_divide("weight", F.lit(share)))
+    fits = thinned.repartition(1).mapInPandas(fit, f"{_group_ddl(points, step)}, {_FIT_SCHEMA}")
+    return _finished(fits, points, step, features, lambda block, keys: ((k, block[block[step] <= k]) for k in keys))
+
+
+def _finished(fits: DataFrame, points: DataFrame, group: str, features: Sequence[str], members: _Members) -> DataFrame:
+    """Carry the fits that were made on thinned points on to the minimum over all their points."""
+    fits, evaluate = materialize(fits), partial(_sum_on_cluster, points, group, features, members)
     finished, large = fits.where(~F.col("thinned")), fits.where("thinned").toLocalIterator()
     while starts := list(islice(large, _MODELS_PER_PASS)):
-        refined = pa.Table.from_pylist(_fit_across_tasks(points, group, features, starts))
+        refined = pa.Table.from_pylist(_refine(evaluate, group, starts))
         finished = finished.unionByName(points.sparkSession.createDataFrame(refined, fits.schema))
     intercept = F.col("coefficients")[0].alias("intercept")
     weights = F.slice("coefficients", 2, len(features)).alias("weights")
@@ -65,27 +103,25 @@ def _fit_in_tasks(points: DataFrame, group: str, features: Sequence[str], rows_p
         summary = block[[group, "rows", "positives", "thinned"]].head(1)
         return summary.assign(coefficients=[coefficients], objective=objective)
 
-    schema = f"""{_group_ddl(points, group)}, rows bigint, positives bigint, thinned boolean,
-        coefficients array<double>, objective double"""
-    return bounded.groupBy(group).applyInPandas(fit, schema)
+    return bounded.groupBy(group).applyInPandas(fit, f"{_group_ddl(points, group)}, {_FIT_SCHEMA}")
 
 
-def _fit_across_tasks(points: DataFrame, group: str, features: Sequence[str], starts: Sequence[Row]) -> list[dict]:
-    """Carry the fits of thinned groups on to the minimum over all their points."""
-    evaluate = partial(_sum_on_cluster, points, group, features)
+def _refine(evaluate: Callable[[PerModel], PerModel], group: str, starts: Sequence[Row]) -> list[dict]:
     minima = minimise(evaluate, {start[group]: np.array(start.coefficients) for start in starts})
     return [{**start.asDict(), **dict(zip(("coefficients", "objective"), minima[start[group]]))} for start in starts]
 
 
-def _sum_on_cluster(points: DataFrame, group: str, features: Sequence[str], coefficients: PerModel) -> PerModel:
+def _sum_on_cluster(
+    points: DataFrame, group: str, features: Sequence[str], members: _Members, trials: PerModel
+) -> PerModel:
     """One pass over the points of the given groups. Tasks reduce their own rows before anything moves."""
 
     def partial_sums(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
         for block in blocks:
-            for key, members in block.groupby(group):
-                if key in coefficients:
-                    totals[key] = totals.get(key, 0) + sums(*_arrays(members, features), coefficients[key])
+            for key, own in members(block, trials):
+                if key in trials:
+                    totals[key] = totals.get(key, 0) + sums(*_arrays(own, features), trials[key])
         if totals:
             yield pd.DataFrame({group: list(totals), "sums": list(totals.values())})
 

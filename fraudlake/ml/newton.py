@@ -1,7 +1,8 @@
 """Damped Newton steps for the logistic objective, given its sums. Whoever holds the rows supplies those.
 
 Coefficients are the intercept followed by the weights. Sums are loss, gradient and curvature in one
-vector, so that those of different rows simply add up.
+vector, so that those of different rows simply add up. A trial is a row of coefficients and a row of the
+units in which to measure each column, which are 1 unless its values are too large to be squared.
 """
 
 from __future__ import annotations
@@ -15,37 +16,40 @@ from pyspark import cloudpickle
 # Tasks receive this module's functions with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_PASSES = 1_000
+_MAX_PASSES = 2_000
 _RELATIVE_TOLERANCE = 1e-11
 # Keeps a step finite when two columns are alike, as a huge constant feature and the intercept are.
 _RIDGE = 1e-14
-# No weight can tell larger values apart, and their squares would overflow.
-_LARGEST_VALUE = 1e100
+_LARGEST_SCALE = 1e100
 
 PerModel = Mapping[Hashable, np.ndarray]
 
 
-def sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+def sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, trial: np.ndarray) -> np.ndarray:
     """Log loss, gradient and curvature of some rows, whose ``design`` starts with a column of ones."""
-    design, sign = np.clip(design, -_LARGEST_VALUE, _LARGEST_VALUE), 1 - 2 * labels
-    against = sign * (design @ coefficients)
-    losses = np.logaddexp(0, against)
-    wrong, right = -np.expm1(-losses), np.exp(-losses)
-    gradient = design.T @ (weights * sign * wrong)
-    curvature = (design.T * (weights * wrong * right)) @ design
-    return np.concatenate([[weights @ losses], gradient, curvature.ravel()])
+    (coefficients, units), sign = trial, 1 - 2 * labels
+    # The search answers an overflow with a shorter step or a larger unit.
+    with np.errstate(over="ignore", invalid="ignore"):
+        losses, measured = np.logaddexp(0, sign * (design @ coefficients)), design / units
+        wrong, right = -np.expm1(-losses), np.exp(-losses)
+        gradient = measured.T @ (weights * sign * wrong)
+        curvature = (measured.T * (weights * wrong * right)) @ measured
+        return np.concatenate([[weights @ losses], gradient, curvature.ravel()])
 
 
 def minimise(evaluate: Callable[[PerModel], PerModel], starts: PerModel) -> dict[Hashable, tuple[list[float], float]]:
-    """Coefficients and objective per model. The searches run in lockstep, so one evaluation serves them all."""
+    """Coefficients and objective per model; fails rather than return one that has not converged.
+
+    The searches run in lockstep, so one evaluation serves them all.
+    """
     searches = {key: _Search(start) for key, start in starts.items()}
     for _ in range(_MAX_PASSES):
         trials = {key: search.trial for key, search in searches.items() if not search.done}
         if not trials:
-            break
+            return {key: (search.best.tolist(), float(search.objective)) for key, search in searches.items()}
         for key, observed in evaluate(trials).items():
             searches[key].observe(observed)
-    return {key: (search.best.tolist(), float(search.objective)) for key, search in searches.items()}
+    raise ArithmeticError(f"a logistic fit has not converged after {_MAX_PASSES} passes")
 
 
 class _Search:
@@ -56,19 +60,19 @@ class _Search:
     """
 
     def __init__(self, start: np.ndarray):
-        self.done = False
+        self.done, self._units = False, np.ones_like(start)
         self._start_from(start)
 
     def _start_from(self, start: np.ndarray) -> None:
         self.best, self.objective, self._on_trust = start, np.inf, start.any()
-        self._direction, self._step, self._scale = np.zeros_like(start), 1.0, np.zeros_like(start)
+        self._direction, self._step, self._log_scale = np.zeros_like(start), 1.0, np.zeros_like(start)
 
     @property
     def trial(self) -> np.ndarray:
-        return self.best + self._step * self._direction
+        return np.array([self.best + self._step * self._direction, self._units])
 
     def observe(self, observed: np.ndarray) -> None:
-        trial, size = self.trial, len(self.best)
+        (trial, units), size = self.trial, len(self.best)
         penalised = np.r_[0.0, np.ones(size - 1)]
         objective = observed[0] + 0.5 * penalised @ trial**2
         if not objective <= self.objective * (1 + _RELATIVE_TOLERANCE):
@@ -76,13 +80,19 @@ class _Search:
             if self._on_trust:
                 self._start_from(np.zeros(size))
             return
-        gradient = observed[1 : size + 1] + penalised * trial
-        curvature = observed[size + 1 :].reshape(size, size) + np.diag(penalised)
+        gradient = observed[1 : size + 1] + penalised * trial / units
+        curvature = observed[size + 1 :].reshape(size, size) + np.diag(penalised / units / units)
         scale = np.sqrt(np.maximum(np.diag(curvature), np.finfo(float).tiny))
+        if not np.isfinite(scale).all():
+            self._units = units * np.where(np.isfinite(scale), 1, _LARGEST_SCALE)
+            return
         balanced = curvature / np.outer(scale, scale) + _RIDGE * np.eye(size)
         direction = -np.linalg.solve(balanced, gradient / scale) / scale
         # While one absurd value rules the curvature, steps gain next to nothing although the minimum is
         # still far. That shows in a curvature that keeps shrinking.
-        self.done = -gradient @ direction <= _RELATIVE_TOLERANCE * objective and np.allclose(scale, self._scale, 0.05)
+        log_scale = np.log(scale) + np.log(units)
+        is_settled = np.allclose(log_scale, self._log_scale, rtol=0, atol=0.05)
+        self.done = is_settled and -gradient @ direction <= _RELATIVE_TOLERANCE * objective
         self.best, self.objective = trial, objective
-        self._direction, self._step, self._scale = direction, 1.0, scale
+        self._direction, self._step, self._log_scale = direction / units, 1.0, log_scale
+        self._units = np.maximum(1, scale / _LARGEST_SCALE * units)
