@@ -8,7 +8,7 @@ import logging
 import os
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
 from types import NoneType
@@ -16,6 +16,7 @@ from types import NoneType
 from fraudlake.commands import LOCATION_HELP, OPTION_HELP, lake, models, public_functions, reports, streams
 from fraudlake.errors import FraudLakeError
 from fraudlake.session import build_session
+from fraudlake.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, command = options.pop("name"), options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(options.pop("log_level"))
+    spark = build_session(f"fraudlake {name}")
     try:
-        command(build_session(f"fraudlake {name}"), **options)
+        with scratch_scope(spark):
+            command(spark, **options)
     except FraudLakeError as error:
         log.error("%s failed: %s", name, error)
         return 1
@@ -81,4 +84,4 @@ def _parsed_as(annotation: type) -> dict:
         return _parsed_as(inner[0])
     if annotation is bool:
         return {"action": "store_true"}
-    return {"type": date.fromisoformat if annotation is date else annotation}
+    return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}

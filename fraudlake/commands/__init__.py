@@ -11,6 +11,7 @@ LOCATION_HELP = {
     "bronze": "location of bronze",
     "checkpoint": "location at which the job saves its progress",
     "gold": "location of the gold table",
+    "history": "location of silver's reconstructed history",
     "labelled": "labelled rows: a path ending .parquet, or else CSV with a header",
     "messages": "location of the topic's messages",
     "metrics": "location to which counters and histograms are appended after every batch",
@@ -28,6 +29,7 @@ OPTION_HELP = {
     **LOCATION_HELP,
     "alert_threshold": "fraud score from which an event is also an alert",
     "allowed_delay_minutes": "how far an event may lie behind its user's newest before it is late",
+    "at": "a UTC time, as YYYY-MM-DDTHH:MM",
     "bootstrap_servers": "the brokers, as host:port separated by commas",
     "data_dir": "folder that holds the input tables as <name>.parquet",
     "devices": "the device types to accept",
@@ -38,7 +40,8 @@ OPTION_HELP = {
     "key": "column that identifies a row",
     "label": "boolean column to predict",
     "lag_threshold": "lag, in messages, above which the alert is pending",
-    "layout": "how bronze is stored: JSON lines from ingest, one object per file, or a Parquet log of writes",
+    "layout": "bronze as JSON lines from ingest, one object per file, a Parquet log (also compacted), or upgraded",
+    "loads_have_ended": "no more silver will come, so close the last period and answer all requests",
     "max_country_length": "most characters that a country may have",
     "max_depth": "most levels that a tree may have",
     "max_messages": "most messages that one batch takes",
@@ -48,6 +51,7 @@ OPTION_HELP = {
     "min_country_length": "fewest characters that a country may have",
     "quarantine": "set aside the rows that would fail the quality gate, and go on without them",
     "query": "the query to run; without it, all are listed",
+    "retrain_hours": "length of the periods of load time after which a version is trained",
     "root": "folder under which each layer has a folder of its name",
     "run_date": "date to file the snapshot under, as YYYY-MM-DD; today if not given",
     "seed": "seed of every random choice",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,16 +21,18 @@ from fraudlake.plans.silver import (
     EVENT_COLUMNS,
     events_from_bronze,
     first_loads,
+    read_silver,
     rebuild_silver,
     rewrite_by_event_date,
     upsert_silver,
 )
+from fraudlake.plans.silver_history import as_of, event_history
 from fraudlake.plans.silver_loads import load_new_objects
 from fraudlake.plans.transactions import backfill_scores, split_by_validity
 from fraudlake.sources.bronze import LANES, Layout, read_bronze
 from fraudlake.sources.replay import stream_table
-from fraudlake.sources.tables import read_if_present, read_mixed_parquet, read_table, replace_table
-from fraudlake.sources.versions import current_folder
+from fraudlake.sources.tables import read_mixed_parquet, read_table, replace_table
+from fraudlake.sources.versions import read_current
 from fraudlake.streaming.ingest import read_dead_letters
 
 log = logging.getLogger(__name__)
@@ -43,6 +45,7 @@ def hourly_run(
     layout: Layout = "lines",
     quarantine: bool = False,
     version: str = DEFAULT_VERSION,
+    table_format: str = "parquet",
 ) -> None:
     """Run silver, quality gate, gold and training in turn, and fail if one of them does.
 
@@ -50,7 +53,7 @@ def hourly_run(
     """
     layers = runs.Lake.under(root)
     writes = read_bronze(spark, bronze or layers.bronze, layout)
-    runs.require_success(runs.run_hourly(writes, layers, quarantine, version))
+    runs.require_success(runs.run_hourly(writes, layers, quarantine, version, table_format))
 
 
 def incremental_run(
@@ -113,22 +116,32 @@ def silver_upsert(
 
 def silver_dedup(spark: SparkSession, silver: str, output: str) -> None:
     """Write silver without the repeats that incremental loads leave, keeping each event's first load."""
-    replace_table(first_loads(read_mixed_parquet(spark, silver, [*EVENT_COLUMNS, "loaded_at"])), output)
+    replace_table(first_loads(read_silver(spark, silver, [*EVENT_COLUMNS, "loaded_at"])), output)
 
 
 def silver_by_date(spark: SparkSession, silver: str, output: str) -> None:
     """Write silver into folders by event date."""
-    rewrite_by_event_date(read_mixed_parquet(spark, current_folder(spark, silver), ["event_time"]), output)
+    rewrite_by_event_date(read_silver(spark, silver, ["event_time"]), output)
+
+
+def silver_history(spark: SparkSession, bronze: str, history: str, layout: Layout = "log") -> None:
+    """Reconstruct from versioned bronze what silver held after every hourly rebuild."""
+    replace_table(event_history(read_bronze(spark, bronze, layout)), history)
+
+
+def silver_as_of(spark: SparkSession, history: str, at: datetime, output: str) -> None:
+    """Write silver as it was at a past time, from its reconstructed history."""
+    replace_table(as_of(read_mixed_parquet(spark, history, ["valid_from", "valid_to"]), at), output)
 
 
 def gate(spark: SparkSession, silver: str, table_format: str = "parquet") -> None:
     """Fail, listing every broken rule, unless silver meets the quality rules."""
-    quality.run_gate(spark, current_folder(spark, silver), table_format)
+    quality.run_gate(spark, silver, table_format)
 
 
 def gold_rebuild(spark: SparkSession, silver: str, gold: str, table_format: str = "parquet") -> None:
     """Replace the gold table with the metrics per country of all of silver."""
-    rebuild_gold(spark, current_folder(spark, silver), gold, table_format)
+    rebuild_gold(spark, silver, gold, table_format)
 
 
 def gold_snapshot(spark: SparkSession, silver: str, gold: str, run_date: date | None = None) -> None:
@@ -192,7 +205,7 @@ def backfill(
 
 
 def _silver_if_present(spark: SparkSession, location: str) -> DataFrame | None:
-    rows = read_if_present(spark, current_folder(spark, location))
+    rows = read_current(spark, location)
     if rows is None:
         log.warning("No silver at %s; gold stays as it is", location)
     return rows

@@ -13,9 +13,9 @@ from fraudlake.ml.forest import Forest, ForestSettings, TrainingSet
 from fraudlake.ml.models import DEFAULT_VERSION, ModelStore
 from fraudlake.operators.split import with_subset
 from fraudlake.plans.serving import score_requests, valid_requests
-from fraudlake.sources.tables import read_mixed_parquet, read_table, replace_table
+from fraudlake.plans.silver import read_silver
+from fraudlake.sources.tables import read_table, replace_table
 from fraudlake.sources.training_files import FileFormat, read_training_file
-from fraudlake.sources.versions import current_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,13 @@ def train(
     spark: SparkSession, silver: str, models: str, label: str = training.SILVER_LABEL, version: str = DEFAULT_VERSION
 ) -> None:
     """Train the logistic fraud model on all of silver, and save it as a version."""
-    rows = read_mixed_parquet(spark, current_folder(spark, silver))
-    fit = training.train_fraud_model(rows, ModelStore(spark, models), version, label)
+    fit = training.train_fraud_model(read_silver(spark, silver), ModelStore(spark, models), version, label)
     log.info("Saved %s, trained on %d rows", version, fit.rows)
 
 
 def train_weekly(spark: SparkSession, silver: str, models: str, output: str) -> None:
     """Save a version for every week from the weeks before it, and write how each did on its own week."""
-    rows = read_mixed_parquet(spark, silver, required=["loaded_at"])
+    rows = read_silver(spark, silver, required=["loaded_at"])
     replace_table(training.refit_weekly(rows, ModelStore(spark, models)), output)
 
 

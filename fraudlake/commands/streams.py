@@ -17,6 +17,7 @@ from fraudlake.sources.replay import stream_table
 from fraudlake.streaming import enforcement, layers, scoring
 from fraudlake.streaming.ingest import Ingest
 from fraudlake.streaming.ingest_metrics import IngestMetrics
+from fraudlake.streaming.lag_gauges import publish_lag_gauges
 from fraudlake.streaming.metrics import notify_lag_changes, publish_counters, track_event_rate, track_heavy_users
 from fraudlake.streaming.runtime import Progress
 from fraudlake.streaming.transactions import drop_redeliveries, route_by_event_time
@@ -42,7 +43,8 @@ def ingest(
     stream = stream_table(spark, messages, "topic_messages") if is_table else stream_message_lines(spark, messages)
     rule = FraudRule(window_minutes, velocity_threshold, alert_threshold)
     rules = EventRules(max_country_length=max_country_length)
-    _ingest(stream, bronze, Progress(checkpoint, interval), rule, rules, metrics)
+    # Files of lines are taken in the order of their modification times, which are their arrival times.
+    _ingest(stream, Ingest(bronze, Progress(checkpoint, interval), rule, rules, _metrics(metrics), not is_table))
 
 
 def ingest_broker(
@@ -62,11 +64,19 @@ def ingest_broker(
 ) -> None:
     """Validate and score a Kafka topic from its earliest offset, and write the three bronze lanes."""
     subscription = Subscription(bootstrap_servers, topic, max_messages_per_batch=max_messages)
-    if offsets:
-        spark.streams.addListener(OffsetRecorder(spark, subscription, offsets))
+
+    def store_poll(poll: DataFrame) -> None:
+        if offsets:
+            poll.write.parquet(offsets, mode="append")
+        if metrics:
+            IngestMetrics(metrics).publish_poll(poll)
+
+    if offsets or metrics:
+        spark.streams.addListener(OffsetRecorder(spark, subscription, store_poll))
     rule = FraudRule(window_minutes, velocity_threshold, alert_threshold)
     rules = EventRules(max_country_length=max_country_length)
-    _ingest(subscribe(spark, subscription), bronze, Progress(checkpoint, interval), rule, rules, metrics)
+    job = Ingest(bronze, Progress(checkpoint, interval), rule, rules, _metrics(metrics))
+    _ingest(subscribe(spark, subscription), job)
 
 
 def stream_silver(
@@ -90,14 +100,12 @@ def stream_velocity(
     window_minutes: int = FraudRule.window_minutes,
     velocity_threshold: int = FraudRule.velocity_threshold,
     allowed_delay_minutes: float = 10,
-    memory_minutes: float | None = None,
     interval: str | None = None,
 ) -> None:
     """Keep event-time velocity per user, with a lane for the transactions that come too late."""
     rule, allowed_delay = FraudRule(window_minutes, velocity_threshold), timedelta(minutes=allowed_delay_minutes)
     stream = stream_table(spark, transactions, "card_events")
-    memory = None if memory_minutes is None else timedelta(minutes=memory_minutes)
-    route_by_event_time(stream, output, Progress(checkpoint, interval), rule, allowed_delay, memory)
+    route_by_event_time(stream, output, Progress(checkpoint, interval), rule, allowed_delay)
 
 
 def stream_dedup(
@@ -148,6 +156,20 @@ def stream_lag_notices(
     notify_lag_changes(stream_table(spark, offsets, "offset_snapshots"), output, Progress(checkpoint, interval), alert)
 
 
+def stream_lag_gauges(
+    spark: SparkSession,
+    offsets: str,
+    samples: str,
+    checkpoint: str,
+    lag_threshold: float = LagAlert.threshold,
+    duration_minutes: float = 5,
+    interval: str | None = None,
+) -> None:
+    """Publish the lag and offset gauges of polled offsets as metric samples, with the alerts that fire on them."""
+    alert = LagAlert(lag_threshold, timedelta(minutes=duration_minutes))
+    publish_lag_gauges(stream_table(spark, offsets, "offset_snapshots"), samples, Progress(checkpoint, interval), alert)
+
+
 def stream_score(
     spark: SparkSession,
     requests: str,
@@ -155,17 +177,20 @@ def stream_score(
     output: str,
     checkpoint: str,
     silver: str | None = None,
+    retrain_hours: float = 24,
+    loads_have_ended: bool = False,
     interval: str | None = None,
 ) -> None:
     """Answer each request with the newest model version of its time.
 
-    Given --silver, a new version is also trained whenever rows are appended there.
+    Given --silver, a new version is also trained after every period in which rows were appended there.
     """
     asked, progress = stream_table(spark, requests, "score_requests"), Progress(checkpoint, interval)
     if silver is None:
         scoring.score_with_rollout(asked, models, output, progress)
     else:
-        scoring.retrain_and_score(stream_table(spark, silver, "silver_events"), asked, models, output, progress)
+        loads, period = stream_table(spark, silver, "silver_events"), timedelta(hours=retrain_hours)
+        scoring.retrain_and_score(loads, asked, models, output, progress, period, loads_have_ended)
 
 
 def stream_blocked_charges(
@@ -184,9 +209,11 @@ def stream_blocked_charges(
     enforcement.find_blocked_but_charged(asked, charged, model, output, Progress(checkpoint, interval))
 
 
-def _ingest(
-    messages: DataFrame, bronze: str, progress: Progress, rule: FraudRule, rules: EventRules, metrics: str | None
-) -> None:
-    counts = Ingest(bronze, progress, rule, rules, IngestMetrics(metrics) if metrics else None).run(messages)
+def _metrics(location: str | None) -> IngestMetrics | None:
+    return IngestMetrics(location) if location else None
+
+
+def _ingest(messages: DataFrame, job: Ingest) -> None:
+    counts = job.run(messages)
     figures = [counts[name] for name in ("processed", "failed", "dead_lettered")]
     log.info("Messages processed: %d, failed: %d, dead-lettered: %d", *figures)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ SERVING_PROFILE = RiskProfile(
     countries={"USA": 0, "India": 0, "Germany": 0},
     other_country=1,
 )
+ProfileName = Literal["training", "serving"]
+PROFILES: Mapping[ProfileName, RiskProfile] = {"training": TRAINING_PROFILE, "serving": SERVING_PROFILE}
 
 
 def serving_features(profile: RiskProfile = SERVING_PROFILE) -> dict[str, Column]:

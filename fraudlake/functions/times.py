@@ -66,7 +66,7 @@ def seconds_of(span: Column) -> Column:
 
 
 def as_instant(time: Column | str) -> Column:
-    """A zoneless UTC time as the zoned timestamp that watermarks require."""
+    """A zoneless UTC time as a zoned timestamp."""
     return F.timestamp_micros(microseconds(time) - _UNIX_EPOCH)
 
 
@@ -75,13 +75,8 @@ def from_instant(instant: Column | str) -> Column:
     return from_microseconds(F.unix_micros(instant) + _UNIX_EPOCH)
 
 
-def interval_text(span: timedelta) -> str:
-    """A duration as windows and watermarks take it."""
-    return f"{span // timedelta.resolution} microseconds"
-
-
 def parse_event_time(text: Column | str) -> Column:
-    """Read ISO 8601 text as a UTC time; null for any other text and for times that do not exist.
+    """Read ISO 8601 text as a UTC time; null for other text, and for times that are not in the years 1 to 9999.
 
     Accepted are a date alone, or a date, ``T`` or a space, a time with seconds, up to six digits of
     fraction and an optional ``Z`` or offset. Spark's own cast also takes padded and partial text,
@@ -94,7 +89,10 @@ def parse_event_time(text: Column | str) -> Column:
     local = F.left(text, F.length(text) - zone_length).try_cast("timestamp_ntz")
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     offset = or_zero(F.when(has_offset, F.when(sign == "-", -1).otherwise(1) * minutes))
-    return F.when(text.rlike(_ISO_TIME), local - F.lit(timedelta(minutes=1)) * offset)
+    moment = local - F.lit(timedelta(minutes=1)) * offset
+    is_at_an_end = text.startswith("0001-01-01") | text.startswith("9999-12-31")
+    is_in_calendar = ~is_at_an_end | moment.between(time_literal(datetime.min), time_literal(datetime.max))
+    return F.when(text.rlike(_ISO_TIME) & is_in_calendar, moment)
 
 
 def iso_text(time: Column | str) -> Column:

@@ -7,22 +7,25 @@ expression that works alike on tables and streams, and nothing has to be unpickl
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.errors import ModelError
-from fraudlake.functions.times import time_literal
+from fraudlake.functions.features import PROFILES, SERVING_FEATURES, SERVING_PROFILE, ProfileName, serving_features
+from fraudlake.functions.times import time_literal, utc_now
+from fraudlake.functions.values import is_finite, is_true
 from fraudlake.sources.tables import SCHEMAS, constant_rows, read_stored, replace_partitions
 
 MODEL_NAME = "fraud_model"
 DEFAULT_VERSION = "v1"
 
-# A job compiles each version that it uses into its plan, which stops being sensible beyond this.
-_MAX_VERSIONS_AT_ONCE = 1_000
+# A job that compiles versions into its plan takes this many in one pass over its rows.
+_VERSIONS_PER_PASS = 50
 
 
 def sigmoid(margin: Column) -> Column:
@@ -38,7 +41,7 @@ def log_loss(margin: Column, label: Column) -> Column:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """One version: a weight for each named feature, and an intercept."""
+    """One version: a weight for each named feature, an intercept, and the profile that defines the features."""
 
     version: str
     trained_at: datetime
@@ -46,24 +49,28 @@ class LogisticModel:
     weights: tuple[float, ...]
     intercept: float
     name: str = MODEL_NAME
+    profile: ProfileName = "serving"
 
     def fits(self, available: Collection[str]) -> bool:
         """Whether the model is well-formed and needs no feature beyond the available ones."""
         return self._fault(available) is None
 
-    def margin(self, features: Mapping[str, Column]) -> Column:
-        """The log-odds of fraud. Fails if the model does not fit the features."""
+    def margin(self, features: Mapping[str, Column] | None = None) -> Column:
+        """The log-odds of fraud, by default for a request under the model's own profile. Fails if it does not fit."""
+        features = features or serving_features(PROFILES.get(self.profile, SERVING_PROFILE))
         fault = self._fault(features)
         if fault:
             raise ModelError(f"model version {self.version} is unusable: {fault}")
         terms = (features[name] * weight for name, weight in zip(self.features, self.weights))
         return sum(terms, F.lit(self.intercept))
 
-    def probability(self, features: Mapping[str, Column]) -> Column:
+    def probability(self, features: Mapping[str, Column] | None = None) -> Column:
         """The probability of fraud."""
         return sigmoid(self.margin(features))
 
     def _fault(self, available: Collection[str]) -> str | None:
+        if self.profile not in PROFILES:
+            return f"it has the unknown profile {self.profile}"
         if len(self.features) != len(self.weights):
             return f"it has {len(self.weights)} weights for {len(self.features)} features"
         if not all(value is not None and math.isfinite(value) for value in (*self.weights, self.intercept)):
@@ -79,8 +86,21 @@ class ModelStore:
         self._spark, self._location = spark, location
 
     def table(self) -> DataFrame:
-        """One row per version."""
-        return read_stored(self._spark, self._location, SCHEMAS["model_versions"])
+        """One row per version. Those that name no ``profile`` get the scoring service's."""
+        versions = read_stored(self._spark, self._location, f"{SCHEMAS['model_versions']}, profile string")
+        return versions.fillna({"profile": "serving"})
+
+    def usable(self) -> DataFrame:
+        """The versions that can score requests, with one of their ``weights`` for each serving feature in turn."""
+        terms = F.arrays_zip("features", "weights")
+        is_sound = F.forall(terms, lambda t: is_true(t["features"].isin(*SERVING_FEATURES)) & is_finite(t["weights"]))
+
+        def weight_of(name: Column) -> Column:
+            own = F.filter(terms, lambda term: term["features"] == name)
+            return F.aggregate(own, F.lit(0.0), lambda total, term: total + term["weights"])
+
+        fitting = self.table().where(is_sound & is_finite("intercept") & F.col("profile").isin(*PROFILES))
+        return fitting.withColumn("weights", F.transform(F.lit(list(SERVING_FEATURES)), weight_of)).drop("features")
 
     def load(self, version: str = DEFAULT_VERSION) -> LogisticModel:
         """One version; fails if it was never saved."""
@@ -89,19 +109,9 @@ class ModelStore:
             raise ModelError(f"no model version {version} at {self._location}")
         return _from_row(row)
 
-    def load_all(self) -> list[LogisticModel]:
-        """Every version, oldest first."""
-        return list(self._newest_first(self.table()))[::-1]
-
-    def load_in_force(self, available: Collection[str], since: datetime, until: datetime) -> list[LogisticModel]:
-        """The versions, newest first, that were the newest usable one at some time from ``since`` to ``until``."""
-        in_force = []
-        for model in self._newest_first(self.table().where(F.col("trained_at") <= time_literal(until))):
-            if model.fits(available):
-                in_force.append(model)
-                if model.trained_at <= since:
-                    break
-        return in_force
+    def load_all(self) -> Iterator[LogisticModel]:
+        """Every version, oldest first, fetched as they are asked for."""
+        return map(_from_row, self.table().orderBy("trained_at", "model_version").toLocalIterator())
 
     def save(self, model: LogisticModel) -> None:
         """Store a version, replacing an earlier one of that name only."""
@@ -112,6 +122,7 @@ class ModelStore:
             "features": F.lit(list(model.features)).cast("array<string>"),
             "weights": F.lit(list(model.weights)).cast("array<double>"),
             "intercept": float(model.intercept),
+            "profile": model.profile,
         }
         self.save_rows(constant_rows(self._spark, row))
 
@@ -119,14 +130,20 @@ class ModelStore:
         """Store many versions, given as rows like those of :meth:`table`."""
         replace_partitions(versions, self._location, ["model_version"])
 
-    def _newest_first(self, versions: DataFrame) -> Iterator[LogisticModel]:
-        rows = versions.orderBy(F.desc("trained_at"), F.desc("model_version")).take(_MAX_VERSIONS_AT_ONCE + 1)
-        yield from map(_from_row, rows[:_MAX_VERSIONS_AT_ONCE])
-        if len(rows) > _MAX_VERSIONS_AT_ONCE:
-            raise ModelError(f"the job needs over {_MAX_VERSIONS_AT_ONCE} versions of {self._location} at once")
+
+def usable_in_passes(models: Iterable[LogisticModel]) -> Iterator[list[LogisticModel]]:
+    """All of the models that can score requests, a bounded number at a time."""
+    usable = (model for model in models if model.fits(SERVING_FEATURES))
+    while some := list(islice(usable, _VERSIONS_PER_PASS)):
+        yield some
+
+
+def with_metadata(fits: DataFrame, features: Sequence[str], profile: ProfileName) -> DataFrame:
+    """Add to rows of coefficients what a version is stored with, dated now."""
+    described = {"model_name": MODEL_NAME, "features": list(features), "profile": profile}
+    return fits.withColumns({"trained_at": time_literal(utc_now()), **{k: F.lit(v) for k, v in described.items()}})
 
 
 def _from_row(row: Row) -> LogisticModel:
-    return LogisticModel(
-        row.model_version, row.trained_at, tuple(row.features), tuple(row.weights), row.intercept, row.model_name
-    )
+    coefficients = tuple(row.features), tuple(row.weights), row.intercept
+    return LogisticModel(row.model_version, row.trained_at, *coefficients, row.model_name, row.profile)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.features import SERVING_FEATURES, TRAINING_FEATURES, TRAINING_PROFILE, serving_features
 from fraudlake.functions.scoring import decision
-from fraudlake.functions.times import time_literal, utc_now
-from fraudlake.ml.grouped_logistic import fit_per_group
+from fraudlake.functions.times import time_literal
+from fraudlake.ml.grouped_logistic import fit_per_group, fit_per_prefix
 from fraudlake.ml.logistic import Fit, fit_points, usable_rows, weighted_points
-from fraudlake.ml.models import DEFAULT_VERSION, MODEL_NAME, ModelStore, log_loss
+from fraudlake.ml.models import DEFAULT_VERSION, ModelStore, log_loss, with_metadata
 from fraudlake.operators.joins import lookup_join
 from fraudlake.sources.tables import replace_table, require_columns
 from fraudlake.storage import materialize
@@ -43,7 +43,7 @@ def train_fraud_model(
 ) -> Fit:
     """Fit the three-feature model on all of silver and save it with its metadata."""
     fit = fit_points(silver_points(silver, label), TRAINING_FEATURES)
-    store.save(fit.as_model(version))
+    store.save(fit.as_model(version, "training"))
     return fit
 
 
@@ -55,7 +55,7 @@ def train_serving_model(
     newest = used.agg(F.max("occurred_at")).first()[0]
     is_recent = F.col("occurred_at") > time_literal(newest) - F.lit(held_out)
     points = weighted_points(used.where(~is_recent), SERVING_FEATURES, REVIEW_LABEL)
-    store.save(fit_points(points, SERVING_FEATURES).as_model(version))
+    store.save(fit_points(points, SERVING_FEATURES).as_model(version, "serving"))
 
     probability = store.load(version).probability({name: F.col(name) for name in SERVING_FEATURES})
     scored = used.where(is_recent).select("case_id", REVIEW_LABEL, probability.alias("probability"))
@@ -68,16 +68,12 @@ def refit_weekly(silver: DataFrame, store: ModelStore) -> DataFrame:
     by_week = silver.withColumn("week_start", F.date_sub(load_date, F.weekday(load_date)))
     points = materialize(silver_points(by_week, keys=["week_start"]))
 
-    weeks = F.lit(points.agg(F.collect_set("week_start")).first()[0]).cast("array<date>")
-    later_weeks = F.explode(F.filter(weeks, lambda week: week > F.col("week_start")))
-    history = (
-        points.withColumn("week_start", later_weeks)
-        .groupBy("week_start", *TRAINING_FEATURES, "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    fits = fit_per_group(history, "week_start", TRAINING_FEATURES)
+    next_week = F.lead("week_start").over(Window.orderBy("week_start"))
+    weeks = materialize(points.select("week_start").distinct().withColumn("next_week", next_week).dropna())
+    through_week = fit_per_prefix(points, "week_start", TRAINING_FEATURES, wanted=weeks)
+    fits = through_week.join(weeks, "week_start").drop("week_start").withColumnRenamed("next_week", "week_start")
     version = F.concat(F.lit("week-"), F.col("week_start").cast("string")).alias("model_version")
-    store.save_rows(_with_metadata(fits.select(version, "weights", "intercept"), TRAINING_FEATURES))
+    store.save_rows(with_metadata(fits.select(version, "weights", "intercept"), TRAINING_FEATURES, "training"))
 
     weights = [F.col("weights")[index] for index in range(len(TRAINING_FEATURES))]
     margin = sum((weight * F.col(name) for name, weight in zip(TRAINING_FEATURES, weights)), F.col("intercept"))
@@ -101,10 +97,5 @@ def fit_country_models(cases: DataFrame, location: str) -> DataFrame:
     """Fit and store a model of confirmed fraud for every country that has both labels."""
     used = usable_rows(cases.dropna(subset="country").withColumns(serving_features()), COUNTRY_FEATURES, REVIEW_LABEL)
     points = weighted_points(used, COUNTRY_FEATURES, REVIEW_LABEL, ["country"])
-    return replace_table(_with_metadata(fit_per_group(points, "country", COUNTRY_FEATURES), COUNTRY_FEATURES), location)
-
-
-def _with_metadata(fits: DataFrame, features: Sequence[str]) -> DataFrame:
-    return fits.withColumns(
-        {"model_name": F.lit(MODEL_NAME), "trained_at": time_literal(utc_now()), "features": F.lit(list(features))}
-    )
+    fits = fit_per_group(points, "country", COUNTRY_FEATURES)
+    return replace_table(with_metadata(fits, COUNTRY_FEATURES, "serving"), location)

@@ -19,7 +19,7 @@ from fraudlake.sources.bronze import (
     key_lane,
     key_within_lane,
 )
-from fraudlake.sources.tables import clustered, read_stored, replace_table, require_replaceable
+from fraudlake.sources.tables import clustered, read_stored, replace_table
 from fraudlake.storage import materialize
 
 _DATED_KEY = r"(?s)\Abronze/[^/]+/year=((?!0000)[0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/.+\.json\z"
@@ -53,8 +53,8 @@ def check_enriched_schema(writes: DataFrame) -> DataFrame:
 def upgrade_enriched(writes: DataFrame, location: str) -> DataFrame:
     """Write every readable enriched record with a risk score, risk label and high-value flag.
 
-    The output is JSON lines of ``object_key``, ``upgraded`` and the ``record`` with all its other members.
-    Returns the three values as written.
+    The output is JSON lines of ``object_key``, ``written_at``, ``upgraded`` and the ``record`` with all its
+    other members, which ``read_bronze`` reads as the layout ``upgraded``. Returns the three values as written.
     """
     members = F.col("members")
     records = with_members(enriched_objects(writes), "body").where(members.isNotNull())
@@ -69,9 +69,8 @@ def upgrade_enriched(writes: DataFrame, location: str) -> DataFrame:
         F.map_from_arrays(F.lit(list(risk)), F.array(*[value.cast("variant") for value in risk.values()])),
     )
     upgraded = F.greatest(*[m.read(members[m.name]).isNull() for m in ENRICHED_SCHEMA if m.name in risk])
-    lines = records.select("object_key", upgraded.alias("upgraded"), record.alias("record"))
-    require_replaceable(writes.sparkSession, location)
-    lines.write.json(location, mode="overwrite")
+    lines = records.select("object_key", "written_at", upgraded.alias("upgraded"), record.alias("record"))
+    replace_table(lines, location, fmt="json")
     written = read_stored(writes.sparkSession, location, _UPGRADED_SCHEMA, "json")
     return written.select("object_key", "record.*", "upgraded")
 
@@ -82,13 +81,16 @@ def dated_objects(writes: DataFrame) -> DataFrame:
     lane_date = F.when(key.rlike(_DATED_KEY), F.regexp_replace(key, _DATED_KEY, "$1-$2-$3").try_cast("date"))
     visible = current_objects(writes.where(in_lanes(*LANES)), count_as="writes")
     dated = compute_once(visible, {"lane": key_lane(), "lane_date": lane_date}).dropna(subset="lane_date")
-    return dated.select("object_key", "lane", "lane_date", "version_id", "body", "writes")
+    return dated.select("object_key", "lane", "lane_date", "version_id", "written_at", "body", "writes")
 
 
 def compact(writes: DataFrame, location: str) -> DataFrame:
-    """Rewrite the visible objects of all lanes as one table in few large files, by lane and date."""
-    folders = ["lane", "lane_date"]
-    return replace_table(clustered(dated_objects(writes), folders), location, folders)
+    """Rewrite the visible objects of all lanes in few large files by lane and date, as a bronze of layout ``log``."""
+    folders, objects = ["lane", "lane_date"], dated_objects(writes)
+    if dict(objects.dtypes)["version_id"] != "bigint":
+        # Ingested lines are ordered by partition and offset, which is of no use once each key has one write.
+        objects = objects.withColumn("version_id", F.lit(0).cast("bigint"))
+    return replace_table(clustered(objects, folders), location, folders)
 
 
 def summarize_folders(lines: DataFrame) -> DataFrame:

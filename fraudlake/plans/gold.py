@@ -14,13 +14,13 @@ from fraudlake.functions.times import DATE_FOLDERS, date_folders, folder_date, p
 from fraudlake.functions.values import has_text, is_finite, is_true, named, nan_as_null, or_zero
 from fraudlake.sources.tables import (
     clustered,
-    read_if_present,
+    no_rows,
     read_partitions,
     read_stored,
     replace_partitions,
-    replace_table,
     require_columns,
 )
+from fraudlake.sources.versions import publish_version, read_current
 from fraudlake.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,7 @@ _SUMS = ("total_amount", "transaction_count", "risk_sum", "risk_count", "high_va
 _COUNTRY_SCHEMA = """country string, total_amount double, transaction_count bigint, avg_risk_score double,
     high_value_count bigint"""
 _SNAPSHOT_SCHEMA = f"{_COUNTRY_SCHEMA}, year string, month string, day string"
-_DAILY_SCHEMA = f"""event_date date, {_COUNTRY_SCHEMA}, risk_sum double, risk_count bigint,
-    first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz"""
+_DAILY_SCHEMA = f"event_date date, {_COUNTRY_SCHEMA}, risk_sum double, risk_count bigint, loads array<timestamp_ntz>"
 
 
 def metrics() -> dict[str, Column]:
@@ -53,21 +52,21 @@ def country_metrics(silver: DataFrame, keys: Sequence[str] = ("country",)) -> Da
 def rebuild_gold(
     spark: SparkSession, silver_location: str, gold_location: str, fmt: str = "parquet"
 ) -> DataFrame | None:
-    """Replace the country table and return it. Empty or absent silver leaves it untouched and gives None."""
+    """Replace the country table, all or nothing, and return it. Empty or absent silver leaves it and gives None."""
     try:
-        silver = read_if_present(spark, silver_location, fmt)
+        silver = read_current(spark, silver_location, fmt)
         if silver is None or silver.isEmpty():
             log.warning("Silver at %s is empty; gold stays as it is", silver_location)
             return None
-        return replace_table(country_metrics(silver), gold_location, fmt=fmt)
+        return publish_version(country_metrics(silver), gold_location, fmt)
     except Exception:
         log.exception("Building gold from %s failed", silver_location)
         raise
 
 
-def read_gold(spark: SparkSession, location: str) -> DataFrame:
+def read_gold(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """The country table; empty if it has never been built."""
-    return read_stored(spark, location, _COUNTRY_SCHEMA)
+    return read_current(spark, location, fmt) or no_rows(spark, _COUNTRY_SCHEMA)
 
 
 def write_snapshot(silver: DataFrame, location: str, run_date: date) -> None:
@@ -116,9 +115,9 @@ def event_day_rollup(silver: DataFrame) -> DataFrame:
 
 
 def merge_loads(new_rows: DataFrame, location: str) -> None:
-    """Fold whole silver loads, in the order they were made, into daily country metrics stored by event date.
+    """Fold whole silver loads, in any order, into daily country metrics stored by event date.
 
-    Every stored row knows the last load that it holds, and takes only later ones. So offering a load
+    Every stored row knows the loads that it holds, and takes only others. So offering a load
     again changes nothing. Only dates that gain something are rewritten.
     """
     require_columns(new_rows, ["loaded_at"], "silver")
@@ -127,17 +126,16 @@ def merge_loads(new_rows: DataFrame, location: str) -> None:
     stored = read_partitions(location, _DAILY_SCHEMA, offered.select("event_date"))
     fresh = (
         offered.select("*", group)
-        .join(stored.select(group, "last_loaded_at"), "group", "left")
-        .where(~is_true(F.col("loaded_at") <= F.col("last_loaded_at")))
-        .withColumns({"first_loaded_at": F.col("loaded_at"), "last_loaded_at": F.col("loaded_at")})
+        .join(stored.select(group, "loads"), "group", "left")
+        .where(~is_true(F.array_contains("loads", F.col("loaded_at"))))
+        .withColumn("loads", F.array("loaded_at"))
     )
     merged = (
         stored.unionByName(fresh, allowMissingColumns=True)
         .groupBy("event_date", "country")
         .agg(
             *_added_up(),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.sort_array(F.flatten(F.collect_list("loads"))).alias("loads"),
             F.count("loaded_at").alias("fresh_loads"),
         )
         .withColumn("fresh_loads", F.sum("fresh_loads").over(Window.partitionBy("event_date")))
@@ -148,7 +146,8 @@ def merge_loads(new_rows: DataFrame, location: str) -> None:
 
 def read_daily_metrics(spark: SparkSession, location: str) -> DataFrame:
     """The metrics per event date and country of :func:`merge_loads`, with their first and last load."""
-    return read_stored(spark, location, _DAILY_SCHEMA).drop("risk_sum", "risk_count")
+    span = {"first_loaded_at": F.array_min("loads"), "last_loaded_at": F.array_max("loads")}
+    return read_stored(spark, location, _DAILY_SCHEMA).withColumns(span).drop("risk_sum", "risk_count", "loads")
 
 
 def user_profiles(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.times import hour_start, next_tick, period_start, seconds_of
-from fraudlake.functions.values import is_finite, is_true, or_zero
+from fraudlake.functions.values import is_finite, is_true, named, or_zero
+from fraudlake.operators.json_records import SUCCESS
 from fraudlake.operators.ordered import OrderedGroups, following, group_max, group_sum, min_before, previous
 
 SERIES = ("consumer_name", "metric_name", "label_value")
@@ -22,6 +23,7 @@ STALE_AFTER = timedelta(minutes=5)
 RATE_WINDOW = timedelta(minutes=5)
 
 PROCESSED, FAILED, LAG = "events_processed_total", "events_failed_total", "consumer_lag"
+OFFSET, ALERTS = "consumer_offset", "ALERTS"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,15 @@ def partition_lag(polls: DataFrame) -> DataFrame:
     return each_poll.scan(group_lag_total=group_sum("lag_messages"), group_lag_max=group_max("lag_messages")).rows
 
 
+def lag_gauges(polls: DataFrame) -> DataFrame:
+    """Polls as ``metric_samples``: each partition's end offset, and each group's worst lag if it has any."""
+    answered = polls.dropna(subset="end_offset")
+    ends = answered.groupBy(*PARTITION, "sampled_at").agg(F.max("end_offset").alias("reading"))
+    worst = answered.groupBy("consumer_group", "sampled_at").agg(F.max(lag_messages()).alias("reading")).dropna()
+    offsets = ends.select(_sample("consumer_group", OFFSET, F.col("partition_no"), "sampled_at", F.col("reading")))
+    return offsets.union(worst.select(_sample("consumer_group", LAG, F.lit(""), "sampled_at", F.col("reading"))))
+
+
 def lag_age(polls: DataFrame) -> DataFrame:
     """Lag as time: per partition and poll, how long its oldest uncommitted message has at least been waiting.
 
@@ -179,6 +190,45 @@ def group_alerts(episodes: DataFrame) -> DataFrame:
     )
 
 
+def alert_samples(episodes: DataFrame) -> DataFrame:
+    """A ``metric_samples`` row for every evaluation at which one of the :func:`alert_episodes` is firing."""
+    evaluations = F.explode(F.sequence("fired_at", "last_firing_at", F.lit(EVALUATION_INTERVAL)))
+    firing = episodes.withColumn("evaluated_at", evaluations)
+    return firing.select(_sample("consumer_name", ALERTS, F.col("alert_name"), "evaluated_at", F.lit(1)))
+
+
+def lane_write_failures(traces: DataFrame) -> DataFrame:
+    """Per hour, lane and last error, the writes that were stored, those lost, and those lost but called a success.
+
+    A write is all of a message's attempts on one lane, and is lost if the last of them failed. The attempts are
+    folded within their trace, so only these few figures are shuffled.
+    """
+    lanes = F.array_compact(F.array_distinct("uploads.lane"))
+
+    def write_to(lane: Column) -> Column:
+        errors = F.filter("uploads", lambda attempt: attempt["lane"] == lane)["error_type"]
+        return F.struct(
+            lane.alias("lane"),
+            F.try_element_at(F.array_compact(errors), F.lit(-1)).alias("error_type"),
+            F.size(errors).alias("attempts"),
+            F.element_at(errors, -1).isNotNull().alias("is_lost"),
+        )
+
+    hour, is_lost = hour_start("received_at").alias("hour_start"), F.col("is_lost")
+    folded = traces.select("trace_id", hour, "outcome", F.inline(F.transform(lanes, write_to))).distinct()
+    return folded.groupBy("hour_start", "lane", "error_type").agg(
+        F.sum("attempts").alias("attempts"),
+        F.count_if(~is_lost).alias("stored_writes"),
+        F.count_if(is_lost).alias("lost_writes"),
+        F.count_if(is_lost & (F.col("outcome") == SUCCESS)).alias("lost_as_success"),
+    )
+
+
+def _sample(consumer: str, metric: str, label: Column, time: str, reading: Column) -> list[Column]:
+    values = (F.col(consumer), F.lit(metric), label.cast("string"), F.col(time), reading.cast("double"))
+    return named(dict(zip((*SERIES, "scraped_at", "reading"), values)))
+
+
 def _readings(samples: DataFrame, *metrics: str) -> DataFrame:
     usable = F.col("metric_name").isin(*metrics) & is_finite("reading")
     return samples.where(usable).select(*SERIES, "scraped_at", "reading")

@@ -14,7 +14,7 @@ from fraudlake.errors import QualityGateError
 from fraudlake.functions.times import period_number
 from fraudlake.functions.values import has_text, is_true, names_where, or_zero, rows_of
 from fraudlake.operators.velocity import with_trailing_sums
-from fraudlake.sources.tables import read_if_present
+from fraudlake.sources.versions import read_current
 from fraudlake.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def check_quality(silver: DataFrame) -> QualityCheck:
 
 def run_gate(spark: SparkSession, silver_location: str, fmt: str = "parquet") -> QualityCheck | None:
     """Fail if the stored silver breaks a rule. Silver that does not exist yet is skipped with a warning."""
-    silver = read_if_present(spark, silver_location, fmt)
+    silver = read_current(spark, silver_location, fmt)
     if silver is None:
         log.warning("No silver at %s; the quality gate is skipped", silver_location)
         return None

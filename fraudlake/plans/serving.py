@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.features import SERVING_FEATURES, TRAINING_PROFILE, serving_features
+from fraudlake.functions.features import TRAINING_PROFILE, serving_features
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import is_high_risk, linear_risk_score, response
 from fraudlake.functions.values import is_finite, named, names_where, or_zero, rows_of
-from fraudlake.ml.models import LogisticModel
+from fraudlake.ml.models import DEFAULT_VERSION, LogisticModel, ModelStore, usable_in_passes
 from fraudlake.operators.distributions import at_percentile, value_ranks
 from fraudlake.operators.velocity import with_trailing_sums
 from fraudlake.sources.tables import replace_table
+from fraudlake.storage import scratch_folder
 
 SCORED, REJECTED = "scored", "rejected"
 
@@ -48,7 +49,7 @@ def with_outcome(requests: DataFrame, answer: Mapping[str, Column]) -> DataFrame
 
 def score_requests(requests: DataFrame, model: LogisticModel, location: str) -> DataFrame:
     """Write every request under ``outcome=scored`` or ``outcome=rejected``, and return the responses."""
-    answered = with_outcome(distinct_requests(requests), response(model.probability(serving_features())))
+    answered = with_outcome(distinct_requests(requests), response(model.probability()))
     scored = replace_table(answered, location, ["outcome"]).where(F.col("outcome") == SCORED)
     return scored.select("request_id", "user_id", "risk_score", "risk_label", "decision")
 
@@ -83,32 +84,32 @@ def feature_skew(requests: DataFrame, model: LogisticModel) -> DataFrame:
     )
 
 
-def compare_versions(requests: DataFrame, models: Sequence[LogisticModel], live: LogisticModel) -> DataFrame:
-    """What every version would decide, against the live one, in a single pass over the requests.
+def compare_versions(requests: DataFrame, store: ModelStore, live_version: str = DEFAULT_VERSION) -> DataFrame:
+    """What every version would decide, against the live one. One pass over the requests serves many versions.
 
     A version that does not fit the serving features gets a row of nulls rather than failing the job.
     """
-    features = {name: F.col(name) for name in SERVING_FEATURES}
-    usable = [model for model in models if model.fits(features)]
-    scored = feature_table(requests).select(
-        is_high_risk(live.probability(features)).alias("live_blocks"),
-        F.array(*[model.probability(features) for model in usable]).alias("probabilities"),
-    )
+    scored = valid_requests(requests).withColumn("live_blocks", is_high_risk(store.load(live_version).probability()))
 
-    def summary(probability: Column) -> Column:
+    def summary(version: str, probability: Column) -> dict[str, object]:
         blocks, live_blocks = is_high_risk(probability), F.col("live_blocks")
-        return F.struct(
-            F.count("*").alias("requests"),
-            F.avg(probability).alias("avg_probability"),
-            F.count_if(blocks).alias("blocked"),
-            F.count_if(blocks & ~live_blocks).alias("newly_blocked"),
-            F.count_if(~blocks & live_blocks).alias("newly_allowed"),
-        )
+        return {
+            "model_version": version,
+            "usable": True,
+            "requests": F.count("*"),
+            "avg_probability": F.avg(probability),
+            "blocked": F.count_if(blocks),
+            "newly_blocked": F.count_if(blocks & ~live_blocks),
+            "newly_allowed": F.count_if(~blocks & live_blocks),
+        }
 
-    summaries = F.array(*[summary(F.col("probabilities")[index]) for index in range(len(usable))])
-    totals = scored.agg(F.map_from_arrays(F.lit([model.version for model in usable]), summaries).alias("totals"))
-    versions = rows_of(*[{"model_version": m.version, "result": F.col("totals")[m.version]} for m in models])
-    return totals.select(versions).select("model_version", F.col("result").isNotNull().alias("usable"), "result.*")
+    results = scratch_folder(requests.sparkSession, "comparison")
+    for models in usable_in_passes(store.load_all()):
+        judged = scored.withColumn("probabilities", F.array(*[model.probability() for model in models]))
+        summaries = [summary(model.version, F.col("probabilities")[index]) for index, model in enumerate(models)]
+        judged.select(rows_of(*summaries)).write.parquet(results, mode="append")
+    compared = requests.sparkSession.read.parquet(results)
+    return store.table().select("model_version").join(compared, "model_version", "left").fillna({"usable": False})
 
 
 def observed_velocity(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from fraudlake.operators.json_records import with_members
 from fraudlake.plans import quality
 from fraudlake.plans.bronze import record_is_high_value, record_risk_score
 from fraudlake.sources.bronze import ENRICHED, WRITE_ORDER, enriched_objects, in_lanes
-from fraudlake.sources.tables import clustered, no_rows, replace_table
-from fraudlake.sources.versions import VERSION, current_folder, publish_version
+from fraudlake.sources.tables import clustered, no_rows, read_mixed_parquet, replace_table, require_columns
+from fraudlake.sources.versions import file_of_row, is_versioned, publish_changes, publish_version, read_current
 from fraudlake.storage import cached, holds, materialize
 
 EVENT_COLUMNS = (
@@ -36,6 +39,13 @@ FEATURE_COLUMNS = ("device_risk_score", "country_risk_flag")
 UNREADABLE_TIME_FOLDER = "unreadable"
 
 _MERGE_COLUMNS = ("merge_action", "replaced_rows")
+_FILE = "_file"
+
+
+def read_silver(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
+    """Parquet silver however it is kept: the current version of a rebuilt or merged table, or all appended files."""
+    current = read_current(spark, location) if is_versioned(spark, location) else None
+    return require_columns(current or read_mixed_parquet(spark, location), required, location)
 
 
 def type_objects(objects: DataFrame) -> DataFrame:
@@ -99,22 +109,25 @@ def rebuild_silver(
 def publish_silver(
     events: DataFrame, silver_location: str, quarantine_location: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Replace silver with the events and their features, by way of :func:`write_screened`."""
-    return write_screened(with_features(events.select(*EVENT_COLUMNS)), silver_location, quarantine_location, fmt)
+    """Replace silver, all or nothing, with the events and their features, by way of :func:`screened`."""
+    with screened(with_features(events.select(*EVENT_COLUMNS)), quarantine_location) as rows:
+        return publish_version(rows, silver_location, fmt)
 
 
-def write_screened(rows: DataFrame, location: str, quarantine_location: str | None, fmt: str = "parquet") -> DataFrame:
-    """Replace a folder of silver rows and return it as written.
+@contextmanager
+def screened(rows: DataFrame, quarantine_location: str | None) -> Iterator[DataFrame]:
+    """The rows to store as silver, for the length of a block.
 
     Given a quarantine location, rows that would fail the quality gate go there instead, with the rules
     they break.
     """
     if quarantine_location is None:
-        return replace_table(rows, location, fmt=fmt)
+        yield rows
+        return
     with cached(rows):
         bad = rows.where(quality.is_bad()).withColumn("broken_rules", quality.broken_rules())
         replace_table(bad, quarantine_location)
-        return replace_table(rows.where(~quality.is_bad()), location, fmt=fmt)
+        yield rows.where(~quality.is_bad())
 
 
 def rebuild_funnel(writes: DataFrame) -> DataFrame:
@@ -165,28 +178,39 @@ def merge_events(target: DataFrame, source: DataFrame) -> DataFrame:
     merged = source.join(resent, "event_id", "left").select(
         *target.columns, action.alias("merge_action"), or_zero("replaced_rows").alias("replaced_rows")
     )
-    kept = target.join(resent, "event_id", "left_anti")
-    return merged.unionByName(kept.withColumns({"merge_action": F.lit("kept"), "replaced_rows": F.lit(0)}))
+    return merged.unionByName(_as_kept(target.join(resent, "event_id", "left_anti")))
 
 
 def upsert_silver(source: DataFrame, versions_location: str, unidentified_location: str) -> DataFrame:
-    """Merge events into a versioned silver table and publish the result as its next version.
+    """Merge events into a versioned silver table, publish its next version and return all of that.
 
-    Source rows without an event id cannot be matched and are set aside.
+    Only the files that hold a resent event are written anew; the others are just searched for ids. Source
+    rows without an event id cannot be matched and are set aside.
     """
     target = _current_events(source.sparkSession, versions_location)
-    misfits = sorted({name for name, _ in set(source.dtypes) ^ set(target.dtypes)})
+    misfits = sorted({name for name, _ in set(source.dtypes) ^ set(target.drop(_FILE).dtypes)})
     if misfits:
         raise SchemaMismatchError(f"the source does not fit silver in columns: {', '.join(misfits)}")
     source = materialize(source)
     replace_table(source.where(~has_text("event_id")), unidentified_location)
-    return publish_version(merge_events(target, source.where(has_text("event_id"))), versions_location)
+    identified = source.where(has_text("event_id"))
+
+    hit = target.select("event_id", _FILE).join(identified, "event_id", "left_semi").select(_FILE)
+    files = [file for [file] in hit.distinct().collect()]
+    is_rewritten = F.col(_FILE).isin(files)
+    merged = merge_events(target.where(is_rewritten).drop(_FILE), identified)
+    untouched = _as_kept(target.where(~is_rewritten).drop(_FILE))
+    return publish_changes(merged, versions_location, files).unionByName(untouched)
+
+
+def _as_kept(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"merge_action": F.lit("kept"), "replaced_rows": F.lit(0)})
 
 
 def _current_events(spark: SparkSession, versions_location: str) -> DataFrame:
-    current = current_folder(spark, versions_location)
-    if current != versions_location:
-        return spark.read.parquet(current).drop(*_MERGE_COLUMNS)
-    if holds(spark, versions_location, "*") and not holds(spark, versions_location, f"{VERSION}=*"):
+    if holds(spark, versions_location, "*") and not is_versioned(spark, versions_location):
         raise StorageError(f"{versions_location} is not a versioned table; publish its rows as a version first")
-    return no_rows(spark, EVENT_SCHEMA)
+    current = read_current(spark, versions_location)
+    if current is None:
+        return no_rows(spark, f"{EVENT_SCHEMA}, {_FILE} string")
+    return current.withColumn(_FILE, file_of_row()).drop(*_MERGE_COLUMNS)

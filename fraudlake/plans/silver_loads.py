@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from fraudlake.errors import MissingColumnsError
 from fraudlake.functions.record_rules import EVENT_MEMBERS
 from fraudlake.functions.times import date_folder_path, time_literal, utc_now
-from fraudlake.operators.joins import without_keys_of
 from fraudlake.plans import silver
 from fraudlake.sources.bronze import ENRICHED, enriched_objects, in_lanes
+from fraudlake.sources.key_index import KeyIndex
 from fraudlake.sources.tables import SCHEMAS, no_rows, read_stored, replace_table
 from fraudlake.sources.versions import finished_folders, numbered_folders
 from fraudlake.storage import cached, find, make_folder
@@ -72,14 +72,14 @@ def load_new_objects(
 
         number = _claim_number(spark, checkpoint_location, silver_location)
         if skip_known_events:
-            stored = read_stored(spark, silver_location, f"event_id string, {_LOAD} bigint")
-            events = without_keys_of(events, stored.where(F.col(_LOAD) < number), "event_id")
+            events = _known_events(silver_location, checkpoint_location, quarantine_location).unknown(events, number)
 
         load = f"{_LOAD}={number}"
         unfinished = find(spark, silver_location, f"*/*/*/{load}")
         folder = unfinished[0] if unfinished else f"{silver_location}/{date_folder_path(loaded_at)}/{load}"
         quarantine = quarantine_location and f"{quarantine_location}/{load}"
-        appended = silver.write_screened(events.withColumn("loaded_at", time_literal(loaded_at)), folder, quarantine)
+        with silver.screened(events.withColumn("loaded_at", time_literal(loaded_at)), quarantine) as rows:
+            appended = replace_table(rows, folder)
         replace_table(silver.unreadable_objects(typed), f"{unreadable_location}/{load}")
         mark_loaded(typed, checkpoint_location, number)
     return appended.drop("loaded_at")
@@ -103,6 +103,14 @@ def unpublished_rows(spark: SparkSession, silver_location: str, checkpoint_locat
     return stored.where(F.col(_LOAD).between(published + 1, finished)).drop(_LOAD)
 
 
+def _known_events(silver_location: str, checkpoint_location: str, quarantine_location: str | None) -> KeyIndex:
+    """Quarantined events count as known, so that a later copy does not take their place, as in a rebuild."""
+    loads = {silver_location: f"*/*/*/{_LOAD}="}
+    if quarantine_location:
+        loads[quarantine_location] = f"{_LOAD}="
+    return KeyIndex(f"{checkpoint_location}/event_ids", "event_id string", "event_id", loads)
+
+
 def _claim_number(spark: SparkSession, checkpoint_location: str, silver_location: str) -> int:
     """The number of the load that was left unfinished, or else one that has never been used."""
     started = max(numbered_folders(spark, checkpoint_location, f"{_STARTED}=*"), default=0)

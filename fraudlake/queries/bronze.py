@@ -21,7 +21,7 @@ def bronze_upgrade_to_v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the visible objects of all lanes into one table by lane and date."""
-    return bronze.compact(_writes(spark, data_dir), scratch_folder(spark, "compacted"))
+    return bronze.compact(_writes(spark, data_dir), scratch_folder(spark, "compacted")).drop("written_at")
 
 
 def bronze_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

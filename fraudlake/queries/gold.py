@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake import runs
-from fraudlake.functions.times import time_literal
+from fraudlake.functions.times import date_folder_path, time_literal, utc_now
 from fraudlake.plans import gold, silver_loads
+from fraudlake.sources.bronze import ENRICHED, lane_prefix
 from fraudlake.sources.tables import constant_rows, load_table, replace_table, table_path
 from fraudlake.storage import scratch_folder
 
@@ -71,10 +72,15 @@ def hourly_run_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled run on only the objects that ``processed_files`` does not list; returns their daily gold."""
+    """Three scheduled runs, as the last two days of bronze arrive, on what is not yet loaded; their daily gold."""
     lake = runs.IncrementalLake.under(scratch_folder(spark, "lake"))
     silver_loads.mark_loaded(load_table(spark, data_dir, "processed_files"), lake.load_checkpoint, number=0)
-    _require_gold(runs.run_incremental(load_table(spark, data_dir, "bronze_objects"), lake))
+    writes = load_table(spark, data_dir, "bronze_objects")
+    last_day = writes.agg(F.max("written_at")).first()[0] or utc_now()
+    for day in (last_day - timedelta(days=1), last_day):
+        earlier_folders = F.col("object_key") < lane_prefix(ENRICHED) + date_folder_path(day)
+        _require_gold(runs.run_incremental(writes.where(earlier_folders), lake))
+    _require_gold(runs.run_incremental(writes, lake))
     return gold.read_daily_metrics(spark, lake.daily_gold).drop("first_loaded_at", "last_loaded_at")
 
 

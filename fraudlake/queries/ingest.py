@@ -13,30 +13,23 @@ from fraudlake.sources.tables import load_table
 from fraudlake.storage import scratch_folder
 from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest, read_lanes
 from fraudlake.streaming.ingest_metrics import IngestMetrics
-from fraudlake.streaming.recovery import audit_lanes, run_recovery_drill
 from fraudlake.streaming.runtime import Progress
 
 
 def ingest_stream_to_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through validation and scoring; one row per message and bronze lane."""
     lake = runs.Lake.under(scratch_folder(spark, "ingest"))
-    Ingest(lake.bronze, Progress(lake.ingest_checkpoint)).run(replay(_topic(spark, data_dir), TOPIC_ORDER))
+    job = Ingest(lake.bronze, Progress(lake.ingest_checkpoint), in_arrival_order=True)
+    job.run(replay(_topic(spark, data_dir), TOPIC_ORDER))
     return read_lanes(spark, lake.bronze).select(
         *messages.POSITION, "lane", "lane_date", "event_id", "user_id", "velocity", "fraud_score", "fraud_reason"
     )
 
 
-def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic through a stop and a failed write, then audit the lanes per partition."""
-    lake = runs.Lake.under(scratch_folder(spark, "recovery"))
-    run_recovery_drill(_topic(spark, data_dir), lake.bronze, lake.ingest_checkpoint)
-    return audit_lanes(read_lanes(spark, lake.bronze))
-
-
 def ingest_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters and histograms that ingest has published once it has caught up with the topic."""
     lake, metrics = runs.Lake.under(scratch_folder(spark, "ingest")), IngestMetrics(scratch_folder(spark, "metrics"))
-    job = Ingest(lake.bronze, Progress(lake.ingest_checkpoint), metrics=metrics)
+    job = Ingest(lake.bronze, Progress(lake.ingest_checkpoint), metrics=metrics, in_arrival_order=True)
     job.run(replay(_topic(spark, data_dir), TOPIC_ORDER))
     return metrics.latest(spark).select("metric_name", "label_value", "reading")
 
@@ -44,7 +37,7 @@ def ingest_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the topic through bronze, silver and the quality gate to the gold country metrics."""
     lake = runs.Lake.under(scratch_folder(spark, "lake"))
-    runs.run_from_topic(replay(_topic(spark, data_dir), TOPIC_ORDER), lake)
+    runs.run_from_topic(replay(_topic(spark, data_dir), TOPIC_ORDER), lake, in_arrival_order=True)
     return gold.read_gold(spark, lake.gold)
 
 

@@ -57,11 +57,6 @@ FROM (
     UNION ALL BY NAME SELECT *, 'fraud_alerts' AS lane FROM scored WHERE fraud_score >= 0.8
     UNION ALL BY NAME SELECT partition_id, msg_offset, arrived_at, 'dlq' AS lane FROM judged WHERE error_codes <> '')"""
 
-LANE_AUDIT = f"""
-SELECT partition_id, lane, count(*) AS records, count(DISTINCT msg_offset) AS distinct_messages,
-    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, sum(velocity)::BIGINT AS velocity_sum
-FROM ({LANE_RECORDS}) GROUP BY ALL"""
-
 _HISTOGRAMS = " UNION ALL ".join(
     f"""SELECT '{name}_bucket', bound, ({value} <= bound::DOUBLE)::INT
         FROM (SELECT {value}, unnest({[*bounds.split(), "+Inf"]}) AS bound FROM scored)
@@ -78,7 +73,7 @@ SELECT metric_name, label_value, sum(added)::DOUBLE AS reading FROM (
     SELECT 'events_processed_total' AS metric_name, 'success' AS label_value, 1 AS added FROM scored
     UNION ALL SELECT 'events_by_country', country, 1 FROM scored
     UNION ALL SELECT 'events_by_device', device_type, 1 FROM scored
-    UNION ALL SELECT 'dlq_events_total', '', 1 FROM judged WHERE error_codes <> ''
+    UNION ALL SELECT unnest(['dlq_events_total', 'events_in_dlq']), '', 1 FROM judged WHERE error_codes <> ''
     UNION ALL SELECT 'events_failed_total',
         CASE WHEN line IS NULL THEN 'unknown' WHEN doc IS NULL THEN 'json_decode' ELSE 'schema_validation' END, 1
         FROM judged WHERE error_codes <> ''

@@ -44,5 +44,10 @@ def lag_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.group_alerts(monitoring.alert_episodes(_samples(spark, data_dir)))
 
 
+def lane_write_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed lane writes per hour and error type: how many a retry saved, and how many were lost unnoticed."""
+    return monitoring.lane_write_failures(load_table(spark, data_dir, "ingest_traces"))
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "metric_samples")

@@ -81,3 +81,30 @@ states AS (
 SELECT alert_name, evaluated_at, count(fired_at) AS firing, count(*) FILTER (fired_at = evaluated_at) AS newly_firing,
     count(*) - count(fired_at) AS resolved, min(fired_at) AS oldest_fired_at
 FROM states GROUP BY ALL"""
+
+GAUGES_AND_ALERTS = f"""
+WITH metric_samples AS (
+    SELECT DISTINCT consumer_group AS consumer_name, 'consumer_offset' AS metric_name,
+        partition_no::VARCHAR AS label_value, sampled_at AS scraped_at, end_offset::DOUBLE AS reading
+    FROM offset_snapshots WHERE end_offset IS NOT NULL
+    UNION ALL
+    SELECT consumer_group, 'consumer_lag', '', sampled_at, max(end_offset - committed_offset)
+    FROM offset_snapshots WHERE end_offset IS NOT NULL AND committed_offset <> 0 GROUP BY ALL)
+SELECT * FROM metric_samples
+UNION ALL
+SELECT consumer_name, 'ALERTS', alert_name, unnest(generate_series(fired_at, last_firing_at, INTERVAL 30 SECOND)), 1
+FROM ({ALERT_EPISODES})"""
+
+FAILED_LANE_WRITES = """
+WITH attempts AS (
+    SELECT trace_id, received_at, outcome, unnest(uploads) AS attempt, generate_subscripts(uploads, 1) AS place
+    FROM (SELECT DISTINCT * FROM ingest_traces)),
+writes AS (
+    SELECT trace_id, received_at, outcome, attempt.lane AS lane, count(*) AS attempts,
+        last(attempt.error_type ORDER BY place) FILTER (attempt.error_type IS NOT NULL) AS error_type,
+        last(attempt.error_type ORDER BY place) IS NOT NULL AS lost
+    FROM attempts WHERE attempt.lane IS NOT NULL GROUP BY ALL)
+SELECT date_trunc('hour', received_at) AS hour_start, lane, error_type, sum(attempts)::BIGINT AS attempts,
+    count(*) FILTER (NOT lost) AS stored_writes, count(*) FILTER (lost) AS lost_writes,
+    count(*) FILTER (lost AND outcome = 'success') AS lost_as_success
+FROM writes GROUP BY ALL"""

@@ -41,8 +41,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions of every saved version against those of the live one."""
-    store = _models(spark, data_dir)
-    return serving.compare_versions(_requests(spark, data_dir), store.load_all(), store.load())
+    return serving.compare_versions(_requests(spark, data_dir), _models(spark, data_dir))
 
 
 def amount_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.functions.times import DATE_FOLDERS
-from fraudlake.plans import quality, silver, silver_loads
+from fraudlake.plans import quality, silver, silver_history, silver_loads
 from fraudlake.sources.tables import load_table, replace_table
 from fraudlake.sources.versions import publish_version
 from fraudlake.storage import scratch_folder
@@ -40,6 +40,12 @@ def silver_upsert_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.upsert_silver(source, f"{out}/events", f"{out}/unidentified")
 
 
+def silver_history_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver held after every hourly rebuild, as periods in which an event stayed the same."""
+    history = silver_history.event_history(load_table(spark, data_dir, "bronze_objects"))
+    return replace_table(history, scratch_folder(spark, "history"))
+
+
 def silver_dedup_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean silver of the repeats that incremental loads leave, keeping each event's first load."""
     return replace_table(silver.first_loads(_silver(spark, data_dir)), scratch_folder(spark, "silver"))

@@ -7,6 +7,7 @@ from fraudlake.queries.shared_sql import (
     TIMED_SILVER,
     TRAINING_RISKS,
     TYPED_EVENT,
+    strict_json,
 )
 
 _TYPED_OBJECTS = f"(SELECT {TYPED_EVENT}, object_key FROM {ENRICHED_DOCUMENTS} WHERE json_type(doc) = 'OBJECT')"
@@ -35,6 +36,27 @@ SELECT * EXCLUDE (n), if(n > 0, 'updated', 'inserted') AS merge_action, n AS rep
 UNION ALL
 SELECT * EXCLUDE (loaded_at), 'kept', 0 FROM silver_events ANTI JOIN source USING (event_id)"""
 
+EVENT_HISTORY = f"""
+WITH writes AS MATERIALIZED (
+    SELECT *, {strict_json("body")} AS doc,
+        lead(written_at) OVER (PARTITION BY object_key ORDER BY written_at, version_id) AS replaced_at
+    FROM bronze_objects WHERE {IS_ENRICHED_KEY}),
+objects AS MATERIALIZED (
+    SELECT {TYPED_EVENT}, object_key, written_at, replaced_at FROM writes WHERE json_type(doc) = 'OBJECT'),
+rebuilds AS (
+    SELECT rebuilt_at, lead(rebuilt_at) OVER in_turn AS next_at, row_number() OVER in_turn AS n
+    FROM (SELECT DISTINCT date_trunc('hour', written_at) + to_hours(unnest([0, 1])) AS rebuilt_at FROM writes)
+    WINDOW in_turn AS (ORDER BY rebuilt_at)),
+held AS (
+    SELECT struct_pack(event_id, user_id, amount, device_type, country, event_time, risk_score, is_high_value) AS event,
+        rebuilds.*
+    FROM objects JOIN rebuilds ON written_at <= rebuilt_at AND rebuilt_at < coalesce(replaced_at, 'infinity')
+    QUALIFY row_number() OVER (PARTITION BY event_id, n ORDER BY object_key) = 1),
+stretches AS (SELECT *, n - row_number() OVER (PARTITION BY event ORDER BY n) AS stretch FROM held)
+SELECT event.*, valid_from, valid_to FROM (
+    SELECT event, min(rebuilt_at) AS valid_from, last(next_at ORDER BY n) AS valid_to
+    FROM stretches GROUP BY event, stretch)"""
+
 FIRST_LOADS = """
 SELECT *, count(*) OVER (PARTITION BY event_id) AS copies FROM silver_events
 QUALIFY row_number() OVER (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.ml.models import ModelStore
@@ -10,13 +12,12 @@ from fraudlake.sources.bronze import WRITE_ORDER
 from fraudlake.sources.replay import replay, stream_table
 from fraudlake.sources.tables import load_table, table_path
 from fraudlake.storage import scratch_folder
-from fraudlake.streaming import enforcement, layers, metrics, scoring, transactions
+from fraudlake.streaming import enforcement, lag_gauges, layers, metrics, scoring, transactions
 from fraudlake.streaming.runtime import Progress
 
 _STREAM_ORDER = {
     "card_events": ARRIVAL_ORDER,
     "bronze_objects": WRITE_ORDER,
-    "silver_events": ("loaded_at",),
     "score_requests": ("requested_at",),
     "offset_snapshots": ("sampled_at",),
 }
@@ -54,6 +55,11 @@ def stream_lag_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.notify_lag_changes(_in_order(spark, data_dir, "offset_snapshots"), *_new_output(spark))
 
 
+def lag_gauges_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lag and offset gauges published from polled offsets, and the lag alerts that fire on them."""
+    return lag_gauges.publish_lag_gauges(_in_order(spark, data_dir, "offset_snapshots"), *_new_output(spark))
+
+
 def stream_silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current from landing bronze objects, with each event appended once."""
     location, progress = _new_output(spark)
@@ -73,14 +79,17 @@ def stream_score_with_model_rollout(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses of a scorer that switches to a newly trained version as silver loads stream in."""
-    requests, loads = _requests_beside(spark, data_dir, "silver_events", *scoring.LOAD_COLUMNS)
-    return scoring.retrain_and_score(loads, requests, scratch_folder(spark, "models"), *_new_output(spark))
+    """Responses of a scorer that switches to a newly trained version after every day of silver loads."""
+    silver = load_table(spark, data_dir, "silver_events").unionByName(load_table(spark, data_dir, "silver_appends"))
+    requests, loads = _requests_beside(data_dir, silver.select(*scoring.LOAD_COLUMNS), ["loaded_at"])
+    models = scratch_folder(spark, "models")
+    return scoring.retrain_and_score(loads, requests, models, *_new_output(spark), loads_have_ended=True)
 
 
 def stream_blocked_but_charged(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each blocked request, the matching payments that went through all the same."""
-    requests, charges = _requests_beside(spark, data_dir, "card_events", *enforcement.CHARGE_COLUMNS)
+    payments = load_table(spark, data_dir, "card_events").select(*enforcement.CHARGE_COLUMNS)
+    requests, charges = _requests_beside(data_dir, payments, ARRIVAL_ORDER)
     model = ModelStore(spark, table_path(data_dir, "model_versions")).load()
     return enforcement.find_blocked_but_charged(requests, charges, model, *_new_output(spark)).drop("is_final")
 
@@ -89,12 +98,12 @@ def _in_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(load_table(spark, data_dir, table), _STREAM_ORDER[table])
 
 
-def _requests_beside(spark: SparkSession, data_dir: str, table: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The scoring requests and some columns of another table, as two streams that keep in step."""
-    requests, other = load_table(spark, data_dir, "score_requests"), load_table(spark, data_dir, table).select(*columns)
+def _requests_beside(data_dir: str, other: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The scoring requests and other rows, as two streams that keep in step."""
+    requests = load_table(other.sparkSession, data_dir, "score_requests")
     return (
         replay(requests, _STREAM_ORDER["score_requests"], in_step_with=other),
-        replay(other, _STREAM_ORDER[table], in_step_with=requests),
+        replay(other, order, in_step_with=requests),
     )
 
 

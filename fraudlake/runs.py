@@ -20,6 +20,7 @@ from fraudlake.operators.dedup import last_per_key
 from fraudlake.plans import gold, quality, silver, silver_loads
 from fraudlake.sources.bronze import ENRICHED
 from fraudlake.sources.tables import read_stored, replace_table
+from fraudlake.sources.versions import read_current
 from fraudlake.streaming.ingest import TOPIC_ORDER, Ingest, read_lanes
 from fraudlake.streaming.runtime import Progress
 
@@ -77,35 +78,38 @@ class StepResult:
 
 
 def run_hourly(
-    writes: DataFrame, lake: Lake, quarantine: bool = False, version: str = DEFAULT_VERSION
+    writes: DataFrame, lake: Lake, quarantine: bool = False, version: str = DEFAULT_VERSION, fmt: str = "parquet"
 ) -> list[StepResult]:
     """Rebuild silver from bronze, hold it to the gate, rebuild gold and train the fraud model.
 
-    Each step reads what the one before stored. A failed step blocks all later ones; a skipped one does
-    not. With ``quarantine``, rows that would fail the gate are taken out of silver first. The row counts
+    Each step reads what the one before stored. Silver and gold, in the format ``fmt``, are replaced all or
+    nothing. A failed step blocks all later ones; a skipped one does not.
+
+    With ``quarantine``, rows that would fail the gate are taken out of silver first. The row counts
     are, in turn, the rows of silver, its bad rows, the rows of gold and the usable training rows.
     """
     spark = writes.sparkSession
 
     def build_silver() -> _Outcome:
-        written = silver.rebuild_silver(writes, lake.silver, lake.unreadable, lake.quarantine if quarantine else None)
-        return SUCCESS, written.count()
+        set_aside = lake.quarantine if quarantine else None
+        return SUCCESS, silver.rebuild_silver(writes, lake.silver, lake.unreadable, set_aside, fmt).count()
 
     def hold_to_gate() -> _Outcome:
-        return _gate(spark.read.parquet(lake.silver))
+        return _gate(read_current(spark, lake.silver, fmt))
 
     def build_gold() -> _Outcome:
-        written = gold.rebuild_gold(spark, lake.silver, lake.gold)
+        written = gold.rebuild_gold(spark, lake.silver, lake.gold, fmt)
         return (SKIPPED, None) if written is None else (SUCCESS, written.count())
 
     def train() -> _Outcome:
-        return SUCCESS, train_fraud_model(spark.read.parquet(lake.silver), ModelStore(spark, lake.models), version).rows
+        rows = read_current(spark, lake.silver, fmt)
+        return SUCCESS, train_fraud_model(rows, ModelStore(spark, lake.models), version).rows
 
     return _in_turn({"silver": build_silver, "gate": hold_to_gate, "gold": build_gold, "training": train})
 
 
 def run_incremental(writes: DataFrame, lake: IncrementalLake, version: str = DEFAULT_VERSION) -> list[StepResult]:
-    """The scheduled run for a lake too large to rebuild: of earlier silver, only the event ids are read.
+    """The scheduled run for a lake too large to rebuild: of earlier silver, only an index of ids is read.
 
     New events are appended, and bad ones quarantined. The loads not yet published then pass the gate, are
     merged into gold by event date, and extend the stored training points, which gives the same model as
@@ -142,7 +146,7 @@ def run_incremental(writes: DataFrame, lake: IncrementalLake, version: str = DEF
         known = read_stored(spark, f"{lake.training_points}/up_to={published}", POINT_SCHEMA)
         points = replace_table(extend_points(known, new_rows()), f"{lake.training_points}/up_to={finished}")
         fit = fit_points(points, TRAINING_FEATURES)
-        ModelStore(spark, lake.models).save(fit.as_model(version))
+        ModelStore(spark, lake.models).save(fit.as_model(version, "training"))
         silver_loads.mark_published(spark, checkpoint, finished)
         return SUCCESS, fit.rows
 
@@ -157,10 +161,12 @@ def require_success(results: list[StepResult]) -> None:
             raise RunFailedError(f"step {result.step_no}, {result.step_name}, failed")
 
 
-def run_from_topic(messages: DataFrame, lake: Lake, rule: FraudRule = FraudRule()) -> None:
+def run_from_topic(
+    messages: DataFrame, lake: Lake, rule: FraudRule = FraudRule(), in_arrival_order: bool = False
+) -> None:
     """Ingest what is new on the stream, then rebuild silver and gold from the enriched lane."""
     spark = messages.sparkSession
-    Ingest(lake.bronze, Progress(lake.ingest_checkpoint), rule).run(messages)
+    Ingest(lake.bronze, Progress(lake.ingest_checkpoint), rule, in_arrival_order=in_arrival_order).run(messages)
 
     enriched = read_lanes(spark, lake.bronze).where(F.col("lane") == ENRICHED)
     as_silver = {"event_time": F.col("timestamp"), "risk_score": F.col("fraud_score"), "is_high_value": is_high_value()}

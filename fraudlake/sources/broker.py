@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +21,8 @@ from fraudlake.functions.times import from_instant, time_literal
 from fraudlake.sources.replay import file_stream
 from fraudlake.sources.tables import constant_rows
 
+_LOG_APPEND_TIME = 1
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -54,13 +56,18 @@ def subscribe(spark: SparkSession, subscription: Subscription) -> DataFrame:
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into the columns of ``topic_messages``."""
+    """Turn Kafka records into the columns of ``topic_messages``.
+
+    A record's time counts as its arrival only if the broker has set it. A sender that dates its own records
+    could spread a burst over hours, so those arrive at the time of their batch.
+    """
+    by_broker = F.col("timestampType") == _LOG_APPEND_TIME
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.col("value").alias("payload"),
-        from_instant("timestamp").alias("arrived_at"),
+        from_instant(F.when(by_broker, F.col("timestamp")).otherwise(F.current_timestamp())).alias("arrived_at"),
     )
 
 
@@ -91,10 +98,10 @@ def stream_message_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class OffsetRecorder(StreamingQueryListener):
-    """Appends ``offset_snapshots`` rows after every batch: what is stored, and where the broker's log ends."""
+    """Hands ``offset_snapshots`` rows to ``store`` after every batch: what is stored, and where the log ends."""
 
-    def __init__(self, spark: SparkSession, subscription: Subscription, location: str):
-        self._spark, self._subscription, self._location = spark, subscription, location
+    def __init__(self, spark: SparkSession, subscription: Subscription, store: Callable[[DataFrame], None]):
+        self._spark, self._subscription, self._store = spark, subscription, store
 
     def onQueryProgress(self, event) -> None:
         """Record one poll with a row per partition."""
@@ -111,7 +118,7 @@ class OffsetRecorder(StreamingQueryListener):
             for partition in {**committed, **ends}
         ]
         if poll:
-            constant_rows(self._spark, *poll).write.parquet(self._location, mode="append")
+            self._store(constant_rows(self._spark, *poll))
 
     def onQueryStarted(self, event) -> None:
         """There are no offsets yet."""

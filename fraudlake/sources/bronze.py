@@ -1,7 +1,7 @@
 """The bronze layer: JSON records in three lanes, under ``year=/month=/day=`` folders.
 
 Jobs see bronze as a log of writes, with ``object_key``, ``written_at``, ``version_id`` and ``body``.
-The same log can be read from three physical layouts; see :func:`read_bronze`.
+The same log can be read from four physical layouts; see :func:`read_bronze`.
 """
 
 from __future__ import annotations
@@ -18,16 +18,17 @@ from fraudlake.errors import StorageError
 from fraudlake.functions.times import DATE_FOLDERS, folder_date, from_instant
 from fraudlake.operators.dedup import last_per_key
 from fraudlake.operators.json_records import compute_once
-from fraudlake.sources.tables import read_table
-from fraudlake.storage import find
+from fraudlake.sources.tables import read_if_present, read_table, require_columns
+from fraudlake.storage import find, holds
 
 ENRICHED, FRAUD_ALERTS, DEAD_LETTERS = LANES = ("enriched", "fraud_alerts", "dlq")
 WRITE_ORDER = ("written_at", "version_id")
 
-Layout = Literal["log", "objects", "lines"]
+Layout = Literal["log", "objects", "lines", "upgraded"]
 
 _SUFFIX = ".json"
 _LINE_SCHEMA = "body string, year int, month int, day int"
+_UPGRADED_SCHEMA = "object_key string, written_at timestamp_ntz, record string"
 _LINE_IDENTITY = "event_id string, arrived_at timestamp_ntz, partition_id bigint, msg_offset bigint"
 
 
@@ -90,19 +91,39 @@ def read_bronze(
 ) -> DataFrame:
     """Lanes of bronze as a log of writes. With ``since``, files that hold only earlier writes are skipped.
 
-    * ``log``: a Parquet inventory of a versioned bucket, with overwrites and deletions.
+    * ``log``: a Parquet inventory of a versioned bucket, with overwrites and deletions, or a compacted table.
     * ``objects``: lane folders with one JSON object per file.
     * ``lines``: lane folders of JSON lines, as the ingest job writes them.
+    * ``upgraded``: JSON lines that each wrap a record with its key, as the upgrade to version 2 writes them.
+
+    A location that is not of the layout is an error, lest a rebuild take it for an empty bronze.
     """
     if layout == "lines":
         lines = read_lane_lines(spark, location).where(F.col("lane").isin(*lanes))
         return _as_writes(lines if since is None else lines.where(folder_date() >= since))
-    writes = read_table(spark, location, "bronze_objects") if layout == "log" else _read_object_files(spark, location)
-    writes = writes.where(in_lanes(*lanes))
+    read = {"log": _read_log, "objects": _read_object_files, "upgraded": _read_upgraded}[layout]
+    writes = read(spark, location).where(in_lanes(*lanes))
     return writes if since is None else writes.where(F.col("written_at") >= F.lit(since).cast("timestamp_ntz"))
 
 
+def _read_log(spark: SparkSession, location: str) -> DataFrame:
+    stored = read_if_present(spark, location)
+    if stored is None:
+        raise StorageError(f"no log of bronze writes at {location}")
+    require_columns(stored, ["object_key", "body", *WRITE_ORDER], location)
+    return read_table(spark, location, "bronze_objects")
+
+
+def _read_upgraded(spark: SparkSession, location: str) -> DataFrame:
+    lines = spark.read.json(location, _UPGRADED_SCHEMA, mode="FAILFAST")
+    if not holds(spark, location, f"part-*{_SUFFIX}") or not lines.limit(1).where("object_key IS NULL").isEmpty():
+        raise StorageError(f"no upgraded records at {location}")
+    return lines.selectExpr("0L AS version_id", "object_key", "written_at", "record AS body")
+
+
 def _read_object_files(spark: SparkSession, root: str) -> DataFrame:
+    if not holds(spark, root, f"{{,bronze/}}{{{','.join(LANES)}}}/year=*"):
+        raise StorageError(f"no bronze lane under {root}")
     files = spark.read.text(root, wholetext=True, pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
     # File paths are URIs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

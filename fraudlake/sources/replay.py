@@ -17,11 +17,14 @@ from fraudlake.storage import escape_glob, find, make_folder, move_file, scratch
 _MIN_ROWS_PER_FILE = 10_000
 _MAX_ROWS_PER_FILE = 1_000_000
 _BYTES_PER_CORE = 128 * 2**20
+# By default Spark passes over files that are a week older than the newest, as those of a backfill are.
+_ANY_AGE = "365000d"
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of landing files whose batches are bounded by the size of the cluster."""
-    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    """A reader of landing files, however old, whose batches are bounded by the size of the cluster."""
+    batch_bytes = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:

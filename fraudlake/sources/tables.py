@@ -22,6 +22,8 @@ SCHEMAS = {
     "processed_files": "object_key string",
     "silver_events": """event_id string, user_id string, amount double, device_type string, country string,
         event_time string, risk_score double, is_high_value boolean, loaded_at timestamp_ntz""",
+    "silver_appends": """event_id string, user_id string, amount double, device_type string, country string,
+        event_time string, risk_score double, is_high_value boolean, loaded_at timestamp_ntz""",
     "score_requests": """request_id bigint, user_id string, amount double, device_type string, country string,
         velocity_10min int, requested_at timestamp_ntz""",
     "labelled_events": """case_id bigint, user_id string, amount double, device_type string, country string,
@@ -33,6 +35,9 @@ SCHEMAS = {
     "model_versions": """model_version string, model_name string, trained_at timestamp_ntz,
         features array<string>, weights array<double>, intercept double""",
     "risk_lookups": "field_name string, field_value string, weight double, updated_at timestamp_ntz",
+    "ingest_traces": """trace_id bigint, consumer_name string, outcome string, received_at timestamp_ntz,
+        processed_at timestamp_ntz, finished_at timestamp_ntz,
+        uploads array<struct<lane: string, started_at: timestamp_ntz, ended_at: timestamp_ntz, error_type: string>>""",
 }
 
 # Spark's JSON files would otherwise cut times to milliseconds.

@@ -1,19 +1,25 @@
-"""Numbered folders that count only once their write has finished.
+"""Tables that change all or nothing, as numbered folders that count only once their write has finished.
 
-A job that rewrites the table it reads publishes the result as the next version, so readers keep
-seeing the previous one until the new one is whole, and for good if the job fails.
+Readers keep seeing the previous version until the next one is whole, and for good if its job fails. A version
+that replaces everything goes to one of a few ``copy-`` folders in turn, so rebuilds do not pile up. One that
+changes little goes to a ``changes-`` folder, with a list of the earlier files that still belong to the table.
+One job at a time may publish to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
 
-from fraudlake.sources.tables import replace_table
-from fraudlake.storage import find
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-VERSION = "version"
+from fraudlake.sources.tables import read_if_present, replace_table, require_replaceable
+from fraudlake.storage import escape_glob, exists, find, holds, make_folder
 
-_FINISHED = "_SUCCESS"
+RETAINED_COPIES = 3
+
+_FINISHED, _VERSION, _KEPT_FILES = "_SUCCESS", "_version", "_kept_files"
 
 
 def numbered_folders(spark: SparkSession, root: str, pattern: str) -> dict[int, str]:
@@ -27,13 +33,69 @@ def finished_folders(spark: SparkSession, root: str, label: str) -> dict[int, st
     return numbered_folders(spark, root, f"{label}=*/{_FINISHED}")
 
 
-def publish_version(rows: DataFrame, root: str) -> DataFrame:
-    """Write the next version of a table and return it. Earlier versions stay where they are."""
-    latest = max(finished_folders(rows.sparkSession, root, VERSION), default=0)
-    return replace_table(rows, f"{root}/{VERSION}={latest + 1}")
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    """Whether a job has published, or begun to publish, a version at this location."""
+    return holds(spark, root, "{copy,changes}-*")
+
+
+def publish_version(rows: DataFrame, root: str, fmt: str = "parquet", retained: int = RETAINED_COPIES) -> DataFrame:
+    """Replace a table all at once and return it. The last ``retained`` copies stay, for readers still at work."""
+    if retained < 2:
+        raise ValueError("the current copy has to be retained beside the one being written")
+    spark = rows.sparkSession
+    if not is_versioned(spark, root):
+        require_replaceable(spark, root)
+    versions = _versions(spark, root)
+    oldest = min((f"copy-{slot}" for slot in range(retained)), key=lambda folder: versions.get(folder, 0))
+    written = replace_table(rows, f"{root}/{oldest}", fmt=fmt)
+    _make_current(spark, root, oldest)
+    return written
+
+
+def publish_changes(rows: DataFrame, root: str, replaced_files: Collection[str]) -> DataFrame:
+    """Publish a Parquet table in which ``rows`` take the place of some files; return these rows as written."""
+    spark = rows.sparkSession
+    folder = f"changes-{max(_versions(spark, root).values(), default=0) + 1}"
+    kept = pa.array(sorted(set(_current_files(spark, root)) - set(replaced_files)), pa.string())
+    written = replace_table(rows, f"{root}/{folder}")
+    spark.createDataFrame(pa.table({"file": kept})).coalesce(1).write.text(f"{root}/{folder}/{_KEPT_FILES}/list")
+    _make_current(spark, root, folder)
+    return written
+
+
+def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """The latest whole version of a table, or the folder itself if it is a plain table; None if there is neither."""
+    folder = _current_folder(spark, root)
+    if folder is None:
+        return read_if_present(spark, root, fmt)
+    if exists(spark, f"{root}/{folder}/{_KEPT_FILES}"):
+        return spark.read.parquet(*[escape_glob(f"{root}/{file}") for file in _current_files(spark, root)])
+    return read_if_present(spark, f"{root}/{folder}", fmt)
+
+
+def file_of_row() -> Column:
+    """The file that a row of :func:`read_current` lies in, as :func:`publish_changes` takes it."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _versions(spark: SparkSession, root: str) -> dict[str, int]:
+    markers = [marker.rsplit("/", 2) for marker in find(spark, root, f"{{copy,changes}}-*/{_VERSION}.*")]
+    return {folder: int(marker.rpartition(".")[2]) for _, folder, marker in markers}
+
+
+def _current_folder(spark: SparkSession, root: str) -> str | None:
+    versions = _versions(spark, root)
+    return max(versions, key=versions.get, default=None)
+
+
+def _make_current(spark: SparkSession, root: str, folder: str) -> None:
+    make_folder(spark, f"{root}/{folder}/{_VERSION}.{max(_versions(spark, root).values(), default=0) + 1}")
 
 
-def current_folder(spark: SparkSession, root: str) -> str:
-    """Where the latest complete version of a table lies; ``root`` itself if it has no versions."""
-    versions = finished_folders(spark, root, VERSION)
-    return versions[max(versions)] if versions else root
+def _current_files(spark: SparkSession, root: str) -> list[str]:
+    folder = _current_folder(spark, root)
+    if folder is None:
+        return []
+    own = [f"{folder}/{file.rpartition('/')[2]}" for file in find(spark, f"{root}/{folder}", "part-*")]
+    kept = read_if_present(spark, f"{root}/{folder}/{_KEPT_FILES}/list", "text")
+    return own if kept is None else own + [file for [file] in kept.collect()]

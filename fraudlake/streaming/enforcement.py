@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.features import serving_features
 from fraudlake.functions.scoring import is_high_risk
 from fraudlake.functions.times import time_literal
 from fraudlake.functions.values import is_true
@@ -43,7 +42,7 @@ def find_blocked_but_charged(
     that stream is. Spark's stream-stream join would emit every matching pair and hold unmatched requests
     back until a watermark passed.
     """
-    blocked = (rejection_reason() == "") & is_high_risk(model.probability(serving_features()))
+    blocked = (rejection_reason() == "") & is_high_risk(model.probability())
     decisions = requests.select("request_id", *_PAYMENT, "requested_at", blocked.alias("blocked"))
     charges = transactions.select(*CHARGE_COLUMNS)
     unsettled = progress.carried_rows(_UNSETTLED_SCHEMA)
@@ -73,5 +72,5 @@ def find_blocked_but_charged(
         can_match = received_at.isNotNull() & ~is_true(received_at < settled - F.lit(received_within))
         unsettled.keep(rows.where(is_open | can_match | (requested_at == time_literal(last_request))), batch_id)
 
-    progress.run(decisions.unionByName(charges, allowMissingColumns=True), process)
+    progress.run(decisions.unionByName(charges, allowMissingColumns=True), process, appends_to=[location])
     return read_latest(requests.sparkSession, location, _FINDING_SCHEMA, ["request_id"])

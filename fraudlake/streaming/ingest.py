@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.times import DATE_FOLDERS, date_folders, folder_date, time_literal, utc_now
-from fraudlake.functions.values import is_true, or_zero
+from fraudlake.functions.values import or_zero
 from fraudlake.operators.json_records import FAILURES, SUCCESS, judge_messages
 from fraudlake.operators.velocity import with_velocity
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED, FRAUD_ALERTS
@@ -43,7 +43,9 @@ _RECORD_SCHEMA = """partition_id bigint, msg_offset bigint, arrived_at timestamp
 class Ingest:
     """The ingest job. ``counts`` holds the messages that it has stored since it was created.
 
-    Carried from batch to batch are the arrivals that can still count towards a user's velocity.
+    Carried from batch to batch are the arrivals that can still count towards a user's velocity. A broker keeps
+    order only within a partition, so they are kept until the slowest partition ever seen has passed them,
+    whether or not it is in the batch. A source that is ``in_arrival_order`` as a whole need not wait for any.
     """
 
     bronze_location: str
@@ -51,13 +53,14 @@ class Ingest:
     rule: FraudRule = FraudRule()
     rules: EventRules = EventRules()
     metrics: IngestMetrics | None = None
+    in_arrival_order: bool = False
     counts: Counter[str] = field(default_factory=Counter, init=False)
 
     def run(self, messages: DataFrame) -> Counter[str]:
         """Consume a stream of ``topic_messages`` rows, resuming from the saved progress."""
         raw_if_invalid = {name: F.when(~F.col("is_valid"), F.col(name)) for name in ("msg_key", "payload")}
         judged = judge_messages(messages, self.rules).withColumns(raw_if_invalid).drop("members")
-        self.progress.run(judged, self._process)
+        self.progress.run(judged, self._process, appends_to=[self.bronze_location])
         return self.counts
 
     def store(self, records: DataFrame, batch_id: int) -> None:
@@ -67,11 +70,15 @@ class Ingest:
     def _process(self, judged: DataFrame, batch_id: int) -> None:
         recent = self.progress.carried_rows(_RECENT_SCHEMA)
         with cached(judged):
-            counts, reached = _tally(judged)
-            events = recent.with_batch(judged.where("is_valid"), batch_id)
+            known = recent.with_batch(judged, batch_id)
+            counts, slowest, fastest = _tally(known)
+            events = known.where(F.coalesce("is_valid", F.col("user_id").isNotNull()))
             self._store_and_measure(self._records(events, judged), batch_id)
-            forgotten = F.col("arrived_at") <= time_literal(reached) - F.lit(self.rule.window)
-            recent.keep(events.where(~is_true(forgotten)), batch_id)
+            # A carried row without a user tells how far its partition has come.
+            reached = known.groupBy("partition_id").agg(F.max("arrived_at").alias("arrived_at"))
+            horizon = time_literal(fastest if self.in_arrival_order else slowest) - F.lit(self.rule.window)
+            carried = events.unionByName(reached, allowMissingColumns=True)
+            recent.keep(carried.where(F.col("arrived_at") > horizon), batch_id)
         self.counts.update(counts)
         log.info("Ingest batch %d: %s", batch_id, dict(counts))
 
@@ -112,16 +119,14 @@ def read_dead_letters(spark: SparkSession, bronze_location: str) -> DataFrame:
     return dead.select("partition_id", "msg_offset", "msg_key", "payload", "arrived_at")
 
 
-def _tally(judged: DataFrame) -> tuple[Counter[str], datetime | None]:
-    """A batch's message counts, and the time that its slowest partition has reached.
-
-    A broker keeps order only within a partition, so state is kept for as long as that partition needs it.
-    """
+def _tally(known: DataFrame) -> tuple[Counter[str], datetime | None, datetime | None]:
+    """A batch's message counts, and the times that the slowest and the fastest partition have reached."""
     outcomes = (SUCCESS, *FAILURES)
-    per_partition = judged.groupBy("partition_id").agg(
+    per_partition = known.groupBy("partition_id").agg(
         F.max("arrived_at").alias("reached"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
     )
-    totals = per_partition.agg(F.min("reached"), *[or_zero(F.sum(name)) for name in outcomes])
-    reached, processed, *failures = totals.first()
+    totals = per_partition.agg(F.min("reached"), F.max("reached"), *[or_zero(F.sum(name)) for name in outcomes])
+    slowest, fastest, processed, *failures = totals.first()
     by_error = {f"failed_{name}": count for name, count in zip(FAILURES, failures)}
-    return Counter(processed=processed, failed=sum(failures), dead_lettered=sum(failures), **by_error), reached
+    counts = Counter(processed=processed, failed=sum(failures), dead_lettered=sum(failures), **by_error)
+    return counts, slowest, fastest

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.times import time_literal, utc_now
 from fraudlake.functions.values import rows_of
+from fraudlake.operators.dedup import last_per_key
 from fraudlake.operators.json_records import SUCCESS
-from fraudlake.plans.monitoring import FAILED, PROCESSED, SERIES
+from fraudlake.plans.monitoring import FAILED, PROCESSED, SERIES, lag_gauges
 from fraudlake.plans.transactions import SCORE_BUCKETS, VELOCITY_BUCKETS
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED
-from fraudlake.sources.tables import SCHEMAS
-from fraudlake.streaming.runtime import Progress, read_latest, write_batch
+from fraudlake.sources.tables import SCHEMAS, read_stored
+from fraudlake.streaming.runtime import BATCH, Progress, write_batch
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,13 @@ class IngestMetrics:
         scrape = {"consumer_name": F.lit(self.consumer_name), "scraped_at": time_literal(utc_now())}
         write_batch(totals.withColumns(scrape), self.location, batch_id)
 
+    def publish_poll(self, poll: DataFrame) -> None:
+        """Store the lag and offset gauges of one poll of the job's own offsets, which is part of no batch."""
+        lag_gauges(poll).coalesce(1).write.parquet(f"{self.location}/{BATCH}=-1", mode="append")
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """The last sample of every series."""
-        return read_latest(spark, self.location, SCHEMAS["metric_samples"], SERIES)
+        return last_per_key(read_stored(spark, self.location, SCHEMAS["metric_samples"]), SERIES, ["scraped_at"])
 
 
 def _increments(records: DataFrame) -> DataFrame:
@@ -45,6 +50,7 @@ def _increments(records: DataFrame) -> DataFrame:
     series = [
         _series(DEAD_LETTERS, FAILED, F.col("error_type"), count),
         _series(DEAD_LETTERS, "dlq_events_total", "", count),
+        _series(DEAD_LETTERS, "events_in_dlq", "", count),
         _series(ENRICHED, PROCESSED, SUCCESS, count),
         _series(ENRICHED, "events_by_country", F.col("country"), count),
         _series(ENRICHED, "events_by_device", F.col("device_type"), count),

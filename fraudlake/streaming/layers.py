@@ -10,9 +10,10 @@ from fraudlake.functions.values import has_text, named
 from fraudlake.operators.dedup import first_per_key
 from fraudlake.plans import gold, silver
 from fraudlake.sources.bronze import ENRICHED, WRITE_ORDER, in_lanes
+from fraudlake.sources.key_index import KeyIndex
 from fraudlake.sources.tables import read_stored, replace_partitions
 from fraudlake.storage import cached
-from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
+from fraudlake.streaming.runtime import BATCH, Progress, write_batch
 
 _SILVER_SCHEMA = f"{silver.EVENT_SCHEMA}, device_risk_score double, country_risk_flag int, version_id bigint"
 
@@ -24,7 +25,8 @@ def append_to_silver(writes: DataFrame, silver_location: str, rejects_location:
     """
     is_event = F.col("readable") & has_text("event_id")
     reason = F.when(F.col("readable"), "no_event_id").otherwise("unreadable")
-    folders = date_folders("loaded_at")
+    folders, batch_folders = date_folders("loaded_at"), {silver_location: f"*/*/*/{BATCH}="}
+    appended_ids = KeyIndex(f"{progress.checkpoint}/event_ids", "event_id string", "event_id", batch_folders)
 
     def process(typed: DataFrame, batch_id: int) -> None:
         with cached(typed):
@@ -32,12 +34,12 @@ def append_to_silver(writes: DataFrame, silver_location: str, rejects_location:
             write_batch(rejects, rejects_location, batch_id)
 
             events = typed.where(is_event).select(*silver.EVENT_COLUMNS, *WRITE_ORDER)
-            stored = read_stored(typed.sparkSession, silver_location, f"event_id string, {BATCH} bigint")
-            new = not_yet_written(first_per_key(events, ["event_id"], WRITE_ORDER), stored, "event_id", batch_id)
+            new = appended_ids.unknown(first_per_key(events, ["event_id"], WRITE_ORDER), batch_id)
             dated = silver.with_features(new).withColumnRenamed("written_at", "loaded_at").withColumns(folders)
             write_batch(dated, silver_location, batch_id, DATE_FOLDERS)
 
-    progress.run(silver.type_objects(writes.where(in_lanes(ENRICHED))).drop("has"), process)
+    objects = silver.type_objects(writes.where(in_lanes(ENRICHED))).drop("has")
+    progress.run(objects, process, appends_to=[silver_location, rejects_location])
     return read_stored(writes.sparkSession, silver_location, _SILVER_SCHEMA)
 
 

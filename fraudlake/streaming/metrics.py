@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.record_rules import EventRules
-from fraudlake.functions.times import as_instant, from_instant, interval_text
+from fraudlake.functions.times import period_number, period_start
 from fraudlake.functions.values import has_text, is_true, or_zero
+from fraudlake.operators.dedup import last_per_key
 from fraudlake.operators.ordered import OrderedGroups, following, max_before, previous
 from fraudlake.plans.monitoring import EVALUATION_INTERVAL, PARTITION, RATE_WINDOW, LagAlert, lag_messages
 from fraudlake.plans.transactions import counters
 from fraudlake.session import session_settings
-from fraudlake.sources.tables import read_stored, replace_table
-from fraudlake.storage import cached
-from fraudlake.streaming.runtime import Progress, read_latest, write_batch
+from fraudlake.sources.tables import clustered, read_partitions, read_stored, replace_table
+from fraudlake.storage import cached, materialize
+from fraudlake.streaming.runtime import BATCH, Progress, read_latest, write_batch
 
 _RATE_SCHEMA = """window_start timestamp_ntz, processed bigint, rejected bigint,
     rate_per_second double, rejected_share double"""
@@ -38,34 +37,36 @@ def publish_counters(transactions: DataFrame, location: str, progress: Progress)
     return read_stored(transactions.sparkSession, location, totals.schema)
 
 
-def track_event_rate(
-    transactions: DataFrame, location: str, progress: Progress, allowed_delay: timedelta = timedelta(hours=1)
-) -> DataFrame:
+def track_event_rate(transactions: DataFrame, location: str, progress: Progress) -> DataFrame:
     """Throughput and rejection share over sliding five-minute windows; return each window's last figures.
 
-    Every batch writes the windows that it changed, so the newest ones are there without waiting to
-    close. The watermark only bounds the state.
+    Every batch adds its counts to those last written for its windows, and writes these windows anew. So the newest
+    are there without waiting to close, and a row counts however late it comes, which a watermark would not allow.
     """
-    window = F.window("arrival", interval_text(RATE_WINDOW), interval_text(EVALUATION_INTERVAL))
-    processed, rejected = F.col("processed"), F.col("rejected")
-    rates = (
-        transactions.select(as_instant("received_at").alias("arrival"), EventRules().is_valid().alias("is_valid"))
-        .withWatermark("arrival", interval_text(allowed_delay))
-        .groupBy(window)
-        .agg(F.count_if("is_valid").alias("processed"), F.count_if(~F.col("is_valid")).alias("rejected"))
-        .select(
-            from_instant("window.start").alias("window_start"),
-            processed,
-            rejected,
+    is_valid, processed, rejected = EventRules().is_valid(), F.sum("processed"), F.sum("rejected")
+    counts = [processed.alias("processed"), rejected.alias("rejected")]
+    first_tick = F.col("tick") - (RATE_WINDOW // EVALUATION_INTERVAL - 1)
+    window_date = F.col("window_start").cast("date").alias("window_date")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(
+            batch.groupBy(period_number("received_at", EVALUATION_INTERVAL).alias("tick"))
+            .agg(F.count_if(is_valid).alias("processed"), F.count_if(~is_valid).alias("rejected"))
+            .withColumn("start", F.explode(F.sequence(first_tick, "tick")))
+            .groupBy(period_start("start", EVALUATION_INTERVAL).alias("window_start"))
+            .agg(*counts)
+        )
+        written = read_partitions(location, f"{_RATE_SCHEMA}, {BATCH} bigint", added.select(window_date))
+        earlier = last_per_key(written.where(F.col(BATCH) < batch_id), ["window_start"], [BATCH])
+        totals = added.unionByName(earlier.join(added, "window_start", "left_semi").select(*added.columns))
+        rates = totals.groupBy(window_date, "window_start").agg(
+            *counts,
             (processed / RATE_WINDOW.total_seconds()).alias("rate_per_second"),
             (rejected / (processed + rejected)).alias("rejected_share"),
         )
-    )
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, location, batch_id)
+        write_batch(clustered(rates, ["window_date"]), location, batch_id, ["window_date"])
 
-    progress.run(rates, publish, mode="update")
+    progress.run(transactions, process, appends_to=[location])
     return read_latest(transactions.sparkSession, location, _RATE_SCHEMA, ["window_start"])
 
 
@@ -140,5 +141,6 @@ def notify_lag_changes(polls: DataFrame, location: str, progress: Progress, aler
             write_batch(followed.where(F.col("is_new") & (firing != was_firing)).select(notice), location, batch_id)
             last_polls.keep(followed.where(F.col("next_at").isNull()), batch_id)
 
-    progress.run(polls.select(*PARTITION, sampled_at, lag_messages().alias("lag")).dropna(), process)
+    lags = polls.select(*PARTITION, sampled_at, lag_messages().alias("lag")).dropna()
+    progress.run(lags, process, appends_to=[location])
     return read_stored(polls.sparkSession, location, _NOTICE_SCHEMA)

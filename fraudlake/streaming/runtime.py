@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudlake.errors import StorageError
 from fraudlake.operators.dedup import last_per_key
 from fraudlake.operators.joins import without_keys_of
 from fraudlake.session import SHUFFLE_PARTITIONS, session_settings, task_count
 from fraudlake.sources.tables import no_rows, read_stored, replace_partitions
-from fraudlake.storage import scratch_scope
+from fraudlake.storage import find, holds, scratch_scope
 
 BATCH = "batch"
 
@@ -38,9 +39,21 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
-    def run(self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-        """Hand each micro-batch and its number to ``process``. If that raises, the next run does it again."""
+    def run(
+        self,
+        stream: DataFrame,
+        process: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        appends_to: Sequence[str] = (),
+    ) -> None:
+        """Hand each micro-batch and its number to ``process``. If that raises, the next run does it again.
+
+        A new checkpoint counts from batch 0 again, so it is refused if a location in ``appends_to`` holds batches.
+        """
         spark = stream.sparkSession
+        used = [location for location in appends_to if holds(spark, location, "*=*")]
+        if used and not holds(spark, f"{self.checkpoint}/query/offsets", "[0-9]*"):
+            raise StorageError(f"{used[0]} was not written from the checkpoint {self.checkpoint}, which is new")
 
         def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
@@ -56,6 +69,11 @@ class Progress:
         finally:
             query.stop()
 
+    def finished_batches(self, spark: SparkSession) -> int:
+        """How many batches have been done, in all runs together."""
+        commits = find(spark, f"{self.checkpoint}/query/commits", "[0-9]*")
+        return max((int(commit.rpartition("/")[2]) + 1 for commit in commits), default=0)
+
     def carried_rows(self, schema: str, name: str = "carried") -> CarriedRows:
         """State of the job, kept beside its offsets."""
         return CarriedRows(f"{self.checkpoint}/{name}", schema)
@@ -101,11 +119,11 @@ def write_batch(
 
 
 def not_yet_written(rows: DataFrame, written: DataFrame, key: str, batch_id: int) -> DataFrame:
-    """Those of ``rows``, which are one per key, whose key no earlier batch put into ``written``.
+    """Those of ``rows``, which are one per key, whose key no other batch put into ``written``.
 
     The output is its own memory, so a repeat is recognised however late it comes.
     """
-    return without_keys_of(rows, written.where(F.col(BATCH) < batch_id), key)
+    return without_keys_of(rows, written.where(F.col(BATCH) != batch_id), key)
 
 
 def read_latest(spark: SparkSession, location: str, schema: str, keys: Sequence[str]) -> DataFrame:

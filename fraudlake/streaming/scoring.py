@@ -2,82 +2,113 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.errors import TrainingDataError
-from fraudlake.functions.features import (
-    SERVING_FEATURES,
-    SERVING_PROFILE,
-    TRAINING_FEATURES,
-    TRAINING_PROFILE,
-    RiskProfile,
-    serving_features,
-)
+from fraudlake.functions.features import PROFILES, TRAINING_FEATURES, serving_features
 from fraudlake.functions.scoring import response
-from fraudlake.functions.times import time_literal
-from fraudlake.ml.logistic import fit_points
-from fraudlake.ml.models import LogisticModel, ModelStore, sigmoid
-from fraudlake.ml.training import POINT_SCHEMA, SILVER_LABEL, extend_points
+from fraudlake.functions.times import iso_text, next_tick, period_start
+from fraudlake.functions.values import is_true
+from fraudlake.ml.grouped_logistic import fit_per_prefix
+from fraudlake.ml.models import ModelStore, sigmoid, with_metadata
+from fraudlake.ml.training import POINT_SCHEMA, SILVER_LABEL, silver_points
+from fraudlake.operators.joins import with_latest
 from fraudlake.plans.serving import SCORED, distinct_requests, with_outcome
-from fraudlake.sources.tables import read_partitions, read_stored
+from fraudlake.sources.tables import SCHEMAS, read_partitions, read_stored
+from fraudlake.storage import materialize
 from fraudlake.streaming.runtime import BATCH, Progress, not_yet_written, write_batch
 
-log = logging.getLogger(__name__)
-
 LOAD_COLUMNS = ("amount", "device_type", "country", SILVER_LABEL, "loaded_at")
 
+# The number under which the points of all periods that have had their version are merged.
+_CLOSED_PERIODS = -1
 _RESPONSE_SCHEMA = "request_id bigint, model_version string, risk_score double, risk_label string, decision string"
 
 
 def score_with_rollout(requests: DataFrame, models_location: str, location: str, progress: Progress) -> DataFrame:
     """Answer each request once, with the newest usable version that existed when it was made.
 
-    Every batch reads the versions of its own stretch of time, so saving one rolls it out, and old ones
-    may pile up. Returns the responses so far; invalid requests lie beside them under ``outcome=rejected``.
+    Every batch looks the versions up anew, so saving one rolls it out, and there may be any number of
+    them. Returns the responses so far; invalid requests lie beside them under ``outcome=rejected``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _answer(batch, ModelStore(batch.sparkSession, models_location), SERVING_PROFILE, location, batch_id)
+        _answer(batch, ModelStore(batch.sparkSession, models_location), location, batch_id)
 
-    progress.run(requests, process)
+    progress.run(requests, process, appends_to=[location])
     return _read_responses(requests.sparkSession, location)
 
 
 def retrain_and_score(
-    silver_rows: DataFrame, requests: DataFrame, models_location: str, location: str, progress: Progress
+    silver_rows: DataFrame,
+    requests: DataFrame,
+    models_location: str,
+    location: str,
+    progress: Progress,
+    retrain_every: timedelta = timedelta(days=1),
+    loads_have_ended: bool = False,
 ) -> DataFrame:
-    """Retrain on all silver so far whenever more arrives, and score requests without a pause in between.
+    """Retrain on all silver at the end of every period that had a load, and keep scoring requests meanwhile.
+
+    The version ``retrained-<time>`` is dated at that end and knows the loads up to it. It is trained once a later
+    load shows that its period is over, and a request waits until no version of its time can still come. So the
+    responses do not depend on how the streams are cut into batches. With ``loads_have_ended``, the last period
+    is closed as well when the input is used up, and no request is left waiting.
 
-    Batch *n* saves version ``v<n+1>``, dated at the last load that it learned from, so no request is
-    scored by a model that knows its future. While silver has only one label the last version stays live.
-    Requests get the features that the models are trained on. Carried are the distinct training points.
+    A load that comes after its period has closed counts towards the open one. While silver has only one label no
+    version is made, and one that exists is never replaced. Carried are the distinct points and the waiting requests.
     """
-    history = progress.carried_rows(POINT_SCHEMA)
-    is_load = F.col("loaded_at").isNotNull()
+    history = progress.carried_rows(f"period bigint, {POINT_SCHEMA}")
+    waiting = progress.carried_rows(SCHEMAS["score_requests"], "waiting")
+    is_load, period = F.col("loaded_at").isNotNull(), F.col("period")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store = ModelStore(batch.sparkSession, models_location)
-        known = history.before(batch.sparkSession, batch_id)
-        points = history.keep(extend_points(known, batch.where(is_load)), batch_id)
-        last_load = batch.agg(F.max("loaded_at")).first()[0]
-        if last_load is not None:
-            try:
-                store.save(fit_points(points, TRAINING_FEATURES).as_model(f"v{batch_id + 1}", last_load))
-            except TrainingDataError as error:
-                log.warning("No new model version in batch %d: %s", batch_id, error)
-        _answer(batch.where(~is_load).select(*requests.columns), store, TRAINING_PROFILE, location, batch_id)
-
-    progress.run(requests.unionByName(silver_rows.select(*LOAD_COLUMNS), allowMissingColumns=True), process)
-    return _read_responses(requests.sparkSession, location)
-
-
-def _answer(requests: DataFrame, store: ModelStore, profile: RiskProfile, location: str, batch_id: int) -> None:
-    since, until = requests.agg(F.min("requested_at"), F.max("requested_at")).first()
-    if since is None:
+        store, known = ModelStore(batch.sparkSession, models_location), history.before(batch.sparkSession, batch_id)
+        own_period = F.greatest(next_tick("loaded_at", retrain_every), _open_period(known))
+        loaded = silver_points(batch.where(is_load).withColumn("period", own_period), keys=["period"])
+        points = materialize(known.unionByName(loaded))
+        open_period = _open_period(points)
+        _retrain(points.where(period < open_period), store, retrain_every)
+        merged = points.withColumn("period", F.when(period < open_period, _CLOSED_PERIODS).otherwise(period))
+        summed = merged.groupBy("period", *TRAINING_FEATURES, "label").agg(F.sum("weight").alias("weight"))
+        history.keep(summed, batch_id)
+
+        asked = waiting.with_batch(batch.where(~is_load), batch_id).select(*requests.columns)
+        is_due = is_true(F.col("requested_at") < period_start(open_period, retrain_every))
+        _answer(asked.where(is_due), store, location, batch_id)
+        waiting.keep(asked.where(~is_due), batch_id)
+
+    both = requests.unionByName(silver_rows.select(*LOAD_COLUMNS), allowMissingColumns=True)
+    progress.run(both, process, appends_to=[location])
+    spark = requests.sparkSession
+    if loads_have_ended:
+        store, batches = ModelStore(spark, models_location), progress.finished_batches(spark)
+        _retrain(history.before(spark, batches), store, retrain_every)
+        # No batch of the stream has a negative number, so these responses stay if it is resumed after all.
+        _answer(waiting.before(spark, batches), store, location, -batches)
+    return _read_responses(spark, location)
+
+
+def _open_period(points: DataFrame) -> Column:
+    return F.lit(points.agg(F.max("period")).first()[0]).cast("bigint")
+
+
+def _retrain(points: DataFrame, store: ModelStore, retrain_every: timedelta) -> None:
+    """Save the versions that the store lacks for the periods of these points, which are numbered by their end."""
+    end = period_start("period", retrain_every)
+    name = F.concat(F.lit("retrained-"), F.translate(iso_text(end), ":", "")).alias("model_version")
+    periods = points.where(F.col("period") != _CLOSED_PERIODS).select("period").distinct().select("period", name)
+    missing = materialize(periods.join(store.table(), "model_version", "left_anti"))
+    if not missing.isEmpty():
+        fits = fit_per_prefix(points, "period", TRAINING_FEATURES, wanted=missing)
+        versions = with_metadata(fits.select(name, "period", "weights", "intercept"), TRAINING_FEATURES, "training")
+        store.save_rows(versions.withColumn("trained_at", end).drop("period"))
+
+
+def _answer(requests: DataFrame, store: ModelStore, location: str, batch_id: int) -> None:
+    if requests.isEmpty():
         return
 
     # A copy of a request has the original's time, so only the responses of the batch's own days are searched.
@@ -85,23 +116,19 @@ def _answer(requests: DataFrame, store: ModelStore, profile: RiskProfile, locati
     answered = read_partitions(location, f"request_id bigint, {BATCH} bigint", dated.select("request_date"))
     new = not_yet_written(distinct_requests(dated), answered, "request_id", batch_id)
 
-    in_force = store.load_in_force(SERVING_FEATURES, since, until)
-    scored = new.withColumns(serving_features(profile)).withColumn("_live", _live_version(in_force))
-    answer = {"model_version": F.col("_live.version"), **response(sigmoid(F.col("_live.margin")))}
+    versions = store.usable().select("trained_at", "model_version", "profile", "weights", "intercept")
+    scored = with_latest(new, ["requested_at", "request_id"], versions, "_live")
+    answer = {"model_version": F.col("_live.model_version"), **response(sigmoid(_margin(F.col("_live"))))}
     write_batch(with_outcome(scored, answer).drop("_live"), location, batch_id, ["request_date", "outcome"])
 
 
-def _live_version(newest_first: Sequence[LogisticModel]) -> Column:
-    """The ``version`` in force at a request's time and its ``margin``; null before the first one."""
-    features = {name: F.col(name) for name in SERVING_FEATURES}
-    candidates = [
-        F.when(
-            F.col("requested_at") >= time_literal(model.trained_at),
-            F.struct(F.lit(model.version).alias("version"), model.margin(features).alias("margin")),
-        )
-        for model in newest_first
-    ]
-    return F.coalesce(*candidates, F.lit(None).cast("struct<version: string, margin: double>"))
+def _margin(version: Column) -> Column:
+    """A request's log-odds under one of ``ModelStore.usable``, with the features that it was trained on."""
+    margins = []
+    for name, profile in PROFILES.items():
+        terms = (version["weights"][place] * value for place, value in enumerate(serving_features(profile).values()))
+        margins.append(F.when(version["profile"] == name, sum(terms, version["intercept"])))
+    return F.coalesce(*margins)
 
 
 def _read_responses(spark: SparkSession, location: str) -> DataFrame:

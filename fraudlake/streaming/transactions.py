@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from fraudlake.functions.record_rules import EventRules
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.functions.values import has_text, is_true
-from fraudlake.operators.ordered import OrderedGroups, group_max, max_before
+from fraudlake.operators.joins import lookup_join
+from fraudlake.operators.ordered import OrderedGroups, max_before
 from fraudlake.operators.velocity import with_velocity_on_arrival
 from fraudlake.plans.transactions import ARRIVAL_ORDER
 from fraudlake.sources.bronze import DEAD_LETTERS, ENRICHED
+from fraudlake.sources.key_index import KeyIndex
 from fraudlake.sources.tables import SCHEMAS, read_stored
 from fraudlake.storage import cached
-from fraudlake.streaming.runtime import Progress, write_batch
+from fraudlake.streaming.runtime import BATCH, Progress, write_batch
 
 LATE = "late"
 
 _BATCH_ORDER = ("is_new", *ARRIVAL_ORDER)
+_TIMES_SCHEMA = "user_id string, event_ts timestamp_ntz, received_at timestamp_ntz, ingest_id bigint"
 
 
 def route_by_event_time(
@@ -29,32 +32,31 @@ def route_by_event_time(
     progress: Progress,
     rule: FraudRule = FraudRule(),
     allowed_delay: timedelta = timedelta(minutes=10),
-    memory: timedelta | None = None,
 ) -> DataFrame:
     """Keep event-time velocity per user on a stream that is out of order; return the lanes as written.
 
     A row more than ``allowed_delay`` behind its user's newest event goes to the ``late`` lane, and an
     invalid one to ``dlq``. A watermark would not do: it is shared by all users, so one fast clock would
-    make everybody late, and it drops rows silently. Carried are each user's times that a row which is
-    not late could still count. That is a few rows for every user ever seen; with ``memory``, those that
-    arrived longer ago are forgotten, and their users start afresh.
+    make everybody late, and it drops rows silently. No user is ever forgotten. The times that a row which is
+    not late could still count are kept in an index of the output, of which a batch takes only its own users.
     """
-    remembered = progress.carried_rows(
-        "user_id string, event_ts timestamp_ntz, received_at timestamp_ntz, ingest_id bigint"
-    )
     is_valid, event_ts = EventRules().is_valid(), F.col("event_ts")
-    standing = {
-        "is_late": F.col("is_new") & is_true(event_ts < F.col("so_far") - F.lit(allowed_delay)),
-        "can_count": event_ts > F.col("newest") - F.lit(allowed_delay + rule.window),
-    }
+    is_late = F.col("is_new") & is_true(event_ts < F.col("so_far") - F.lit(allowed_delay))
+
+    def still_counting(times: DataFrame) -> DataFrame:
+        with_newest = lookup_join(times, times.groupBy("user_id").agg(F.max(event_ts).alias("newest")), ["user_id"])
+        return with_newest.where(event_ts > F.col("newest") - F.lit(allowed_delay + rule.window)).drop("newest")
+
+    on_time_folders = {location: f"lane={ENRICHED}/{BATCH}="}
+    users = KeyIndex(f"{progress.checkpoint}/users", _TIMES_SCHEMA, "user_id", on_time_folders, still_counting)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        users = OrderedGroups.of(remembered.with_batch(batch.where(is_valid), batch_id), ["user_id"], _BATCH_ORDER)
-        known = users.scan(so_far=max_before(event_ts), newest=group_max(event_ts), is_active=group_max("is_new")).rows
-        with cached(known.withColumns(standing).drop("so_far", "newest")) as marked:
-            on_time = marked.where(~F.col("is_late"))
-            active = on_time.where("is_active").select(*batch.columns, "is_new")
-            counted = with_velocity_on_arrival(active, "event_ts", _BATCH_ORDER, rule.window)
+        valid = batch.where(is_valid).withColumn("is_new", F.lit(True))
+        earlier = users.look_up(valid, batch_id).withColumn("is_new", F.lit(False))
+        known = OrderedGroups.of(valid.unionByName(earlier, allowMissingColumns=True), ["user_id"], _BATCH_ORDER)
+        with cached(known.scan(so_far=max_before(event_ts)).rows.withColumn("is_late", is_late)) as marked:
+            on_time = marked.where(~F.col("is_late")).select(*batch.columns, "is_new")
+            counted = with_velocity_on_arrival(on_time, "event_ts", _BATCH_ORDER, rule.window)
             lanes = (
                 counted.where("is_new")
                 .withColumn("lane", F.lit(ENRICHED))
@@ -63,10 +65,8 @@ def route_by_event_time(
                 .select(*batch.columns, "velocity", is_true(rule.is_burst()).alias("is_alert"), "lane")
             )
             write_batch(lanes, location, batch_id, ["lane"])
-            needed = on_time.where("can_count")
-            remembered.keep(needed if memory is None else _arrived_within(needed, memory), batch_id)
 
-    progress.run(transactions, process)
+    progress.run(transactions, process, appends_to=[location])
     schema = f"{SCHEMAS['card_events']}, velocity bigint, is_alert boolean, lane string"
     return read_stored(transactions.sparkSession, location, schema)
 
@@ -91,7 +91,7 @@ def drop_redeliveries(
         recent = _arrived_within(deliveries, memory)
         remembered.keep(recent.groupBy("event_id").agg(F.max(received_at).alias("received_at")), batch_id)
 
-    progress.run(transactions, process)
+    progress.run(transactions, process, appends_to=[location])
     return read_stored(transactions.sparkSession, location, transactions.schema)
 
 

@@ -75,6 +75,7 @@ def build(seed: int = 7, cases: int = 300) -> dict[str, list]:
         "offset_snapshots": _offset_snapshots(draw),
         "model_versions": MODEL_VERSIONS,
         "risk_lookups": _risk_lookups(draw),
+        "ingest_traces": _ingest_traces(draw),
     }
 
 
@@ -230,3 +231,21 @@ def _risk_lookups(draw: _Draw) -> list[tuple]:
         )
         for _ in range(80)
     ]
+
+
+def _ingest_traces(draw: _Draw) -> list[dict]:
+    def attempt() -> dict | None:
+        lane, error = draw.choice(["enriched", "enriched", "dlq", "", None]), draw.choice([None, None, "Timeout", ""])
+        return None if draw.one_in(12) else {"lane": lane, "started_at": draw.time(90), "error_type": error}
+
+    rows = [
+        {
+            "trace_id": trace_id,
+            "consumer_name": "hot",
+            "outcome": draw.choice(["success", "success", "unknown", None]),
+            "received_at": draw.time(90),
+            "uploads": None if draw.one_in(12) else [attempt() for _ in range(draw.randrange(6))],
+        }
+        for trace_id in range(200)
+    ]
+    return draw.with_copies(rows)

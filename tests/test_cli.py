@@ -8,9 +8,25 @@ import pytest
 from fraudlake.cli import main
 from fraudlake.commands.reports import QUERIES
 from fraudlake.plans import gold
+from fraudlake.queries import monitoring_sql, silver_sql, streams_sql, training_sql, transactions_sql
+from fraudlake.queries.shared_sql import VALID_TRANSACTIONS
 from fraudlake.sources.replay import stream_table
+from fraudlake.sources.versions import read_current
 from fraudlake.streaming.ingest import read_lanes
-from tests.support import as_dict, at, bronze_write, column, data_files, event, land, message, request, transaction
+from tests.support import (
+    as_dict,
+    assert_matches_sql,
+    at,
+    bronze_write,
+    column,
+    data_files,
+    event,
+    land,
+    message,
+    request,
+    run_sql,
+    transaction,
+)
 
 
 @pytest.fixture
@@ -78,7 +94,7 @@ def test_incremental_silver_feeds_every_kind_of_gold(spark, tmp_path, run):
     ):
         assert run(line) == 0
     for name in ("rebuilt", "snapshots/year=2999/month=01/day=02", "daily", "live"):
-        assert column(spark.read.parquet(f"{tmp_path}/{name}"), "total_amount") == [1000.0]
+        assert column(read_current(spark, f"{tmp_path}/{name}"), "total_amount") == [1000.0]
     assert data_files(tmp_path / "models" / "model_version=v7")
 
 
@@ -112,42 +128,107 @@ def test_a_forest_from_csv_answers_requests(spark, tmp_path, run):
     assert column(spark.read.parquet(f"{tmp_path}/responses"), "decision", "request_id") == ["ALLOW", "BLOCK"]
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        "silver-rebuild --bronze $/bronze_objects.parquet --layout log --silver ~/out --rejects ~/bad --quarantine",
-        "incremental-run --bronze $/bronze_objects.parquet --layout log --root ~/out --since 2026-03-08",
-        "bronze-compact --bronze $/bronze_objects.parquet --layout log --output ~/out",
-        "bronze-upgrade --bronze $/bronze_objects.parquet --layout log --output ~/out",
-        "split --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --seed 1",
-        "encode --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --exclude user_id",
-        "silver-dedup --silver $/silver_events.parquet --output ~/out",
-        "silver-by-date --silver $/silver_events.parquet --output ~/out",
-        "republish-events --transactions $/card_events.parquet --output ~/out",
-        "train-weekly --silver $/silver_events.parquet --models ~/out --output ~/weeks",
-        "train-serving --labelled $/labelled_events.parquet --models ~/out --version v2 --output ~/scored",
-        "train-countries --labelled $/labelled_events.parquet --output ~/out",
-        "search-forest --labelled $/labelled_events.parquet --target is_fraud --model ~/out --output ~/settings",
-        "record-rate --samples $/metric_samples.parquet --output ~/out",
-        "lag-alerts --samples $/metric_samples.parquet --output ~/out --lag-threshold 5 --duration-minutes 1",
-        "report --query silver_quality_gate --data-dir $ --output ~/out",
-        "stream-silver --bronze $/bronze_objects.parquet --silver ~/out --rejects ~/bad --checkpoint ~/progress",
-        "stream-velocity --transactions $/card_events.parquet --output ~/out --checkpoint ~/progress",
-        "stream-dedup --transactions $/card_events.parquet --output ~/out --checkpoint ~/progress",
-        "stream-counters --transactions $/card_events.parquet --output ~/out --checkpoint ~/progress",
-        "stream-rate --transactions $/card_events.parquet --output ~/out --checkpoint ~/progress",
-        "stream-heavy-users --transactions $/card_events.parquet --output ~/out --checkpoint ~/progress",
-        "stream-lag-notices --offsets $/offset_snapshots.parquet --output ~/out --checkpoint ~/progress",
-        """stream-score --requests $/score_requests.parquet --models $/model_versions.parquet
-            --output ~/out --checkpoint ~/progress""",
-        """stream-blocked-charges --requests $/score_requests.parquet --transactions $/card_events.parquet
-            --models $/model_versions.parquet --output ~/out --checkpoint ~/progress""",
-    ],
-    ids=lambda line: line.split()[0],
-)
-def test_the_remaining_commands_store_a_result(tmp_path, run, line):
+def test_the_scheduled_run_keeps_silver_and_gold_in_the_format_asked_for(spark, tmp_path, run):
+    land(tmp_path / "bronze", "bronze_objects", [bronze_write(1, "a"), bronze_write(2, "b", amount=900)])
+    assert run("hourly-run --root ~ --layout log --table-format orc") == 0
+    assert column(gold.read_gold(spark, f"{tmp_path}/gold", "orc"), "total_amount") == [1000.0]
+    assert all(name.endswith(".orc") for name in data_files(tmp_path / "silver"))
+
+
+@pytest.mark.parametrize("command, layout", [("bronze-upgrade", "upgraded"), ("bronze-compact", "log")])
+def test_rewritten_bronze_feeds_silver(spark, tmp_path, run, command, layout):
+    land(tmp_path / "topic", "topic_messages", [message(0), message(1, at(days=1), amount=7), message(2, at(days=1))])
+    assert run("ingest --messages ~/topic --bronze ~/bronze --checkpoint ~/progress") == 0
+    assert run(f"{command} --bronze ~/bronze --layout lines --output ~/new") == 0
+    rewritten = f"--bronze ~/new --layout {layout} --rejects ~/rejects"
+    assert run(f"silver-rebuild {rewritten} --silver ~/all --quarantine") == 0
+    assert run(f"silver-load {rewritten} --silver ~/recent --checkpoint ~/loaded --since 2026-01-06") == 0
+    assert run("silver-rebuild --bronze ~/new --layout objects --silver ~/all --rejects ~/rejects") == 1
+    amounts = [column(read_current(spark, f"{tmp_path}/{name}"), "amount") for name in ("all", "recent")]
+    assert amounts == [[7, 100, 100], [7, 100]]
+
+
+def test_an_incremental_run_takes_only_recent_days_if_asked(spark, tmp_path, run):
+    recent = [{**bronze_write(n, f"{n}", amount=n), "written_at": at(days=1)} for n in (7, 900)]
+    land(tmp_path / "bronze", "bronze_objects", [bronze_write(1, "old"), *recent])
+    assert run("incremental-run --root ~ --layout log --since 2026-01-06") == 0
+    assert column(gold.read_daily_metrics(spark, f"{tmp_path}/daily_gold"), "total_amount") == [907.0]
+
+
+def test_past_silver_can_be_read_again(spark, tmp_path, run):
+    later = {**bronze_write(2, "a", amount=2), "written_at": at(hours=5)}
+    land(tmp_path / "bronze", "bronze_objects", [bronze_write(1, "a", amount=1), later])
+    assert run("silver-history --bronze ~/bronze --history ~/history") == 0
+    for moment, amounts in {"12:59": [], "16:59": [1], "17:00": [2]}.items():
+        assert run(f"silver-as-of --history ~/history --at 2026-01-05T{moment} --output ~/past") == 0
+        assert column(spark.read.parquet(f"{tmp_path}/past"), "amount") == amounts
+
+
+def test_a_split_can_be_profiled_and_searched_on(spark, tmp_path, run):
+    assert run("split --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/split") == 0
+    cases = "--labelled ~/split/subset=train --input-format parquet --target is_fraud"
+    assert run(f"profile-input {cases} --output ~/profile") == 0
+    assert run(f"search-forest {cases} --key case_id --model ~/forest --output ~/tried --max-training-rows 150") == 0
+    [rows] = set(column(spark.read.parquet(f"{tmp_path}/profile"), "row_count"))
+    [best] = spark.read.parquet(f"{tmp_path}/tried").where("is_best").collect()
+    assert best.train_rows + best.test_rows == rows == spark.read.parquet(f"{tmp_path}/split").count() * 4 // 5
+    assert best.roc_area > 0.8
+
+
+STREAMED = "--output ~/out --checkpoint ~/progress"
+USED_CASES = "(SELECT * FROM labelled_events WHERE isfinite(amount) AND is_fraud IS NOT NULL)"
+STORED_RESULTS = {
+    "silver-dedup --silver $/silver_events.parquet --output ~/out": silver_sql.FIRST_LOADS,
+    "silver-by-date --silver $/silver_events.parquet --output ~/out": (
+        f"SELECT event_id, event_ts FROM ({silver_sql.EVENT_DATE_FOLDERS})"
+    ),
+    "republish-events --transactions $/card_events.parquet --output ~/out": (
+        f"SELECT user_id AS msg_key FROM {VALID_TRANSACTIONS}"
+    ),
+    "encode --labelled $/labelled_events.parquet --target is_fraud --key case_id --output ~/out --exclude user_id": (
+        f"SELECT case_id, country_indicator, country_position FROM ({training_sql.ONE_HOT_POSITIONS})"
+    ),
+    "train-weekly --silver $/silver_events.parquet --models ~/models --output ~/out": """
+        SELECT date_trunc('week', loaded_at)::DATE AS week_start, count(*) AS test_rows FROM silver_events
+        WHERE isfinite(amount) AND is_high_value IS NOT NULL GROUP BY 1 ORDER BY 1 OFFSET 1""",
+    "train-serving --labelled $/labelled_events.parquet --models ~/models --version v2 --output ~/out": (
+        f"SELECT case_id, is_fraud FROM {USED_CASES} QUALIFY occurred_at > max(occurred_at) OVER () - INTERVAL 7 DAY"
+    ),
+    "train-countries --labelled $/labelled_events.parquet --output ~/out": f"""
+        SELECT country, count(*) AS rows, count(*) FILTER (is_fraud) AS positives FROM {USED_CASES}
+        WHERE country IS NOT NULL GROUP BY country HAVING count(DISTINCT is_fraud) = 2""",
+    "record-rate --samples $/metric_samples.parquet --output ~/out": monitoring_sql.PROCESSED_RATE,
+    "lag-alerts --samples $/metric_samples.parquet --output ~/out": monitoring_sql.ALERT_GROUPS,
+    "report --query silver_quality_gate --data-dir $ --output ~/out": silver_sql.GATE_REPORT,
+    "stream-silver --bronze $/bronze_objects.parquet --silver ~/out --rejects ~/bad --checkpoint ~/progress": (
+        streams_sql.FIRST_WRITES
+    ),
+    f"stream-velocity --transactions $/card_events.parquet {STREAMED}": streams_sql.EVENT_TIME_LANES,
+    f"stream-dedup --transactions $/card_events.parquet {STREAMED}": streams_sql.WITHOUT_QUICK_REDELIVERIES,
+    f"stream-counters --transactions $/card_events.parquet {STREAMED}": transactions_sql.COUNTERS,
+    f"stream-rate --transactions $/card_events.parquet {STREAMED}": streams_sql.EVENT_RATE,
+    f"stream-heavy-users --transactions $/card_events.parquet {STREAMED}": """
+        SELECT received_at::DATE AS received_date, user_id, count(*) AS estimated_events FROM card_events
+        WHERE user_id <> '' GROUP BY 1, 2
+        QUALIFY count(*) >= (0.01 - 1 / 800) * sum(count(*)) OVER (PARTITION BY received_date)""",
+    f"stream-lag-notices --offsets $/offset_snapshots.parquet {STREAMED}": streams_sql.LAG_NOTICES,
+    "stream-lag-gauges --offsets $/offset_snapshots.parquet --samples ~/out --checkpoint ~/progress": (
+        monitoring_sql.GAUGES_AND_ALERTS
+    ),
+    f"stream-score --requests $/score_requests.parquet --models $/model_versions.parquet {STREAMED}": (
+        streams_sql.ROLLOUT_RESPONSES
+    ),
+    f"""stream-blocked-charges --requests $/score_requests.parquet --transactions $/card_events.parquet
+        --models $/model_versions.parquet {STREAMED}""": streams_sql.BLOCKED_BUT_CHARGED,
+}
+RESULT_FOLDERS = {"encode": "features", "lag-alerts": "groups", "stream-score": "*/outcome=scored/*"}
+
+
+@pytest.mark.parametrize("line", STORED_RESULTS, ids=lambda line: line.split()[0])
+def test_the_remaining_commands_store_the_right_rows(spark, tmp_path, hostile_dir, run, line):
     assert run(line) == 0
-    assert data_files(tmp_path / "out")
+    stored, sql = spark.read.parquet(f"{tmp_path}/out/{RESULT_FOLDERS.get(line.split()[0], '')}"), STORED_RESULTS[line]
+    assert_matches_sql(stored.select(run_sql(sql, hostile_dir).column_names), sql, hostile_dir)
 
 
 @pytest.mark.parametrize("source, output", [("~/a", "~/a/"), ("~/a/b", "~/a"), ("s3a://lake/a/b", "s3a://lake/a")])

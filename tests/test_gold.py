@@ -71,6 +71,13 @@ def test_a_merge_rewrites_only_dates_that_gain_something_and_only_once(spark, tm
     }
 
 
+def test_an_older_load_that_is_offered_late_is_merged_once(spark, tmp_path):
+    older = [silver_row("b", at(0)), silver_row("c", at(0), country="IN")]
+    for load in ([silver_row("a", at(60))], older, older):
+        gold.merge_loads(table(spark, "silver_events", load), str(tmp_path))
+    assert as_dict(gold.read_daily_metrics(spark, str(tmp_path)), "country", "transaction_count") == {"USA": 2, "IN": 1}
+
+
 def outcomes(results):
     return [(result.status, result.row_count) for result in results]
 
@@ -109,7 +116,8 @@ def test_incremental_runs_add_up_to_a_rebuild_also_after_a_failed_one(spark, tmp
     one_label = run(bronze_write(1, "a"), bronze_write(2, "free", amount=0))
     assert one_label == [("success", 1), ("success", 0), ("success", 1), ("failed", 1)]
     assert run(bronze_write(3, "a", day=6, amount=5), bronze_write(4, "b", amount=900))[-1] == ("success", 2)
-    assert run(bronze_write(5, "c"), bronze_write(6, "d", amount=250, is_high_value=True))[-1] == ("success", 4)
+    resent = bronze_write(7, "free", day=6, amount=50)
+    assert run(bronze_write(5, "c"), bronze_write(6, "d", amount=250, is_high_value=True), resent)[-1] == ("success", 4)
     files = data_files(tmp_path)
     assert run() == [("success", 0), ("success", 0), ("skipped", None), ("skipped", None)]
     assert data_files(tmp_path) == files

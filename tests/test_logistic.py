@@ -2,21 +2,24 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 
 from fraudlake.errors import MissingColumnsError, ModelError, TrainingDataError
 from fraudlake.functions.features import SERVING_FEATURES, TRAINING_FEATURES
-from fraudlake.ml import training
-from fraudlake.ml.grouped_logistic import fit_per_group
+from fraudlake.ml import newton, training
+from fraudlake.ml.grouped_logistic import fit_per_group, fit_per_prefix
 from fraudlake.ml.logistic import weighted_points
 from fraudlake.ml.models import LogisticModel, ModelStore
 from fraudlake.plans.serving import score_requests
-from fraudlake.queries import streams, training as queries
+from fraudlake.queries import serving, serving_sql, streams, streams_sql
+from fraudlake.queries import training as queries
+from fraudlake.sources.replay import replay
 from fraudlake.sources.tables import load_table
 from tests import hostile_tables
-from tests.support import START, as_dict, read_rows, request, silver_row, table
+from tests.support import START, as_dict, assert_matches_sql, read_rows, request, silver_row, table
 
 
 def losses(points, coefficients):
@@ -140,20 +143,54 @@ def test_the_serving_model_never_sees_the_last_week(spark, data_dir):
     assert as_dict(result, "case_id", "probability") == pytest.approx(expected, abs=0.001)
 
 
-def test_retraining_on_the_stream_ends_with_the_model_of_all_silver(spark, tmp_path):
+@pytest.mark.parametrize("batches", [1, 2, 5])
+def test_every_response_comes_from_the_loads_before_its_day_in_any_batching(spark, tmp_path, monkeypatch, batches):
     tables = hostile_tables.build()
-    asked = [{**row, "requested_at": row["requested_at"] + timedelta(days=30)} for row in tables["score_requests"]]
+    asked = tables["score_requests"]
+    asked = [{**row, "requested_at": row["requested_at"] + timedelta(days=row["request_id"] % 18)} for row in asked]
     folder = hostile_tables.write(tmp_path, {**tables, "score_requests": asked})
+    monkeypatch.setattr(streams, "replay", partial(replay, batches=batches))
     result = as_dict(streams.stream_retrain_and_swap(spark, folder), "request_id", "model_version", "risk_score")
 
+    loads = [(r["loaded_at"].date() + timedelta(1), r) for r in usable(folder, "silver_events", "is_high_value")]
+    exact = {day: minimiser([training_point(row) for due, row in loads if due <= day]) for day in dict(loads)}
     valid = usable(folder, "score_requests", "user_id", "device_type", "country")
     assert result.keys() == {row["request_id"] for row in valid}
-    assert {version for version, _ in result.values()} == {"v1", "v2"}
-    exact = minimiser([training_point(row) for row in usable(folder, "silver_events", "is_high_value")])
     for row in valid:
-        version, score = result[row["request_id"]]
-        expected = math.exp(-losses([training_point({**row, "is_high_value": True})], exact)[0])
-        assert version == "v1" or score == pytest.approx(expected, abs=0.001)
+        day = max((day for day in exact if day <= row["requested_at"].date()), default=None)
+        score = day and math.exp(-losses([training_point({**row, "is_high_value": True})], exact[day])[0])
+        assert result[row["request_id"]] == (day and f"retrained-{day}T000000", pytest.approx(score, abs=0.0001))
+
+
+def test_thousands_of_versions_pass_through_rollout_comparison_and_ranking(spark, tmp_path):
+    def version(number):
+        trained_at = hostile_tables.ORIGIN + timedelta(seconds=4 * number)
+        return f"v{number}", "fraud_model", trained_at, ["amount" if number % 50 == 1 else "age"], [number / 2**20], 0.5
+
+    tables = {**hostile_tables.build(), "model_versions": list(map(version, range(3000)))}
+    folder = hostile_tables.write(tmp_path, tables)
+    assert_matches_sql(streams.stream_score_with_model_rollout(spark, folder), streams_sql.ROLLOUT_RESPONSES, folder)
+    assert_matches_sql(serving.model_version_comparison(spark, folder), serving_sql.VERSION_COMPARISON, folder)
+    assert_matches_sql(serving.rule_versus_model_ranking(spark, folder), serving_sql.SCORER_RANKING, folder)
+
+
+def test_models_of_growing_prefixes_are_fitted_on_all_their_rows(spark):
+    draw = np.random.default_rng(7)
+    rows = [(n // 300, x, bool(draw.random() < x)) for n, x in enumerate(draw.random(1200).tolist())]
+    points = weighted_points(table(spark, "week int, x double, y boolean", rows), ["x"], "y", ["week"])
+    fits = fit_per_prefix(points, "week", ["x"], wanted=points.where("week <> 1"), rows_per_task=100)
+    fitted = as_dict(fits, "week", "rows", "intercept", "weights")
+    assert fitted.keys() == {0, 2, 3}
+    for week, (count, intercept, weights) in fitted.items():
+        own = [row[1:] for row in rows if row[0] <= week]
+        assert [count, intercept, *weights] == pytest.approx([len(own), *minimiser(own)], rel=1e-4)
+
+
+def test_a_fit_that_has_not_converged_is_not_returned(monkeypatch):
+    points = np.array([[1.0, 0.0], [1.0, 9.0]]), np.array([0.0, 1.0]), np.ones(2)
+    monkeypatch.setattr(newton, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        newton.minimise(lambda trials: {0: newton.sums(*points, trials[0])}, {0: np.zeros(2)})
 
 
 def test_a_version_is_saved_with_its_metadata(spark, tmp_path):

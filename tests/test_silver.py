@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from fraudlake.errors import MissingColumnsError, QualityGateError, SchemaMismatchError
 from fraudlake.plans import bronze, quality, silver, silver_loads
-from fraudlake.sources.versions import current_folder
-from tests.support import as_dict, at, bronze_write, column, data_files, land, silver_row, table
+from fraudlake.queries import silver as queries
+from fraudlake.queries import silver_sql
+from fraudlake.sources.bronze import read_bronze
+from fraudlake.sources.versions import publish_version, read_current
+from tests import hostile_tables
+from tests.support import as_dict, assert_matches_sql, at, bronze_write, column, data_files, land, silver_row, table
 
 # A made-up object whose body was cut off.
 BROKEN = {**bronze_write(99, "broken"), "body": '{"event_id": "bro'}
@@ -97,17 +101,36 @@ def test_an_upsert_replaces_resent_events_and_a_failed_one_changes_nothing(spark
 
     with pytest.raises(SchemaMismatchError, match="amount, country"):
         silver.upsert_silver(source().drop("country").withColumn("amount", F.lit("1")), location, unidentified)
-    monkeypatch.setattr(silver, "merge_events", lambda target, _: target.where(F.raise_error("disk full").isNull()))
+    monkeypatch.setattr(silver, "merge_events", lambda _, rows: rows.where(F.raise_error("disk full").isNull()))
     with pytest.raises(Exception, match="disk full"):
         silver.upsert_silver(source(silver_row("c")), location, unidentified)
-    assert column(spark.read.parquet(current_folder(spark, location)), "event_id") == ["a", "b"]
+    assert column(read_current(spark, location), "event_id") == ["a", "b"]
+
+
+def test_an_upsert_rewrites_only_the_files_of_resent_events(spark, tmp_path):
+    location = f"{tmp_path}/silver"
+    before = publish_version(table(spark, silver.EVENT_SCHEMA, list(map(silver_row, "abcd"))).repartition(4), location)
+    for name in "ae":
+        source = table(spark, silver.EVENT_SCHEMA, [silver_row(name, amount=1.0)])
+        silver.upsert_silver(source, location, f"{tmp_path}/unidentified")
+    after = read_current(spark, location)
+    assert column(after, "amount", "event_id") == [1, 100, 100, 100, 1]
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1 < len(before.inputFiles())
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_the_history_equals_a_rebuild_at_every_hour(spark, tmp_path):
+    writes = hostile_tables.build()["bronze_objects"]
+    spread = [{**write, "written_at": at(30 * (write["version_id"] % 40))} for write in writes]
+    folder = hostile_tables.write(tmp_path, {"bronze_objects": spread})
+    assert_matches_sql(queries.silver_history_from_bronze(spark, folder), silver_sql.EVENT_HISTORY, folder)
 
 
 def test_rewriting_by_event_date_twice_repeats_no_row(spark, tmp_path):
-    times = ["2026-04-19T12:00:00", "2026-04-19T23:30:00-01:00", "junk"]
+    times = ["2026-04-19T12:00:00", "2026-04-19T23:30:00-01:00", "junk", "9999-12-31T23:59:59-01:00"]
     rows = table(spark, "silver_events", [silver_row("a", event_time=text) for text in times])
     silver.rewrite_by_event_date(rows, str(tmp_path))
-    assert silver.rewrite_by_event_date(rows, str(tmp_path)).count() == 3
+    assert silver.rewrite_by_event_date(rows, str(tmp_path)).count() == 4
     assert sorted(name.rpartition("/")[0] for name in data_files(tmp_path)) == [
         "year=2026/month=04/day=19",
         "year=2026/month=04/day=20",
@@ -135,8 +158,7 @@ def test_an_upgrade_keeps_other_members_and_changes_nothing_the_second_time(spar
     record = json.loads(spark.read.text(f"{tmp_path}/first").first().value)["record"]
     assert record == {**json.loads(write["body"]), "risk_score": 0.9, "risk_label": "HIGH", "is_high_value": True}
 
-    again = table(spark, "bronze_objects", [{**write, "body": json.dumps(record)}])
-    second = bronze.upgrade_enriched(again, f"{tmp_path}/second")
+    second = bronze.upgrade_enriched(read_bronze(spark, f"{tmp_path}/first", "upgraded"), f"{tmp_path}/second")
     assert second.first().asDict() == {**first.first().asDict(), "upgraded": False}
 
 

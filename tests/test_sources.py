@@ -6,7 +6,7 @@ The broker address and the corrupted bytes are made up for these tests.
 import json
 import math
 import os
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from fraudlake import storage
 from fraudlake.errors import MissingColumnsError, StorageError
+from fraudlake.functions.times import utc_now
 from fraudlake.plans.bronze import summarize_folders
 from fraudlake.plans.monitoring import partition_lag
 from fraudlake.session import session_settings
 from fraudlake.sources import tables
 from fraudlake.sources.broker import OffsetRecorder, Subscription, as_messages, stream_message_lines
 from fraudlake.sources.bronze import enriched_objects, read_bronze, read_lane_lines
+from fraudlake.sources.key_index import KeyIndex
 from fraudlake.sources.replay import replay
 from fraudlake.sources.training_files import read_training_file, write_training_csv
+from fraudlake.sources.versions import publish_version, read_current
 from tests.support import START, as_dict, column, event, land, table
 
 
@@ -47,6 +50,31 @@ def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes" / "plan.txt").read_text() == "keep me"
 
 
+def test_a_write_that_fails_halfway_leaves_the_last_version_and_copies_do_not_pile_up(spark, tmp_path):
+    root, breaks_off = str(tmp_path), spark.range(99).where("id < 90 OR raise_error('disk full') IS NULL")
+    for size in range(1, 5):
+        with pytest.raises(Exception, match="disk full"):
+            publish_version(breaks_off, root)
+        assert (read_current(spark, root) or spark.range(0)).count() == size - 1
+        publish_version(spark.range(size), root)
+    assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_an_index_finds_the_keys_of_exactly_the_earlier_steps_from_any_state(spark, tmp_path):
+    rows = spark.range(700).withColumn("step", F.expr("id DIV 100"))
+    tables.replace_table(rows.where("step <> 2"), f"{tmp_path}/rows", ["step"])
+    index = KeyIndex(f"{tmp_path}/it's an index", "id bigint", "id", {f"{tmp_path}/rows": "step="})
+    for step, stride in [(0, 1), (1, 50), (3, 2), (3, 50), (4, 2), (7, 2)]:
+        found = column(index.look_up(spark.range(0, 800, stride), step), "id")
+        assert found == [n for n in range(0, 100 * step, stride) if n // 100 != 2]
+
+
+@pytest.mark.parametrize("layout", ["log", "objects", "lines", "upgraded"])
+def test_a_location_without_bronze_is_not_taken_for_an_empty_one(spark, tmp_path, layout):
+    with pytest.raises(StorageError):
+        read_bronze(spark, str(tmp_path), layout)
+
+
 def test_only_the_wanted_date_folders_are_read(spark, tmp_path):
     rows = table(spark, "n int, day date", [(1, date(2026, 1, 1)), (2, date(2026, 1, 2)), (3, None)])
     tables.replace_table(rows, str(tmp_path), ["day"])
@@ -163,16 +191,19 @@ def test_a_subscription_starts_at_the_beginning_in_bounded_batches():
 
 def test_broker_records_become_topic_messages(spark):
     records = table(spark, "key binary, value binary, partition int, offset bigint", [(b"u\xff", b"\xff", 2, 2**31)])
-    messages = as_messages(records.withColumn("timestamp", F.to_timestamp(F.lit("2026-01-05 12:00:00Z"))))
+    dated = records.withColumn("timestamp", F.to_timestamp(F.lit("2026-01-05 12:00:00Z")))
+    by_sender, messages = [as_messages(dated.withColumn("timestampType", F.lit(kind))) for kind in (0, 1)]
+    assert abs(by_sender.first().arrived_at - utc_now()) < timedelta(minutes=5)
     assert messages.dtypes == table(spark, "topic_messages", []).dtypes
     assert tuple(messages.first()) == (2, 2**31, "u�", b"\xff", START)
 
 
 def test_the_progress_of_a_subscription_is_recorded_as_offset_polls(spark, tmp_path):
-    recorder = OffsetRecorder(spark, Subscription("broker.example:9092", "events"), str(tmp_path))
+    polls = []
+    recorder = OffsetRecorder(spark, Subscription("broker.example:9092", "events"), polls.append)
     for stored, latest in (("None", "None"), ('{"events": {"0": 40}}', '{"events": {"0": 100, "1": 7}}')):
         source = SimpleNamespace(endOffset=stored, latestOffset=latest)
         report = SimpleNamespace(timestamp="2026-01-05T12:00:00.000Z", sources=[source])
         recorder.onQueryProgress(SimpleNamespace(progress=report))
-    lags = partition_lag(tables.read_table(spark, str(tmp_path), "offset_snapshots"))
+    [lags] = map(partition_lag, polls)
     assert as_dict(lags, "partition_no", "sampled_at", "lag_messages") == {0: (START, 60), 1: (START, None)}

@@ -5,20 +5,23 @@ The broken payloads and bodies are made up for these tests.
 
 import base64
 import json
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from fraudlake.errors import ModelError
+from fraudlake.errors import StorageError
 from fraudlake.functions.scoring import FraudRule
 from fraudlake.ml.models import LogisticModel, ModelStore
-from fraudlake.plans.monitoring import hourly_outcome_shares
+from fraudlake.plans.monitoring import alert_episodes, hourly_outcome_shares
 from fraudlake.sources.replay import stream_table
 from fraudlake.sources.tables import read_table
-from fraudlake.streaming import enforcement, layers, metrics, scoring, transactions
+from fraudlake.streaming import enforcement, lag_gauges, layers, metrics, scoring, transactions
 from fraudlake.streaming.ingest import Ingest, read_lanes
 from fraudlake.streaming.ingest_metrics import IngestMetrics
+from fraudlake.streaming.runtime import Progress
 from tests.support import (
     as_dict,
     at,
@@ -30,6 +33,7 @@ from tests.support import (
     message,
     request,
     silver_row,
+    table,
     transaction,
 )
 
@@ -85,6 +89,7 @@ def test_ingest_keeps_velocity_and_totals_across_a_restart(spark, tmp_path, arri
 def test_ingest_remembers_what_a_lagging_partition_still_needs(spark, tmp_path, arrive, output, progress):
     early = [message(0, at(0)), message(1, at(60)), message(0, at(1), partition=1, user_id="other")]
     Ingest(output, progress).run(arrive("topic_messages", *early))
+    Ingest(output, progress).run(arrive("topic_messages", message(2, at(90))))
     stream = arrive("topic_messages", message(1, at(2), partition=1))
     Ingest(output, progress).run(stream)
     assert as_dict(read_lanes(spark, output), "event_id", "velocity")["e1-1"] == 2
@@ -108,13 +113,58 @@ def test_late_rows_get_a_lane_and_old_times_are_forgotten(spark, arrive, output,
         5: ("enriched", 2),
         7: ("dlq", None),
     }
-    assert column(progress.carried_rows("ingest_id bigint").before(spark, 2), "ingest_id") == [2, 3, 5, 6]
+    run(transaction(8, user_id="other"))
+    assert column(spark.read.parquet(f"{progress.checkpoint}/users/steps-2"), "ingest_id") == [2, 3, 5, 6]
 
 
-def test_idle_users_can_be_forgotten(spark, arrive, output, progress):
-    rows = [transaction(1, user_id="idle"), transaction(2, user_id="busy", received_at=at(days=2))]
-    transactions.route_by_event_time(arrive("card_events", *rows), output, progress, memory=timedelta(days=1))
-    assert column(progress.carried_rows("user_id string").before(spark, 1), "user_id") == ["busy"]
+def test_a_small_batch_adds_state_for_its_own_users_only_and_nobody_is_forgotten(spark, arrive, output, progress):
+    def run(users, minute):
+        rows = [transaction(1000 * minute + user, at(minute), user_id=f"u{user}") for user in users]
+        return transactions.route_by_event_time(arrive("card_events", *rows), output, progress)
+
+    for minute, users in enumerate([range(300), range(150), range(10)], start=60):
+        run(users, minute)
+    everybody = data_files(Path(progress.checkpoint, "users/steps-2"))
+    assert as_dict(run([299], 0), "ingest_id", "lane")[299] == "late"
+    assert spark.read.parquet(f"{progress.checkpoint}/users/steps-1").count() == 10
+    assert everybody and data_files(Path(progress.checkpoint, "users/steps-2")) == everybody
+
+
+def test_an_old_file_with_a_late_row_is_counted_exactly_once(tmp_path, arrive, output, progress):
+    metrics.track_event_rate(arrive("card_events", transaction(0), transaction(86_400)), output, progress)
+    backfill = arrive("card_events", transaction(1))
+    os.utime(tmp_path / "card_events" / "part-001.parquet", (0, time.time() - 8 * 86_400))
+    metrics.track_event_rate(backfill, output, progress)
+    crash_before_commit(progress)
+    assert column(metrics.track_event_rate(backfill, output, progress), "processed") == [1] * 10 + [2] * 10
+
+
+def test_a_new_checkpoint_may_not_write_over_an_old_output(tmp_path, arrive, output, progress):
+    stream = arrive("topic_messages", message(0))
+    Ingest(output, progress).run(stream)
+    with pytest.raises(StorageError, match="which is new"):
+        Ingest(output, Progress(f"{tmp_path}/another")).run(stream)
+
+
+def test_a_later_poll_corrects_its_gauge_and_takes_back_alerts_even_of_the_next_hour(arrive, output, progress):
+    def run(*polls):
+        rows = [("group", partition, at(minute), 1, 1 + lag) for minute, partition, lag in polls]
+        samples = lag_gauges.publish_lag_gauges(arrive("offset_snapshots", *rows), output, progress)
+        lags, alerts = [samples.where(f"metric_name = '{name}'") for name in ("consumer_lag", "ALERTS")]
+        return column(lags, "reading", "scraped_at"), column(alerts, "scraped_at")
+
+    assert run((54, 0, 20_000), (58, 0, 20_000)) == ([20_000] * 2, [at(59 + n / 2) for n in range(8)])
+    crash_before_commit(progress)
+    assert run((58, 0, 20_000), (58, 1, 30_000), (59.5, 0, 5)) == ([20_000, 30_000, 5], [at(59)])
+
+
+def test_the_gauges_that_ingest_publishes_make_the_lag_alert_fire(spark, tmp_path, arrive, output, progress):
+    published = IngestMetrics(f"{tmp_path}/metrics")
+    Ingest(output, progress, metrics=published).run(arrive("topic_messages", message(0)))
+    for minute in (0, 3):
+        published.publish_poll(table(spark, "offset_snapshots", [("ingest", 0, at(minute), 1, 20_001 + minute)]))
+    assert column(alert_episodes(read_table(spark, published.location, "metric_samples")), "fired_at") == [at(5)]
+    assert column(published.latest(spark).where("metric_name LIKE 'consumer%'"), "reading") == [20_003, 20_004]
 
 
 def test_a_dropped_redelivery_renews_the_memory_of_its_id(spark, arrive, output, progress):
@@ -203,30 +253,29 @@ def test_a_saved_version_rolls_out_and_no_request_is_answered_twice(spark, tmp_p
     assert as_dict(rejected, "request_id", "rejection_reason") == {3: "missing:user_id"}
 
 
-def test_the_scorer_outlives_any_number_of_old_versions(spark, tmp_path, arrive, output, progress):
-    hourly = [(f"v{hour}", "fraud_model", at(hours=hour), [], [], 0.0) for hour in range(3000)]
-    models = land(tmp_path / "models", "model_versions", hourly)
-    requests = arrive("score_requests", request(1, at(59, hours=1500)), request(2, at(hours=1502)))
-    responses = scoring.score_with_rollout(requests, models, output, progress)
-    assert as_dict(responses, "request_id", "model_version") == {1: "v1500", 2: "v1502"}
-    with pytest.raises(ModelError, match="at once"):
-        ModelStore(spark, models).load_all()
-
+def test_the_scorer_waits_for_each_retrained_version_and_replaces_no_other(spark, tmp_path, arrive, output, progress):
+    def run(day, labelled, **options):
+        loads = [silver_row("e", at(days=day), amount=amount, is_high_value=flag) for amount, flag in labelled]
+        asked = request(day, at(days=day + 1), amount=400.0)
+        streams = arrive("silver_events", *loads), arrive("score_requests", asked)
+        responses = scoring.retrain_and_score(*streams, f"{tmp_path}/models", output, progress, **options)
+        return as_dict(responses, "request_id", "model_version", "decision")
 
-def test_the_scorer_switches_to_each_retrained_version(tmp_path, arrive, output, progress):
-    def run(hour, labelled):
-        loads = [silver_row("e", at(hours=hour), amount=amount, is_high_value=flag) for amount, flag in labelled]
-        streams = arrive("silver_events", *loads), arrive("score_requests", request(hour, at(hours=hour), amount=400.0))
-        return scoring.retrain_and_score(*streams, f"{tmp_path}/models", output, progress)
-
-    run(0, [(10.0, False)])
-    run(1, [(350.0, True)])
-    responses = run(2, [(400.0, False)] * 20)
-    assert as_dict(responses, "request_id", "model_version", "decision") == {
-        0: (None, None),
-        1: ("v2", "BLOCK"),
-        2: ("v3", "ALLOW"),
+    store, live = ModelStore(spark, f"{tmp_path}/models"), LogisticModel("v1", at(0), (), (), -9.0)
+    store.save(live)
+    assert run(0, [(10.0, False)]) == {}
+    assert run(1, [(350.0, True)]) == {0: ("v1", "ALLOW")}
+    crash_before_commit(progress)
+    assert run(2, [(400.0, False)] * 20, loads_have_ended=True) == {
+        0: ("v1", "ALLOW"),
+        1: ("retrained-2026-01-07T000000", "BLOCK"),
+        2: ("retrained-2026-01-08T000000", "ALLOW"),
     }
+    assert store.load() == live
+
+    alone = Progress(f"{tmp_path}/without_silver")
+    again = scoring.score_with_rollout(arrive("score_requests"), f"{tmp_path}/models", f"{tmp_path}/again", alone)
+    assert column(again, "risk_score") == column(spark.read.parquet(output), "risk_score")
 
 
 @pytest.fixture
