@@ -14,6 +14,8 @@ from tests.llm.samples import edited, odd_corpus, prose, words_of
 from tests.llm.test_toxicity import insulting
 from tests.support import land
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 CLEAN = {doc_id: prose(doc_id, 100) for doc_id in range(120)}
 TOXIC = {doc_id: insulting(doc_id) for doc_id in range(200, 260)}
 COPIES = {300: CLEAN[0].replace(" ", "\n"), 301: edited(CLEAN[1], 50), 302: edited(CLEAN[1], 0, 50, 99)}

@@ -55,6 +55,7 @@ def test_the_mixture_ledger_adds_up_without_python_in_its_plan(spark, sample_dir
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+@pytest.mark.usefixtures("tokenizer_files")
 def test_packing_and_token_files_agree_on_every_document_length(spark, sample_dir):
     packed = queries.sequence_packing(spark, sample_dir).groupBy("doc_id").sum("length")
     stored = queries.token_files(spark, sample_dir)

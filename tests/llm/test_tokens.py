@@ -24,6 +24,8 @@ from fraudlake.session import session_settings
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, corpus, empty_corpus, odd_corpus, prose
 from tests.support import as_dict, column, table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 FRAGMENTS = [*"  \n\t\r\v.,'!<|s1é", "the", "'ll", "\x1c", "\x85", " ", " ", "　", "語😀", "<|endoftext|>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=12)
 
