@@ -169,9 +169,10 @@ def test_a_split_can_be_profiled_and_searched_on(spark, tmp_path, run):
     cases = "--labelled ~/split/subset=train --input-format parquet --target is_fraud"
     assert run(f"profile-input {cases} --output ~/profile") == 0
     assert run(f"search-forest {cases} --key case_id --model ~/forest --output ~/tried --max-training-rows 150") == 0
-    [rows] = set(column(spark.read.parquet(f"{tmp_path}/profile"), "row_count"))
+    amounts = spark.read.parquet(f"{tmp_path}/profile").where("column_name = 'amount'").first()
+    assert amounts.row_count == spark.read.parquet(f"{tmp_path}/split").count() * 4 // 5
     [best] = spark.read.parquet(f"{tmp_path}/tried").where("is_best").collect()
-    assert best.train_rows + best.test_rows == rows == spark.read.parquet(f"{tmp_path}/split").count() * 4 // 5
+    assert best.train_rows + best.test_rows == amounts.row_count - amounts.missing_count
     assert best.roc_area > 0.8
 
 
