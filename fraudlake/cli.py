@@ -7,7 +7,8 @@ import inspect
 import logging
 import os
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
@@ -21,57 +22,71 @@ from fraudlake.storage import scratch_scope
 log = logging.getLogger(__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job refused its input, so that a scheduler stops there."""
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    _require_separate_locations(parser, options)
-    name, command = options.pop("name"), options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(options.pop("log_level"))
-    spark = build_session(f"fraudlake {name}")
-    try:
-        with scratch_scope(spark):
-            command(spark, **options)
-    except FraudLakeError as error:
-        log.error("%s failed: %s", name, error)
-        return 1
-    return 0
+@dataclass(frozen=True)
+class CommandLine:
+    """A program whose commands are functions of a session and their options. ``locations`` are options, too."""
+
+    program: str
+    description: str
+    commands: Mapping[str, Callable]
+    option_help: Mapping[str, str]
+    locations: Collection[str]
 
+    def run(self, arguments: Sequence[str] | None = None) -> int:
+        """Run one command. The exit status is 1 if the job refused its input, so that a scheduler stops there."""
+        parser = self.parser()
+        options = vars(parser.parse_args(arguments))
+        self._require_separate_locations(parser, options)
+        name, command = options.pop("name"), options.pop("command")
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(options.pop("log_level"))
+        spark = build_session(f"{self.program} {name}")
+        try:
+            with scratch_scope(spark):
+                command(spark, **options)
+        except FraudLakeError as error:
+            log.error("%s failed: %s", name, error)
+            return 1
+        return 0
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="fraudlake", description="Card-fraud analytics on Spark.")
-    parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING", "ERROR"))
-    commands = parser.add_subparsers(dest="name", metavar="COMMAND", required=True)
-    for name, command in public_functions(streams, lake, models, reports).items():
-        description = inspect.getdoc(command)
-        options = commands.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
-        _add_options(options, command)
-    return parser
+    def parser(self) -> argparse.ArgumentParser:
+        """The parser of all commands."""
+        parser = argparse.ArgumentParser(prog=self.program, description=self.description)
+        parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING", "ERROR"))
+        commands = parser.add_subparsers(dest="name", metavar="COMMAND", required=True)
+        for name, command in self.commands.items():
+            purpose = inspect.getdoc(command)
+            options = commands.add_parser(name.replace("_", "-"), help=purpose.splitlines()[0], description=purpose)
+            self._add_options(options, command)
+        return parser
 
+    def _require_separate_locations(self, parser: argparse.ArgumentParser, options: Mapping[str, str]) -> None:
+        """Replacing an output that is, or holds, another location would destroy what lies there."""
+        locations = {name: Path(os.path.abspath(options[name])) for name in self.locations if options.get(name)}
+        for inner, outer in permutations(locations, 2):
+            if locations[inner].is_relative_to(locations[outer]):
+                parser.error(f"--{inner} must lie outside --{outer}")
 
-def _require_separate_locations(parser: argparse.ArgumentParser, options: Mapping[str, str]) -> None:
-    """Replacing an output that is, or holds, another location would destroy what lies there."""
-    locations = {name: Path(os.path.abspath(options[name])) for name in LOCATION_HELP if options.get(name)}
-    for inner, outer in permutations(locations, 2):
-        if locations[inner].is_relative_to(locations[outer]):
-            parser.error(f"--{inner} must lie outside --{outer}")
+    def _add_options(self, parser: argparse.ArgumentParser, command: Callable) -> None:
+        parser.set_defaults(command=command)
+        _spark, *parameters = inspect.signature(command, eval_str=True).parameters.values()
+        for parameter in parameters:
+            required = parameter.default is parameter.empty
+            has_default = not required and parameter.default not in (None, False, ())
+            parser.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                required=required,
+                default=parameter.default,
+                help=self.option_help[parameter.name] + (" (default: %(default)s)" if has_default else ""),
+                **_parsed_as(parameter.annotation),
+            )
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    parser.set_defaults(command=command)
-    _spark, *parameters = inspect.signature(command, eval_str=True).parameters.values()
-    for parameter in parameters:
-        required = parameter.default is parameter.empty
-        has_default = not required and parameter.default not in (None, False, ())
-        parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            required=required,
-            default=parameter.default,
-            help=OPTION_HELP[parameter.name] + (" (default: %(default)s)" if has_default else ""),
-            **_parsed_as(parameter.annotation),
-        )
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command of the fraud lake."""
+    commands = public_functions(streams, lake, models, reports)
+    program = CommandLine("fraudlake", "Card-fraud analytics on Spark.", commands, OPTION_HELP, LOCATION_HELP)
+    return program.run(arguments)
 
 
 def _parsed_as(annotation: type) -> dict:
