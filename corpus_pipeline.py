@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.llm import settings
-from fraudlake.llm.corpus import documents, load_table, workspace
+from fraudlake.llm.corpus import load_table, only_kept, workspace
 from fraudlake.llm.dedup.exact import copy_groups
 from fraudlake.llm.dedup.near import near_copy_classes
 from fraudlake.llm.mixing import mix_sources, mixed_documents, repeating_weights
@@ -32,12 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents with equal text, keep the one with the least id."""
-    return _without_dropped(docs, copy_groups(docs))
+    return only_kept(docs, copy_groups(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep the document with the least id."""
-    return _without_dropped(docs, near_copy_classes(docs, settings.NEAR_COPIES))
+    return only_kept(docs, near_copy_classes(docs, settings.NEAR_COPIES))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without_dropped(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return documents(docs).join(verdicts.where("NOT kept"), "doc_id", "left_anti")
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")

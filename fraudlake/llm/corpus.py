@@ -63,6 +63,25 @@ def texts(docs: DataFrame) -> DataFrame:
     return documents(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), readable_text().alias("text"))
 
 
+def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The :func:`documents` less those whose ``doc_id`` the verdicts mark as not ``kept``."""
+    return documents(docs).join(verdicts.where("NOT kept"), "doc_id", "left_anti")
+
+
+def with_new_texts(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """The :func:`documents` with the ``text`` that ``rewritten`` has for their ``doc_id``."""
+    rows = documents(docs).select("doc_id", F.struct("*").alias("row")).join(rewritten, "doc_id")
+    return rows.select(F.inline(F.array(with_text(docs, F.col("row"), F.col("text")))))
+
+
+def with_text(docs: DataFrame, row: Column, text: Column) -> Column:
+    """A struct of the columns of ``docs`` with another text. ``n_chars``, if there is such a column, follows."""
+    changed = row.withField("text", text)
+    if "n_chars" not in docs.columns:
+        return changed
+    return changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+
+
 def single_spaced(text: Column | str) -> Column:
     """Text with every run of ASCII white space replaced by one space."""
     return F.regexp_replace(text, r"[\t-\r]\s*| \s+", " ")

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.values import or_zero
 from fraudlake.llm.corpus import texts, workspace
 from fraudlake.llm.privacy.candidates import candidate_spans, features
+from fraudlake.llm.privacy.examples import made_up_examples
 from fraudlake.llm.privacy.generators import KINDS
 from fraudlake.storage import materialize
 
@@ -87,6 +88,13 @@ def fit_detector(
     return Detector(log_odds_sql, thresholds)
 
 
+def default_detector(spark: SparkSession) -> Detector:
+    """A detector for those who have no annotations, fitted on made-up sentences."""
+    with workspace(spark):
+        examples = materialize(made_up_examples(spark))
+        return fit_detector(examples, annotations=examples)
+
+
 def _covered_to() -> Column:
     """How far the document's spans reach that start before this one, or start with it and go before it."""
     order = Window.partitionBy("doc_id").orderBy("start", *map(F.desc, ("end", "is_proven", "score", "kind")))

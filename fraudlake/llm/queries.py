@@ -16,14 +16,13 @@ from fraudlake.llm.dedup.exact import copy_groups
 from fraudlake.llm.dedup.near import near_copy_classes
 from fraudlake.llm.dedup.substrings import without_repeated_passages
 from fraudlake.llm.mixing import mix_sources, repeating_weights
-from fraudlake.llm.privacy.detector import fit_detector
-from fraudlake.llm.privacy.examples import made_up_examples
+from fraudlake.llm.privacy.detector import default_detector
 from fraudlake.llm.privacy.generators import KINDS
 from fraudlake.llm.search.top_k import quantized, top_inner_products
 from fraudlake.llm.tokens.files import read_token_files, write_token_files
 from fraudlake.llm.tokens.packing import pack, token_pieces
 from fraudlake.llm.toxicity.model import fit_toxicity, is_held_out
-from fraudlake.storage import materialize, scratch_folder
+from fraudlake.storage import scratch_folder
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the spans that their format proves, and all spans to be redacted."""
-    docs, examples = load_table(spark, data_dir, "documents"), materialize(made_up_examples(spark))
-    spans, is_proven = fit_detector(examples, examples).spans(docs), F.col("is_proven")
+    docs = load_table(spark, data_dir, "documents")
+    spans, is_proven = default_detector(spark).spans(docs), F.col("is_proven")
     return (
         texts(docs)
         .select("doc_id")

@@ -18,7 +18,7 @@ SEGMENTS = "n_tokens long, segments array<struct<start: long, end: long, log_odd
 STEM_LENGTHS, STEM_MARK = (3, 4, 5, 7), "*"
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_OTHER_PUNCTUATION = "«»‹›„“”‚‘’…–—¡¿ "
+_OTHER_PUNCTUATION = "«»‹›„“”‚‘’…–—¡¿\u00a0"
 _SEGMENT_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()}))
 
 

@@ -40,7 +40,7 @@ ODD_ROWS = [
     (3, "the greater text of its id", "books"),
     (4, LONG_TEXT, "books"),
     (5, "x" * 100_000, None),
-    (6, "日本語 😀 naïve café\r\n", "web"),
+    (6, "日本語 😀 naïve\u00a0café\r\n", "web"),
     (2**63 - 1, LONG_TEXT, "web"),
 ]
 # What the operators make of those rows.

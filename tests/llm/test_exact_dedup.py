@@ -24,7 +24,7 @@ def test_texts_are_told_apart_by_any_one_byte_at_any_level(spark):
 
 
 def test_only_runs_of_ascii_white_space_are_one_space(spark):
-    texts = dict(enumerate(["a b", "a \t\r\n\v\fb", "a\nb", " a b", "\n\na  b", "a b ", "a b", "A b", "a b\0"]))
+    texts = dict(enumerate(["a b", "a \t\r\n\v\fb", "a\nb", " a b", "\n\na  b", "a b ", "a\u00a0b", "A b", "a b\0"]))
     assert_groups(copy_groups(corpus(spark, texts)), texts)
 
 

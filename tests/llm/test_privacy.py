@@ -10,7 +10,7 @@ import re
 import pytest
 
 from fraudlake.llm import queries
-from fraudlake.llm.privacy.detector import fit_detector
+from fraudlake.llm.privacy.detector import default_detector, fit_detector
 from fraudlake.llm.privacy.examples import made_up_examples
 from fraudlake.storage import materialize
 from tests.llm.samples import LONG_TEXT, ODD_TEXTS, corpus, empty_corpus, odd_corpus
@@ -41,8 +41,7 @@ def proven_spans(text):
 
 @pytest.fixture(scope="module")
 def detector(spark):
-    examples = materialize(made_up_examples(spark))
-    return fit_detector(examples, examples)
+    return default_detector(spark)
 
 
 def test_proven_spans_are_the_leftmost_matches_that_pass_their_check(spark, detector):

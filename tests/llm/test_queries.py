@@ -11,6 +11,7 @@ from fraudlake.llm.corpus import SCHEMAS
 from fraudlake.sources.tables import table_path
 from tests.llm.samples import words_of
 from tests.support import as_dict, read_rows
+from tests.test_executor_loss import lose_an_executor, shuffles
 
 DEFINITIONS = {
     queries.exact_dedup: queries_sql.COPY_GROUPS,
@@ -60,3 +61,14 @@ def test_packing_and_token_files_agree_on_every_document_length(spark, sample_di
     packed = queries.sequence_packing(spark, sample_dir).groupBy("doc_id").sum("length")
     stored = queries.token_files(spark, sample_dir)
     assert as_dict(packed, "doc_id", "sum(length)") == as_dict(stored, "doc_id", "n_tokens")
+
+
+@pytest.mark.usefixtures("tokenizer_files")
+@pytest.mark.parametrize("query", [queries.source_mixture, queries.sequence_packing], ids=lambda query: query.__name__)
+def test_places_stay_the_same_after_the_loss_of_an_executor(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    earlier = shuffles(spark)
+    rows = set(result.collect())
+    own = [shuffle for number, shuffle in shuffles(spark).items() if number not in earlier]
+    lose_an_executor(spark, own)
+    assert own and set(result.collect()) == rows

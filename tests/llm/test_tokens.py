@@ -26,7 +26,7 @@ from tests.support import as_dict, column, table
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
-FRAGMENTS = [*"  \n\t\r\v.,'!<|s1é", "the", "'ll", "\x1c", "\x85", " ", " ", "　", "語😀", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\v.,'!<|s1é", "the", "'ll", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "語😀", "<|endoftext|>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=12)
 
 
