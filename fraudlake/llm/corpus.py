@@ -71,7 +71,7 @@ def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def with_new_texts(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
     """The :func:`documents` with the ``text`` that ``rewritten`` has for their ``doc_id``."""
     rows = documents(docs).select("doc_id", F.struct("*").alias("row")).join(rewritten, "doc_id")
-    return rows.select(F.inline(F.array(with_text(docs, F.col("row"), F.col("text")))))
+    return rows.select(with_text(docs, F.col("row"), F.col("text")).alias("row")).select("row.*")
 
 
 def with_text(docs: DataFrame, row: Column, text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,8 +81,9 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     frequent = counts.where(toxic >= _LEAST_TOXIC_SHARE * all_toxic)
     terms = sorted(frequent.where(is_term).withColumn("log_odds", log_odds).collect())
     # Other tokens are rarer in toxic text by about what the terms of any one form take up in it.
-    surplus = dict.fromkeys(range(max(STEM_LENGTHS) + 2), 0.0)
+    surplus = Counter()
     for row in terms:
-        surplus[len(row.term) * row.term.endswith(STEM_MARK)] += row.toxic / all_toxic - row.clean / all_clean
-    background = min(math.log1p(-min(max(surplus.values()), 0.99)), _WEAKEST_BACKGROUND)
+        form = len(row.term) if row.term.endswith(STEM_MARK) else "whole token"
+        surplus[form] += row.toxic / all_toxic - row.clean / all_clean
+    background = min(math.log1p(-min(max(surplus.values(), default=0), 0.99)), _WEAKEST_BACKGROUND)
     return Lexicon([row.term for row in terms], [row.log_odds for row in terms], background)
