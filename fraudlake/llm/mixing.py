@@ -197,17 +197,23 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     through_shard = F.sum("count").over(Window.partitionBy("origin").orderBy(F.asc_nulls_last("shard")))
     runs = counts.join(sources, "origin").withColumn("first_draw", through_shard - F.col("count"))
     numbers = F.explode(F.expr("sequence(first_draw, least(first_draw + count, quota) - 1)"))
-    draws = runs.where("first_draw < quota").repartition("origin", "shard").withColumn("draw", numbers)
-
-    chance, shards = F.xxhash64(F.lit(recipe.seed), "origin", "draw"), max(1, -(-slots // recipe.shard_blocks))
-    placed = draws.withColumn("shard", F.coalesce("shard", F.pmod(chance, F.lit(shards))))
-    epoch, index = F.expr("draw DIV blocks"), F.expr("draw % blocks")
-    # A source's one short block stays last in every epoch, so the words before any draw are known.
-    full_blocks = F.expr(f"source_size DIV {recipe.block_words}")
-    shuffled = permuted(index, full_blocks, F.xxhash64("origin", epoch, F.lit(recipe.seed)))
-    return placed.select(
-        *("shard", "origin", epoch.alias("epoch")),
+    # The runs are few but stand for many slots, so their number of tasks must not follow from their bytes.
+    spread = runs.where("first_draw < quota").repartition(task_count(sources.sparkSession), "origin", "shard")
+    epoch, index, full_blocks, chance = map(F.col, ("epoch", "index", "full_blocks", "chance"))
+    draws = spread.withColumn("draw", numbers).withColumns(
+        {
+            "epoch": F.expr("draw DIV blocks"),
+            "epoch_key": F.xxhash64("origin", F.expr("draw DIV blocks"), F.lit(recipe.seed)),
+            "index": F.expr("draw % blocks"),
+            "full_blocks": F.expr(f"source_size DIV {recipe.block_words}"),
+            "chance": F.xxhash64(F.lit(recipe.seed), "origin", "draw"),
+        }
+    )
+    any_shard = F.pmod(chance, F.lit(max(1, -(-slots // recipe.shard_blocks))))
+    return draws.withColumn("shard", F.coalesce("shard", any_shard)).select(
+        *("shard", "origin", "epoch"),
         (F.row_number().over(Window.partitionBy("shard").orderBy(chance, "origin", "draw")) - 1).alias("slot"),
-        F.when(index < full_blocks, shuffled).otherwise(index).alias("block"),
+        # A source's one short block stays last in every epoch, so the words before any draw are known.
+        F.when(index < full_blocks, permuted(index, full_blocks, F.col("epoch_key"))).otherwise(index).alias("block"),
         (F.col("quota_words") - epoch * F.col("source_size") - index * recipe.block_words).alias("words_wanted"),
     )
