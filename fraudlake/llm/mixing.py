@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.values import or_zero
-from fraudlake.llm.corpus import documents, readable_text
+from fraudlake.llm.corpus import documents, readable_text, with_text
 from fraudlake.llm.layout import laid_end_to_end
 from fraudlake.session import task_count
 from fraudlake.storage import materialize
@@ -103,10 +103,8 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rows = documents(docs).select("doc_id", F.struct("*").alias("row")).join(stretches, "doc_id")
     spaced_words = F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0)
     excerpt = F.array_join(F.slice(spaced_words, F.col("first_word") + 1, F.col("n_words")), "")
-    cut = F.col("row").withField("text", excerpt)
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length(excerpt).cast(docs.schema["n_chars"].dataType))
-    return rows.select(F.inline(F.array(F.when(F.col("n_words") < F.col("size"), cut).otherwise(F.col("row")))))
+    taken = F.when(F.col("n_words") < F.col("size"), with_text(docs, F.col("row"), excerpt)).otherwise(F.col("row"))
+    return rows.select(taken.alias("row")).select("row.*")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
