@@ -13,9 +13,12 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlake.errors import StorageError
+from fraudlake.session import session_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Otherwise cached rows keep one partition per shuffle partition, and each write of them makes as many files.
+_COALESCE_BEFORE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -106,7 +109,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read for the length of a block. Lost blocks are recomputed."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _COALESCE_BEFORE_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:
