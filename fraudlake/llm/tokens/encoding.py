@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fraudlake.errors import StorageError
@@ -25,7 +27,7 @@ _VISIBLE_FIRST_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF
 
 
 def read_vocabulary(path: str | None = None) -> str:
-    """The content of a tokenizer file, to be sent along with tasks; by default from ``$TOKENIZER_DIR``."""
+    """The content of a tokenizer file, which executors need not have; by default from ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise StorageError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
@@ -93,6 +95,19 @@ class Encoder:
         return np.array(encoding.ids, self.id_type)
 
 
+def encoder_per_worker(spark: SparkSession, end_id: int, tokenizer_path: str | None = None) -> Callable[[], Encoder]:
+    """A function by which tasks get an encoder. Those of one Python worker share it, and what it remembers."""
+    # A worker keeps its copy of a broadcast value from task to task, and lets go of it when the job is over.
+    shared = spark.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_path)})
+
+    def own_encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"], end_id)
+        return shared.value["encoder"]
+
+    return own_encoder
+
+
 def _byte_classes(tokenizer: Tokenizer) -> bytes | None:
     """The class bits of each byte value; None for a tokenizer whose texts cannot safely be cut into words."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()

@@ -23,7 +23,7 @@ from fraudlake.errors import StorageError
 from fraudlake.llm.arrays import chunk_slices, offsets_of, split_bytes, text_chunks
 from fraudlake.llm.corpus import texts
 from fraudlake.llm.tokens.elias_fano import EliasFano, encode_ascending
-from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, Encoder, read_vocabulary
+from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, Encoder, encoder_per_worker
 from fraudlake.session import task_count
 from fraudlake.storage import holds, make_folder, qualified
 
@@ -47,17 +47,17 @@ def write_token_files(
     Null or empty text is just the end id. Rows without a ``doc_id`` take no part, rows that repeat one are one
     document, other columns are ignored, and no rows give an empty manifest.
     """
-    spark, vocabulary = docs.sparkSession, read_vocabulary(tokenizer_path)
+    spark = docs.sparkSession
+    encoder = encoder_per_worker(spark, end_id, tokenizer_path)
     if holds(spark, location, "*"):
         raise StorageError(f"{location} is not empty")
     make_folder(spark, location)
     folder = qualified(spark, location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, chunks = None, text_chunks(batches, ENCODER_CHUNK_BYTES)
+        chunks = text_chunks(batches, ENCODER_CHUNK_BYTES)
         for first in chunks:
-            encoder = encoder or Encoder(vocabulary, end_id)
-            yield _write_file(folder, chain([first], chunks), encoder, file_tokens)
+            yield _write_file(folder, chain([first], chunks), encoder(), file_tokens)
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{location}/manifest")

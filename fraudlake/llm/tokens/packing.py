@@ -15,7 +15,7 @@ from fraudlake.llm.arrays import offsets_of, split_bytes, text_chunks
 from fraudlake.llm.corpus import readable_text
 from fraudlake.llm.layout import laid_end_to_end
 from fraudlake.llm.tokens.bin_slack import plan_bins
-from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, Encoder, read_vocabulary
+from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, encoder_per_worker
 from fraudlake.storage import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
@@ -33,13 +33,11 @@ def token_pieces(docs: DataFrame, end_id: int, capacity: int = 1024, tokenizer_p
     mixture repeats documents on purpose. Rows without a ``doc_id`` take no part, other columns are ignored,
     and no rows give no rows.
     """
-    vocabulary = read_vocabulary(tokenizer_path)
+    encoder = encoder_per_worker(docs.sparkSession, end_id, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in text_chunks(batches, ENCODER_CHUNK_BYTES):
-            encoder = encoder or Encoder(vocabulary, end_id)
-            yield _cut(chunk["doc_id"], *encoder.encode(chunk["text"]), capacity)
+            yield _cut(chunk["doc_id"], *encoder().encode(chunk["text"]), capacity)
 
     rows = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text")).dropna()
     return rows.mapInArrow(encode, _PIECES)
