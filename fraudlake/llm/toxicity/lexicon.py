@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.llm.arrays import hash_strings, scramble, text_chunks
@@ -22,13 +22,16 @@ _LEAST_LOG_ODDS, _LEAST_SIGNIFICANCE = 2.5, 12.0
 # Bounds the lexicon to a million terms of each form, whatever the corpus.
 _LEAST_TOXIC_SHARE = 1e-6
 _WEAKEST_BACKGROUND = -0.01
+# Stems of up to so many letters also start unrelated words.
+_SHORT_STEM_LETTERS = 4
 
 
 def fit_lexicons(labelled: DataFrame, folds: int) -> list[Lexicon]:
     """From ``text``, ``is_toxic`` and ``fold``: a lexicon that has not seen each fold, and last one that saw all.
 
     A token counts once for every distinct pair of neighbours. So copies, near copies and repeated lines of one
-    toxic document do not make its harmless words look toxic.
+    toxic document do not make its harmless words look toxic. A short stem gets no credit for its most toxic
+    word, so it takes a family of words to make one a term, and ``trash`` alone does not taint ``travel``.
     """
     uses = labelled.mapInArrow(_uses, "token string, neighbours int, is_toxic boolean, fold int")
     distinct = uses.groupBy("token", "neighbours", "is_toxic").agg(F.min("fold").alias("fold"))
@@ -39,10 +42,16 @@ def fit_lexicons(labelled: DataFrame, folds: int) -> list[Lexicon]:
     }
     per_token = distinct.groupBy("token").agg(*[tally.alias(name) for name, tally in tallies.items()])
     stems = [F.concat(F.substring("token", 1, length), F.lit(STEM_MARK)) for length in (0, *STEM_LENGTHS)]
+    is_short_stem = F.col("term").endswith(STEM_MARK) & (F.length("term") - 1).between(1, _SHORT_STEM_LETTERS)
+
+    def credited(tally: str) -> Column:
+        left_out = F.when(is_short_stem, F.max(tally)).otherwise(0) if tally.startswith("toxic") else 0
+        return (F.sum(tally) - left_out).alias(tally)
+
     per_term = (
         per_token.withColumn("term", F.explode(F.array_distinct(F.array(F.col("token"), *stems))))
         .groupBy("term")
-        .agg(*[F.sum(name).alias(name) for name in tallies])
+        .agg(*map(credited, tallies))
     )
     counts = materialize(per_term.where(F.col(f"toxic_{folds}") > 1))
     return [_lexicon(counts.selectExpr("term", f"toxic_{n} toxic", f"clean_{n} clean")) for n in range(folds + 1)]

@@ -62,6 +62,11 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert scores == pytest.approx([0, 0, 1], abs=0.1)
 
 
+def test_one_insult_does_not_taint_the_words_that_start_like_it(spark, model):
+    texts = [f"{prose('new')} {ending}" for ending in ("quality quarter quantum", "quaxlings " * 3, "zorkling " * 3)]
+    assert column(model.score(corpus(spark, texts)), "score", "doc_id") == pytest.approx([0, 1, 1], abs=0.1)
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     docs = odd_corpus(spark)
     assert as_dict(model.score(docs), "doc_id", "score") == pytest.approx(dict.fromkeys(ODD_TEXTS, 0), abs=0.1)
