@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fraudlake.functions.values import or_zero
 from fraudlake.llm.corpus import documents, readable_text, with_text
 from fraudlake.llm.layout import laid_end_to_end
+from fraudlake.operators.ordered import OrderedGroups, sum_before
 from fraudlake.session import task_count
 from fraudlake.storage import materialize
 
@@ -191,9 +192,9 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     slots = sources.agg(F.sum("quota")).first()[0] or 0
     missing = sources.select("origin", F.lit(None).cast("long").alias("shard"), F.col("quota").alias("count"))
-    counts = _multinomial_counts(sources, slots, recipe).unionByName(missing)
-    through_shard = F.sum("count").over(Window.partitionBy("origin").orderBy(F.asc_nulls_last("shard")))
-    runs = counts.join(sources, "origin").withColumn("first_draw", through_shard - F.col("count"))
+    counts = materialize(_multinomial_counts(sources, slots, recipe).unionByName(missing))
+    by_shard = OrderedGroups.of(counts.withColumn("is_missing", F.isnull("shard")), ["origin"], ["is_missing", "shard"])
+    runs = by_shard.scan(first_draw=sum_before("count")).rows.join(sources, "origin")
     numbers = F.explode(F.expr("sequence(first_draw, least(first_draw + count, quota) - 1)"))
     # The runs are few but stand for many slots, so their number of tasks must not follow from their bytes.
     spread = runs.where("first_draw < quota").repartition(task_count(sources.sparkSession), "origin", "shard")

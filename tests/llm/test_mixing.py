@@ -73,7 +73,7 @@ def test_blocks_are_full_and_every_shard_has_about_the_target_shares(pieces):
     assert len({largest[shard] for shard in range(6)}) > 1
 
 
-def test_a_rerun_agrees_whatever_the_partitioning(spark, docs, pieces):
+def test_a_rerun_agrees_whatever_the_partitioning(spark, docs, pieces, either_plan):
     with session_settings(spark, {SHUFFLE_PARTITIONS: "3"}):
         again = mix_sources(docs.repartition(5), repeating_weights(docs, (3, 1, 2)), RECIPE).pieces.collect()
     assert set(again) == set(pieces)
