@@ -40,21 +40,19 @@ def fullest_bins(
 def fullest_combination(available: Mapping[int, int], room: int) -> dict[int, int]:
     """Counts by length whose sum comes closest to ``room`` from below, by subset-sum on a bitset.
 
-    Lengths that come earlier in ``available`` are preferred.
+    Lengths are considered in the order of ``available``, and each is taken if the later ones can make up the rest.
     """
     within_room, sums, steps = (2 << room) - 1, 1, []
-    for length, count in available.items():
+    for length, count in reversed(list(available.items())):
         unused, bundle = min(count, room // length), 1
         while unused:
             steps.append((length, bundle, sums))
             sums |= (sums << length * bundle) & within_room
             unused -= bundle
             bundle = min(2 * bundle, unused)
-        if sums >> room:
-            break
     missing, chosen = sums.bit_length() - 1, {}
     for length, bundle, sums_before in reversed(steps):
-        if not (sums_before >> missing) & 1:
+        if (sums_before << length * bundle) >> missing & 1:
             chosen[length] = chosen.get(length, 0) + bundle
             missing -= length * bundle
     return chosen

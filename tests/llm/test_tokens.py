@@ -66,6 +66,11 @@ def test_a_combination_is_the_fullest_there_is(available, room):
     assert sum(Counter(chosen).elements()) == max(total for total in sums if total <= room)
 
 
+def test_of_equally_full_combinations_the_one_with_the_first_length_is_taken():
+    assert fullest_combination({9: 1, 5: 2, 1: 1}, 10) == {9: 1, 1: 1}
+    assert fullest_combination({5: 2, 9: 1, 1: 1}, 10) == {5: 2}
+
+
 def test_the_plan_beats_best_fit_and_does_not_grow_with_the_items():
     assert plan_bins({5: 1, 4: 1, 3: 3, 2: 1}, 10) == [({5: 1, 2: 1, 3: 1}, 1), ({4: 1, 3: 2}, 1)]
     available = {length: 10**12 // (50 + length) for length in range(1, 257)}
