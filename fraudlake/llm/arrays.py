@@ -21,9 +21,19 @@ def chunk_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*starts, len(sizes)])]
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches. After the last, the memory that the task has freed goes back to the system.
+
+    Spark keeps Python workers for later tasks, and the allocators of a waiting worker would hold on to their peak.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``. No text is ever cut."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for rows in chunk_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
@@ -32,7 +42,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Itera
     """Of batches that are sorted by an integer column, the rows of each value as batches of their own."""
     parts = (
         batch[start:end]
-        for batch in batches
+        for batch in releasing_memory(batches)
         for start, end in pairwise([*run_starts(batch[key].to_numpy()).tolist(), len(batch)])
     )
     return (group for _, group in groupby(parts, lambda part: part[key][0].as_py()))

@@ -19,7 +19,11 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# A batch on its way to Python lies outside the heap several times over, and tasks work in smaller chunks anyway.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _STEP_SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Whatever a step derives grows with the corpus. Never broadcasting it gives a trial the plan of the full run.
     "spark.sql.autoBroadcastJoinThreshold": "-1",

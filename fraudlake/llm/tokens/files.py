@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from fraudlake.errors import StorageError
 from fraudlake.llm.arrays import chunk_slices, offsets_of, split_bytes, text_chunks
-from fraudlake.llm.corpus import texts
+from fraudlake.llm.corpus import SMALL_BATCHES, texts
 from fraudlake.llm.tokens.elias_fano import EliasFano, encode_ascending
 from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, Encoder, encoder_per_worker
-from fraudlake.session import task_count
+from fraudlake.session import session_settings, task_count
 from fraudlake.storage import holds, make_folder, qualified
 
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
@@ -60,7 +60,8 @@ def write_token_files(
             yield _write_file(folder, chain([first], chunks), encoder(), file_tokens)
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{location}/manifest")
+    with session_settings(spark, SMALL_BATCHES):
+        ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{location}/manifest")
 
 
 def read_manifest(spark: SparkSession, location: str) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.llm.arrays import offsets_of, split_bytes, text_chunks
-from fraudlake.llm.corpus import readable_text
+from fraudlake.llm.corpus import SMALL_BATCHES, readable_text
 from fraudlake.llm.layout import laid_end_to_end
 from fraudlake.llm.tokens.bin_slack import plan_bins
 from fraudlake.llm.tokens.encoding import ENCODER_CHUNK_BYTES, encoder_per_worker
+from fraudlake.session import session_settings
 from fraudlake.storage import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
@@ -53,7 +54,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Other columns are carried along, no rows give no rows, and a length outside 1 to ``capacity`` is an error.
     """
     carried = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    stored = materialize(carried.withColumn("serial", F.monotonically_increasing_id()))
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        stored = materialize(carried.withColumn("serial", F.monotonically_increasing_id()))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     available = dict(stored.groupBy(fitting_length).count().collect())
     if None in available:
